@@ -1,0 +1,172 @@
+"""Exact counts of the products that are bought together, for baskets of any size.
+
+A basket is the set of products in one order. Pairing up its products takes time quadratic in its
+size, so that is done only for *regular* baskets, whose size is bounded by a constant. *Bulk* baskets
+are never gathered into one row or paired product by product; see BulkBaskets.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.joins import lookup, shuffle_partitions
+from tillworks.operators.ranking import top_per_group
+from tillworks.storage.workspace import materialize
+
+MAX_REGULAR_ITEMS = 256
+GROUPS_PER_TILE = 256
+PAIR = ("product_id", "partner_id")
+
+
+@dataclass(frozen=True)
+class BulkBaskets:
+    """The baskets of very large orders, as one row of `order_id` and `product_id` per entry.
+
+    Products that lie in exactly the same bulk baskets are interchangeable here, so they form a
+    group, and shared baskets are counted between groups. One basket of a million products is a
+    single group and a single count.
+    """
+
+    entries: DataFrame
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """`product_id` and its `group`, which is named after its smallest product."""
+        halves = {f"half{n}": F.bit_xor(F.xxhash64(F.lit(n), "order_id")) for n in (1, 2)}
+        digests = self.entries.groupBy("product_id").agg(*(halves[h].alias(h) for h in halves))
+        groups = digests.groupBy(*halves).agg(F.min("product_id").alias("group"))
+        return materialize(lookup(digests, groups, list(halves)).drop(*halves), "bulk-groups")
+
+    @cached_property
+    def overlaps(self) -> DataFrame:
+        """`bulk_num`, the baskets that a `group` shares with a `partner_group`, itself included."""
+        groups = self.members.where("product_id = group")
+        held = lookup(self.entries, groups, "product_id", "inner").drop("product_id")
+        tiles = held.groupBy("order_id").agg(F.ceil(F.count("*") / GROUPS_PER_TILE).alias("tiles"))
+        held = lookup(held, tiles, "order_id")
+        # A basket of many groups is cut into tiles, which different tasks work on.
+        tiled = held.selectExpr("order_id", "pmod(xxhash64(group), tiles) AS tile", "group")
+        partners = held.selectExpr(
+            "order_id", "explode(sequence(0, tiles - 1)) AS tile", "group AS partner_group"
+        )
+        overlaps = (
+            tiled.repartition(shuffle_partitions(held), "order_id", "tile")
+            .join(partners, ["order_id", "tile"])
+            .groupBy("group", "partner_group")
+            .agg(F.count("*").alias("bulk_num"))
+        )
+        return materialize(overlaps, "bulk-overlaps")
+
+    def count_for(self, pairs: DataFrame) -> DataFrame:
+        """Add `bulk_num` to pairs of products: the bulk baskets that hold both."""
+        grouped = lookup(pairs, self.members, "product_id")
+        grouped = lookup(grouped, self._partners, "partner_id")
+        counted = lookup(grouped, self.overlaps, ["group", "partner_group"])
+        return counted.select(*pairs.columns, "bulk_num").fillna({"bulk_num": 0})
+
+    def strongest_pairs(self, count: int) -> DataFrame:
+        """For each product, at least its first `count` partners by shared bulk baskets and by id."""
+        # One more than `count`, since a product may find itself among its group's best partners.
+        smallest = top_per_group(self._partners, "partner_group", count + 1, "partner_id")
+        offers = lookup(self.overlaps, smallest.drop("place"), "partner_group", "inner")
+        best = top_per_group(offers, "group", count + 1, F.desc("bulk_num"), "partner_id")
+        return self._for_members(materialize(best, "bulk-partners"))
+
+    def pairs_in_at_least(self, baskets: int) -> DataFrame:
+        """All pairs of products that share so many bulk baskets."""
+        strong = self.overlaps.where(F.col("bulk_num") >= baskets)
+        return self._for_members(strong.join(self._partners, "partner_group"))
+
+    def neighbour_counts(self) -> DataFrame:
+        """`neighbour_num`: the other products that share a bulk basket with each product."""
+        sizes = self._partners.groupBy("partner_group").count()
+        reach = lookup(self.overlaps, sizes, "partner_group").groupBy("group")
+        reach = reach.agg((F.sum("count") - 1).alias("neighbour_num"))
+        return lookup(self.members, reach, "group").drop("group")
+
+    @property
+    def _partners(self) -> DataFrame:
+        return self.members.selectExpr("product_id AS partner_id", "group AS partner_group")
+
+    def _for_members(self, group_partners: DataFrame) -> DataFrame:
+        pairs = lookup(self.members, group_partners, "group", "inner")
+        return pairs.where("product_id != partner_id").selectExpr(*PAIR, "bulk_num AS order_num")
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """All baskets: the regular ones as sorted arrays of `products`, and the bulk ones if any."""
+
+    regular: DataFrame
+    bulk: BulkBaskets | None
+
+    @classmethod
+    def of(cls, items: DataFrame, max_regular_items: int = MAX_REGULAR_ITEMS) -> "Baskets":
+        """The baskets of items with an `order_id` and a `product_id`.
+
+        Where the line between regular and bulk is drawn has no effect on any result.
+        """
+        items = items.select("order_id", "product_id").dropna()
+        large = items.groupBy("order_id").count().where(F.col("count") > max_regular_items)
+        large = materialize(large.select("order_id"), "bulk-orders")
+        bulk = None
+        if not large.isEmpty():
+            entries = lookup(items, large, "order_id", "left_semi").distinct()
+            bulk = BulkBaskets(materialize(entries, "bulk-baskets"))
+            items = lookup(items, large, "order_id", "left_anti")
+        products = F.sort_array(F.collect_set("product_id")).alias("products")
+        regular = items.repartition("order_id").groupBy("order_id").agg(products).drop("order_id")
+        return cls(regular, bulk)
+
+    def count(self) -> int:
+        """The number of baskets."""
+        bulk = self.bulk.entries.select("order_id").distinct().count() if self.bulk else 0
+        return self.regular.count() + bulk
+
+    @cached_property
+    def regular_pairs(self) -> DataFrame:
+        """`order_num`, the regular baskets holding both products, for both directions of a pair."""
+        counts = (
+            self.regular.selectExpr("products", "posexplode(products) AS (position, product_id)")
+            .selectExpr("product_id", "explode(slice(products, 1, position)) AS partner_id")
+            .groupBy(*PAIR)
+            .agg(F.count("*").alias("order_num"))
+        )
+        directions = "array(array(product_id, partner_id), array(partner_id, product_id))"
+        return (
+            materialize(counts, "product-pairs")
+            .selectExpr(f"explode({directions}) AS pair", "order_num")
+            .selectExpr("pair[0] AS product_id", "pair[1] AS partner_id", "order_num")
+        )
+
+    def top_partners(self, count: int) -> DataFrame:
+        """Each product's first partners by shared baskets; ties go to the smaller partner.
+
+        A partner that shares no regular basket can only win if it wins on bulk baskets alone.
+        """
+        pairs = self._pairs_and(self.bulk.strongest_pairs(count)) if self.bulk else self.regular_pairs
+        return top_per_group(pairs, "product_id", count, F.desc("order_num"), "partner_id")
+
+    def pairs_in_at_least(self, baskets: int) -> DataFrame:
+        """All pairs of products, in both directions, that share so many baskets."""
+        bulk = self.bulk
+        pairs = self._pairs_and(bulk.pairs_in_at_least(baskets)) if bulk else self.regular_pairs
+        return pairs.where(F.col("order_num") >= baskets)
+
+    def neighbour_counts(self) -> DataFrame:
+        """`neighbour_num` of each product that shares a basket with another."""
+        pairs = self.regular_pairs
+        if self.bulk:
+            pairs = self.bulk.count_for(pairs).where("bulk_num = 0")
+        counts = pairs.selectExpr("product_id", "1L AS neighbour_num")
+        if self.bulk:
+            counts = counts.unionByName(self.bulk.neighbour_counts().where("neighbour_num > 0"))
+        return counts.groupBy("product_id").agg(F.sum("neighbour_num").alias("neighbour_num"))
+
+    def _pairs_and(self, bulk_pairs: DataFrame) -> DataFrame:
+        """The regular pairs and the given bulk pairs, with `order_num` over all baskets."""
+        counted = self.bulk.count_for(self.regular_pairs)
+        pairs = counted.selectExpr(*PAIR, "order_num + bulk_num AS order_num").union(bulk_pairs)
+        return pairs.groupBy(*PAIR).agg(F.max("order_num").alias("order_num"))

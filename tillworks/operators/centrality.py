@@ -1,0 +1,86 @@
+"""PageRank on the network of products bought together."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.baskets import Baskets
+from tillworks.operators.joins import HotKeys, lookup, shuffle_partitions
+from tillworks.storage.workspace import materialize
+
+HOPS_PER_PLAN = 5
+
+
+def product_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
+    """`neighbour_num` and `score` of each product with a neighbour; the scores add up to 1.
+
+    Two products are linked with a weight of the number of baskets that hold both.
+    """
+    products = materialize(baskets.neighbour_counts(), "neighbours")
+    even_share = 1 / max(products.count(), 1)
+    scores = products.select(F.col("product_id").alias("node"), F.lit(even_share).alias("score"))
+    hops = [_Hop(links) for links in _links(baskets)]
+    damped = (1 - damping) * even_share + damping * F.col("score")
+    try:
+        for done in range(1, iterations + 1):
+            for hop in hops:
+                scores = hop.carry(scores)
+            scores = scores.withColumn("score", damped)
+            if done % (HOPS_PER_PLAN // len(hops)) == 0 or done == iterations:
+                scores = materialize(scores, "scores")
+    finally:
+        for hop in hops:
+            hop.links.unpersist()
+    return products.join(scores.withColumnRenamed("node", "product_id"), "product_id")
+
+
+class _Hop:
+    """Weighted links from `node` to `target`, partitioned once so that only scores are shuffled."""
+
+    def __init__(self, links: DataFrame):
+        self.hot = HotKeys.find(links, ["node"])
+        spread = self.hot.spread(links)
+        self.links = spread.repartition(shuffle_partitions(links), *self.hot.join_keys).persist()
+
+    def carry(self, scores: DataFrame) -> DataFrame:
+        """What each target receives, as the next `node` and `score`."""
+        return (
+            self.links.join(self.hot.replicate(scores).hint("shuffle_hash"), self.hot.join_keys)
+            .groupBy("target")
+            .agg(F.expr("sum(score * weight)"))
+            .toDF("node", "score")
+        )
+
+
+def _links(baskets: Baskets) -> list[DataFrame]:
+    """The hops of one iteration, with each product's outgoing weights scaled to add up to 1.
+
+    Scores cross a bulk basket in two hops instead of along its pairs: every member pays in, every
+    member is paid the basket's whole sum, and takes its own payment off again.
+    """
+    direct = baskets.regular_pairs.toDF("node", "target", "weight")
+    if not baskets.bulk:
+        return [_scaled(direct, direct)]
+    sizes = baskets.bulk.entries.groupBy("order_id").count().where("count > 1")
+    entries = lookup(baskets.bulk.entries, sizes, "order_id", "inner")
+    outgoing = direct.union(entries.selectExpr("product_id", "NULL", "count - 1"))
+    pay_in = (
+        direct.selectExpr("node", f"{_stop('product', 'target')} AS target", "weight")
+        .union(entries.selectExpr("product_id", _stop("basket", "order_id"), "1"))
+        .union(entries.selectExpr("product_id", _stop("product", "product_id"), "-1"))
+    )
+    pay_out = (
+        outgoing.selectExpr(f"{_stop('product', 'node')} AS node", "node AS target", "1D AS weight")
+        .distinct()
+        .union(entries.selectExpr(_stop("basket", "order_id"), "product_id", "1D"))
+    )
+    return [_scaled(pay_in, outgoing), pay_out]
+
+
+def _stop(kind: str, column: str) -> str:
+    """SQL for a node between the two hops, where product and order ids must not be confused."""
+    return f"named_struct('is_basket', {kind == 'basket'}, 'id', {column})"
+
+
+def _scaled(links: DataFrame, outgoing: DataFrame) -> DataFrame:
+    strength = outgoing.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return lookup(links, strength, "node").selectExpr("node", "target", "weight / strength AS weight")

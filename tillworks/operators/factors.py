@@ -1,0 +1,127 @@
+"""Taste vectors for customers and products, and each customer's best unbought products."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillworks.operators.joins import lookup, shuffle_partitions
+from tillworks.operators.ranking import top_per_group
+from tillworks.storage.workspace import materialize
+
+MAX_PAIRS_PER_PART = 500_000
+PAIRS_PER_BLOCK = 5_000_000
+PRODUCTS_PER_TILE = 4096
+CUSTOMERS_PER_TILE = 4096
+
+
+def learn_tastes(
+    bought: DataFrame,
+    rank: int = 32,
+    iterations: int = 6,
+    max_pairs_per_part: int = MAX_PAIRS_PER_PART,
+) -> tuple[DataFrame, DataFrame]:
+    """A `taste` vector per customer and per product, from distinct pairs of the two.
+
+    The model is ALS for implicit feedback (Hu, Koren and Volinsky, ICDM 2008). ALS holds all pairs
+    of a customer or product in one task, so those with very many are trained as several parts. A
+    score is linear in each vector, so the parts' vectors add up to that of the whole.
+    """
+    pair_num = bought.count()
+    bought, customer_parts = _into_parts(bought, "customer_id", "product_id", "user", max_pairs_per_part)
+    bought, product_parts = _into_parts(bought, "product_id", "customer_id", "item", max_pairs_per_part)
+    cores = bought.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(pair_num / PAIRS_PER_BLOCK), min(cores, pair_num // 50_000 + 1))
+    als = ALS(rank=rank, maxIter=iterations, implicitPrefs=True, alpha=10, regParam=1, seed=0)
+    model = als.setNumBlocks(blocks).fit(bought.withColumn("rating", F.lit(1.0)))
+    return (
+        _sum_parts(model.userFactors, customer_parts, "customer_id"),
+        _sum_parts(model.itemFactors, product_parts, "product_id"),
+    )
+
+
+def best_unbought(
+    customers: DataFrame,
+    products: DataFrame,
+    bought: DataFrame,
+    count: int,
+    products_per_tile: int = PRODUCTS_PER_TILE,
+    customers_per_tile: int = CUSTOMERS_PER_TILE,
+) -> DataFrame:
+    """For each customer, the `count` unbought products whose `taste` best matches the customer's.
+
+    Every product is scored for every customer, exactly, but never as rows: the score matrix is cut
+    into tiles of bounded size, and each tile is one matrix product that yields only its best cells.
+    """
+    columns = max(math.ceil(products.count() / products_per_tile), 1)
+    rows = max(math.ceil(customers.count() / customers_per_tile), 1)
+    in_column = F.expr(f"pmod(xxhash64(product_id), {columns}) AS tile_column")
+    in_row = F.expr(f"pmod(xxhash64(customer_id), {rows}) AS tile_row")
+    owned = bought.groupBy("customer_id", in_column).agg(F.collect_list("product_id").alias("owned"))
+    customer_tiles = customers.select(
+        "*", in_row, F.expr(f"explode(sequence(0L, {columns - 1})) AS tile_column")
+    ).join(owned, ["customer_id", "tile_column"], "left")
+    product_tiles = products.repartition(shuffle_partitions(products), "product_id").select(
+        "*", in_column, F.expr(f"explode(sequence(0L, {rows - 1})) AS tile_row")
+    )
+
+    def best_cells(buyers: pa.Table, offers: pa.Table) -> pa.Table:
+        schema = pa.schema({"customer_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})
+        if not buyers.num_rows or not offers.num_rows:
+            return schema.empty_table()
+        offers = offers.sort_by("product_id")
+        offered = offers["product_id"].to_numpy()
+        left, right = (
+            side["taste"].combine_chunks().flatten().to_numpy().reshape(side.num_rows, -1)
+            for side in (buyers, offers)
+        )
+        scores = left @ right.T
+        owned = buyers["owned"].combine_chunks()
+        scores[owned.value_parent_indices(), np.searchsorted(offered, owned.flatten())] = -np.inf
+        kept = min(count, len(offered))
+        column = np.argpartition(scores, -kept, axis=1)[:, -kept:].ravel()
+        row = np.repeat(np.arange(buyers.num_rows), kept)
+        cells = [buyers["customer_id"].take(row), offered[column], scores[row, column]]
+        return pa.table(cells, schema=schema).filter(np.isfinite(scores[row, column]))
+
+    def by_tile(side: DataFrame):
+        # The work per tile far exceeds its input, so the number of tasks is not left to its size.
+        tile = ("tile_row", "tile_column")
+        return side.repartition(shuffle_partitions(side), *tile).groupBy(*tile)
+
+    cells = by_tile(customer_tiles).cogroup(by_tile(product_tiles))
+    best = cells.applyInArrow(best_cells, "customer_id bigint, product_id bigint, score double")
+    return top_per_group(best, "customer_id", count, F.desc("score"), "product_id")
+
+
+def _into_parts(
+    bought: DataFrame, key: str, other: str, number: str, max_pairs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each pair the 32-bit `number` of its part of `key`; also return the parts as (key, id).
+
+    Parts are numbered within hash buckets, interleaved, so no task sees all of them.
+    """
+    buckets = shuffle_partitions(bought)
+    in_bucket = Window.partitionBy("bucket").orderBy(key)
+    ranges = (
+        bought.groupBy(key)
+        .agg(F.ceil(F.count("*") / max_pairs).alias("parts"))
+        .withColumn("bucket", F.expr(f"pmod(xxhash64({key}), {buckets})"))
+        .withColumn("end", F.sum("parts").over(in_bucket))
+        .selectExpr(key, "parts", f"(end - parts) * {buckets} + bucket AS first")
+    )
+    ranges = materialize(ranges, "parts")
+    part = F.expr(f"first + pmod(xxhash64({other}), parts) * {buckets}")
+    numbered = lookup(bought, ranges, key, "inner").select(*bought.columns, part.alias(number))
+    ids = f"explode(sequence(first, first + (parts - 1) * {buckets}, {buckets})) AS id"
+    return numbered, ranges.selectExpr(key, ids)
+
+
+def _sum_parts(factors: DataFrame, parts: DataFrame, key: str) -> DataFrame:
+    taste = vector_to_array(Summarizer.sum(array_to_vector(F.col("features"))), "float32")
+    return factors.join(parts, "id").groupBy(key).agg(taste.alias("taste"))

@@ -1,0 +1,63 @@
+"""Frequent sets of products, level by level.
+
+See Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", VLDB 1994.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.baskets import Baskets
+from tillworks.operators.joins import lookup
+from tillworks.storage.workspace import materialize
+
+
+def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Every sorted `itemset` of two or more products in at least so many baskets, with `order_num`.
+
+    A set found in a basket is only extended by products that make a frequent set with all but its
+    first member. The work follows the number of frequent sets, not the subsets of a basket.
+    """
+    pairs = baskets.pairs_in_at_least(min_baskets).where("product_id < partner_id")
+    pairs = pairs.selectExpr("array(product_id, partner_id) AS itemset", "order_num")
+    levels = [materialize(pairs, "frequent-sets")]
+    singles = _as_arrays(baskets, levels[0]).selectExpr("products", "explode(products) AS product")
+    found = _extend(singles.selectExpr("products", "array(product) AS itemset"), "itemset", levels[0])
+    for size in count(3):
+        found = found.where(F.size("products") >= size)
+        candidates = _extend(found, f"slice(itemset, 2, {size})", levels[-1])
+        counts = candidates.groupBy("itemset").agg(F.count("*").alias("order_num"))
+        level = materialize(counts.where(F.col("order_num") >= min_baskets), "frequent-sets")
+        if level.isEmpty():
+            break
+        levels.append(level)
+        found = lookup(candidates, level.select("itemset"), "itemset", "left_semi")
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _as_arrays(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """All baskets as arrays, the bulk ones without the products that are in no frequent pair.
+
+    With a minimum support s, at most (mean basket size / s) products can be frequent, however many
+    rows there are. That bounds the arrays.
+    """
+    if not baskets.bulk:
+        return baskets.regular
+    paired = pairs.select(F.explode("itemset").alias("product_id")).distinct()
+    entries = lookup(baskets.bulk.entries, paired, "product_id", "left_semi")
+    bulk = entries.groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
+    return baskets.regular.unionByName(bulk.drop("order_id"))
+
+
+def _extend(found: DataFrame, stem: str, level: DataFrame) -> DataFrame:
+    """Append to each set found the products of its basket that follow its `stem` in `level`."""
+    branches = level.groupBy(F.expr("slice(itemset, 1, size(itemset) - 1) AS stem")).agg(
+        F.expr("collect_list(element_at(itemset, -1)) AS followers")
+    )
+    return (
+        lookup(found.withColumn("stem", F.expr(stem)), branches, "stem", "inner")
+        .selectExpr("products", "itemset", "explode(array_intersect(followers, products)) AS next")
+        .selectExpr("products", "array_append(itemset, next) AS itemset")
+    )
