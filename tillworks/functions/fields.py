@@ -28,7 +28,17 @@ def split_fields(line: Column | str) -> Column:
 
 def field_count(line: Column | str) -> Column:
     """The number of fields in a line."""
-    return F.size(split_fields(line))
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR))) + 1
+
+
+def has_fields(line: Column | str, count: int) -> Column:
+    """Whether a line has at least `count` fields, where `count` is two or more."""
+    return F.octet_length(F.substring_index(line, SEPARATOR, count - 1)) < F.octet_length(line)
+
+
+def first_field(line: Column | str) -> Column:
+    """The text before the first separator, or the whole line if it has none."""
+    return F.substring_index(line, SEPARATOR, 1)
 
 
 def loose_field(line: Column | str, position: int) -> Column:

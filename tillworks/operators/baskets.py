@@ -11,8 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup, shuffle_partitions
+from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
+from tillworks.operators.sizing import shuffle_partitions
 from tillworks.storage.workspace import materialize
 
 MAX_REGULAR_ITEMS = 256

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import to_tenths
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import parse_lines
+from tillworks.operators.sizing import fits_broadcast
 from tillworks.schemas import CATALOG_FOLDERS, EXPORT_LAYOUTS
 from tillworks.sources.lines import read_export
 from tillworks.sources.tables import TableSource, read_table
@@ -29,25 +30,37 @@ class Catalog:
             "categories": ("category_id", "department_id", "category_name"),
             "products": ("product_id", "category_id", *product_columns),
         }
-        return cls(**{table: read_table(spark, source, table, *columns[table]) for table in columns})
+        return cls(**{name: read_table(spark, source, name, *columns[name]) for name in columns})
 
-    def place(self, rows: DataFrame) -> DataFrame:
+    def is_small(self) -> bool:
+        """Whether all three tables can be broadcast, so that `place` shuffles nothing."""
+        return all(map(fits_broadcast, (self.products, self.categories, self.departments)))
+
+    def place(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
         """Add the category and department of each row's `product_id`; no row is lost or doubled.
 
-        The id and name of a category or department are null unless its own row is reached.
+        The id and name of a category or department are null unless its own row is reached. A small
+        catalog is broadcast. A large one is joined up first, so that `rows` is shuffled once and
+        not three times. `origin` is as for `lookup`.
         """
         products = self.products.withColumnRenamed("category_id", "_category")
-        categories = self.categories.selectExpr(
-            "category_id AS _category", "category_id", "category_name", "department_id AS _department"
-        )
-        departments = self.departments.selectExpr("department_id AS _department", "*")
-        rows = lookup(rows, products, "product_id")
-        rows = lookup(rows, categories, "_category")
-        return lookup(rows, departments, "_department").drop("_category", "_department")
-
-    def place_in_department(self, rows: DataFrame) -> DataFrame:
+        categories = self.categories.withColumnRenamed("department_id", "_department")
+        categories = categories.withColumn("_category", F.col("category_id"))
+        departments = self.departments.withColumn("_department", F.col("department_id"))
+        if self.is_small():
+            placed = (
+                rows.join(products, "product_id", "left")
+                .join(categories, "_category", "left")
+                .join(departments, "_department", "left")
+            )
+        else:
+            shelves = lookup(lookup(products, categories, "_category"), departments, "_department")
+            placed = lookup(rows, shelves, "product_id", origin=origin)
+        return placed.drop("_category", "_department")
+
+    def place_in_department(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
         """Like `place`, for only the rows that reach a listed department."""
-        return self.place(rows).where("department_id IS NOT NULL")
+        return self.place(rows, origin).where("department_id IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -68,20 +81,13 @@ class ExportedCatalog:
         """Roll `sales_by_product` up to `department_id` and `total_sales`, to one decimal.
 
         Sales count once for every combination of product, category and department lines that they
-        match, and under the null department where that chain breaks. Equal links are counted and
-        multiplied in, so repeated lines never multiply rows.
+        match, and under the null department where that chain breaks.
         """
-        products = _links(self.products, "product_lines", "product_id", "product_category_id")
-        categories = _links(self.categories, "category_lines", "category_id", "category_department_id")
-        departments = _links(self.departments, "department_lines", "department_id")
-        chains = F.expr("nvl(product_lines, 1) * nvl(category_lines, 1) * nvl(department_lines, 1)")
-        return (
-            product_sales.join(products, "product_id", "left")
-            .join(categories, F.expr("product_category_id = category_id"), "left")
-            .join(departments, F.expr("category_department_id = department_id"), "left")
-            .groupBy("department_id")
-            .agg(to_tenths(F.sum(F.col("sales") * chains)).alias("total_sales"))
-        )
+        sales = product_sales.selectExpr("product_id AS id", "sales")
+        sales = _roll_up(sales, self.products, "product_id", "product_category_id")
+        sales = _roll_up(sales, self.categories, "category_id", "category_department_id")
+        sales = _roll_up(sales, self.departments, "department_id", "department_id")
+        return sales.select("id", to_tenths("sales")).toDF("department_id", "total_sales")
 
 
 def sales_by_product(item_lines: DataFrame) -> DataFrame:
@@ -91,5 +97,16 @@ def sales_by_product(item_lines: DataFrame) -> DataFrame:
     return items.groupBy(product).agg(F.sum("order_item_subtotal").alias("sales"))
 
 
-def _links(records: DataFrame, counter: str, *ids: str) -> DataFrame:
-    return records.groupBy(*ids).agg(F.count("*").alias(counter))
+def _roll_up(sales: DataFrame, records: DataFrame, key: str, parent: str) -> DataFrame:
+    """Pass the `sales` of each `id` on to the `parent` of every record with that `key`, or to null.
+
+    Equal records are counted and multiplied in, and the result again has one row per id. So
+    neither repeated lines nor a parent of very many children make a join key hot.
+    """
+    links = records.groupBy(F.col(key).alias("id"), F.col(parent).alias("parent")).count()
+    return (
+        sales.join(links, "id", "left")
+        .groupBy("parent")
+        .agg(F.sum(F.col("sales") * F.coalesce("count", F.lit(1))))
+        .toDF("id", "sales")
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.baskets import Baskets
-from tillworks.operators.joins import HotKeys, lookup, shuffle_partitions
+from tillworks.operators.joins import HotKeys, lookup
+from tillworks.operators.sizing import shuffle_partitions
 from tillworks.storage.workspace import materialize
 
 HOPS_PER_PLAN = 5

@@ -1,52 +1,65 @@
 """Joining a large table to a keyed one when a single key may hold much of the large table."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 500
+# A key is hot if it has so many rows and so few keys of its size would fill an average partition.
+HOT_KEY_ROWS = 5_000
+HOT_KEYS_PER_PARTITION = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which has one or a few rows per key: inner, left, semi or anti.
 
-    A table under the session's broadcast threshold is left to Spark, which broadcasts it, so `rows`
-    is not shuffled. Otherwise both sides are shuffled, with the hot keys of `rows` salted.
+    If either side is within the session's broadcast threshold, the join is left to Spark.
+    Otherwise both are shuffled, with the hot keys of `rows` salted. Where `rows` is costly to
+    compute, pass the stored table that its keys come from as `origin`, to look for them there.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in LOOKUP_KINDS:
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
-    hot = HotKeys.find(rows, keys)
-    return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop(SALT)
+    hot = HotKeys.find(rows if origin is None else origin, keys)
+    copies = hot.replicate(table)
+    if fits_hash_tables(table):
+        copies = copies.hint("shuffle_hash")
+    return hot.spread(rows).join(copies, hot.join_keys, how).drop(SALT)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+def narrowed_to(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """At least those rows of `history` whose keys occur in `batch`, ahead of a join of the two.
 
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle has in the session of `rows`."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    The keys of a small batch filter the history as it is read, which spares it the shuffle. For a
+    large batch that would take a shuffle of its own, so the history is returned as it is.
+    """
+    wanted = batch.select(*keys)
+    return history.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else history
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of a table, null included, and how to salt a join on them.
+    """The keys of a table, null included, that would overload a task, and how to salt them.
 
-    The keys are found in a sample, which only decides where rows are sent: every row is joined.
-    A key that is not among them has few rows, or less than 1/MAX_HOT_KEYS of the table.
+    They are found in a sample, which only decides where rows are sent: every row is joined.
+    `condition` is SQL that holds for the rows of these keys, or None if there are none.
     """
 
     keys: tuple[str, ...]
@@ -56,20 +69,20 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Look for hot keys, in one pass over the key columns."""
+        partitions = shuffle_partitions(rows)
+        most = HOT_KEYS_PER_PARTITION * partitions
+        # The cast gives a key the same digest on the other side of the join, whatever its type.
         types = dict(rows.dtypes)
-        digest = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-        frequent = (
-            rows.select(*keys)
-            .sample(SAMPLE_FRACTION, seed=0)
-            .groupBy(F.expr(digest).alias("digest"))
-            .count()
-            .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        listed = ", ".join(f"{row.digest}L" for row in frequent)
-        condition = f"{digest} IN ({listed})" if frequent else None
-        return cls(tuple(keys), condition, shuffle_partitions(rows))
+        digest = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(F.expr(digest).alias("digest")).count()
+        crowded = counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar())
+        hot = crowded.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).take(most)
+        if not hot:
+            return cls(tuple(keys), None, partitions)
+        log.info("spreading %d hot values of %s", len(hot), ", ".join(keys))
+        listed = ", ".join(f"{row.digest}L" for row in hot)
+        return cls(tuple(keys), f"{digest} IN ({listed})", partitions)
 
     @property
     def join_keys(self) -> list[str]:

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.fields import loose_field, read_as
-from tillworks.operators.parsing import parse_lines
-from tillworks.schemas import COMPLETE, EXPORT_LAYOUTS, INTEGER, ORDER_RECORD
-
-# A line with at least four fields.
-FULL_LINE = r"\A(?:[^|]*+\|){3}"
+from tillworks.functions.fields import has_fields
+from tillworks.operators.parsing import identified_lines, parse_lines
+from tillworks.schemas import COMPLETE, EXPORT_LAYOUTS, ORDER_RECORD
 
 
 def order_records(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -36,10 +33,9 @@ def latest_orders(lines: DataFrame) -> DataFrame:
     within a file the greatest line. Only the winners are parsed in full.
     """
     winners = (
-        lines.where(F.col("value").rlike(FULL_LINE))
-        .groupBy(read_as(loose_field("value", 1), INTEGER).alias("id"))
+        identified_lines(lines.where(has_fields("value", len(ORDER_RECORD))))
+        .groupBy("record_id")
         .agg(F.max(F.struct("file_name", "value")).alias("line"))
-        .where("id IS NOT NULL")
         .select("line.*")
     )
     return parse_lines(winners, EXPORT_LAYOUTS["orders"], keep=["file_name"])

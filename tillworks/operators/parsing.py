@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.fields import last_field, loose_field, read_as, split_fields
-from tillworks.schemas import TEXT
+from tillworks.functions.fields import first_field, last_field, loose_field, read_as, split_fields
+from tillworks.schemas import INTEGER, TEXT
 
 
 def parse_lines(
@@ -18,12 +18,15 @@ def parse_lines(
     Extra fields are ignored. A missing or unreadable field is null or, if `strict`, fails the job
     with the line in the message, whichever of the fields the job goes on to use.
     """
-    records = _with_fields(lines, layout)
-    if strict:
-        broken = _first_null(layout.names)
-        message = F.format_string("missing or unreadable %s in line: %s", broken, "value")
-        records = records.where(F.when(broken.isNull(), True).otherwise(F.raise_error(message)))
-    return records.select(*layout.names, *keep)
+    if not strict:
+        return _split(lines).select(*_values(layout), *keep)
+    broken = _first_null(layout.names)
+    message = F.format_string("missing or unreadable %s in line: %s", broken, "value")
+    return (
+        _computed_once(_split(lines), *_values(layout))
+        .where(F.when(broken.isNull(), True).otherwise(F.raise_error(message)))
+        .select(*layout.names, *keep)
+    )
 
 
 def validate_lines(lines: DataFrame, layout: StructType) -> DataFrame:
@@ -37,7 +40,14 @@ def validate_lines(lines: DataFrame, layout: StructType) -> DataFrame:
         .when(F.size("_fields") != len(layout), "field_count")
         .otherwise(_first_null([field.name for field in layout if field.dataType != TEXT]))
     )
-    return _with_fields(lines, layout).withColumn("reason", reason).drop("_fields")
+    records = _computed_once(_split(lines), *_values(layout))
+    return records.withColumn("reason", reason).drop("_fields")
+
+
+def identified_lines(lines: DataFrame) -> DataFrame:
+    """The lines whose first field is a readable integer, with that number as `record_id`."""
+    record_id = read_as(first_field("value"), INTEGER).alias("record_id")
+    return _computed_once(lines, record_id).where("record_id IS NOT NULL")
 
 
 def cut_loosely(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -50,12 +60,23 @@ def cut_loosely(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return lines.select(*columns, last_field("value").alias(last))
 
 
-def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
-    values = [
+def _split(lines: DataFrame) -> DataFrame:
+    return _computed_once(lines, split_fields("value").alias("_fields"))
+
+
+def _values(layout: StructType) -> list[Column]:
+    return [
         read_as(F.get("_fields", position), field.dataType).alias(field.name)
         for position, field in enumerate(layout)
     ]
-    return lines.withColumn("_fields", split_fields("value")).select("*", *values)
+
+
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns through a generator of exactly one row, which later filters cannot move below.
+
+    Below a plain projection, a filter computes a column anew for each time that it mentions it.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def _first_null(names: Sequence[str]) -> Column:

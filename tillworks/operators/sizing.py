@@ -1,0 +1,27 @@
+"""Checks of a table's size against the session's limits. None of them runs a job."""
+
+from pyspark.sql import DataFrame
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has in the session of `rows`."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _size(table) <= _broadcast_threshold(table)
+
+
+def fits_hash_tables(table: DataFrame) -> bool:
+    """Whether each shuffle partition of an evenly keyed table is within that same threshold."""
+    return _size(table) <= _broadcast_threshold(table) * shuffle_partitions(table)
+
+
+def _size(table: DataFrame) -> int:
+    """The bytes that Spark plans with, which it derives from the sizes of the files read."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.fields import field_count, loose_field, read_as
+from tillworks.functions.fields import field_count
+from tillworks.operators.joins import lookup
 from tillworks.operators.order_lines import latest_orders
-from tillworks.schemas import INTEGER
+from tillworks.operators.parsing import identified_lines
 from tillworks.sources.lines import read_all_exports, read_lines
 from tillworks.sources.tables import TableSource, pick_columns, read_table
+from tillworks.storage.workspace import materialize
 
 COMPARED = {
     "date_differs": "order_date",
@@ -35,18 +37,20 @@ def export_file_inventory(spark: SparkSession, source: str) -> DataFrame:
 def repeated_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """The ids that stand on several lines of an export folder and would inflate joins and counts.
 
-    `version_num` counts the different texts, so 1 means plain repeats.
+    `version_num` counts the different texts, so 1 means plain repeats. Most ids stand on one line,
+    so the ids are counted first, and only the lines of repeated ones are compared.
     """
-    record_id = read_as(loose_field("value", 1), INTEGER).alias("record_id")
+    key = ["folder", "record_id"]
+    lines = identified_lines(read_all_exports(spark, source))
+    line_counts = lines.groupBy(key).agg(F.count("*").alias("line_num"))
+    repeated = materialize(line_counts.where("line_num > 1"), "repeated-ids")
     return (
-        read_all_exports(spark, source)
-        .groupBy("folder", record_id)
+        lookup(lines, repeated, key, "inner")
+        .groupBy(*key, "line_num")
         .agg(
-            F.count("*").alias("line_num"),
             F.count_distinct("value").alias("version_num"),
             F.count_distinct("file_name").alias("file_num"),
         )
-        .where("record_id IS NOT NULL AND line_num > 1")
     )
 
 

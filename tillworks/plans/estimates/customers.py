@@ -23,9 +23,10 @@ def approx_products_per_customer(spark: SparkSession, source: TableSource) -> Da
     orders = read_table(spark, source, "orders", "order_id", "customer_id")
     items = read_table(spark, source, "order_items", "order_id", "product_id")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("product_id", PRODUCT_SKETCH_BITS))
+    customers = with_customer(orders).select("customer_id").distinct()
     return (
         purchases(items, orders)
-        .unionByName(with_customer(orders).select("customer_id").distinct(), allowMissingColumns=True)
+        .unionByName(customers, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(estimate.alias("product_estimate"))
     )
@@ -41,7 +42,8 @@ def approx_buyers_per_department(spark: SparkSession, source: TableSource) -> Da
     orders = orders.select("order_id", "customer_id", month_of("order_date").alias("month"))
     items = read_table(spark, source, "order_items", "order_id", "product_id")
     return (
-        purchases(Catalog.read(spark, source).place_in_department(items), orders)
+        Catalog.read(spark, source)
+        .place_in_department(purchases(items, orders), origin=items)
         .groupBy("department_id", "month")
         .agg(F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyers"))
         .withColumn("period", F.explode(F.array("month", F.lit("all"))))

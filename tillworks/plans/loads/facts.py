@@ -12,6 +12,7 @@ from tillworks.storage.workspace import new_folder
 ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "subtotal")
 ORDER_COLUMNS = ("customer_id", "order_status")
 CATALOG_COLUMNS = ("category_id", "category_name", "department_id", "department_name")
+MONTH = "order_month"
 
 
 def order_item_fact_table(
@@ -24,11 +25,15 @@ def order_item_fact_table(
     target = target or new_folder(spark, "order-item-facts")
     items = read_table(spark, source, "order_items", *ITEM_COLUMNS)
     orders = read_table(spark, source, "orders", "order_id", "order_date", *ORDER_COLUMNS)
-    orders = orders.withColumn("order_month", month_of("order_date")).drop("order_date")
-    facts = lookup(Catalog.read(spark, source).place(items), orders, "order_id").select(
-        *ITEM_COLUMNS, *ORDER_COLUMNS, *CATALOG_COLUMNS, "order_month"
-    )
+    orders = orders.withColumn(MONTH, month_of("order_date")).drop("order_date")
+    dated = lookup(items, orders, "order_id")
+    catalog = Catalog.read(spark, source)
     # Rebalancing splits a large month over many tasks and gathers a small one into few files.
-    balanced = facts.hint("rebalance", "order_month")
-    write_folder(balanced, target, mode="overwrite", partition_by=["order_month"], partitionOverwriteMode="static")
+    # Where it can, the catalog joins after that shuffle, which then need not carry the names.
+    if catalog.is_small():
+        facts = catalog.place(dated.hint("rebalance", MONTH))
+    else:
+        facts = catalog.place(dated, origin=items).hint("rebalance", MONTH)
+    facts = facts.select(*ITEM_COLUMNS, *ORDER_COLUMNS, *CATALOG_COLUMNS, MONTH)
+    write_folder(facts, target, mode="overwrite", partition_by=[MONTH])
     return read_folder(spark, target, schema=facts.schema)

@@ -1,10 +1,13 @@
 """A stored customer summary that new orders are booked onto, without going back to old ones."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.customers import purchases, spend_by_product, with_customer
+from tillworks.operators.joins import narrowed_to
 from tillworks.schemas import INTEGER, TOTAL, record
 from tillworks.sources.tables import TableSource, read_table
 from tillworks.storage.paths import child
@@ -20,8 +23,8 @@ class CustomerLedger:
     """The summary, and what it takes to continue it: the orders booked and who bought what.
 
     A batch writes the same version of all three tables, the summary last, and reads only earlier
-    versions. A batch that stopped half way is therefore superseded by the next one. Each table is
-    only scanned for the batch's keys, and only new or changed rows are written.
+    versions. A batch that stopped half way is therefore superseded by the next one. Only new or
+    changed rows are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,29 +33,37 @@ class CustomerLedger:
         self.summary = VersionedTable(spark, child(path, "summary"), SUMMARY, key=("customer_id",))
 
     def merge(self, orders: DataFrame, items: DataFrame) -> None:
-        """Book a batch of orders with their items. Orders that are booked already are skipped."""
+        """Book a batch of orders with those of `items` that belong to them.
+
+        Orders that are booked already are skipped, so merging a batch again changes nothing.
+        """
         version = self.summary.last_version() + 1
-        new_orders = _unseen(orders.select(*ORDER_OWNER.names), self.orders.read(version), "order_id")
-        new_orders = self.orders.add(new_orders, version)
+        booked = self.orders.read(before=version)
+        new_orders = self.orders.add(_unseen(orders, booked, "order_id"), version)
         product_spend = materialize(spend_by_product(purchases(items, new_orders)), "product-spend")
         self.book(new_orders, product_spend, version)
 
     def book(self, new_orders: DataFrame, product_spend: DataFrame, version: int) -> None:
         """Add new orders, and new spend with one row per customer and product, to the summary."""
         pairs = product_spend.select(*PRODUCT_BOUGHT.names).dropna()
-        first_buys = _unseen(pairs, self.bought.read(version), *PRODUCT_BOUGHT.names)
+        first_buys = _unseen(pairs, self.bought.read(before=version), *PRODUCT_BOUGHT.names)
         first_buys = self.bought.add(first_buys, version)
         entries = _stack(
             with_customer(new_orders).selectExpr("customer_id", "1L AS order_num"),
             product_spend.selectExpr("customer_id", "subtotal AS total_spend"),
             first_buys.selectExpr("customer_id", "1L AS product_num"),
         )
-        touched = entries.select("customer_id").distinct()
-        so_far = self.summary.read(version).join(touched, "customer_id", "left_semi")
-        changed = _stack(so_far, entries).groupBy("customer_id").agg(
-            F.zeroifnull(F.sum("order_num")).alias("order_num"),
-            total("total_spend").alias("total_spend"),
-            F.zeroifnull(F.sum("product_num")).alias("product_num"),
+        so_far = narrowed_to(self.summary.read(before=version), entries, "customer_id")
+        changed = (
+            _stack(so_far, entries.withColumn("in_batch", F.lit(True)))
+            .groupBy("customer_id")
+            .agg(
+                F.zeroifnull(F.sum("order_num")).alias("order_num"),
+                total("total_spend").alias("total_spend"),
+                F.zeroifnull(F.sum("product_num")).alias("product_num"),
+                F.bool_or("in_batch").alias("in_batch"),
+            )
+            .where("in_batch")
         )
         self.summary.add(changed, version)
 
@@ -70,12 +81,9 @@ def update_customer_summary(
 
 
 def _unseen(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
-    """The batch's rows whose keys are new. Narrowing the history first spares it the shuffle."""
-    seen = history.join(batch, list(keys), "left_semi")
-    return batch.join(seen, list(keys), "left_anti")
+    """The batch's rows whose keys are not in the history. Neither has a key twice."""
+    return batch.join(narrowed_to(history, batch, *keys), list(keys), "left_anti")
 
 
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -37,9 +37,10 @@ def orders_upsert(
     if table.last_version() < 0:
         table.replace(_database_orders(spark, start_from or source), 0)
     exported = latest_orders(read_lines(spark, source, "orders"))
-    stored = table.read().join(exported.select("order_id", F.struct("*").alias("new")), "order_id", "full")
-    values = [f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in ORDERS.names[1:]]
-    table.replace(stored.selectExpr("order_id", *values), table.last_version() + 1)
+    key, *columns = ORDERS.names
+    both = table.read().join(exported.select(key, F.struct(*columns).alias("new")), key, "full")
+    values = [f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in columns]
+    table.replace(both.selectExpr(key, *values), table.last_version() + 1)
     return table.read()
 
 
@@ -65,7 +66,8 @@ def orders_month_refresh(
     written = Observation()
     _replace_months(fresh.observe(written, F.count("*").alias("rows")), target)
     if not written.get.get("rows"):
-        write_folder(empty_table(spark, ORDERS), child(target, f"{MONTH}={month}"), mode="overwrite")
+        month_folder = child(target, f"{MONTH}={month}")
+        write_folder(empty_table(spark, ORDERS), month_folder, mode="overwrite")
     return read_folder(spark, target, schema=ORDERS_BY_MONTH)
 
 
@@ -80,4 +82,6 @@ def _with_month(orders: DataFrame) -> DataFrame:
 def _replace_months(orders: DataFrame, target: str) -> None:
     """Swap in the months that occur in `orders`, once all of their files are written."""
     balanced = orders.hint("rebalance", MONTH)
-    write_folder(balanced, target, mode="overwrite", partition_by=[MONTH], partitionOverwriteMode="dynamic")
+    write_folder(
+        balanced, target, mode="overwrite", partition_by=[MONTH], partitionOverwriteMode="dynamic"
+    )

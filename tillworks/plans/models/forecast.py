@@ -31,7 +31,8 @@ def department_demand_forecast(
     earlier = orders.select("order_id", day_of("order_date").alias("day")).where(F.col("day") < start)
     items = read_table(spark, source, "order_items", "order_id", "product_id")
     demand = (
-        lookup(Catalog.read(spark, source).place_in_department(items), earlier, "order_id", "inner")
+        Catalog.read(spark, source)
+        .place_in_department(lookup(items, earlier, "order_id", "inner"), origin=items)
         .groupBy("department_id", "day")
         .agg(F.count("*").alias("items"))
     )

@@ -1,14 +1,12 @@
 """The orders folder as records of four text fields: order id, date, customer id and status."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.functions.dates import DATE_FUNCTION, register_date_function
-from tillworks.functions.fields import loose_field, read_as
 from tillworks.operators.order_lines import order_records
-from tillworks.operators.parsing import parse_lines
+from tillworks.operators.parsing import identified_lines, parse_lines
 from tillworks.operators.ranking import top
-from tillworks.schemas import INTEGER, ORDER_RECORD
+from tillworks.schemas import ORDER_RECORD
 from tillworks.sources.lines import read_lines
 
 
@@ -32,10 +30,9 @@ def order_date_conversion(spark: SparkSession, source: str) -> DataFrame:
 
 
 def first_orders(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
-    """A repeatable preview: the first lines with a readable id, by that id and then by their text."""
-    lines = read_lines(spark, source, "orders")
-    numbered = lines.select(read_as(loose_field("value", 1), INTEGER).alias("id"), "value")
-    first = top(numbered, count, F.asc_nulls_last("id"), "value").where("id IS NOT NULL")
-    return parse_lines(first, ORDER_RECORD, keep=["place", "id"]).selectExpr(
-        "place", "id AS order_id", "order_date", "customer_id", "status"
+    """A repeatable preview: the first lines with a readable id, by that id and then by text."""
+    lines = identified_lines(read_lines(spark, source, "orders")).select("record_id", "value")
+    first = top(lines, count, "record_id", "value")
+    return parse_lines(first, ORDER_RECORD, keep=["place", "record_id"]).selectExpr(
+        "place", "record_id AS order_id", "order_date", "customer_id", "status"
     )

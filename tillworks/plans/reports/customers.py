@@ -68,7 +68,8 @@ def customer_department_spend(spark: SparkSession, source: TableSource) -> DataF
     """Each customer's spend, categories and products per department; null if none is reached."""
     orders = read_table(spark, source, "orders", "order_id", "customer_id")
     items = read_table(spark, source, "order_items", "order_id", "product_id", "subtotal")
-    placed = Catalog.read(spark, source).place(spend_by_product(purchases(items, orders)))
+    product_spend = spend_by_product(purchases(items, orders))
+    placed = Catalog.read(spark, source).place(product_spend, origin=items)
     return placed.groupBy("customer_id", "department_id").agg(
         total("subtotal").alias("total_spend"),
         F.count_distinct("category_id").alias("category_num"),

@@ -55,7 +55,8 @@ def monthly_department_sales(spark: SparkSession, source: TableSource) -> DataFr
     orders = read_table(spark, source, "orders", "order_id", "order_date")
     months = orders.select("order_id", month_of("order_date").alias("order_month"))
     return (
-        lookup(Catalog.read(spark, source).place(items), months, "order_id")
+        Catalog.read(spark, source)
+        .place(lookup(items, months, "order_id"), origin=items)
         .groupBy("order_month", "department_id")
         .agg(F.count("*").alias("item_num"), total("subtotal").alias("total_sales"))
     )
@@ -63,9 +64,11 @@ def monthly_department_sales(spark: SparkSession, source: TableSource) -> DataFr
 
 def department_category_subtotals(spark: SparkSession, source: TableSource) -> DataFrame:
     """Items and sales per category, with a subtotal for each department and one grand total."""
-    sales = Catalog.read(spark, source).place(_product_sales(spark, source))
+    level = F.expr(
+        "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'department' ELSE 'total' END"
+    )
     measures = [F.sum("item_num").alias("item_num"), total("total_sales").alias("total_sales")]
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'department' ELSE 'total' END")
+    sales = _product_sales(spark, source)
     levels = sales.rollup("department_id", "category_id").agg(level.alias("level"), *measures)
     # A rollup of no rows has no grand total either.
     zero = spark.sql("SELECT 'total' AS level, 0L AS item_num")
@@ -103,9 +106,10 @@ def top_products_per_department(
     spark: SparkSession, source: TableSource, count: int = 10
 ) -> DataFrame:
     """The best-selling products of each listed department; ties go to the smaller id."""
-    catalog = Catalog.read(spark, source, "product_name")
-    sales = catalog.place_in_department(_product_sales(spark, source)).select(
-        "department_id", "product_id", "product_name", "total_sales"
+    sales = (
+        _product_sales(spark, source, "product_name")
+        .where("department_id IS NOT NULL")
+        .select("department_id", "product_id", "product_name", "total_sales")
     )
     return top_per_group(sales, "department_id", count, F.desc("total_sales"), "product_id")
 
@@ -114,9 +118,10 @@ def _count_categories(categories: DataFrame) -> DataFrame:
     return categories.groupBy("category_department_id").agg(F.count("*").alias("category_num"))
 
 
-def _product_sales(spark: SparkSession, source: TableSource) -> DataFrame:
-    """One row per product sold, so that the joins that follow are the size of the catalog."""
+def _product_sales(spark: SparkSession, source: TableSource, *product_columns: str) -> DataFrame:
+    """One row per product sold, placed in the catalog only after the items are summed up."""
     items = read_table(spark, source, "order_items", "product_id", "subtotal")
-    return items.groupBy("product_id").agg(
+    sales = items.groupBy("product_id").agg(
         F.count("*").alias("item_num"), total("subtotal").alias("total_sales")
     )
+    return Catalog.read(spark, source, *product_columns).place(sales, origin=items)

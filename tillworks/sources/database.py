@@ -1,18 +1,22 @@
 """Parallel reads from, and exactly-once writes to, a SQL database over JDBC."""
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tillworks.errors import SettingsError, TargetExistsError
 from tillworks.sources.slices import IdSpan, balanced_id_ranges, by_last_digit, equal_id_ranges
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.tillworks.db."
 ENVIRONMENT_PREFIX = "TILLWORKS_DB_"
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
@@ -47,20 +51,24 @@ class Database:
         connections = int(settings.pop("connections", DEFAULT_CONNECTIONS))
         return cls(spark, url, settings, connections)
 
-    def read(self, table: str) -> DataFrame:
-        """A whole table with the schema that the database declares, sliced on its first column."""
+    def read(self, table: str, key: str | None = None) -> DataFrame:
+        """A whole table with the schema that the database declares.
+
+        It is fetched in slices of `key`, by default the first column, if that is integer or text.
+        """
         whole = self._scan(table)
-        first = whole.schema[0]
-        column = self._quote(first.name)
-        if isinstance(first.dataType, IntegralType):
+        declared = _find_column(whole, key) if key else whole.schema[0]
+        column = self._quote(declared.name)
+        if isinstance(declared.dataType, IntegralType):
             return self._scan(table, self._balanced_slices(table, column))
-        if isinstance(first.dataType, StringType):
+        if isinstance(declared.dataType, StringType):
             return self._scan(table, by_last_digit(column, self.connections))
         return whole
 
-    def read_id_range(self, table: str, column: str, low: int, high: int, slices: int) -> DataFrame:
-        """The rows with `low <= column <= high`; partition n fetches only slice n of that range."""
-        return self._scan(table, equal_id_ranges(self._quote(column), low, high, slices))
+    def read_id_range(self, table: str, key: str, low: int, high: int, slices: int) -> DataFrame:
+        """The rows with `low <= key <= high`; partition n fetches only slice n of that range."""
+        column = self._quote(_find_column(self._scan(table), key).name)
+        return self._scan(table, equal_id_ranges(column, low, high, slices))
 
     def write(self, rows: DataFrame, table: str, mode: str = "error") -> None:
         """Store rows in a table, which is created if need be. `mode` is as for folders.
@@ -73,30 +81,34 @@ class Database:
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
         if mode == "error" and self.has_table(table):
             raise TargetExistsError(f"table {table} already exists")
-        columns = ", ".join(map(self._quote, rows.columns))
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
             with self._staging_table(table) as staging:
                 self._insert(rows, staging, "error")
-                if self._query(f"SELECT COUNT(*) AS n FROM {staging}")[0][0] == expected:
-                    self._insert(rows.limit(0), table, mode)
-                    self.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                staged = self._query(f"SELECT COUNT(*) AS n FROM {staging}")[0][0]
+                if staged == expected:
+                    self._insert(rows.limit(0), table, "error" if mode == "error" else "ignore")
+                    self._copy(staging, table, rows.columns, replace=mode == "overwrite")
+                    log.info("wrote %d rows to table %s", expected, table)
                     return
+            log.warning("staged %d rows for table %s instead of %d", staged, table, expected)
         raise RuntimeError(f"no attempt to stage {table} delivered exactly {expected} rows")
 
     def has_table(self, table: str) -> bool:
         """Whether the table can be selected from. A failure to connect is raised."""
-        with self._statement() as statement:
+        with self._connection() as connection:
             try:
-                statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+                connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
             except Py4JJavaError:
                 return False
         return True
 
-    def execute(self, sql: str) -> None:
-        """Run one statement inside the database."""
-        with self._statement() as statement:
-            statement.execute(sql)
+    def execute(self, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
+        with self._connection() as connection:
+            for sql in statements:
+                connection.createStatement().execute(sql)
+            connection.commit()
 
     def _balanced_slices(self, table: str, column: str) -> list[str]:
         def spans(ids: str) -> list[IdSpan]:
@@ -112,6 +124,13 @@ class Database:
         (whole,) = spans(f"(SELECT {column} AS id FROM {table}) ids")
         return balanced_id_ranges(column, whole, self.connections, histogram)
 
+    def _copy(self, staging: str, table: str, columns: list[str], replace: bool) -> None:
+        stored = self._scan(table)
+        into = ", ".join(self._quote(_find_column(stored, name).name) for name in columns)
+        values = ", ".join(map(self._quote, columns))
+        clear = [f"DELETE FROM {table}"] if replace else []
+        self.execute(*clear, f"INSERT INTO {table} ({into}) SELECT {values} FROM {staging}")
+
     def _query(self, sql: str) -> list[Row]:
         """The answer to a count or a histogram: a few hundred rows at most."""
         return self._scan(f"({sql}) answer").collect()
@@ -125,8 +144,10 @@ class Database:
         rows.write.jdbc(self.url, table, mode, properties)
 
     def _quote(self, column: str) -> str:
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
+
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
     @contextmanager
     def _staging_table(self, table: str) -> Iterator[str]:
@@ -138,13 +159,26 @@ class Database:
                 self.execute(f"DROP TABLE {staging}")
 
     @contextmanager
-    def _statement(self) -> Iterator:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.update(self.options)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        with closing(connection), closing(connection.createStatement()) as statement:
-            yield statement
+    def _connection(self) -> Iterator[JavaObject]:
+        """A connection made as Spark makes its own, whose uncommitted work is rolled back."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        connect = self._dialect().createConnectionFactory(options(settings))
+        with closing(connect.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
+
+def _find_column(table: DataFrame, name: str) -> StructField:
+    """A column as the database spells it; many fold unquoted names to upper or lower case."""
+    for declared in table.schema:
+        if declared.name.lower() == name.lower():
+            return declared
+    raise ValueError(f"no column {name} among {', '.join(table.columns)}")
 
 
 def _below(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:

@@ -46,8 +46,12 @@ def read_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
 
 def read_export(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The lines of one export folder. `root` holds the export folders, or is an archive."""
-    archived = is_archived(spark, root, LINE_TABLES[folder])
-    return read_lines(spark, root if archived else child(root, folder), folder)
+    return read_lines(spark, export_source(spark, root, folder), folder)
+
+
+def export_source(spark: SparkSession, root: str, folder: str) -> str:
+    """Where one export folder's lines are: in `root` if that is an archive, or else below it."""
+    return root if is_archived(spark, root, LINE_TABLES[folder]) else child(root, folder)
 
 
 def export_tables(spark: SparkSession, root: str) -> list[str]:

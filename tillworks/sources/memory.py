@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, is_dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,10 +16,18 @@ def table_from_list(
     """Turn plain values, tuples or records (dataclasses, named tuples, Rows, dicts) into a table.
 
     Without a schema the types are inferred and the columns are named `value` for plain values,
-    `_1`, `_2`, ... for tuples, and after the fields for records. A declared schema applies by
-    position, except to dicts, which it matches by name.
+    `_1`, `_2`, ... for tuples, and after the fields for records. A declared schema matches records
+    by name, and values and tuples by position.
     """
-    return spark.createDataFrame([_as_row(entry) for entry in entries], schema)
+    records = [_as_record(entry, schema) for entry in entries]
+    if not records:
+        if schema is None:
+            raise ValueError("an empty list needs a declared schema")
+        return empty_table(spark, schema)
+    names = schema.names if schema else dict.fromkeys(name for fields in records for name in fields)
+    # Handed over as Arrow, the rows become a table of known size that needs no Python worker.
+    columns = {name: [fields.get(name) for fields in records] for name in names}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,9 +36,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def _as_row(entry: Any) -> tuple | dict:
-    if isinstance(entry, tuple):
-        return entry
+def _as_record(entry: Any, schema: StructType | None) -> Mapping[str, Any]:
     if isinstance(entry, Mapping):
-        return dict(entry)
-    return Row(**asdict(entry)) if is_dataclass(entry) else Row(value=entry)
+        return entry
+    if is_dataclass(entry):
+        return asdict(entry)
+    if isinstance(entry, Row) and hasattr(entry, "__fields__"):
+        return entry.asDict()
+    if hasattr(entry, "_asdict"):
+        return entry._asdict()
+    values = entry if isinstance(entry, tuple) else (entry,)
+    if schema:
+        return dict(zip(schema.names, values, strict=True))
+    if isinstance(entry, tuple):
+        return {f"_{position}": value for position, value in enumerate(values, start=1)}
+    return {"value": entry}

@@ -21,9 +21,11 @@ def read_table(spark: SparkSession, source: TableSource, table: str, *columns: s
     From a database only these columns are fetched, once, into the work folder: a plan that uses a
     table twice sees the same rows both times, and lost executors put no new load on the database.
     """
+    schema = DATABASE_TABLES[table]
     if isinstance(source, Database):
-        return materialize(pick_columns(source.read(table), table, *columns), table)
-    rows = read_archived(spark, source, archived_name(table), DATABASE_TABLES[table])
+        rows = source.read(table, key=schema.names[0])
+        return materialize(pick_columns(rows, table, *columns), table)
+    rows = read_archived(spark, source, archived_name(table), schema)
     return pick_columns(rows, table, *columns)
 
 

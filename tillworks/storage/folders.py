@@ -1,5 +1,6 @@
 """Writing and reading folders of text, CSV, JSON, Parquet or ORC files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType
 from tillworks.errors import TargetExistsError
 from tillworks.storage.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
+# Whatever the session says, a partition makes one file and "overwrite" replaces a whole folder.
+WRITE_OPTIONS = {"maxRecordsPerFile": "0", "partitionOverwriteMode": "static"}
 # Options under which text survives a write and a read. Spark's CSV defaults trim fields and
 # confuse backslashes with escapes; its JSON default drops a column that holds only nulls.
 FORMAT_OPTIONS = {
@@ -40,18 +45,19 @@ def write_folder(
 ) -> None:
     """Write one file per partition of `rows`.
 
-    If the folder exists, mode "overwrite" replaces it, "append" adds files to it, "ignore" writes
-    nothing, and "error" leaves it intact and raises TargetExistsError.
+    If the folder exists, mode "overwrite" replaces it, "append" adds files to it, and "error"
+    leaves it intact and raises TargetExistsError.
     """
     if file_format in _STARTS_WITH_MARK:
         rows = _keep_leading_mark(rows, _STARTS_WITH_MARK[file_format])
     writer = rows.write.format(file_format).mode(mode).partitionBy(*partition_by)
     try:
-        writer.options(maxRecordsPerFile=0, **FORMAT_OPTIONS[file_format], **options).save(folder)
+        writer.options(**WRITE_OPTIONS | FORMAT_OPTIONS[file_format] | options).save(folder)
     except AnalysisException as error:
         if error.getCondition() == "PATH_ALREADY_EXISTS":
             raise TargetExistsError(f"folder {folder} already exists") from error
         raise
+    log.info("wrote %s to %s", file_format, folder)
 
 
 def read_folder(
@@ -62,7 +68,7 @@ def read_folder(
     **options: str,
 ) -> DataFrame:
     """Read a folder with a declared schema, or else with the one found in its files."""
-    return spark.read.load(folder, file_format, schema, **FORMAT_OPTIONS[file_format], **options)
+    return spark.read.load(folder, file_format, schema, **FORMAT_OPTIONS[file_format] | options)
 
 
 def publish(

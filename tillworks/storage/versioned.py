@@ -45,9 +45,9 @@ class VersionedTable:
         unchanged = self._scan(folders[0]).join(changes, list(self.key), "left_anti")
         return unchanged.unionByName(changes).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, version, "full")
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return self._write(rows, version, "full")
 
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Store new or changed rows, at most one per key, and return them as stored."""

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import SettingsError
-from tillworks.storage.paths import child
+from tillworks.storage.paths import child, remove_at_exit
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,9 +32,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the work folder and continue from there.
 
     The rows are computed once however often they are used, they outlive any executor, and Spark
-    knows their real size when it chooses how to join them.
+    knows their real size when it chooses how to join them. They last until the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
+    remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

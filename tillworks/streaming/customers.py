@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.customers import with_customer
-from tillworks.operators.joins import lookup
-from tillworks.plans.loads.ledger import CustomerLedger
+from tillworks.operators.joins import lookup, narrowed_to
+from tillworks.plans.loads.ledger import ORDER_OWNER, CustomerLedger
 from tillworks.schemas import INTEGER, TOTAL, record
 from tillworks.storage.paths import child
 from tillworks.storage.versioned import VersionedTable
-from tillworks.storage.workspace import materialize, new_folder
-from tillworks.streaming.feeds import stream_table
+from tillworks.storage.workspace import new_folder
+from tillworks.streaming.feeds import FILES_PER_BATCH, stream_table
 from tillworks.streaming.runner import for_each_batch
 
-WAITING_ITEMS = record(order_id=INTEGER, product_id=INTEGER, subtotal=TOTAL)
+ITEM_COLUMNS = ("order_id", "product_id", "subtotal")
+# A batch's items, summed per product and either `customer_id` or the `order_id` they wait for.
+SETTLEMENT = record(customer_id=INTEGER, order_id=INTEGER, product_id=INTEGER, subtotal=TOTAL)
 
 
 def stream_customer_summary(
@@ -22,16 +24,16 @@ def stream_customer_summary(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each customer's orders, spend and products current as rows arrive in an archive.
 
     An item may come any time before or after its order. A join of the two streams would have to
-    keep every item for ever; here an item is stored only for as long as it waits for its order.
+    keep every item for ever; here an item is carried on only for as long as it waits for its order.
     """
     target = target or new_folder(spark, "customer-ledger")
     ledger = CustomerLedger(spark, target)
-    waiting = VersionedTable(spark, child(target, "waiting"), WAITING_ITEMS)
+    settlements = VersionedTable(spark, child(target, "settlements"), SETTLEMENT)
 
     def feed(table: str, *columns: str) -> DataFrame:
         rows = stream_table(spark, source, table, *columns, files_per_batch=files_per_batch)
@@ -39,23 +41,23 @@ def stream_customer_summary(
 
     def store(arrivals: DataFrame, batch: int) -> None:
         new_orders = ledger.orders.add(arrivals.where("is_order"), batch)
-        new_items = arrivals.where("NOT is_order").select(*WAITING_ITEMS.names)
-        items = waiting.read(before=batch).union(new_items)
-        settled = materialize(_settle(items, ledger.orders.read(before=batch + 1)), "settled-items")
-        waiting.replace(settled.where("order_id IS NOT NULL"), batch)
+        waiting = settlements.read(before=batch).where("order_id IS NOT NULL")
+        new_items = arrivals.where("NOT is_order")
+        items = waiting.select(*ITEM_COLUMNS).union(new_items.select(*ITEM_COLUMNS))
+        settled = settlements.replace(_settle(items, ledger.orders.read(before=batch + 1)), batch)
         ledger.book(new_orders, with_customer(settled), batch)
 
-    orders = feed("orders", "order_id", "customer_id")
-    arrivals = orders.unionByName(feed("order_items", *WAITING_ITEMS.names), allowMissingColumns=True)
+    orders, items = feed("orders", *ORDER_OWNER.names), feed("order_items", *ITEM_COLUMNS)
+    arrivals = orders.unionByName(items, allowMissingColumns=True)
     for_each_batch(arrivals, store, "append", target, every)
     return ledger.summary.read()
 
 
 def _settle(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sum items per customer and product; those whose order is yet to come keep their `order_id`."""
-    needed = orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
+    """Sum items per customer and product; those whose order is yet to come keep its `order_id`."""
+    known = narrowed_to(orders, items, "order_id").withColumn("arrived", F.lit(True))
     return (
-        lookup(items, needed.withColumn("arrived", F.lit(True)), "order_id")
-        .groupBy("customer_id", "product_id", F.expr("if(arrived, NULL, order_id) AS order_id"))
+        lookup(items, known, "order_id")
+        .groupBy("customer_id", F.expr("if(arrived, NULL, order_id) AS order_id"), "product_id")
         .agg(total("subtotal").alias("subtotal"))
     )

@@ -9,14 +9,14 @@ from tillworks.sources.archive import archive_path, is_archived
 from tillworks.sources.lines import LINE_TABLES, with_file_name
 from tillworks.sources.tables import archived_name, pick_columns
 
+# A large backlog is worked off in batches of this size, so a stop loses little work.
+FILES_PER_BATCH = 5000
 # By default Spark skips a file that was last changed a week before the newest one, as a late
 # delivery that kept its time stamp may well be.
 ANY_FILE_AGE = "36500d"
 
 
-def stream_lines(
-    spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_lines(spark: SparkSession, source: str, feed: str, files_per_batch: int) -> DataFrame:
     """The lines of the files that arrive in a feed's folder, or in its table of an archive."""
     reader = _reader(spark, files_per_batch)
     if is_archived(spark, source, LINE_TABLES[feed]):
@@ -25,7 +25,7 @@ def stream_lines(
 
 
 def stream_table(
-    spark: SparkSession, archive: str, table: str, *columns: str, files_per_batch: int | None = None
+    spark: SparkSession, archive: str, table: str, *columns: str, files_per_batch: int
 ) -> DataFrame:
     """The new rows of a database table, which arrive as Parquet files in an archive."""
     reader = _reader(spark, files_per_batch)
@@ -33,9 +33,8 @@ def stream_table(
     return pick_columns(rows, table, *columns)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
 
 
 def _stream_archived(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.words import count_words
 from tillworks.storage.workspace import new_folder
-from tillworks.streaming.feeds import stream_lines
+from tillworks.streaming.feeds import FILES_PER_BATCH, stream_lines
 from tillworks.streaming.runner import upsert_into_table
 
 
@@ -13,7 +13,7 @@ def stream_log_word_count(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of how often each word has occurred in all log lines received."""
     counts = count_words(stream_lines(spark, source, "logs", files_per_batch))

@@ -8,9 +8,10 @@ from tillworks.functions.money import total
 from tillworks.operators.catalog import ExportedCatalog, sales_by_product
 from tillworks.operators.parsing import parse_lines
 from tillworks.schemas import EXPORT_LAYOUTS, INTEGER, record
+from tillworks.sources.lines import export_source
 from tillworks.storage.versioned import VersionedTable
 from tillworks.storage.workspace import new_folder
-from tillworks.streaming.feeds import stream_lines
+from tillworks.streaming.feeds import FILES_PER_BATCH, stream_lines
 from tillworks.streaming.runner import append_to_folder, for_each_batch
 
 DEPARTMENT_SALES = record(department_id=INTEGER, total_sales=DecimalType(28, 1))
@@ -21,7 +22,7 @@ def order_items_resumable_load(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each new item file to a typed table exactly once; return the table's totals per file.
 
@@ -40,21 +41,22 @@ def order_items_resumable_load(
 def stream_department_sales(
     spark: SparkSession,
     source: str,
-    catalog: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep a report of each department's sales; `catalog` is the export root with the catalog.
+    """Keep a report of each department's sales as item files arrive under an export root.
 
     The state is the exact sales per product. Each batch rolls them up through the catalog as it
     stands, so a product that moves to another department takes its past sales along.
     """
-    table = VersionedTable(spark, target or new_folder(spark, "department-sales"), DEPARTMENT_SALES)
+    target = target or new_folder(spark, "department-sales")
+    table = VersionedTable(spark, target, DEPARTMENT_SALES)
 
     def store(product_sales: DataFrame, batch: int) -> None:
-        table.replace(ExportedCatalog.read(spark, catalog).sales_by_department(product_sales), batch)
+        table.replace(ExportedCatalog.read(spark, source).sales_by_department(product_sales), batch)
 
-    sales = sales_by_product(stream_lines(spark, source, "order_items", files_per_batch))
-    for_each_batch(sales, store, "complete", table.path, every)
+    folder = export_source(spark, source, "order_items")
+    sales = sales_by_product(stream_lines(spark, folder, "order_items", files_per_batch))
+    for_each_batch(sales, store, "complete", target, every)
     return table.read()

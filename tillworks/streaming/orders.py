@@ -1,6 +1,6 @@
 """Results kept current from arriving order files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -10,7 +10,7 @@ from tillworks.operators.parsing import parse_lines
 from tillworks.schemas import COMPLETE, EXPORT_LAYOUTS, INTEGER, record
 from tillworks.storage.versioned import VersionedTable
 from tillworks.storage.workspace import new_folder
-from tillworks.streaming.feeds import stream_lines
+from tillworks.streaming.feeds import FILES_PER_BATCH, stream_lines
 from tillworks.streaming.runner import append_to_folder, for_each_batch, upsert_into_table
 
 DAILY_COUNTS = record(order_day=DateType(), order_num=INTEGER, completed_num=INTEGER)
@@ -21,10 +21,11 @@ def stream_completed_orders_export(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Add every completed order line, with a constant 1, to a Parquet folder exactly once."""
-    completed = with_marker(completed_records(stream_lines(spark, source, "orders", files_per_batch)))
+    lines = stream_lines(spark, source, "orders", files_per_batch)
+    completed = with_marker(completed_records(lines))
     return append_to_folder(completed, target or new_folder(spark, "completed-orders"), every)
 
 
@@ -33,7 +34,7 @@ def stream_order_latest_state(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of each order's latest line; an older file never wins by arriving later."""
     latest = latest_orders(stream_lines(spark, source, "orders", files_per_batch))
@@ -45,7 +46,7 @@ def stream_daily_order_counts(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of the different orders, and completed orders, dated on each day.
 
@@ -53,32 +54,35 @@ def stream_daily_order_counts(
     """
     table = VersionedTable(spark, target or new_folder(spark, "daily-orders"), DAILY_COUNTS)
     lines = stream_lines(spark, source, "orders", files_per_batch)
-    # Each line says that its order was placed on its day, and some also that it was completed.
-    facts = parse_lines(lines, EXPORT_LAYOUTS["orders"]).select(
-        "order_id",
-        day_of("order_date").alias("order_day"),
-        F.expr(f"explode(array_distinct(array(false, order_status <=> '{COMPLETE}'))) AS completed"),
-    )
+    orders = parse_lines(lines, EXPORT_LAYOUTS["orders"])
 
-    def store(new_facts: DataFrame, batch: int) -> None:
-        counts = new_facts.selectExpr("order_day", "bigint(NOT completed)", "bigint(completed)")
+    def store(news: DataFrame, batch: int) -> None:
+        counts = news.dropna(subset=["order_id", "order_day"]).groupBy("order_day")
+        counts = counts.agg(F.count_if("is_new"), F.count_if("is_newly_completed"))
         days = table.read(before=batch).union(counts).groupBy("order_day").sum()
         table.replace(days.toDF(*DAILY_COUNTS.names), batch)
 
-    for_each_batch(_first_sightings(facts.dropna()), store, "update", table.path, every)
+    for_each_batch(_order_news(orders), store, "update", table.path, every)
     return table.read()
 
 
-def _first_sightings(facts: DataFrame) -> DataFrame:
-    """In update mode: each distinct row once, in the batch in which it first occurs.
+def _order_news(orders: DataFrame) -> DataFrame:
+    """In update mode: a batch's orders by day, and whether it is the first to show or complete one.
 
-    dropDuplicates would send all copies of a row to one task, while an aggregation merges them
-    before the shuffle. A row that this batch touched is new if all its copies carry one batch time.
+    dropDuplicates would send all copies of a line to one task, while an aggregation merges them
+    before the shuffle. A fact is new if all lines that ever stated it came in this batch.
     """
+    now = F.current_timestamp()
+    completed_at = F.when(F.col("order_status") == COMPLETE, now)
     return (
-        facts.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*facts.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
+        orders.withColumns({"seen_at": now, "completed_at": completed_at})
+        .groupBy("order_id", day_of("order_date").alias("order_day"))
+        .agg(_only_value("seen_at"), _only_value("completed_at"))
+        .withColumn("is_new", F.col("seen_at") == now)
+        .withColumn("is_newly_completed", F.col("completed_at") == now)
     )
+
+
+def _only_value(column: str) -> Column:
+    """Aggregate: the column's non-null value if it has exactly one, or else null."""
+    return F.when(F.min(column) == F.max(column), F.max(column)).alias(column)
