@@ -3,13 +3,14 @@
 import inspect
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.schemas import DATABASE_TABLES, DOCUMENT, FOLDER_LINE, LINE, STUDENT
@@ -31,6 +32,27 @@ def sample_archive(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def write_archive(folder: Path, **tables: Iterable[tuple]) -> str:
     """An archive with the given rows; all other tables are empty. Short rows end in nulls."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -100,6 +122,11 @@ def run_sql(sql: str, archive: str) -> tuple[list[tuple[str, str]], list[tuple]]
         return columns, connection.execute(sql).fetchall()
 
 
+def query(archive: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives over an archive."""
+    return run_sql(sql, archive)[1]
+
+
 def assert_matches_sql(result: DataFrame, job: Callable, archive: str) -> None:
     """The result has the names, types and rows of the job's SQL."""
     columns, rows = run_sql(sql_file(job).read_text(encoding="utf-8"), archive)

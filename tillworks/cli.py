@@ -2,32 +2,40 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from typing import Any, get_args, get_origin
+from typing import Any, Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import SettingsError, TargetExistsError
 from tillworks.jobs import JOBS
 from tillworks.session import build_session
 from tillworks.sources.database import Database
-from tillworks.storage.folders import write_folder
+from tillworks.storage.folders import FORMAT_OPTIONS, SaveMode, write_folder
 
 DATABASE = "database"
+# Failures that come down to wrong arguments or settings, and are reported without a traceback.
+USAGE_ERRORS = (AnalysisException, FileNotFoundError, SettingsError, TargetExistsError, ValueError)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or show the first rows of it."""
+    """Run one job, then save its result, show the first rows of it or print its plan."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = build_session(arguments.job.__name__)
     try:
         result = arguments.job(spark, **_job_arguments(spark, arguments))
         if arguments.save:
             write_folder(result, arguments.save, arguments.save_format, arguments.save_mode)
+        elif arguments.explain:
+            result.explain("formatted")
         else:
             result.show(arguments.show, truncate=False)
-    except (SettingsError, TargetExistsError, FileNotFoundError) as error:
+    except USAGE_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -42,14 +50,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_argument(command, parameter)
-        result = command.add_argument_group("result")
-        result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        result.add_argument("--save", metavar="FOLDER", help="write all rows there instead")
-        result.add_argument("--save-format", default="parquet", choices=("parquet", "orc", "json", "csv"))
-        result.add_argument("--save-mode", default="error", choices=("error", "overwrite", "append"))
+        _add_result_arguments(command)
     return parser
 
 
+def _add_result_arguments(command: argparse.ArgumentParser) -> None:
+    result = command.add_argument_group("result")
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    result.add_argument("--explain", action="store_true", help="print the result's plan instead")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows there instead")
+    result.add_argument("--save-format", default="parquet", choices=FORMAT_OPTIONS)
+    result.add_argument("--save-mode", default="error", choices=get_args(SaveMode))
+
+
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.name != "spark"]
 
@@ -65,6 +78,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         options["action"] = "store_true"
     elif kind in (int, float):
         options["type"] = kind
+    elif get_origin(kind) is Literal:
+        options["choices"] = get_args(kind)
     elif get_origin(kind) is Sequence:
         options.update(type=get_args(kind)[0], nargs="+")
     if _takes_database(parameter):

@@ -9,7 +9,7 @@ from tillworks.plans.exports import counts, database, files
 from tillworks.plans.loads import bulk, facts, ledger
 from tillworks.plans.loads import orders as order_loads
 from tillworks.plans.models import forecast, recommendations, segments
-from tillworks.plans.records import catalog, lists, order_items, roster
+from tillworks.plans.records import catalog, folders, lists, order_items, roster
 from tillworks.plans.records import orders as order_records
 from tillworks.plans.reports import customers, departments, orders
 from tillworks.plans.text import documents, logs
@@ -23,6 +23,7 @@ JOBS = (
     customers.orders_per_customer,
     customers.spend_per_customer,
     customers.customer_product_pairs,
+    customers.products_per_customer,
     customers.top_customers_by_spend,
     customers.customer_department_spend,
     customers.customers_without_completed_orders,
@@ -51,6 +52,8 @@ JOBS = (
     roster.adult_students,
     roster.student_age_summary,
     lists.listed_quantity_counts,
+    folders.query_folder,
+    folders.stored_table,
     logs.log_word_count,
     logs.log_word_count_export,
     logs.top_log_words,
@@ -58,6 +61,7 @@ JOBS = (
     files.publish_orders,
     files.publish_completed_orders,
     files.completed_orders_to_csv,
+    files.order_statuses_from_csv,
     files.orders_to_parquet,
     files.orders_to_nested_orc,
     files.orders_to_nested_json,

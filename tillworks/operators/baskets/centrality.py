@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import Baskets
+from tillworks.operators.baskets.pairs import Baskets
 from tillworks.operators.joins import HotKeys, lookup
 from tillworks.operators.sizing import shuffle_partitions
 from tillworks.storage.workspace import materialize
 
-HOPS_PER_PLAN = 5
+# After so many hops the scores are stored, which cuts the plan and bounds what a failure redoes.
+HOPS_PER_PLAN = 10
 
 
 def product_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -19,7 +20,7 @@ def product_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame
     products = materialize(baskets.neighbour_counts(), "neighbours")
     even_share = 1 / max(products.count(), 1)
     scores = products.select(F.col("product_id").alias("node"), F.lit(even_share).alias("score"))
-    hops = [_Hop(links) for links in _links(baskets)]
+    hops = [_Hop(materialize(links, "links")) for links in _links(baskets)]
     damped = (1 - damping) * even_share + damping * F.col("score")
     try:
         for done in range(1, iterations + 1):
@@ -84,4 +85,5 @@ def _stop(kind: str, column: str) -> str:
 
 def _scaled(links: DataFrame, outgoing: DataFrame) -> DataFrame:
     strength = outgoing.groupBy("node").agg(F.sum("weight").alias("strength"))
-    return lookup(links, strength, "node").selectExpr("node", "target", "weight / strength AS weight")
+    scaled = F.expr("weight / strength AS weight")
+    return lookup(links, strength, "node").select("node", "target", scaled)

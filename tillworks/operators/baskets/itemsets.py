@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import Baskets
+from tillworks.operators.baskets.pairs import Baskets
 from tillworks.operators.joins import lookup
 from tillworks.storage.workspace import materialize
 
@@ -23,17 +23,19 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     pairs = baskets.pairs_in_at_least(min_baskets).where("product_id < partner_id")
     pairs = pairs.selectExpr("array(product_id, partner_id) AS itemset", "order_num")
     levels = [materialize(pairs, "frequent-sets")]
-    singles = _as_arrays(baskets, levels[0]).selectExpr("products", "explode(products) AS product")
-    found = _extend(singles.selectExpr("products", "array(product) AS itemset"), "itemset", levels[0])
+    singles = _as_arrays(baskets, levels[0]).withColumn("itemset", F.explode("products"))
+    found = _extend(singles.withColumn("itemset", F.array("itemset")), "itemset", levels[0])
     for size in count(3):
         found = found.where(F.size("products") >= size)
         candidates = _extend(found, f"slice(itemset, 2, {size})", levels[-1])
-        counts = candidates.groupBy("itemset").agg(F.count("*").alias("order_num"))
+        counts = candidates.groupBy("itemset").agg(F.sum("copies").alias("order_num"))
         level = materialize(counts.where(F.col("order_num") >= min_baskets), "frequent-sets")
-        if level.isEmpty():
-            break
         levels.append(level)
+        # A frequent set of the next size has size + 1 frequent subsets of this one.
+        if level.count() <= size:
+            break
         found = lookup(candidates, level.select("itemset"), "itemset", "left_semi")
+        found = materialize(found.where(F.size("products") > size), "sets-in-baskets")
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -48,7 +50,7 @@ def _as_arrays(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     paired = pairs.select(F.explode("itemset").alias("product_id")).distinct()
     entries = lookup(baskets.bulk.entries, paired, "product_id", "left_semi")
     bulk = entries.groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
-    return baskets.regular.unionByName(bulk.drop("order_id"))
+    return baskets.regular.unionByName(bulk.selectExpr("products", "1L AS copies"))
 
 
 def _extend(found: DataFrame, stem: str, level: DataFrame) -> DataFrame:
@@ -58,6 +60,6 @@ def _extend(found: DataFrame, stem: str, level: DataFrame) -> DataFrame:
     )
     return (
         lookup(found.withColumn("stem", F.expr(stem)), branches, "stem", "inner")
-        .selectExpr("products", "itemset", "explode(array_intersect(followers, products)) AS next")
-        .selectExpr("products", "array_append(itemset, next) AS itemset")
+        .withColumn("next", F.expr("explode(array_intersect(followers, products))"))
+        .selectExpr("products", "copies", "array_append(itemset, next) AS itemset")
     )

@@ -1,6 +1,8 @@
 """Joining a large table to a keyed one when a single key may hold much of the large table."""
 
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,9 +16,11 @@ log = logging.getLogger(__name__)
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
-# A key is hot if it has so many rows and so few keys of its size would fill an average partition.
+# A key is hot if it has at least so many rows, and so few of its size fill an average partition.
 HOT_KEY_ROWS = 5_000
 HOT_KEYS_PER_PARTITION = 4
+# A hot key is cut into pieces small enough that chance deals them out evenly.
+PIECES_PER_PARTITION = 64
 
 
 def lookup(
@@ -59,12 +63,11 @@ class HotKeys:
     """The keys of a table, null included, that would overload a task, and how to salt them.
 
     They are found in a sample, which only decides where rows are sent: every row is joined.
-    `condition` is SQL that holds for the rows of these keys, or None if there are none.
+    `pieces` is SQL for the number of salts of a row's key, or None if no key is hot.
     """
 
     keys: tuple[str, ...]
-    condition: str | None
-    salts: int
+    pieces: str | None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -76,27 +79,37 @@ class HotKeys:
         digest = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
         sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(F.expr(digest).alias("digest")).count()
-        crowded = counts.where(F.col("count") * most >= counts.agg(F.sum("count")).scalar())
-        hot = crowded.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).take(most)
+        hot = (
+            counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+            .where(f"share >= 1 / {most} AND count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
+            .take(most)
+        )
         if not hot:
-            return cls(tuple(keys), None, partitions)
+            return cls(tuple(keys), None)
         log.info("spreading %d hot values of %s", len(hot), ", ".join(keys))
-        listed = ", ".join(f"{row.digest}L" for row in hot)
-        return cls(tuple(keys), f"{digest} IN ({listed})", partitions)
+        tiers = defaultdict(list)
+        for key in hot:
+            pieces = key.share * partitions * PIECES_PER_PARTITION
+            tiers[2 ** math.ceil(math.log2(pieces))].append(f"{key.digest}L")
+        cases = [f"WHEN {digest} IN ({', '.join(tiers[n])}) THEN {n}" for n in sorted(tiers)]
+        return cls(tuple(keys), f"CASE {' '.join(cases)} ELSE 1 END")
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which spread rows meet a replicated table."""
-        return [*self.keys, SALT] if self.condition else list(self.keys)
+        return [*self.keys, SALT] if self.pieces else list(self.keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt hot rows by their input partition, which a task that runs again reproduces."""
-        return self._salted(rows, f"if({self.condition}, spark_partition_id() % {self.salts}, 0)")
+        """Salt hot rows by their content and input partition.
+
+        Unlike a random number or a position, both are the same when a lost task runs again, so no
+        row is then sent twice or not at all. Only equal rows of one partition stay together.
+        """
+        return self._salted(rows, f"pmod(hash(*, spark_partition_id()), {self.pieces})")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the table's rows of hot keys once for each salt."""
-        last = f"if({self.condition}, {self.salts - 1}, 0)"
-        return self._salted(table, f"explode(sequence(0, {last}))")
+        return self._salted(table, f"explode(sequence(0, {self.pieces} - 1))")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        return rows.withColumn(SALT, F.expr(salt)) if self.condition else rows
+        return rows.withColumn(SALT, F.expr(salt)) if self.pieces else rows

@@ -1,0 +1,90 @@
+"""The taste model for at most MAX_PRODUCTS products, whose tastes are sent to every task."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.tastes.model import (
+    PASSES,
+    SUGGESTIONS,
+    as_matrix,
+    best_cells,
+    echo_share,
+    starting_tastes,
+    whitening,
+)
+from tillworks.storage.workspace import materialize
+
+# Bounds the broadcast tastes to 52 MB, and a customer's list of products to 0.8 MB.
+MAX_PRODUCTS = 100_000
+SCORES_AT_ONCE = 2_000_000
+
+
+def recommend(history: DataFrame, count: int) -> DataFrame:
+    """The `count` best unbought products for each `customer_id` who bought a `product_id`."""
+    lists = history.groupBy("customer_id").agg(F.collect_set("product_id").alias("products"))
+    lists = materialize(lists, "products-bought")
+    products = starting_tastes(lists.select(F.explode("products").alias("product_id")))
+    products = products.toArrow().sort_by("product_id")
+    ids, buyers = products["product_id"].to_numpy(), products["buyers"].to_numpy()
+    tastes, shares = as_matrix(products["taste"]), buyers[:, None] / buyers.sum()
+    echo = echo_share(lists.count(), buyers.sum())
+    broadcast = history.sparkSession.sparkContext.broadcast
+    for _ in range(PASSES):
+        step = partial(_sum_buyer_tastes, broadcast((ids, tastes)))
+        cells = lists.select("products").mapInArrow(step, "cell bigint, value double")
+        cells = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        tastes = cells["value"].to_numpy().reshape(tastes.shape) / buyers[:, None] - echo * tastes
+        tastes = tastes @ whitening(tastes.T @ (tastes * shares))
+    suggest = partial(_suggest, broadcast((ids, tastes, shares)), count)
+    return lists.mapInArrow(suggest, SUGGESTIONS)
+
+
+def _sum_buyer_tastes(
+    products: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The sums of each product's buyers' tastes in a partition, as numbered cells of a matrix."""
+    ids, tastes = products.value
+    sums, bought = np.zeros(tastes.shape), np.zeros(len(ids), bool)
+    for batch in batches:
+        customer, product, customer_tastes = _read_lists(batch, ids, tastes)
+        sums += _sum_rows(customer_tastes, customer, product, len(ids))
+        bought[product] = True
+    cells = np.arange(sums.size).reshape(sums.shape)
+    yield pa.record_batch({"cell": cells[bought].ravel(), "value": sums[bought].ravel()})
+
+
+def _suggest(
+    products: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    ids, tastes, shares = products.value
+    offers = (tastes * shares).T.astype(np.float32)
+    step = SCORES_AT_ONCE // (len(ids) + 1) + 1
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            part = batch.slice(start, step)
+            customer, product, customer_tastes = _read_lists(part, ids, tastes)
+            scores = customer_tastes.astype(np.float32) @ offers
+            scores[customer, product] = -np.inf
+            customer_ids = part["customer_id"].to_numpy()
+            yield from best_cells(scores, customer_ids, ids, count).to_batches()
+
+
+def _read_lists(
+    batch: pa.RecordBatch, ids: np.ndarray, tastes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the product's position of each purchase in a batch, and each row's taste."""
+    sizes = batch["products"].value_lengths().to_numpy()
+    customer = np.repeat(np.arange(batch.num_rows), sizes)
+    product = np.searchsorted(ids, batch["products"].flatten().to_numpy())
+    return customer, product, _sum_rows(tastes, product, customer, batch.num_rows) / sizes[:, None]
+
+
+def _sum_rows(matrix: np.ndarray, take: np.ndarray, into: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of `size` rows, to whose row `into[n]` row `take[n]` is added for every n."""
+    return np.stack([np.bincount(into, axis[take], size) for axis in matrix.T]).T

@@ -1,0 +1,114 @@
+"""The taste model for any number of products: tastes are tables, joined to the purchases."""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tillworks.operators.joins import lookup
+from tillworks.operators.ranking import top_per_group
+from tillworks.operators.sizing import shuffle_partitions
+from tillworks.operators.tastes.model import (
+    AXES,
+    PASSES,
+    SUGGESTIONS,
+    as_matrix,
+    best_cells,
+    echo_share,
+    starting_tastes,
+    whitening,
+)
+from tillworks.sources.memory import empty_table
+from tillworks.storage.workspace import materialize
+
+TILE_EDGE = 4096
+
+
+def recommend(history: DataFrame, count: int, tile_edge: int = TILE_EDGE) -> DataFrame:
+    """The `count` best unbought products for each `customer_id` who bought a `product_id`."""
+    bought = materialize(history.select("customer_id", "product_id").distinct(), "products-bought")
+    purchase_num = bought.count()
+    if not purchase_num:
+        return empty_table(history.sparkSession, SUGGESTIONS)
+    echo = echo_share(bought.select("customer_id").distinct().count(), purchase_num)
+    products = starting_tastes(bought).withColumn("share", F.col("buyers") / purchase_num)
+    products = materialize(products, "product-tastes")
+    for _ in range(PASSES):
+        customers = _mean_tastes(bought, products, "product_id", "customer_id")
+        means = _mean_tastes(bought, customers, "customer_id", "product_id")
+        learned = products.join(means.toDF("product_id", "mean"), "product_id").withColumn(
+            "taste", F.zip_with("mean", "taste", lambda mean, own: mean - echo * own)
+        )
+        products = materialize(_whitened(learned), "product-tastes")
+    customers = _mean_tastes(bought, products, "product_id", "customer_id")
+    offers = products.selectExpr("product_id", "transform(taste, axis -> axis * share) AS taste")
+    return _best_unbought(customers, offers, bought, count, tile_edge)
+
+
+def _mean_tastes(bought: DataFrame, tastes: DataFrame, of: str, per: str) -> DataFrame:
+    paired = lookup(bought, tastes.select(of, "taste"), of, "inner")
+    sums = paired.groupBy(per).agg(_taste_sum(), F.count("*").alias("count"))
+    means = sums.selectExpr(per, "transform(taste, axis -> axis / count) AS taste")
+    return materialize(means, "mean-tastes")
+
+
+def _taste_sum() -> Column:
+    sums = ", ".join(f"sum(get(taste, {axis}))" for axis in range(AXES))
+    return F.expr(f"array({sums}) AS taste")
+
+
+def _whitened(products: DataFrame) -> DataFrame:
+    moments = (
+        products.selectExpr("share", "taste", "posexplode(taste) AS (axis, value)")
+        .selectExpr("axis", "transform(taste, other -> share * value * other) AS taste")
+        .groupBy("axis")
+        .agg(_taste_sum())
+    )
+    matrix = whitening(as_matrix(moments.toArrow().sort_by("axis")["taste"]))
+
+    @F.arrow_udf("array<double>")
+    def whiten(tastes: pa.Array) -> pa.Array:
+        values = (as_matrix(tastes) @ matrix).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, AXES), values)
+
+    return products.select("product_id", "share", whiten("taste").alias("taste"))
+
+
+def _best_unbought(
+    customers: DataFrame, offers: DataFrame, bought: DataFrame, count: int, tile_edge: int
+) -> DataFrame:
+    """Score every product for every customer, but never as rows.
+
+    The score matrix is cut into tiles of bounded size, and each tile is one matrix product that
+    yields only its best cells.
+    """
+    rows, columns = (side.count() // tile_edge + 1 for side in (customers, offers))
+    own_row = F.expr(f"pmod(xxhash64(customer_id), {rows}) AS tile_row")
+    own_column = F.expr(f"pmod(xxhash64(product_id), {columns}) AS tile_column")
+    every_row = F.expr(f"explode(sequence(0L, {rows - 1})) AS tile_row")
+    every_column = F.expr(f"explode(sequence(0L, {columns - 1})) AS tile_column")
+    owned = bought.groupBy("customer_id", own_column).agg(F.expr("collect_list(product_id) owned"))
+    customers = customers.select("*", own_row, every_column)
+    customers = customers.join(owned, ["customer_id", "tile_column"], "left")
+    offers = offers.repartition(shuffle_partitions(offers), "product_id")
+    tiles = _by_tile(customers).cogroup(_by_tile(offers.select("*", own_column, every_row)))
+    best = tiles.applyInArrow(partial(_score_tile, count), SUGGESTIONS).drop("place")
+    return top_per_group(best, "customer_id", count, F.desc("score"), "product_id")
+
+
+def _by_tile(side: DataFrame) -> GroupedData:
+    # The work per tile far exceeds its input, so the number of tasks is not left to its size.
+    tile = ("tile_row", "tile_column")
+    return side.repartition(shuffle_partitions(side), *tile).groupBy(*tile)
+
+
+def _score_tile(count: int, customers: pa.Table, offers: pa.Table) -> pa.Table:
+    offers = offers.sort_by("product_id")
+    ids = offers["product_id"].to_numpy()
+    left, right = (as_matrix(side["taste"]).astype(np.float32) for side in (customers, offers))
+    scores = left @ right.T
+    owned = customers["owned"].combine_chunks()
+    scores[owned.value_parent_indices(), np.searchsorted(ids, owned.flatten())] = -np.inf
+    return best_cells(scores, customers["customer_id"].to_numpy(), ids, count)

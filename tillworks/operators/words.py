@@ -16,7 +16,7 @@ def count_words(lines: DataFrame) -> DataFrame:
 
 
 def split_into_lines(texts: DataFrame, column: str) -> DataFrame:
-    """Replace a text column by one row per line, with `line_no` from 1; a null text gives no row."""
+    """Replace a text column by one row per line, with `line_no` from 1; null gives no row."""
     others = [name for name in texts.columns if name != column]
     pieces = texts.select(*others, F.posexplode(F.split(column, "\n")).alias("line_no", "line"))
     return pieces.withColumn("line_no", F.col("line_no") + 1)

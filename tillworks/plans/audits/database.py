@@ -10,7 +10,7 @@ from tillworks.sources.tables import TableSource, read_table
 
 
 def orphan_key_audit(spark: SparkSession, source: TableSource) -> DataFrame:
-    """For each foreign key: its rows, its nulls, its rows that point nowhere, and the ids they miss."""
+    """For each foreign key: its rows, nulls, rows that point nowhere, and the ids they miss."""
     audits = [_audit_foreign_key(spark, source, column) for column in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, audits)
 

@@ -1,19 +1,18 @@
 """Market basket analysis. A basket is the set of products in one order; all sizes count."""
 
-from dataclasses import replace
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import Baskets
-from tillworks.operators.centrality import product_rank
-from tillworks.operators.itemsets import frequent_sets
+from tillworks.operators.baskets.centrality import product_rank
+from tillworks.operators.baskets.itemsets import frequent_sets
+from tillworks.operators.baskets.pairs import Baskets
 from tillworks.sources.tables import TableSource, read_table
-from tillworks.storage.workspace import materialize
 
 
 def products_bought_together(spark: SparkSession, source: TableSource, count: int = 5) -> DataFrame:
-    """For each product, the partners that most often share its basket; ties go to the smaller id."""
+    """For each product, the partners most often in its basket; ties go to the smaller id."""
     return _read_baskets(spark, source).top_partners(count)
 
 
@@ -21,10 +20,9 @@ def frequent_product_sets(
     spark: SparkSession, source: TableSource, min_baskets: int = 5, one_in: int = 2000
 ) -> DataFrame:
     """All sets of two or more products in at least `min_baskets`, and one in `one_in`, baskets."""
-    baskets = _read_baskets(spark, source)
-    baskets = replace(baskets, regular=materialize(baskets.regular, "baskets"))
+    baskets = _read_baskets(spark, source).condensed()
     basket_num = baskets.count()
-    return frequent_sets(baskets, max(min_baskets, -(-basket_num // one_in))).select(
+    return frequent_sets(baskets, max(min_baskets, math.ceil(basket_num / one_in))).select(
         F.array_join(F.col("itemset").cast("array<string>"), ",").alias("product_ids"),
         F.size("itemset").alias("set_size"),
         "order_num",

@@ -15,7 +15,7 @@ from tillworks.sources.tables import TableSource, read_table
 PRODUCT_SKETCH_BITS = 12
 BUYER_SKETCH_BITS = 15
 # A percentile is off by at most 1 / PERCENTILE_ACCURACY in rank.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2500
 
 
 def approx_products_per_customer(spark: SparkSession, source: TableSource) -> DataFrame:
@@ -55,11 +55,18 @@ def approx_buyers_per_department(spark: SparkSession, source: TableSource) -> Da
 def approx_customer_spend_quantiles(
     spark: SparkSession, source: TableSource, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of total spend over all customers with an order, to 0.01% in rank."""
+    """Percentiles of total spend over all customers with an order, to 0.04% in rank."""
+    customers = spend_per_customer(spark, source)
+    # The sketch holds doubles, so its answers are only used to pick some customer's exact spend.
+    rough = F.col("total_spend").cast("double")
     fractions = [percent / 100 for percent in percents]
-    summary = spend_per_customer(spark, source).agg(
-        F.percentile_approx("total_spend", fractions, PERCENTILE_ACCURACY).alias("spends"),
-        F.count("*").alias("customer_num"),
+    cuts = customers.agg(F.percentile_approx(rough, fractions, PERCENTILE_ACCURACY)).scalar()
+    picks = [
+        F.struct(F.lit(percent), F.min(F.when(rough >= F.get("cuts", at), F.col("total_spend"))))
+        for at, percent in enumerate(percents)
+    ]
+    return (
+        customers.withColumn("cuts", cuts)
+        .agg(F.array(*picks).alias("picks"), F.count("*").alias("customer_num"))
+        .selectExpr("inline(picks) AS (percent, spend)", "customer_num")
     )
-    listed = summary.select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
-    return listed.selectExpr("percent", "spends[position] AS spend", "customer_num")

@@ -16,7 +16,10 @@ def approx_frequent_log_words(spark: SparkSession, source: str, share: float = 0
     A count is never too high, and too low by at most a quarter of that share of `total_words`.
     """
     summaries = summarize_words(read_lines(spark, source, "logs"), counters=math.ceil(4 / share))
-    counts = materialize(summaries.groupBy("word").agg(F.sum("count").alias("count_estimate")), "words")
-    return counts.withColumn("total_words", counts.agg(F.sum("count_estimate")).scalar()).where(
-        F.isnotnull("word") & (F.col("count_estimate") >= F.col("total_words") * (share * 3 / 4))
+    counts = summaries.groupBy("word").agg(F.sum("count").alias("count_estimate"))
+    counts = materialize(counts, "word-summaries")
+    return (
+        counts.withColumn("total_words", counts.agg(F.sum("count_estimate")).scalar())
+        .where("word IS NOT NULL")
+        .where(F.col("count_estimate") >= F.col("total_words") * (share * 3 / 4))
     )

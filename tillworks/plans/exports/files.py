@@ -15,7 +15,7 @@ from tillworks.operators.order_lines import completed_records, order_records, wi
 from tillworks.schemas import INTEGER, ORDER_RECORD, TEXT, record
 from tillworks.sources.lines import read_lines
 from tillworks.sources.memory import empty_table
-from tillworks.storage.folders import publish
+from tillworks.storage.folders import SaveMode, publish
 from tillworks.storage.paths import child
 from tillworks.storage.workspace import new_folder
 
@@ -25,29 +25,46 @@ COLUMN_REPORT = record(format=TEXT, column_path=TEXT, data_type=TEXT, filled_num
 
 
 def publish_orders(
-    spark: SparkSession, source: str, target: str | None = None, mode: str = "error"
+    spark: SparkSession, source: str, target: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
-    """Publish all order records as Parquet; `mode` is error, overwrite or append."""
+    """Publish all order records as a Parquet folder; `mode` says what to do if it exists."""
     return publish(order_records(read_lines(spark, source, "orders")), target, mode=mode)
 
 
 def publish_completed_orders(
-    spark: SparkSession, source: str, target: str | None = None, mode: str = "error"
+    spark: SparkSession, source: str, target: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
-    """Publish the completed order records as Parquet; `mode` is error, overwrite or append."""
+    """Publish the completed orders as a Parquet folder; `mode` says what to do if it exists."""
     return publish(completed_records(read_lines(spark, source, "orders")), target, mode=mode)
 
 
 def completed_orders_to_csv(
-    spark: SparkSession, source: str, target: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    single_file: bool = False,
+    quote_all: bool = False,
 ) -> DataFrame:
-    """Export the completed orders and a constant 1 as CSV without header; empty fields read as null."""
+    """Export the completed orders and a constant 1 as CSV without header; empty reads as null.
+
+    Fields are quoted only where they need it. `quote_all` also keeps readers from taking a U+FEFF
+    at the start of a line for a byte order mark.
+    """
     rows = with_marker(completed_records(read_lines(spark, source, "orders")))
     # A shuffle, unlike coalesce, leaves the parsing spread over the cluster.
-    stored = publish(rows.repartition(1) if single_file else rows, target, "csv")
+    rows = rows.repartition(1) if single_file else rows
+    stored = publish(rows, target, "csv", quoteAll=quote_all)
     return stored if stored.columns else empty_table(spark, CSV_RECORD)
 
 
+def order_statuses_from_csv(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Export the completed orders as CSV, and read just their ids and statuses back by position."""
+    exported = completed_orders_to_csv(spark, source, target)
+    return exported.selectExpr("_c0 AS order_id", "_c3 AS status")
+
+
 def orders_to_parquet(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructField
 
 from tillworks.concurrency import run_together
 from tillworks.operators.parsing import parse_lines, validate_lines
-from tillworks.schemas import DATETIME, EXPORT_LAYOUTS, TEXT
+from tillworks.schemas import DATETIME, EXPORT_LAYOUTS, TEXT, TOTAL
 from tillworks.sources.database import Database
 from tillworks.sources.lines import export_tables, read_export
-from tillworks.storage.folders import read_folder, write_folder
+from tillworks.storage.folders import SaveMode, read_folder, write_folder
 from tillworks.storage.paths import child
 from tillworks.storage.workspace import new_folder
 
@@ -44,7 +44,7 @@ def bulk_load_exports(
 
 
 def control_totals(rows: DataFrame, table: str) -> DataFrame:
-    """For each column of a loaded table, in one pass: its rows, its non-null values and their total.
+    """For each column of a loaded table, in one pass: its rows, non-null values and their total.
 
     The total is the sum of the values for numbers, of the lengths for text, and null for times.
     """
@@ -57,7 +57,7 @@ def control_totals(rows: DataFrame, table: str) -> DataFrame:
 
 
 def export_line_quarantine(
-    spark: SparkSession, source: str, target: str | None = None, mode: str = "error"
+    spark: SparkSession, source: str, target: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Store the good lines of an export root as typed tables, and return the bad ones with reasons.
 
@@ -80,6 +80,7 @@ def export_line_quarantine(
 
 def _total(field: StructField) -> Column:
     if field.dataType == DATETIME:
-        return F.expr("CAST(NULL AS DECIMAL(38,2))")
-    value = f"length({field.name})" if field.dataType == TEXT else f"CAST({field.name} AS DECIMAL(28,2))"
-    return F.expr(f"CAST(nvl(sum({value}), 0) AS DECIMAL(38,2))")
+        return F.lit(None).cast("decimal(38,2)")
+    column = F.col(field.name)
+    value = F.length(column) if field.dataType == TEXT else column.cast(TOTAL)
+    return F.zeroifnull(F.sum(value)).cast("decimal(38,2)")

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,12 +10,11 @@ from tillworks.functions.dates import month_of
 from tillworks.operators.order_lines import latest_orders
 from tillworks.schemas import EXPORT_LAYOUTS, TEXT, short_name
 from tillworks.sources.lines import read_lines
-from tillworks.sources.memory import empty_table
 from tillworks.sources.tables import TableSource, read_table
 from tillworks.storage.folders import read_folder, write_folder
 from tillworks.storage.paths import child, exists, subfolders
 from tillworks.storage.versioned import VersionedTable
-from tillworks.storage.workspace import new_folder
+from tillworks.storage.workspace import materialize, new_folder
 
 ORDERS = EXPORT_LAYOUTS["orders"]
 MONTH = "order_month"
@@ -59,15 +58,15 @@ def orders_month_refresh(
         raise ValueError(f"month must be yyyy-MM, not {month!r}")
     target = target or new_folder(spark, "orders-by-month")
     if not (exists(spark, target) and subfolders(spark, target)):
-        _replace_months(_with_month(_database_orders(spark, start_from or source)), target)
+        orders = _with_month(_database_orders(spark, start_from or source))
+        _replace_months(orders.hint("rebalance", MONTH), target)
     # An order's latest line decides its month, so the month is picked after the latest lines.
     exported = latest_orders(read_lines(spark, source, "orders")).drop("file_name")
-    fresh = _with_month(exported).where(F.col(MONTH) == month)
-    written = Observation()
-    _replace_months(fresh.observe(written, F.count("*").alias("rows")), target)
-    if not written.get.get("rows"):
-        month_folder = child(target, f"{MONTH}={month}")
-        write_folder(empty_table(spark, ORDERS), month_folder, mode="overwrite")
+    fresh = materialize(_with_month(exported).where(F.col(MONTH) == month), "fresh-month")
+    if fresh.isEmpty():
+        write_folder(fresh.drop(MONTH), child(target, f"{MONTH}={month}"), mode="overwrite")
+    else:
+        _replace_months(fresh, target)
     return read_folder(spark, target, schema=ORDERS_BY_MONTH)
 
 
@@ -81,7 +80,6 @@ def _with_month(orders: DataFrame) -> DataFrame:
 
 def _replace_months(orders: DataFrame, target: str) -> None:
     """Swap in the months that occur in `orders`, once all of their files are written."""
-    balanced = orders.hint("rebalance", MONTH)
     write_folder(
-        balanced, target, mode="overwrite", partition_by=[MONTH], partitionOverwriteMode="dynamic"
+        orders, target, mode="overwrite", partition_by=[MONTH], partitionOverwriteMode="dynamic"
     )

@@ -28,7 +28,8 @@ def department_demand_forecast(
     """
     start = date.fromisoformat(as_of)
     orders = read_table(spark, source, "orders", "order_id", "order_date")
-    earlier = orders.select("order_id", day_of("order_date").alias("day")).where(F.col("day") < start)
+    day = day_of("order_date")
+    earlier = orders.where(day < start).select("order_id", day.alias("day"))
     items = read_table(spark, source, "order_items", "order_id", "product_id")
     demand = (
         Catalog.read(spark, source)
@@ -83,7 +84,8 @@ def _with_pattern(weekdays: DataFrame) -> DataFrame:
     department = Window.partitionBy("department_id")
     mean_day = F.sum("wy").over(department) / F.sum("w").over(department)
     weekdays = weekdays.withColumn("expected", F.col("w") * mean_day)
-    shop = weekdays.groupBy("weekday").agg(F.expr("nvl(try_divide(sum(wy), sum(expected)), 1) AS shop"))
+    shop_factor = F.expr("nvl(try_divide(sum(wy), sum(expected)), 1) AS shop")
+    shop = weekdays.groupBy("weekday").agg(shop_factor)
     prior = PATTERN_PRIOR_ITEMS / 7
     factor = (F.col("wy") + prior * F.col("shop")) / (F.col("expected") + prior)
     return weekdays.join(shop, "weekday").withColumn("factor", factor)

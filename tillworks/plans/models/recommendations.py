@@ -1,40 +1,25 @@
 """Product recommendations from who bought what."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.operators.customers import purchases
-from tillworks.operators.factors import best_unbought, learn_tastes
+from tillworks.operators.tastes import by_broadcast, by_joins
 from tillworks.sources.tables import TableSource, read_table
-from tillworks.storage.workspace import materialize
 
 
 def product_recommendations(
     spark: SparkSession, source: TableSource, as_of: str = "2024-11-01", count: int = 10
 ) -> DataFrame:
-    """The best new products for each customer, learned from the purchases before the day `as_of`."""
-    orders = read_table(spark, source, "orders", "order_id", "customer_id", "order_date")
-    earlier = orders.where(day_of("order_date") < F.to_date(F.lit(as_of))).drop("order_date")
-    items = read_table(spark, source, "order_items", "order_id", "product_id").dropna()
-    return recommend(purchases(items, earlier), count)
-
-
-def recommend(history: DataFrame, count: int) -> DataFrame:
-    """Rank all products of `history` for each of its customers, and keep the best unbought ones.
+    """The best new products for each customer, learned from the purchases before the day `as_of`.
 
-    A score is the match of the two taste vectors plus the share of all customers who bought the
-    product. The share decides for customers whose few purchases say little about their taste.
+    Every product bought by then is scored for every customer who had bought anything.
     """
-    bought = materialize(history.select("customer_id", "product_id").distinct(), "bought")
-    if bought.isEmpty():
-        return bought.selectExpr("customer_id", "1 AS place", "product_id", "0D AS score")
-    customers, products = learn_tastes(bought)
-    customers = materialize(_with_extra_axis(customers, "1"), "customer-tastes")
-    products = products.join(bought.groupBy("product_id").count(), "product_id")
-    products = _with_extra_axis(products, f"count / {customers.count()}").drop("count")
-    return best_unbought(customers, materialize(products, "product-tastes"), bought, count)
-
-
-def _with_extra_axis(tastes: DataFrame, value: str) -> DataFrame:
-    return tastes.withColumn("taste", F.expr(f"array_append(taste, float({value}))"))
+    orders = read_table(spark, source, "orders", "order_id", "customer_id", "order_date")
+    earlier = orders.where(day_of("order_date") < date.fromisoformat(as_of)).drop("order_date")
+    items = read_table(spark, source, "order_items", "order_id", "product_id").dropna()
+    product_num = items.select("product_id").distinct().count()
+    method = by_broadcast if product_num <= by_broadcast.MAX_PRODUCTS else by_joins
+    return method.recommend(purchases(items, earlier), count)

@@ -1,10 +1,12 @@
 """Customer segments, by k-means on the measures of the customer summary."""
 
+from collections.abc import Sequence
 from functools import partial
+from operator import itemgetter
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import run_together
@@ -28,13 +30,11 @@ def customer_segments(spark: SparkSession, source: TableSource, segments: int =
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = _standardise(customers)
-    assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
-    model = _best_of_restarts(assembler.transform(_condense(points)), segments)
-    spend = [centre[MEASURES.index("total_spend")] for centre in model.clusterCenters()]
-    by_spend = sorted(range(len(spend)), key=spend.__getitem__)
-    segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")
-    assigned = model.transform(assembler.transform(points))
-    return assigned.select(*customers.columns, segment.alias("segment"))
+    centres = _find_centres(_condense(points), segments)
+    centres.sort(key=itemgetter(MEASURES.index("total_spend")))
+    distances = F.array(*map(_squared_distance, centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.select(*customers.columns, nearest.cast("int").alias("segment"))
 
 
 def _standardise(customers: DataFrame) -> DataFrame:
@@ -57,12 +57,25 @@ def _condense(points: DataFrame) -> DataFrame:
     means = [F.avg(axis).alias(axis) for axis in AXES]
     cells = points.groupBy(*cell).agg(*means, F.count("*").alias("count")).select(*AXES, "count")
     cells = materialize(cells, "grid")
-    return cells if cells.count() >= MIN_CELLS else materialize(points.groupBy(*AXES).count(), "grid")
+    if cells.count() < MIN_CELLS:
+        return materialize(points.groupBy(*AXES).count(), "grid")
+    return cells
 
 
-def _best_of_restarts(cells: DataFrame, segments: int) -> KMeansModel:
+def _find_centres(cells: DataFrame, segments: int) -> list[Sequence[float]]:
+    """The centres of the best of several k-means runs, or the cells if there are no more."""
+    first = cells.select(*AXES).take(segments + 1)
+    if len(first) <= segments:
+        return first
+    features = cells.select(array_to_vector(F.array(*AXES)).alias("features"), "count")
+
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=seed).fit(cells)
+        kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=seed)
+        return kmeans.fit(features)
 
     models = run_together(cells.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
+def _squared_distance(centre: Sequence[float]) -> Column:
+    return sum((F.col(axis) - float(at)) ** 2 for axis, at in zip(AXES, centre))

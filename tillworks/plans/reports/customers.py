@@ -55,6 +55,12 @@ def customer_product_pairs(spark: SparkSession, source: TableSource) -> DataFram
     return bought.select("customer_id", "product_id").distinct()
 
 
+def products_per_customer(spark: SparkSession, source: TableSource) -> DataFrame:
+    """The exact number of different products of each customer who has bought any."""
+    pairs = customer_product_pairs(spark, source)
+    return pairs.groupBy("customer_id").agg(F.count("*").alias("product_num"))
+
+
 def top_customers_by_spend(spark: SparkSession, source: TableSource, count: int = 10) -> DataFrame:
     """The customers who have spent most, with their names; ties go to the smaller id."""
     best = top(spend_per_customer(spark, source), count, F.desc("total_spend"), "customer_id")

@@ -23,5 +23,5 @@ def log_word_count_export(spark: SparkSession, source: str, target: str | None =
 def top_log_words(spark: SparkSession, source: str, count: int = 100) -> DataFrame:
     """The most frequent words, with their share of all words; ties go to the earlier word."""
     counts = log_word_count(spark, source)
-    all_words = counts.agg(F.sum("count")).scalar()
-    return top(counts, count, F.desc("count"), "word").withColumn("share", F.col("count") / all_words)
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return top(counts, count, F.desc("count"), "word").withColumn("share", share)

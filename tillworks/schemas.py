@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
 
 INTEGER = LongType()
 SMALL_INTEGER = IntegerType()
+REAL = DoubleType()
 TEXT = StringType()
 AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(28, 2)

@@ -1,10 +1,13 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that jobs run in."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings; whatever the cluster or spark-submit sets wins.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -16,7 +19,7 @@ def build_session(name: str = "tillworks") -> SparkSession:
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that the session leaves unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import get_args
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -14,14 +15,15 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tillworks.errors import SettingsError, TargetExistsError
 from tillworks.sources.slices import IdSpan, balanced_id_ranges, by_last_digit, equal_id_ranges
+from tillworks.storage.folders import SaveMode
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.tillworks.db."
 ENVIRONMENT_PREFIX = "TILLWORKS_DB_"
-DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+# The shop's times are wall-clock times, which must not shift with the session's time zone.
+DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 DEFAULT_CONNECTIONS = 8
-WRITE_MODES = ("error", "append", "overwrite")
 WRITE_ATTEMPTS = 3
 
 
@@ -70,15 +72,15 @@ class Database:
         column = self._quote(_find_column(self._scan(table), key).name)
         return self._scan(table, equal_id_ranges(column, low, high, slices))
 
-    def write(self, rows: DataFrame, table: str, mode: str = "error") -> None:
+    def write(self, rows: DataFrame, table: str, mode: SaveMode = "error") -> None:
         """Store rows in a table, which is created if need be. `mode` is as for folders.
 
         A task that loses its executor just after committing runs again and inserts its rows twice.
         So the tasks fill a staging table, and only a staging table with the right number of rows is
         copied into the target, in one transaction.
         """
-        if mode not in WRITE_MODES:
-            raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
+        if mode not in get_args(SaveMode):
+            raise ValueError(f"mode must be one of {', '.join(get_args(SaveMode))}")
         if mode == "error" and self.has_table(table):
             raise TargetExistsError(f"table {table} already exists")
         expected = rows.count()

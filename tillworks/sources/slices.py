@@ -17,7 +17,7 @@ class IdSpan(NamedTuple):
 
 
 def equal_id_ranges(column: str, low: int, high: int, slices: int) -> list[str]:
-    """Conditions that divide the inclusive range into equally wide slices, and admit no other id."""
+    """Conditions that divide the inclusive range into equally wide slices; no other id passes."""
     if slices < 1 or low > high:
         raise ValueError("need at least one slice, and a lowest id no greater than the highest")
     edges = [low + (high - low + 1) * number // slices for number in range(slices + 1)]

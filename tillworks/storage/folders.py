@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tillworks.storage.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+SaveMode = Literal["error", "overwrite", "append"]
+
 # Whatever the session says, a partition makes one file and "overwrite" replaces a whole folder.
 WRITE_OPTIONS = {"maxRecordsPerFile": "0", "partitionOverwriteMode": "static"}
 # Options under which text survives a write and a read. Spark's CSV defaults trim fields and
@@ -31,25 +34,23 @@ FORMAT_OPTIONS = {
 }
 
 BYTE_ORDER_MARK = "\ufeff"
-# Format -> first values that would put a byte order mark at the very start of a file.
-_STARTS_WITH_MARK = {"text": r"\A\ufeff", "csv": r'\A\ufeff[^",\r\n]*\z'}
 
 
 def write_folder(
     rows: DataFrame,
     folder: str,
     file_format: str = "parquet",
-    mode: str = "error",
+    mode: SaveMode = "error",
     partition_by: Sequence[str] = (),
-    **options: str,
+    **options: str | bool,
 ) -> None:
     """Write one file per partition of `rows`.
 
     If the folder exists, mode "overwrite" replaces it, "append" adds files to it, and "error"
     leaves it intact and raises TargetExistsError.
     """
-    if file_format in _STARTS_WITH_MARK:
-        rows = _keep_leading_mark(rows, _STARTS_WITH_MARK[file_format])
+    if file_format == "text":
+        rows = _keep_leading_mark(rows)
     writer = rows.write.format(file_format).mode(mode).partitionBy(*partition_by)
     try:
         writer.options(**WRITE_OPTIONS | FORMAT_OPTIONS[file_format] | options).save(folder)
@@ -65,14 +66,18 @@ def read_folder(
     folder: str,
     file_format: str = "parquet",
     schema: StructType | str | None = None,
-    **options: str,
+    **options: str | bool,
 ) -> DataFrame:
     """Read a folder with a declared schema, or else with the one found in its files."""
     return spark.read.load(folder, file_format, schema, **FORMAT_OPTIONS[file_format] | options)
 
 
 def publish(
-    rows: DataFrame, target: str | None, file_format: str = "parquet", mode: str = "error"
+    rows: DataFrame,
+    target: str | None,
+    file_format: str = "parquet",
+    mode: SaveMode = "error",
+    **options: str | bool,
 ) -> DataFrame:
     """Write rows to `target`, or to a new work folder, and return what a plain reader finds there.
 
@@ -81,15 +86,15 @@ def publish(
     """
     spark = rows.sparkSession
     folder = target or new_folder(spark, file_format)
-    write_folder(rows, folder, file_format, mode)
+    write_folder(rows, folder, file_format, mode, **options)
     return read_folder(spark, folder, file_format)
 
 
-def _keep_leading_mark(rows: DataFrame, pattern: str) -> DataFrame:
+def _keep_leading_mark(lines: DataFrame) -> DataFrame:
     """Readers drop one byte order mark at the start of a file; double it where it is data."""
-    name = rows.columns[0]
-    text = F.col(name).cast("string")
-    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    at_risk = (F.monotonically_increasing_id() == first_id) & text.rlike(pattern)
-    marked = F.concat(F.lit(BYTE_ORDER_MARK), text)
-    return rows.withColumn(name, F.when(at_risk, marked).otherwise(text))
+    name = lines.columns[0]
+    # The low 33 bits of this id number the rows within their partition, and so within their file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    at_risk = opens_file & F.col(name).startswith(BYTE_ORDER_MARK)
+    marked = F.concat(F.lit(BYTE_ORDER_MARK), name)
+    return lines.withColumn(name, F.when(at_risk, marked).otherwise(F.col(name)))

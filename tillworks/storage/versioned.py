@@ -1,5 +1,6 @@
 """Parquet tables that are updated in place without ever showing half of an update."""
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +12,8 @@ from tillworks.sources.memory import empty_table
 from tillworks.storage.paths import child, exists, subfolders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+KEY_MARK = {"tillworks.key": True}
+VERSION_FOLDER = re.compile(r"[0-9]+-[0-9]+-(full|changes)")
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,15 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     max_changes: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table, with the schema and the key that its files record."""
+        folders = cls(spark, path, StructType()).live_folders()
+        if not folders:
+            raise FileNotFoundError(f"{path} holds no complete version of a table")
+        schema = spark.read.parquet(child(path, folders[-1])).schema
+        return cls(spark, path, schema, tuple(f.name for f in schema if f.metadata == KEY_MARK))
+
     def last_version(self) -> int:
         """The newest complete version, or -1 if nothing is stored."""
         folders = self.live_folders()
@@ -69,7 +81,8 @@ class VersionedTable:
         return live
 
     def _folders(self) -> list[str]:
-        return subfolders(self.spark, self.path) if exists(self.spark, self.path) else []
+        names = subfolders(self.spark, self.path) if exists(self.spark, self.path) else []
+        return list(filter(VERSION_FOLDER.fullmatch, names))
 
     def _scan(self, *folders: str) -> DataFrame:
         paths = [child(self.path, folder) for folder in folders]
@@ -88,8 +101,10 @@ class VersionedTable:
         earlier = [name for name in self._folders() if _version_of(name) == version]
         attempt = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
         folder = f"{version:012d}-{attempt:06d}-{kind}"
-        writer = rows.to(self.schema).write.option(MARK_SUCCESS, "true")
-        writer.parquet(child(self.path, folder))
+        rows = rows.to(self.schema)
+        for column in self.schema.names:
+            rows = rows.withMetadata(column, KEY_MARK if column in self.key else {})
+        rows.write.option(MARK_SUCCESS, "true").parquet(child(self.path, folder))
         return self._scan(folder)
 
 

@@ -1,8 +1,8 @@
 """Jobs that keep results current as files arrive, with Structured Streaming.
 
 A job keeps its result and its progress together in its `target`, so running it again with the same
-target resumes it. By default it works off the files that have arrived, stops, and returns the stored
-result; with `every="1 minute"` it keeps running. `files_per_batch` limits the size of a batch.
+target resumes it. By default it works off the files that have arrived, stops, and returns the
+stored result; with `every="1 minute"` it keeps running. `files_per_batch` sizes the batches.
 
 No job has a watermark: lines count however late they come. Files must appear whole, so write them
 under a name that starts with `_` or `.` and rename them when they are done.

@@ -21,7 +21,7 @@ STATE_SETTINGS = {
 
 
 def append_to_folder(rows: DataFrame, target: str, every: str | None) -> DataFrame:
-    """Add each row once to a Parquet folder, whose commit log hides the files of a stopped batch."""
+    """Add each row once to a Parquet folder, whose commit log hides a stopped batch's files."""
     spark = rows.sparkSession
     _run(spark, rows.writeStream.format("parquet").option("path", target), target, every)
     return read_folder(spark, target, schema=rows.schema)
