@@ -10,7 +10,7 @@ from tests.support import bag, sample_archive
 from tillworks.operators.baskets import bulk
 from tillworks.operators.baskets.centrality import product_rank
 from tillworks.operators.baskets.itemsets import frequent_sets
-from tillworks.operators.baskets.pairs import Baskets
+from tillworks.operators.baskets.pairs import BasketCensus, Baskets
 from tillworks.plans.baskets.affinity import product_copurchase_rank
 from tillworks.schemas import INTEGER, record
 from tillworks.sources.memory import table_from_list
@@ -57,11 +57,20 @@ def assert_is_page_rank(result, items, iterations):
     assert {row.product_id: row.score for row in rows} == pytest.approx(scores, rel=1e-10)
 
 
+@pytest.fixture
+def items(spark):
+    return table_from_list(spark, ITEMS, record(order_id=INTEGER, product_id=INTEGER)).dropna()
+
+
 @pytest.fixture(params=[100, 5, 0], ids=["regular", "mixed", "bulk"])
-def baskets(spark, request, monkeypatch):
+def baskets(items, request, monkeypatch):
     monkeypatch.setattr(bulk, "GROUPS_PER_TILE", 3)
-    items = table_from_list(spark, ITEMS, record(order_id=INTEGER, product_id=INTEGER))
-    return Baskets.of(items, request.param)
+    return Baskets.of(items, BasketCensus.of(items, request.param))
+
+
+@pytest.mark.parametrize("max_regular_items", [100, 5, 0])
+def test_all_baskets_are_counted(items, max_regular_items):
+    assert BasketCensus.of(items, max_regular_items).basket_num == len(plain_baskets(ITEMS))
 
 
 def test_top_partners(baskets):
@@ -83,7 +92,6 @@ def test_frequent_sets(baskets):
     condensed = baskets.condensed()
     found = [(tuple(itemset), count) for itemset, count in frequent_sets(condensed, 3).collect()]
     assert bag(found) == bag(entry for entry in counts.items() if entry[1] >= 3)
-    assert condensed.count() == len(plain_baskets(ITEMS))
 
 
 def test_page_rank(baskets):

@@ -7,10 +7,14 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.support import listed, query, sample_archive, write_archive
+from tests.support import bag, listed, query, sample_archive, write_archive
 from tillworks.operators.tastes import by_broadcast, by_joins
-from tillworks.plans.models.forecast import department_demand_forecast, forecast_demand
-from tillworks.plans.models.recommendations import product_recommendations
+from tillworks.plans.models.forecast import (
+    demand_forecast_backtest,
+    department_demand_forecast,
+    forecast_demand,
+)
+from tillworks.plans.models.recommendations import product_recommendations, recommendation_backtest
 from tillworks.plans.models.segments import MEASURES, customer_segments
 from tillworks.sources.memory import table_from_list
 
@@ -72,6 +76,16 @@ def test_recommendations_beat_the_bestsellers_on_later_purchases(spark):
     assert len(hits) >= 1.8 * len(baseline & later)
 
 
+def test_the_backtest_counts_the_hits_of_each_place(spark):
+    archive = sample_archive("sf0.001")
+    later = set(query(archive, PURCHASES.format(comparison=">=")))
+    rows = product_recommendations(spark, archive).collect()
+    made = Counter(row.place for row in rows)
+    hits = Counter(row.place for row in rows if (row.customer_id, row.product_id) in later)
+    assert hits
+    assert bag(recommendation_backtest(spark, archive)) == bag((p, made[p], hits[p]) for p in made)
+
+
 def test_both_ways_give_the_same_scores_and_find_each_customers_shelf(spark):
     draw = np.random.default_rng(0)
     pairs = [
@@ -154,6 +168,24 @@ def test_forecast_beats_the_flat_mean_on_later_days(spark):
     assert error <= 0.6 * sum(abs(row.flat_mean - demand[row[:2]]) for row in rows)
 
 
+def test_the_backtest_reports_each_departments_errors(spark):
+    archive = sample_archive("sf0.001")
+    rows, demand = checked_forecast(spark, archive)
+    report = demand_forecast_backtest(spark, archive).collect()
+    assert len(report) * 28 == len(rows)
+    for department, *figures in report:
+        days = np.array([(demand[row[:2]], *row[2:]) for row in rows if row[0] == department])
+        errors = np.abs(days[:, 1:] - days[:, :1]).mean(axis=0)
+        assert figures == pytest.approx([days[:, 0].sum(), *errors])
+
+
+def test_days_from_the_start_on_are_not_learned_from(spark):
+    days = [(1, FORECAST_START + timedelta(t), 10 if t < 0 else 9999) for t in range(-14, 14)]
+    demand = table_from_list(spark, [*days, (2, FORECAST_START, 5)])
+    forecast = forecast_demand(demand.toDF("department_id", "day", "items"), FORECAST_START, 1)
+    assert listed(forecast) == [(1, FORECAST_START, pytest.approx(10), 10)]
+
+
 def test_forecast_from_next_to_nothing(spark, odd_shop, empty_shop):
     assert checked_forecast(spark, odd_shop)[0]
     assert not checked_forecast(spark, empty_shop)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, sample_archive
 from tillworks.operators.joins import lookup
-from tillworks.plans.audits.exports import orders_reconciliation
+from tillworks.plans.audits.reconciliation import orders_reconciliation
 from tillworks.plans.records import order_items, roster
 from tillworks.plans.records import orders as order_records
 from tillworks.plans.reports import customers, departments, orders

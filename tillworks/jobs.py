@@ -2,6 +2,7 @@
 
 from tillworks.plans.audits import database as database_audits
 from tillworks.plans.audits import exports as export_audits
+from tillworks.plans.audits import reconciliation
 from tillworks.plans.baskets import affinity
 from tillworks.plans.estimates import customers as customer_estimates
 from tillworks.plans.estimates import words as word_estimates
@@ -79,7 +80,8 @@ JOBS = (
     ledger.update_customer_summary,
     export_audits.export_file_inventory,
     export_audits.repeated_key_audit,
-    export_audits.orders_reconciliation,
+    reconciliation.orders_reconciliation,
+    reconciliation.order_items_reconciliation,
     database_audits.orphan_key_audit,
     database_audits.subtotal_mismatch_audit,
     customer_estimates.approx_products_per_customer,
@@ -91,7 +93,9 @@ JOBS = (
     affinity.product_copurchase_rank,
     segments.customer_segments,
     recommendations.product_recommendations,
+    recommendations.recommendation_backtest,
     forecast.department_demand_forecast,
+    forecast.demand_forecast_backtest,
     item_streams.order_items_resumable_load,
     item_streams.stream_department_sales,
     log_streams.stream_log_word_count,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.sizing import shuffle_partitions
+from tillworks.sizing import shuffle_partitions
 from tillworks.storage.workspace import materialize
 
 GROUPS_PER_TILE = 256

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.baskets.pairs import Baskets
 from tillworks.operators.joins import HotKeys, lookup
-from tillworks.operators.sizing import shuffle_partitions
+from tillworks.sizing import shuffle_partitions
 from tillworks.storage.workspace import materialize
 
 # After so many hops the scores are stored, which cuts the plan and bounds what a failure redoes.

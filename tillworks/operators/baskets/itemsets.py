@@ -14,6 +14,12 @@ from tillworks.operators.joins import lookup
 from tillworks.storage.workspace import materialize
 
 
+def without_rare_products(items: DataFrame, min_baskets: int) -> DataFrame:
+    """The items, less those of products that have too few to be in any frequent set."""
+    common = items.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    return lookup(items, materialize(common, "common-products"), "product_id", "left_semi")
+
+
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every sorted `itemset` of two or more products in at least so many baskets, with `order_num`.
 

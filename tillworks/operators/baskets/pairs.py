@@ -11,10 +11,27 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
 from tillworks.storage.workspace import materialize
 
-MAX_REGULAR_ITEMS = 256
+MAX_REGULAR_ITEMS = 512
 PAIR = ("product_id", "partner_id")
 
 
+@dataclass(frozen=True)
+class BasketCensus:
+    """The number of baskets, and the `order_id` of those that count as bulk, if any do."""
+
+    basket_num: int
+    bulk_orders: DataFrame | None
+
+    @classmethod
+    def of(cls, items: DataFrame, max_regular_items: int = MAX_REGULAR_ITEMS) -> "BasketCensus":
+        """Size up the orders. Where the line to bulk is drawn has no effect on any result."""
+        bulk_order = F.when(F.col("count") > max_regular_items, F.col("order_id")).alias("order_id")
+        sizes = items.groupBy("order_id").count()
+        census = materialize(sizes.groupBy(bulk_order).count(), "basket-census")
+        basket_num, bulk_num = census.agg(F.sum("count"), F.count("order_id")).first()
+        return cls(basket_num or 0, census.select("order_id").dropna() if bulk_num else None)
+
+
 @dataclass(frozen=True)
 class Baskets:
     """The regular baskets, as sorted `products` and their `copies`, and the bulk ones if any."""
@@ -23,19 +40,13 @@ class Baskets:
     bulk: BulkBaskets | None
 
     @classmethod
-    def of(cls, items: DataFrame, max_regular_items: int = MAX_REGULAR_ITEMS) -> "Baskets":
-        """The baskets of items with an `order_id` and a `product_id`.
-
-        Where the line between regular and bulk is drawn has no effect on any result.
-        """
-        items = items.select("order_id", "product_id").dropna()
-        large = items.groupBy("order_id").count().where(F.col("count") > max_regular_items)
-        large = materialize(large.select("order_id"), "bulk-orders")
-        bulk = None
-        if not large.isEmpty():
-            entries = lookup(items, large, "order_id", "left_semi").distinct()
+    def of(cls, items: DataFrame, census: BasketCensus | None = None) -> "Baskets":
+        """The baskets of items that are just an `order_id` and a `product_id`, neither null."""
+        bulk, bulk_orders = None, (census or BasketCensus.of(items)).bulk_orders
+        if bulk_orders is not None:
+            entries = lookup(items, bulk_orders, "order_id", "left_semi").distinct()
             bulk = BulkBaskets(materialize(entries, "bulk-baskets"))
-            items = lookup(items, large, "order_id", "left_anti")
+            items = lookup(items, bulk_orders, "order_id", "left_anti")
         regular = (
             items.repartition("order_id")
             .groupBy("order_id")
@@ -45,15 +56,11 @@ class Baskets:
         return cls(regular, bulk)
 
     def condensed(self) -> "Baskets":
-        """The same baskets, stored for repeated use with one row for all that are equal."""
-        distinct = self.regular.groupBy("products").agg(F.sum("copies").alias("copies"))
+        """The baskets of several products, stored for repeated use, with equal ones in one row."""
+        shared = self.regular.where("size(products) > 1")
+        distinct = shared.groupBy("products").agg(F.sum("copies").alias("copies"))
         return Baskets(materialize(distinct, "baskets"), self.bulk)
 
-    def count(self) -> int:
-        """The number of baskets."""
-        bulk = self.bulk.entries.select("order_id").distinct().count() if self.bulk else 0
-        return self.regular.agg(F.zeroifnull(F.sum("copies"))).first()[0] + bulk
-
     @cached_property
     def regular_pairs(self) -> DataFrame:
         """`order_num`, the regular baskets holding both products, for both directions of a pair."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import to_tenths
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import parse_lines
-from tillworks.operators.sizing import fits_broadcast
 from tillworks.schemas import CATALOG_FOLDERS, EXPORT_LAYOUTS
+from tillworks.sizing import fits_broadcast
 from tillworks.sources.lines import read_export
 from tillworks.sources.tables import TableSource, read_table
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
+from tillworks.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +82,7 @@ class HotKeys:
         hot = (
             counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
             .where(f"share >= 1 / {most} AND count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
+            .orderBy(F.desc("share"))
             .take(most)
         )
         if not hot:

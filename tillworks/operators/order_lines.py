@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.fields import has_fields
-from tillworks.operators.parsing import identified_lines, parse_lines
+from tillworks.operators.parsing import latest_records, parse_lines
 from tillworks.schemas import COMPLETE, EXPORT_LAYOUTS, ORDER_RECORD
 
 
@@ -26,16 +25,5 @@ def with_marker(records: DataFrame) -> DataFrame:
 
 
 def latest_orders(lines: DataFrame) -> DataFrame:
-    """The current state of each order, typed, with the `file_name` that it came in.
-
-    An order is delivered again when its status changes, and file names sort by delivery. So of the
-    lines with four fields and that readable id, the one with the greatest file name wins, and
-    within a file the greatest line. Only the winners are parsed in full.
-    """
-    winners = (
-        identified_lines(lines.where(has_fields("value", len(ORDER_RECORD))))
-        .groupBy("record_id")
-        .agg(F.max(F.struct("file_name", "value")).alias("line"))
-        .select("line.*")
-    )
-    return parse_lines(winners, EXPORT_LAYOUTS["orders"], keep=["file_name"])
+    """The current state of each order, which is delivered again when its status changes."""
+    return latest_records(lines, EXPORT_LAYOUTS["orders"])

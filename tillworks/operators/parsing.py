@@ -1,4 +1,4 @@
-"""From tables of lines (a `value` column) to records. Nothing here shuffles."""
+"""From tables of lines (a `value` column) to records, for tables and for streams."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.fields import first_field, last_field, loose_field, read_as, split_fields
+from tillworks.functions.fields import (
+    first_field,
+    has_fields,
+    last_field,
+    loose_field,
+    read_as,
+    split_fields,
+)
 from tillworks.schemas import INTEGER, TEXT
 
 
@@ -50,6 +57,22 @@ def identified_lines(lines: DataFrame) -> DataFrame:
     return _computed_once(lines, record_id).where("record_id IS NOT NULL")
 
 
+def latest_records(lines: DataFrame, layout: StructType) -> DataFrame:
+    """One typed record per id, from its latest line, with the `file_name` that this came in.
+
+    File names sort by delivery. So of the lines with all fields and that readable id, the one with
+    the greatest file name wins, and within a file the greatest line. Each task passes on one line
+    per id, and only the winners are parsed in full.
+    """
+    winners = (
+        identified_lines(lines.where(has_fields("value", len(layout))))
+        .groupBy("record_id")
+        .agg(F.max(F.struct("file_name", "value")).alias("line"))
+        .select("line.*")
+    )
+    return parse_lines(winners, layout, keep=["file_name"])
+
+
 def cut_loosely(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Cut lines into text columns by a rule that never fails and never gives null.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.sizing import shuffle_partitions
 from tillworks.operators.tastes.model import (
     AXES,
     PASSES,
@@ -20,6 +19,7 @@ from tillworks.operators.tastes.model import (
     starting_tastes,
     whitening,
 )
+from tillworks.sizing import shuffle_partitions
 from tillworks.sources.memory import empty_table
 from tillworks.storage.workspace import materialize
 

@@ -5,18 +5,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.fields import field_count
 from tillworks.operators.joins import lookup
-from tillworks.operators.order_lines import latest_orders
 from tillworks.operators.parsing import identified_lines
-from tillworks.sources.lines import read_all_exports, read_lines
-from tillworks.sources.tables import TableSource, pick_columns, read_table
+from tillworks.sources.lines import read_all_exports
 from tillworks.storage.workspace import materialize
 
-COMPARED = {
-    "date_differs": "order_date",
-    "customer_differs": "customer_id",
-    "status_differs": "order_status",
-}
-
 
 def export_file_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The size and shape of every data file under an export root, to show that none was missed."""
@@ -52,29 +44,3 @@ def repeated_key_audit(spark: SparkSession, source: str) -> DataFrame:
             F.count_distinct("file_name").alias("file_num"),
         )
     )
-
-
-def orders_reconciliation(
-    spark: SparkSession, source: str, against: TableSource | None = None
-) -> DataFrame:
-    """The orders on which the export's latest lines and the database disagree, and in what.
-
-    The database is `against`, or else the archive that is `source`. Null equals only null.
-    """
-    columns = ("order_id", *COMPARED.values())
-    exported = pick_columns(latest_orders(read_lines(spark, source, "orders")), "orders", *columns)
-    stored = read_table(spark, against or source, "orders", *columns)
-    both = exported.select("order_id", F.struct(*COMPARED.values()).alias("exported")).join(
-        stored.select("order_id", F.struct(*COMPARED.values()).alias("stored")), "order_id", "full"
-    )
-    issue = (
-        F.when(F.isnull("stored"), "only_in_files")
-        .when(F.isnull("exported"), "only_in_database")
-        .otherwise("different")
-    )
-    flags = [
-        f"if(issue = 'different', NOT exported.{column} <=> stored.{column}, NULL) AS {flag}"
-        for flag, column in COMPARED.items()
-    ]
-    disagreeing = both.where("NOT exported <=> stored").withColumn("issue", issue)
-    return disagreeing.selectExpr("order_id", "issue", *flags)

@@ -6,27 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.baskets.centrality import product_rank
-from tillworks.operators.baskets.itemsets import frequent_sets
-from tillworks.operators.baskets.pairs import Baskets
+from tillworks.operators.baskets.itemsets import frequent_sets, without_rare_products
+from tillworks.operators.baskets.pairs import BasketCensus, Baskets
 from tillworks.sources.tables import TableSource, read_table
 
 
 def products_bought_together(spark: SparkSession, source: TableSource, count: int = 5) -> DataFrame:
     """For each product, the partners most often in its basket; ties go to the smaller id."""
-    return _read_baskets(spark, source).top_partners(count)
+    return Baskets.of(_read_items(spark, source)).top_partners(count)
 
 
 def frequent_product_sets(
     spark: SparkSession, source: TableSource, min_baskets: int = 5, one_in: int = 2000
 ) -> DataFrame:
     """All sets of two or more products in at least `min_baskets`, and one in `one_in`, baskets."""
-    baskets = _read_baskets(spark, source).condensed()
-    basket_num = baskets.count()
-    return frequent_sets(baskets, max(min_baskets, math.ceil(basket_num / one_in))).select(
+    items = _read_items(spark, source)
+    census = BasketCensus.of(items)
+    needed = max(min_baskets, math.ceil(census.basket_num / one_in))
+    baskets = Baskets.of(without_rare_products(items, needed), census).condensed()
+    return frequent_sets(baskets, needed).select(
         F.array_join(F.col("itemset").cast("array<string>"), ",").alias("product_ids"),
         F.size("itemset").alias("set_size"),
         "order_num",
-        (F.col("order_num") / basket_num).alias("support"),
+        (F.col("order_num") / census.basket_num).alias("support"),
     )
 
 
@@ -34,8 +36,8 @@ def product_copurchase_rank(
     spark: SparkSession, source: TableSource, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """How central each product is among products bought together, by PageRank."""
-    return product_rank(_read_baskets(spark, source), iterations, damping)
+    return product_rank(Baskets.of(_read_items(spark, source)), iterations, damping)
 
 
-def _read_baskets(spark: SparkSession, source: TableSource) -> Baskets:
-    return Baskets.of(read_table(spark, source, "order_items", "order_id", "product_id"))
+def _read_items(spark: SparkSession, source: TableSource) -> DataFrame:
+    return read_table(spark, source, "order_items", "order_id", "product_id").dropna()

@@ -6,7 +6,7 @@ from tillworks.functions.dates import month_of
 from tillworks.operators.catalog import Catalog
 from tillworks.operators.joins import lookup
 from tillworks.sources.tables import TableSource, read_table
-from tillworks.storage.folders import read_folder, write_folder
+from tillworks.storage.folders import arranged_by, read_folder, write_folder
 from tillworks.storage.workspace import new_folder
 
 ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "subtotal")
@@ -28,12 +28,11 @@ def order_item_fact_table(
     orders = orders.withColumn(MONTH, month_of("order_date")).drop("order_date")
     dated = lookup(items, orders, "order_id")
     catalog = Catalog.read(spark, source)
-    # Rebalancing splits a large month over many tasks and gathers a small one into few files.
-    # Where it can, the catalog joins after that shuffle, which then need not carry the names.
+    # Where it can, the catalog joins after the last shuffle, which then need not carry the names.
     if catalog.is_small():
-        facts = catalog.place(dated.hint("rebalance", MONTH))
+        facts = catalog.place(arranged_by(dated, MONTH, "order_item_id"))
     else:
-        facts = catalog.place(dated, origin=items).hint("rebalance", MONTH)
+        facts = arranged_by(catalog.place(dated, origin=items), MONTH, "order_item_id")
     facts = facts.select(*ITEM_COLUMNS, *ORDER_COLUMNS, *CATALOG_COLUMNS, MONTH)
     write_folder(facts, target, mode="overwrite", partition_by=[MONTH])
     return read_folder(spark, target, schema=facts.schema)

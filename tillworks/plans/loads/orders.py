@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import month_of
+from tillworks.functions.fields import SEPARATOR
 from tillworks.operators.order_lines import latest_orders
+from tillworks.operators.parsing import identified_lines
 from tillworks.schemas import EXPORT_LAYOUTS, TEXT, short_name
 from tillworks.sources.lines import read_lines
 from tillworks.sources.tables import TableSource, read_table
-from tillworks.storage.folders import read_folder, write_folder
+from tillworks.storage.folders import arranged_by, read_folder, write_folder
 from tillworks.storage.paths import child, exists, subfolders
 from tillworks.storage.versioned import VersionedTable
 from tillworks.storage.workspace import materialize, new_folder
@@ -30,16 +32,12 @@ def orders_upsert(
     """Merge the export into the stored orders: replace known ones, insert new ones, keep the rest.
 
     A new target starts as the database's orders, taken from `start_from` or else from the archive
-    that is `source`. The merged table appears as a whole or not at all.
+    that is `source`. Only the export's orders are written, and they appear at once or not at all.
     """
-    table = VersionedTable(spark, target or new_folder(spark, "orders"), ORDERS)
+    table = VersionedTable(spark, target or new_folder(spark, "orders"), ORDERS, key=("order_id",))
     if table.last_version() < 0:
         table.replace(_database_orders(spark, start_from or source), 0)
-    exported = latest_orders(read_lines(spark, source, "orders"))
-    key, *columns = ORDERS.names
-    both = table.read().join(exported.select(key, F.struct(*columns).alias("new")), key, "full")
-    values = [f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in columns]
-    table.replace(both.selectExpr(key, *values), table.last_version() + 1)
+    table.add(latest_orders(read_lines(spark, source, "orders")), table.last_version() + 1)
     return table.read()
 
 
@@ -59,10 +57,8 @@ def orders_month_refresh(
     target = target or new_folder(spark, "orders-by-month")
     if not (exists(spark, target) and subfolders(spark, target)):
         orders = _with_month(_database_orders(spark, start_from or source))
-        _replace_months(orders.hint("rebalance", MONTH), target)
-    # An order's latest line decides its month, so the month is picked after the latest lines.
-    exported = latest_orders(read_lines(spark, source, "orders")).drop("file_name")
-    fresh = materialize(_with_month(exported).where(F.col(MONTH) == month), "fresh-month")
+        _replace_months(arranged_by(orders, MONTH, "order_id"), target)
+    fresh = materialize(_exported_month(read_lines(spark, source, "orders"), month), "fresh-month")
     if fresh.isEmpty():
         write_folder(fresh.drop(MONTH), child(target, f"{MONTH}={month}"), mode="overwrite")
     else:
@@ -74,6 +70,19 @@ def _database_orders(spark: SparkSession, source: TableSource) -> DataFrame:
     return read_table(spark, source, "orders", *map(short_name, ORDERS.names)).toDF(*ORDERS.names)
 
 
+def _exported_month(lines: DataFrame, month: str) -> DataFrame:
+    """The orders whose latest line is dated in the month.
+
+    A later line may move an order to another month, so the lines cannot be picked by their date.
+    But ids grow with time, and lines outside the range of the month's ids need not be shuffled.
+    """
+    lines = identified_lines(lines)
+    mentions = lines.where(F.col("value").contains(f"{SEPARATOR}{month}-"))
+    low, high = mentions.agg(F.min("record_id"), F.max("record_id")).first()
+    in_range = lines.where(F.col("record_id").between(low, high)).drop("record_id")
+    return _with_month(latest_orders(in_range)).where(F.col(MONTH) == month).drop("file_name")
+
+
 def _with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(MONTH, month_of("order_date"))
 

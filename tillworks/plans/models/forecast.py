@@ -26,23 +26,35 @@ def department_demand_forecast(
 
     Only earlier days are learned from. `flat_mean`, the plain daily mean, is there to compare with.
     """
-    start = date.fromisoformat(as_of)
-    orders = read_table(spark, source, "orders", "order_id", "order_date")
-    day = day_of("order_date")
-    earlier = orders.where(day < start).select("order_id", day.alias("day"))
-    items = read_table(spark, source, "order_items", "order_id", "product_id")
-    demand = (
-        Catalog.read(spark, source)
-        .place_in_department(lookup(items, earlier, "order_id", "inner"), origin=items)
-        .groupBy("department_id", "day")
-        .agg(F.count("*").alias("items"))
+    return forecast_demand(_daily_demand(spark, source), date.fromisoformat(as_of), days)
+
+
+def demand_forecast_backtest(
+    spark: SparkSession, source: TableSource, as_of: str = "2024-10-01", days: int = 28
+) -> DataFrame:
+    """How far a forecast made on a past day, and the flat mean, were from each department's demand.
+
+    Both errors are mean absolute differences, in items per day; `item_num` is the true demand.
+    """
+    demand = _daily_demand(spark, source)
+    return (
+        forecast_demand(demand, date.fromisoformat(as_of), days)
+        .withColumnRenamed("forecast_day", "day")
+        .join(demand, ["department_id", "day"], "left")
+        .fillna({"items": 0})
+        .groupBy("department_id")
+        .agg(
+            F.sum("items").alias("item_num"),
+            F.expr("avg(abs(item_forecast - items)) AS forecast_error"),
+            F.expr("avg(abs(flat_mean - items)) AS flat_mean_error"),
+        )
     )
-    return forecast_demand(materialize(demand, "daily-demand"), start, days)
 
 
 def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
     """Forecast from the `items` per `department_id` and `day` before `start`; absent days are 0."""
-    history = _full_calendar(demand, start)
+    history = _full_calendar(demand.where(F.col("day") < start), start)
+    # The sums that a least-squares fit needs, of weight w, time t and items y.
     weekdays = history.groupBy("department_id", F.expr("pmod(t, 7) AS weekday")).agg(
         F.expr("sum(items) AS items"),
         F.expr("count(*) AS days"),
@@ -65,6 +77,19 @@ def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
+def _daily_demand(spark: SparkSession, source: TableSource) -> DataFrame:
+    orders = read_table(spark, source, "orders", "order_id", "order_date").dropna()
+    days = orders.select("order_id", day_of("order_date").alias("day"))
+    items = read_table(spark, source, "order_items", "order_id", "product_id")
+    demand = (
+        Catalog.read(spark, source)
+        .place_in_department(lookup(items, days, "order_id", "inner"), origin=items)
+        .groupBy("department_id", "day")
+        .agg(F.count("*").alias("items"))
+    )
+    return materialize(demand, "daily-demand")
+
+
 def _full_calendar(demand: DataFrame, start: date) -> DataFrame:
     """Every department on every day since the shop's first; `t` is negative, and 0 at `start`."""
     observed = demand.select("department_id", F.datediff("day", F.lit(start)).alias("t"), "items")

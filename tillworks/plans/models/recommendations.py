@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.operators.customers import purchases
@@ -17,9 +18,36 @@ def product_recommendations(
 
     Every product bought by then is scored for every customer who had bought anything.
     """
-    orders = read_table(spark, source, "orders", "order_id", "customer_id", "order_date")
-    earlier = orders.where(day_of("order_date") < date.fromisoformat(as_of)).drop("order_date")
+    items, earlier, _ = _split_history(spark, source, as_of)
+    return _recommend(items, earlier, count)
+
+
+def recommendation_backtest(
+    spark: SparkSession, source: TableSource, as_of: str = "2024-11-01", count: int = 10
+) -> DataFrame:
+    """For each place of the recommendations made on a past day, how many were bought since."""
+    items, earlier, later = _split_history(spark, source, as_of)
+    pair = ["customer_id", "product_id"]
+    bought_since = purchases(items, later).select(pair).distinct().withColumn("hit", F.lit(True))
+    return (
+        _recommend(items, earlier, count)
+        .join(bought_since, pair, "left")
+        .groupBy("place")
+        .agg(F.count("*").alias("suggestion_num"), F.count("hit").alias("hit_num"))
+    )
+
+
+def _split_history(
+    spark: SparkSession, source: TableSource, as_of: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items, the orders dated before the day, and those dated from it on."""
+    before = day_of("order_date") < date.fromisoformat(as_of)
     items = read_table(spark, source, "order_items", "order_id", "product_id").dropna()
+    orders = read_table(spark, source, "orders", "order_id", "customer_id", "order_date")
+    return items, orders.where(before).drop("order_date"), orders.where(~before).drop("order_date")
+
+
+def _recommend(items: DataFrame, orders: DataFrame, count: int) -> DataFrame:
     product_num = items.select("product_id").distinct().count()
     method = by_broadcast if product_num <= by_broadcast.MAX_PRODUCTS else by_joins
-    return method.recommend(purchases(items, earlier), count)
+    return method.recommend(purchases(items, orders), count)

@@ -88,18 +88,17 @@ def department_assortment(spark: SparkSession, source: TableSource) -> DataFrame
         .groupBy("category_id")
         .agg(F.count("*").alias("products"), F.count("sold").alias("sold_products"))
     )
-    counts = {
-        "category_num": F.count("category_id"),
-        "sold_category_num": F.count_if(F.col("sold_products") > 0),
-        "product_num": F.zeroifnull(F.sum("products")),
-        "sold_product_num": F.zeroifnull(F.sum("sold_products")),
-    }
-    return (
-        catalog.departments.join(catalog.categories, "department_id", "left")
-        .join(per_category, "category_id", "left")
-        .groupBy("department_id", "department_name")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+    per_department = (
+        catalog.categories.join(per_category, "category_id", "left")
+        .groupBy("department_id")
+        .agg(
+            F.count("*").alias("category_num"),
+            F.count_if(F.col("sold_products") > 0).alias("sold_category_num"),
+            F.sum("products").alias("product_num"),
+            F.sum("sold_products").alias("sold_product_num"),
+        )
     )
+    return catalog.departments.join(per_department, "department_id", "left").fillna(0)
 
 
 def top_products_per_department(

@@ -10,15 +10,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _size(table) <= _broadcast_threshold(table)
+    return size_in_bytes(table) <= _broadcast_threshold(table)
 
 
 def fits_hash_tables(table: DataFrame) -> bool:
     """Whether each shuffle partition of an evenly keyed table is within that same threshold."""
-    return _size(table) <= _broadcast_threshold(table) * shuffle_partitions(table)
+    return size_in_bytes(table) <= _broadcast_threshold(table) * shuffle_partitions(table)
 
 
-def _size(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
     """The bytes that Spark plans with, which it derives from the sizes of the files read."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

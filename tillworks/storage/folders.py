@@ -34,6 +34,7 @@ FORMAT_OPTIONS = {
 }
 
 BYTE_ORDER_MARK = "\ufeff"
+WRITERS_PER_VALUE = 8
 
 
 def write_folder(
@@ -61,6 +62,16 @@ def write_folder(
     log.info("wrote %s to %s", file_format, folder)
 
 
+def arranged_by(rows: DataFrame, column: str, row_id: str) -> DataFrame:
+    """Shuffle rows for a write that is divided by `column`, so that it makes few, even files.
+
+    The rows of each value are dealt to several writers by their id. Spark then splits the shares
+    that are still large and merges the small ones.
+    """
+    writer = F.pmod(F.xxhash64(row_id), F.lit(WRITERS_PER_VALUE))
+    return rows.withColumn("_writer", writer).hint("rebalance", column, "_writer").drop("_writer")
+
+
 def read_folder(
     spark: SparkSession,
     folder: str,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.sizing import size_in_bytes
 from tillworks.sources.memory import empty_table
 from tillworks.storage.paths import child, exists, subfolders
 
@@ -25,7 +26,7 @@ class VersionedTable:
     makes a replayed batch harmless. Nothing is overwritten or removed. One job writes at a time.
 
     `key` names the non-null columns by which added rows replace stored ones; without a key they are
-    appended. After `max_changes` folders of changes the table is rewritten as one full folder.
+    appended. Once changes make reading slow, the table is rewritten as one full folder.
     """
 
     spark: SparkSession
@@ -64,12 +65,12 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Store new or changed rows, at most one per key, and return them as stored."""
         stored = self._write(rows, version, "changes")
-        if len(self.live_folders(before=version + 1)) > self.max_changes:
+        if self._slow_to_read(self.live_folders(before=version + 1)):
             self.replace(self.read(before=version + 1), version)
         return stored
 
     def live_folders(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table, oldest first; all older ones may be cleaned away."""
+        """The folders that make up the table, oldest first."""
         live = []
         for folder in reversed(self._folders()):
             wanted = before is None or _version_of(folder) < before
@@ -80,6 +81,15 @@ class VersionedTable:
                     break
         return live
 
+    def _slow_to_read(self, folders: list[str]) -> bool:
+        """Whether there are `max_changes` folders of changes, or several that outweigh the rest."""
+        base, *changes = folders
+        if len(changes) >= self.max_changes:
+            return True
+        if not self.key or len(changes) < 2:
+            return False
+        return size_in_bytes(self._scan(*changes)) > size_in_bytes(self._scan(base))
+
     def _folders(self) -> list[str]:
         names = subfolders(self.spark, self.path) if exists(self.spark, self.path) else []
         return list(filter(VERSION_FOLDER.fullmatch, names))

@@ -12,11 +12,13 @@ from tillworks.storage.versioned import VersionedTable
 
 CHECKPOINT = "_checkpoint"
 # State grows with the data, so it is kept on disk, and a batch uploads only what it changed.
+# Counting its rows would cost a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
