@@ -68,9 +68,10 @@ def test_a_table_comes_with_the_declared_columns(spark, odd_shop, database):
     assert bag(departments) == bag(query(odd_shop, "FROM db_departments"))
 
 
-def test_slices_are_balanced_although_ids_jump(spark, database):
+@pytest.mark.parametrize("id_type", ["bigint", "decimal(20,0)"])
+def test_slices_are_balanced_although_ids_jump(spark, database, id_type):
     ids = [None, -(2**62), *range(-50, 700), *range(5 * 10**9, 5 * 10**9 + 250), 2**62]
-    table_from_list(spark, ids).write.jdbc(database.url, "ids")
+    table_from_list(spark, ids).select(F.col("value").cast(id_type)).write.jdbc(database.url, "ids")
     rows = database.read("ids")
     assert bag(rows) == bag(zip(ids))
     assert len(slice_sizes(rows)) == 4

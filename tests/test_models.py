@@ -8,12 +8,9 @@ import numpy as np
 import pytest
 
 from tests.support import bag, listed, query, sample_archive, write_archive
+from tillworks.operators.forecasting import forecast_demand
 from tillworks.operators.tastes import by_broadcast, by_joins
-from tillworks.plans.models.forecast import (
-    demand_forecast_backtest,
-    department_demand_forecast,
-    forecast_demand,
-)
+from tillworks.plans.models.forecast import demand_forecast_backtest, department_demand_forecast
 from tillworks.plans.models.recommendations import product_recommendations, recommendation_backtest
 from tillworks.plans.models.segments import MEASURES, customer_segments
 from tillworks.sources.memory import table_from_list
@@ -146,6 +143,13 @@ def test_forecast_continues_a_trend_with_a_weekly_pattern(spark):
     assert [row.item_forecast for row in rows] == pytest.approx(list(map(demand, range(28))), 0.05)
 
 
+def test_one_bulk_order_moves_the_flat_mean_but_not_the_forecast(spark):
+    days = [(1, FORECAST_START + timedelta(t), 20_100 if t == -5 else 100) for t in range(-200, 0)]
+    demand = table_from_list(spark, days).toDF("department_id", "day", "items")
+    for row in forecast_demand(demand, FORECAST_START, 28).collect():
+        assert (row.item_forecast, row.flat_mean) == (pytest.approx(100, 0.05), 200)
+
+
 def checked_forecast(spark, archive):
     """The forecast's rows, checked for their days and flat means, and the true demand."""
     demand = Counter({(department, day): n for department, day, n in query(archive, DEMAND)})

@@ -8,8 +8,8 @@ from tillworks.operators.joins import HotKeys, lookup
 from tillworks.sizing import shuffle_partitions
 from tillworks.storage.workspace import materialize
 
-# After so many hops the scores are stored, which cuts the plan and bounds what a failure redoes.
-HOPS_PER_PLAN = 10
+# Storing the scores this often keeps the plans short and bounds what a failure redoes.
+ITERATIONS_PER_PLAN = 4
 
 
 def product_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -27,7 +27,7 @@ def product_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame
             for hop in hops:
                 scores = hop.carry(scores)
             scores = scores.withColumn("score", damped)
-            if done % (HOPS_PER_PLAN // len(hops)) == 0 or done == iterations:
+            if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
                 scores = materialize(scores, "scores")
     finally:
         for hop in hops:

@@ -71,7 +71,11 @@ class CustomerLedger:
 def update_customer_summary(
     spark: SparkSession, source: TableSource, target: str | None = None
 ) -> DataFrame:
-    """Bring the customer summary stored at `target` up to date with the orders in `source`."""
+    """Bring the customer summary stored at `target` up to date with the orders in `source`.
+
+    `source` may hold just the new orders and their items, or earlier ones too. An order is booked
+    once, with the items it has by then; where items may follow later, use stream_customer_summary.
+    """
     ledger = CustomerLedger(spark, target or new_folder(spark, "customer-ledger"))
     ledger.merge(
         read_table(spark, source, "orders", "order_id", "customer_id"),

@@ -1,23 +1,17 @@
-"""Daily demand per department, forecast as a straight trend times a weekday pattern."""
+"""Forecasts of demand: the number of items ordered from a department on a day."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.operators.catalog import Catalog
+from tillworks.operators.forecasting import forecast_demand
 from tillworks.operators.joins import lookup
 from tillworks.sources.tables import TableSource, read_table
 from tillworks.storage.workspace import materialize
 
-# A day weighs half as much as the day so many days after it.
-HALF_LIFE_DAYS = 120
-# A department follows the shop's weekday pattern until its own rests on more items than this.
-PATTERN_PRIOR_ITEMS = 2000
-# Shrinks the trend of a short history: by half when its days have this standard deviation.
-TREND_PRIOR_DAYS = 28
-
 
 def department_demand_forecast(
     spark: SparkSession, source: TableSource, as_of: str = "2024-10-01", days: int = 28
@@ -51,32 +45,6 @@ def demand_forecast_backtest(
     )
 
 
-def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
-    """Forecast from the `items` per `department_id` and `day` before `start`; absent days are 0."""
-    history = _full_calendar(demand.where(F.col("day") < start), start)
-    # The sums that a least-squares fit needs, of weight w, time t and items y.
-    weekdays = history.groupBy("department_id", F.expr("pmod(t, 7) AS weekday")).agg(
-        F.expr("sum(items) AS items"),
-        F.expr("count(*) AS days"),
-        F.expr("sum(weight) AS w"),
-        F.expr("sum(weight * t) AS wt"),
-        F.expr("sum(weight * t * t) AS wtt"),
-        F.expr("sum(weight * items) AS wy"),
-        F.expr("sum(weight * t * items) AS wty"),
-    )
-    forecast = "greatest(level + slope * t, 0) * nvl(try_element_at(pattern, pmod(t, 7)), 1)"
-    return (
-        _fit_trend(_with_pattern(weekdays))
-        .withColumn("t", F.explode(F.lit(list(range(days))).cast("array<int>")))
-        .select(
-            "department_id",
-            F.date_add(F.lit(start), "t").alias("forecast_day"),
-            F.expr(forecast).alias("item_forecast"),
-            "flat_mean",
-        )
-    )
-
-
 def _daily_demand(spark: SparkSession, source: TableSource) -> DataFrame:
     orders = read_table(spark, source, "orders", "order_id", "order_date").dropna()
     days = orders.select("order_id", day_of("order_date").alias("day"))
@@ -88,47 +56,3 @@ def _daily_demand(spark: SparkSession, source: TableSource) -> DataFrame:
         .agg(F.count("*").alias("items"))
     )
     return materialize(demand, "daily-demand")
-
-
-def _full_calendar(demand: DataFrame, start: date) -> DataFrame:
-    """Every department on every day since the shop's first; `t` is negative, and 0 at `start`."""
-    observed = demand.select("department_id", F.datediff("day", F.lit(start)).alias("t"), "items")
-    return (
-        observed.select("department_id")
-        .distinct()
-        .withColumn("first", observed.agg(F.min("t")).scalar())
-        .selectExpr("department_id", "explode(sequence(first, -1)) AS t")
-        .join(observed, ["department_id", "t"], "left")
-        .fillna({"items": 0})
-        .withColumn("weight", F.expr(f"pow(2, t / {HALF_LIFE_DAYS})"))
-    )
-
-
-def _with_pattern(weekdays: DataFrame) -> DataFrame:
-    """Add `factor`, a weekday's demand relative to the department's mean day."""
-    department = Window.partitionBy("department_id")
-    mean_day = F.sum("wy").over(department) / F.sum("w").over(department)
-    weekdays = weekdays.withColumn("expected", F.col("w") * mean_day)
-    shop_factor = F.expr("nvl(try_divide(sum(wy), sum(expected)), 1) AS shop")
-    shop = weekdays.groupBy("weekday").agg(shop_factor)
-    prior = PATTERN_PRIOR_ITEMS / 7
-    factor = (F.col("wy") + prior * F.col("shop")) / (F.col("expected") + prior)
-    return weekdays.join(shop, "weekday").withColumn("factor", factor)
-
-
-def _fit_trend(weekdays: DataFrame) -> DataFrame:
-    """Weighted least squares for items = (level + slope * t) * factor, one row per department."""
-    return (
-        weekdays.groupBy("department_id")
-        .agg(
-            F.expr("sum(items) / sum(days) AS flat_mean"),
-            F.expr("map_from_entries(collect_list((weekday, factor))) AS pattern"),
-            F.expr("sum(factor * wt) / sum(factor * w) AS mean_t"),
-            F.expr("sum(factor * wtt) / sum(factor * w) AS mean_tt"),
-            F.expr("sum(wy) / sum(factor * w) AS mean_y"),
-            F.expr("sum(wty) / sum(factor * w) AS mean_ty"),
-        )
-        .withColumn("spread", F.expr(f"mean_tt - mean_t * mean_t + {TREND_PRIOR_DAYS**2}"))
-        .withColumn("slope", F.expr("(mean_ty - mean_t * mean_y) / spread"))
-        .withColumn("level", F.expr("mean_y - slope * mean_t"))
-    )

@@ -11,7 +11,7 @@ from typing import get_args
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
 from tillworks.errors import SettingsError, TargetExistsError
 from tillworks.sources.slices import IdSpan, balanced_id_ranges, by_last_digit, equal_id_ranges
@@ -23,6 +23,8 @@ SETTING_PREFIX = "spark.tillworks.db."
 ENVIRONMENT_PREFIX = "TILLWORKS_DB_"
 # The shop's times are wall-clock times, which must not shift with the session's time zone.
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+# Without these, MySQL's connector ignores both sizes: it buffers a whole slice and inserts singly.
+MYSQL_OPTIONS = {"useCursorFetch": "true", "rewriteBatchedStatements": "true"}
 DEFAULT_CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 
@@ -61,9 +63,10 @@ class Database:
         whole = self._scan(table)
         declared = _find_column(whole, key) if key else whole.schema[0]
         column = self._quote(declared.name)
-        if isinstance(declared.dataType, IntegralType):
+        kind = declared.dataType
+        if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0):
             return self._scan(table, self._balanced_slices(table, column))
-        if isinstance(declared.dataType, StringType):
+        if isinstance(kind, StringType):
             return self._scan(table, by_last_digit(column, self.connections))
         return whole
 
@@ -138,13 +141,17 @@ class Database:
         return self._scan(f"({sql}) answer").collect()
 
     def _scan(self, table: str, conditions: list[str] | None = None) -> DataFrame:
-        properties = {**DEFAULT_OPTIONS, **self.options}
+        properties = self._properties()
         return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=properties)
 
     def _insert(self, rows: DataFrame, table: str, mode: str) -> None:
-        properties = {**DEFAULT_OPTIONS, **self.options, "numPartitions": str(self.connections)}
+        properties = self._properties(numPartitions=str(self.connections))
         rows.write.jdbc(self.url, table, mode, properties)
 
+    def _properties(self, **more: str) -> dict[str, str]:
+        own = MYSQL_OPTIONS if self.url.startswith("jdbc:mysql:") else {}
+        return {**DEFAULT_OPTIONS, **own, **self.options, **more}
+
     def _quote(self, column: str) -> str:
         return self._dialect().quoteIdentifier(column)
 
@@ -164,7 +171,7 @@ class Database:
     def _connection(self) -> Iterator[JavaObject]:
         """A connection made as Spark makes its own, whose uncommitted work is rolled back."""
         jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        settings = jvm.PythonUtils.toScalaMap(self._properties(url=self.url, dbtable="unused"))
         options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
         connect = self._dialect().createConnectionFactory(options(settings))
         with closing(connect.apply(-1)) as connection:
