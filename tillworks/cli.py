@@ -18,6 +18,19 @@ from tillworks.storage.folders import FORMAT_OPTIONS, SaveMode, write_folder
 DATABASE = "database"
 # Failures that come down to wrong arguments or settings, and are reported without a traceback.
 USAGE_ERRORS = (AnalysisException, FileNotFoundError, SettingsError, TargetExistsError, ValueError)
+# What the parameters mean that many jobs share.
+HELP = {
+    "source": "the input: a folder of text files or an archive",
+    "target": "where to store the output; by default a new folder under spark.checkpoint.dir",
+    "against": "the tables to compare with: an archive",
+    "start_from": "the tables that a new target starts from: an archive",
+    "mode": "what to do if the target exists",
+    "strict": "fail on a missing or unreadable field",
+    "count": "how many to list",
+    "as_of": "the first day not to learn from, as yyyy-MM-dd",
+    "every": "keep running, with a batch this often, such as '1 minute'",
+    "files_per_batch": "the most files that one batch takes",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,7 +86,7 @@ def _takes_database(parameter: inspect.Parameter) -> bool:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
-    options: dict[str, Any] = {}
+    options: dict[str, Any] = {"help": _help(parameter)}
     if kind is bool:
         options["action"] = "store_true"
     elif kind in (int, float):
@@ -82,17 +95,23 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         options["choices"] = get_args(kind)
     elif get_origin(kind) is Sequence:
         options.update(type=get_args(kind)[0], nargs="+")
-    if _takes_database(parameter):
-        options["help"] = f"a folder, or '{DATABASE}' for the database in the settings"
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **options)
     else:
-        if parameter.default:
-            options["help"] = "default: %(default)s"
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, default=parameter.default, **options)
 
 
+def _help(parameter: inspect.Parameter) -> str:
+    parts = [HELP.get(parameter.name)]
+    if _takes_database(parameter):
+        meaning = "the input: an archive" if parameter.name == "source" else parts[0]
+        parts = [meaning, f"or '{DATABASE}' for the database in the settings"]
+    if parameter.default and parameter.default is not parameter.empty:
+        parts.append("default: %(default)s")
+    return "; ".join(filter(None, parts))
+
+
 def _job_arguments(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, Any]:
     values = {}
     for parameter in _parameters(arguments.job):
