@@ -48,8 +48,7 @@ class Baskets:
             bulk = BulkBaskets(materialize(entries, "bulk-baskets"))
             items = lookup(items, bulk_orders, "order_id", "left_anti")
         regular = (
-            items.repartition("order_id")
-            .groupBy("order_id")
+            items.groupBy("order_id")
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
             .selectExpr("products", "1L AS copies")
         )

@@ -26,7 +26,10 @@ SCORES_AT_ONCE = 2_000_000
 
 
 def recommend(history: DataFrame, count: int) -> DataFrame:
-    """The `count` best unbought products for each `customer_id` who bought a `product_id`."""
+    """The `count` best unbought products for each `customer_id` who bought a `product_id`.
+
+    The caller has checked that `history` holds no more than MAX_PRODUCTS different products.
+    """
     lists = history.groupBy("customer_id").agg(F.collect_set("product_id").alias("products"))
     lists = materialize(lists, "products-bought")
     products = starting_tastes(lists.select(F.explode("products").alias("product_id")))
@@ -62,6 +65,7 @@ def _sum_buyer_tastes(
 def _suggest(
     products: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The best unbought products of a partition's customers, scored a few rows at a time."""
     ids, tastes, shares = products.value
     offers = (tastes * shares).T.astype(np.float32)
     step = SCORES_AT_ONCE // (len(ids) + 1) + 1

@@ -66,7 +66,8 @@ def top_customers_by_spend(spark: SparkSession, source: TableSource, count: int
     best = top(spend_per_customer(spark, source), count, F.desc("total_spend"), "customer_id")
     best = materialize(best, "top-customers")
     customers = read_table(spark, source, "customers", "customer_id", "customer_fname")
-    named = with_customer_name(best, customers.join(best, "customer_id", "left_semi"))
+    # These `count` rows pick their names out of the customers, which are then never shuffled.
+    named = with_customer_name(best, customers.join(F.broadcast(best), "customer_id", "left_semi"))
     return named.select("place", "customer_id", "customer_name", "order_num", "total_spend")
 
 

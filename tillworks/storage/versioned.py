@@ -1,8 +1,9 @@
 """Parquet tables that are updated in place without ever showing half of an update."""
 
 import re
+from bisect import insort
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ class VersionedTable:
 
     Every write goes to a new folder, which counts once Spark has put `_SUCCESS` in it, so a stopped
     run leaves the table as it was. Writing a version again supersedes the earlier attempt, which
-    makes a replayed batch harmless. Nothing is overwritten or removed. One job writes at a time.
+    makes a replayed batch harmless. Nothing is overwritten or removed. One job writes at a time,
+    and an instance sees only the versions that were there at its first use, and its own.
 
     `key` names the non-null columns by which added rows replace stored ones; without a key they are
     appended. Once changes make reading slow, the table is rewritten as one full folder.
@@ -72,7 +74,7 @@ class VersionedTable:
     def live_folders(self, before: int | None = None) -> list[str]:
         """The folders that make up the table, oldest first."""
         live = []
-        for folder in reversed(self._folders()):
+        for folder in reversed(self._folders):
             wanted = before is None or _version_of(folder) < before
             if wanted and exists(self.spark, child(self.path, folder, "_SUCCESS")):
                 live.insert(0, folder)
@@ -90,7 +92,9 @@ class VersionedTable:
             return False
         return size_in_bytes(self._scan(*changes)) > size_in_bytes(self._scan(base))
 
+    @cached_property
     def _folders(self) -> list[str]:
+        """All folders, complete or not. A stream makes many, so they are listed only once."""
         names = subfolders(self.spark, self.path) if exists(self.spark, self.path) else []
         return list(filter(VERSION_FOLDER.fullmatch, names))
 
@@ -108,10 +112,11 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, scans).groupBy(*self.key).agg(*newest)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        earlier = [name for name in self._folders() if _version_of(name) == version]
+        earlier = [name for name in self._folders if _version_of(name) == version]
         attempt = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
         folder = f"{version:012d}-{attempt:06d}-{kind}"
-        rows = rows.to(self.schema)
+        insort(self._folders, folder)
+        rows = rows.to(self.schema.toNullable())
         for column in self.schema.names:
             rows = rows.withMetadata(column, KEY_MARK if column in self.key else {})
         rows.write.option(MARK_SUCCESS, "true").parquet(child(self.path, folder))

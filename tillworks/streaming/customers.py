@@ -11,7 +11,7 @@ from tillworks.schemas import INTEGER, TOTAL, record
 from tillworks.storage.paths import child
 from tillworks.storage.versioned import VersionedTable
 from tillworks.storage.workspace import new_folder
-from tillworks.streaming.feeds import FILES_PER_BATCH, stream_table
+from tillworks.streaming.feeds import stream_table
 from tillworks.streaming.runner import for_each_batch
 
 ITEM_COLUMNS = ("order_id", "product_id", "subtotal")
@@ -24,12 +24,13 @@ def stream_customer_summary(
     source: str,
     target: str | None = None,
     every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each customer's orders, spend and products current as rows arrive in an archive.
 
     An item may come any time before or after its order. A join of the two streams would have to
     keep every item for ever; here an item is carried on only for as long as it waits for its order.
+    Each batch reads the stored order ids, so by default it takes all files that have arrived.
     """
     target = target or new_folder(spark, "customer-ledger")
     ledger = CustomerLedger(spark, target)

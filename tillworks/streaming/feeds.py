@@ -25,7 +25,7 @@ def stream_lines(spark: SparkSession, source: str, feed: str, files_per_batch: i
 
 
 def stream_table(
-    spark: SparkSession, archive: str, table: str, *columns: str, files_per_batch: int
+    spark: SparkSession, archive: str, table: str, *columns: str, files_per_batch: int | None
 ) -> DataFrame:
     """The new rows of a database table, which arrive as Parquet files in an archive."""
     reader = _reader(spark, files_per_batch)
@@ -33,8 +33,9 @@ def stream_table(
     return pick_columns(rows, table, *columns)
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _stream_archived(
