@@ -42,6 +42,12 @@ def test_equal_rows_stay_together_only_within_their_input_partition(spark):
     assert [row["count"] for row in pieces.collect()] == [10_000] * 8
 
 
+def test_a_row_keeps_its_salt_when_its_partition_comes_in_another_order(spark, as_if_large):
+    rows = spark.range(0, 400, 1, 4).withColumn("key", F.lit(7))
+    hot = HotKeys.find(rows, ["key"])
+    assert bag(hot.spread(rows)) == bag(hot.spread(rows.sortWithinPartitions(F.desc("id"))))
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     rows = spark.range(1_000_000).selectExpr("id % 100 AS key")
     assert HotKeys.find(rows, ["key"]).join_keys == ["key"]

@@ -13,9 +13,11 @@ from tillworks.plans.records.catalog import catalog_sql_views
 from tillworks.plans.records.folders import query_folder
 from tillworks.plans.records.orders import query_orders
 from tillworks.plans.records.roster import adult_students, select_students
+from tillworks.plans.text.logs import log_word_count
 from tillworks.schemas import STUDENT
 from tillworks.sources.lines import export_tables, read_text
 from tillworks.sources.memory import table_from_list
+from tillworks.streaming.logs import stream_log_word_count
 
 StudentTuple = namedtuple("StudentTuple", "name gender age")
 
@@ -33,6 +35,14 @@ def test_every_data_file_of_a_folder_is_read_and_markers_are_not(spark, tmp_path
     assert bag(read_text(spark, folder)) == bag((n, line) for n in files for line in files[n])
 
 
+def test_files_in_subfolders_are_not_missed(spark, tmp_path):
+    write_text(tmp_path / "2024" / "01", {"deep": ["a b"]})
+    write_text(tmp_path / "_temporary", {"unfinished": ["no"]})
+    logs = write_text(tmp_path, {"top": ["a"]})
+    for job in (log_word_count, stream_log_word_count):
+        assert dict(job(spark, logs).collect()) == {"a": 2, "b": 1}
+
+
 def test_several_files_can_be_named(spark, tmp_path):
     write_text(tmp_path, {"a": ["1\r"], "b": ["2"], "c": ["3"]})
     lines = read_text(spark, [str(tmp_path / "a"), str(tmp_path / "c")])

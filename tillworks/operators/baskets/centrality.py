@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.baskets.pairs import Baskets
 from tillworks.operators.joins import HotKeys, lookup
-from tillworks.sizing import shuffle_partitions
+from tillworks.sizing import partitions_for
 from tillworks.storage.workspace import materialize
 
 # Storing the scores this often keeps the plans short and bounds what a failure redoes.
@@ -40,18 +40,22 @@ class _Hop:
 
     def __init__(self, links: DataFrame):
         self.hot = HotKeys.find(links, ["node"])
-        spread = self.hot.spread(links)
-        self.links = spread.repartition(shuffle_partitions(links), *self.hot.join_keys).persist()
+        self.partitions = partitions_for(links)
+        self.links = self._partitioned(self.hot.spread(links)).persist()
 
     def carry(self, scores: DataFrame) -> DataFrame:
         """What each target receives, as the next `node` and `score`."""
+        scores = self._partitioned(self.hot.replicate(scores)).hint("shuffle_hash")
         return (
-            self.links.join(self.hot.replicate(scores).hint("shuffle_hash"), self.hot.join_keys)
+            self.links.join(scores, self.hot.join_keys)
             .groupBy("target")
             .agg(F.expr("sum(score * weight)"))
             .toDF("node", "score")
         )
 
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, *self.hot.join_keys)
+
 
 def _links(baskets: Baskets) -> list[DataFrame]:
     """The hops of one iteration, with each product's outgoing weights scaled to add up to 1.

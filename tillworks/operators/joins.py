@@ -17,7 +17,7 @@ LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 # A key is hot if it has at least so many rows, and so few of its size fill an average partition.
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 2_000
 HOT_KEYS_PER_PARTITION = 4
 # A hot key is cut into pieces small enough that chance deals them out evenly.
 PIECES_PER_PARTITION = 64

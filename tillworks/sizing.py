@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+MIN_PARTITIONS = 8
+STORED_BYTES_PER_PARTITION = 16 * 2**20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle has in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(table: DataFrame) -> int:
+    """The partitions that suit a stored table, which may be far smaller than the job's input."""
+    needed = size_in_bytes(table) // STORED_BYTES_PER_PARTITION
+    return min(max(needed, MIN_PARTITIONS), shuffle_partitions(table))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
     return size_in_bytes(table) <= _broadcast_threshold(table)

@@ -21,8 +21,9 @@ LINE_TABLES = {
 
 
 def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of UTF-8 files or whole folders; markers such as `_SUCCESS` are skipped."""
-    return with_file_name(spark.read.text(paths if isinstance(paths, str) else list(paths)))
+    """The lines of UTF-8 files or of all files below folders, except markers like `_SUCCESS`."""
+    listed = paths if isinstance(paths, str) else list(paths)
+    return with_file_name(spark.read.text(listed, recursiveFileLookup=True))
 
 
 def with_file_name(scan: DataFrame) -> DataFrame:
