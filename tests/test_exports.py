@@ -95,6 +95,17 @@ def test_overwrite_leaves_nothing_of_the_earlier_export(spark, orders, target):
         assert bag(stored) == bag([COMPLETED])
 
 
+def test_overwrite_never_destroys_its_own_input(spark, tmp_path):
+    root = tmp_path / "the shop"
+    source = write_text(root / "orders", {"a": ["|".join(COMPLETED)]})
+    before = contents(root)
+    for target in (source, f"{root}/", f"file:{root}"):
+        with pytest.raises(ValueError, match="destroy the input"):
+            files.publish_orders(spark, source, target, "overwrite")
+    assert contents(root) == before
+    assert files.publish_orders(spark, source, str(root / "ord"), "overwrite").count() == 1
+
+
 def test_append_leaves_the_earlier_files_untouched(spark, orders, target):
     files.publish_orders(spark, orders, target)
     before = contents(target)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.errors import TargetExistsError
+from tillworks.storage.paths import is_read_from
 from tillworks.storage.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,8 @@ def write_folder(
     If the folder exists, mode "overwrite" replaces it, "append" adds files to it, and "error"
     leaves it intact and raises TargetExistsError.
     """
+    if mode == "overwrite" and is_read_from(rows, folder):
+        raise ValueError(f"overwriting {folder} would destroy the input that lies in it")
     if file_format == "text":
         rows = _keep_leading_mark(rows)
     writer = rows.write.format(file_format).mode(mode).partitionBy(*partition_by)

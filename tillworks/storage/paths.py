@@ -1,6 +1,9 @@
 """Looking at paths on any file system that Spark can read (local, HDFS, object stores)."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlsplit
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -22,12 +25,22 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def is_read_from(rows: DataFrame, folder: str) -> bool:
+    """Whether any file that `rows` is computed from lies below a folder."""
+    file_system, location = _locate(rows.sparkSession, folder)
+    home = urlsplit(file_system.makeQualified(location).toUri().toString())
+    return any(
+        file[:2] == home[:2] and file.path.startswith(child(home.path, ""))
+        for file in map(urlsplit, rows.inputFiles())
+    )
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
