@@ -1,5 +1,7 @@
 """Stored tables: what a load keeps, replaces, and leaves behind when it is stopped or repeated."""
 
+from pathlib import Path
+from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
 import pytest
@@ -90,6 +92,18 @@ def test_added_rows_replace_those_of_the_same_key_also_after_compaction(spark, t
         assert len(table.live_folders()) <= 3
 
 
+def test_a_table_and_a_replay_of_its_last_version_do_without_the_obsolete_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "all"), NAMES, max_changes=2)
+    for version in range(5):
+        table.add(table_from_list(spark, [(version, "")], NAMES), version)
+    obsolete = [Path(path).name for path in table.obsolete_paths()]
+    assert len(obsolete) == 3
+    copytree(table.path, tmp_path / "needed", ignore=ignore_patterns(*obsolete))
+    cleaned = VersionedTable.open(spark, str(tmp_path / "needed"))
+    assert bag(cleaned.read()) == bag((version, "") for version in range(5))
+    assert bag(cleaned.read(before=4)) == bag((version, "") for version in range(4))
+
+
 def test_a_stopped_write_is_invisible_and_a_repeated_one_counts_once(spark, target):
     table = VersionedTable(spark, target, NAMES)
     table.replace(table_from_list(spark, [(1, "old")], NAMES), 0)

@@ -83,6 +83,13 @@ class VersionedTable:
                     break
         return live
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders that neither the table nor a replay of its last version needs any more."""
+        last = self.last_version()
+        needed = {*self.live_folders(), *self.live_folders(before=last)}
+        older = (folder for folder in self._folders if _version_of(folder) < last)
+        return [child(self.path, folder) for folder in older if folder not in needed]
+
     def _slow_to_read(self, folders: list[str]) -> bool:
         """Whether there are `max_changes` folders of changes, or several that outweigh the rest."""
         base, *changes = folders
