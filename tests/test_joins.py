@@ -54,9 +54,9 @@ def test_evenly_spread_keys_are_not_salted(spark):
 
 
 @pytest.mark.parametrize(
-    "table_rows, join", [(100, "BroadcastHashJoin"), (400, "ShuffledHashJoin"), (5000, "SortMerge")]
+    "table_rows, join", [(100, "BroadcastHashJoin"), (400, "SortMerge"), (5000, "SortMerge")]
 )
-def test_the_size_of_the_table_decides_how_it_is_joined(spark, table_rows, join):
+def test_a_table_too_large_to_broadcast_gets_a_join_that_can_spill(spark, table_rows, join):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert join in plan_of(lookup(spark.range(10_000), spark.range(table_rows), "id"))
 

@@ -36,7 +36,7 @@ def product_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame
 
 
 class _Hop:
-    """Weighted links from `node` to `target`, partitioned once so that only scores are shuffled."""
+    """Weighted links from `node` to `target`, arranged once so that only the scores move."""
 
     def __init__(self, links: DataFrame):
         self.hot = HotKeys.find(links, ["node"])
@@ -45,7 +45,7 @@ class _Hop:
 
     def carry(self, scores: DataFrame) -> DataFrame:
         """What each target receives, as the next `node` and `score`."""
-        scores = self._partitioned(self.hot.replicate(scores)).hint("shuffle_hash")
+        scores = self._partitioned(self.hot.replicate(scores)).hint("merge")
         return (
             self.links.join(scores, self.hot.join_keys)
             .groupBy("target")
@@ -54,7 +54,8 @@ class _Hop:
         )
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.partitions, *self.hot.join_keys)
+        keys = self.hot.join_keys
+        return rows.repartition(self.partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _links(baskets: Baskets) -> list[DataFrame]:

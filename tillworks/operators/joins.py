@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
+from tillworks.sizing import fits_broadcast, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,7 @@ def lookup(
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
     hot = HotKeys.find(rows if origin is None else origin, keys)
-    copies = hot.replicate(table)
-    if fits_hash_tables(table):
-        copies = copies.hint("shuffle_hash")
-    return hot.spread(rows).join(copies, hot.join_keys, how).drop(SALT)
+    return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop(SALT)
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:

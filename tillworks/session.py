@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; whatever the cluster or spark-submit sets wins.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -19,18 +19,10 @@ def partitions_for(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return size_in_bytes(table) <= _broadcast_threshold(table)
-
-
-def fits_hash_tables(table: DataFrame) -> bool:
-    """Whether each shuffle partition of an evenly keyed table is within that same threshold."""
-    return size_in_bytes(table) <= _broadcast_threshold(table) * shuffle_partitions(table)
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def size_in_bytes(table: DataFrame) -> int:
     """The bytes that Spark plans with, which it derives from the sizes of the files read."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _broadcast_threshold(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
