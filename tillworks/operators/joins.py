@@ -32,14 +32,15 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, which has one or a few rows per key: inner, left, semi or anti.
 
-    If either side is within the session's broadcast threshold, the join is left to Spark.
-    Otherwise both are shuffled, with the hot keys of `rows` salted. Where `rows` is costly to
-    compute, pass the stored table that its keys come from as `origin`, to look for them there.
+    If Spark can broadcast a side, the join is left to it: `table` must then be within the
+    session's threshold, or `rows` in an inner join. Otherwise both are shuffled, with the hot keys
+    of `rows` salted. Where `rows` is costly to compute, pass the stored table that its keys come
+    from as `origin`, to look for them there.
     """
     if how not in LOOKUP_KINDS:
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(table, keys, how)
     hot = HotKeys.find(rows if origin is None else origin, keys)
     return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop(SALT)
