@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import ODD_SHOP
-from tests.support import settings, write_archive
+from tests.support import write_archive
 from tillworks.operators import joins
+from tillworks.session import settings
 from tillworks.sources.database import SETTING_PREFIX, Database
 from tillworks.storage.versioned import VersionedTable
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import query, sample_archive, settings, write_text
+from tests.support import query, sample_archive, write_text
 from tillworks.operators.heavy_words import summarize_words
 from tillworks.plans.estimates.customers import (
     approx_buyers_per_department,
@@ -12,6 +12,7 @@ from tillworks.plans.estimates.customers import (
     approx_products_per_customer,
 )
 from tillworks.plans.estimates.words import approx_frequent_log_words
+from tillworks.session import settings
 from tillworks.sources.lines import read_text
 
 PER_CUSTOMER = """

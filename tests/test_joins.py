@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of, settings
+from tests.support import bag, plan_of
 from tillworks.operators.joins import LOOKUP_KINDS, SALT, HotKeys, lookup, narrowed_to
+from tillworks.session import settings
 from tillworks.sources.memory import table_from_list
 
 SHUFFLED_AS_PLANNED = {

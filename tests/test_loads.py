@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, data_files, listed, settings, write_text
+from tests.support import assert_matches_sql, bag, data_files, listed, write_text
 from tillworks.errors import SettingsError
 from tillworks.plans.loads.bulk import bulk_load_exports, export_line_quarantine
 from tillworks.plans.loads.facts import order_item_fact_table
@@ -16,6 +16,7 @@ from tillworks.plans.loads.orders import orders_month_refresh, orders_upsert
 from tillworks.plans.records.folders import stored_table
 from tillworks.plans.reports.customers import customer_summary
 from tillworks.schemas import EXPORT_LAYOUTS, INTEGER, TEXT, record
+from tillworks.session import settings
 from tillworks.sources.lines import read_export
 from tillworks.sources.memory import table_from_list
 from tillworks.sources.tables import read_table

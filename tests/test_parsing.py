@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import listed, plan_of, settings
+from tests.support import listed, plan_of
 from tillworks.functions.dates import month_of, register_date_function
 from tillworks.functions.fields import field_count, has_fields, read_as
 from tillworks.functions.money import to_tenths
 from tillworks.operators.parsing import cut_loosely, parse_lines, validate_lines
 from tillworks.schemas import AMOUNT, DATETIME, EXPORT_LAYOUTS, INTEGER, ORDER_RECORD
+from tillworks.session import settings
 from tillworks.sources.memory import table_from_list
 
 # Damaged numbers and times, made up for these tests.

@@ -15,6 +15,8 @@ from tillworks.session import build_session
 from tillworks.sources.database import Database
 from tillworks.storage.folders import FORMAT_OPTIONS, SaveMode, write_folder
 
+Job = Callable[..., DataFrame]
+
 DATABASE = "database"
 # Failures that come down to wrong arguments or settings, and are reported without a traceback.
 USAGE_ERRORS = (AnalysisException, FileNotFoundError, SettingsError, TargetExistsError, ValueError)
@@ -33,9 +35,9 @@ HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run one job, then save its result, show the first rows of it or print its plan."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
@@ -52,11 +54,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
+    """The parser with a sub-command for each of the jobs."""
     parser = argparse.ArgumentParser(prog="tillworks", description="Spark jobs for a retail shop.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=text)
@@ -76,7 +78,7 @@ def _add_result_arguments(command: argparse.ArgumentParser) -> None:
     result.add_argument("--save-mode", default="error", choices=get_args(SaveMode))
 
 
-def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _parameters(job: Job) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.name != "spark"]
 
 

@@ -1,7 +1,8 @@
 """Writing and reading folders of text, CSV, JSON, Parquet or ORC files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.errors import AnalysisException
@@ -56,13 +57,20 @@ def write_folder(
     if file_format == "text":
         rows = _keep_leading_mark(rows)
     writer = rows.write.format(file_format).mode(mode).partitionBy(*partition_by)
-    try:
+    with refusing_existing(folder):
         writer.options(**WRITE_OPTIONS | FORMAT_OPTIONS[file_format] | options).save(folder)
+    log.info("wrote %s to %s", file_format, folder)
+
+
+@contextmanager
+def refusing_existing(folder: str) -> Iterator[None]:
+    """Turn Spark's refusal to write to an existing folder into TargetExistsError."""
+    try:
+        yield
     except AnalysisException as error:
         if error.getCondition() == "PATH_ALREADY_EXISTS":
             raise TargetExistsError(f"folder {folder} already exists") from error
         raise
-    log.info("wrote %s to %s", file_format, folder)
 
 
 def arranged_by(rows: DataFrame, column: str, row_id: str) -> DataFrame:

@@ -35,12 +35,29 @@ def is_read_from(rows: DataFrame, folder: str) -> bool:
     )
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written into a folder another suffix."""
+    file_system, location = _locate(spark, folder)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.endswith(old):
+            _, renamed = _locate(spark, child(folder, name.removesuffix(old) + new))
+            if not file_system.rename(entry.getPath(), renamed):
+                raise OSError(f"could not rename {child(folder, name)}")
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application has made for itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,13 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import SettingsError
-from tillworks.storage.paths import child, remove_at_exit
+from tillworks.session import settings
+from tillworks.storage.paths import child, remove, remove_at_exit
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, shuffle files stay on the executors' disks until their plan is garbage-collected.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def work_folder(spark: SparkSession) -> str:
@@ -19,13 +27,12 @@ def work_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise SettingsError(f"set {WORK_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the work folder."""
-    return child(work_folder(spark), "tillworks", f"{label}-{uuid.uuid4().hex}")
+    return child(work_folder(spark), "tillworks", _unique(label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,3 +46,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(folder)
     remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize` for the steps of a long job, which keeps its disk use low.
+
+    A step's shuffle files go as soon as its table is written, and the tables when the block ends.
+    """
+    root = new_folder(spark, "scratch")
+
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        folder = child(root, _unique(label))
+        rows.write.parquet(folder, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    try:
+        with settings(spark, FREE_SHUFFLE_FILES):
+            yield store
+    finally:
+        remove(spark, root)
+
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillworks-")
