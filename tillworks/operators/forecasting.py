@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A day weighs half as much as the day so many days after it.
 HALF_LIFE_DAYS = 120
-# One bulk order must not bend the fit, so a day counts as at most so many times a busy day.
-BUSY_DAY_QUANTILE = 0.9
-OUTLIER_FACTOR = 1.5
+# A day loses weight if it passes the local level by more than so many times that level plus so many
+# items. A lasting rise lifts the level itself, and counts in full.
+SPIKE_FACTOR = 2
+SPIKE_ITEMS = 10
 # A department follows the shop's weekday pattern until its own rests on more items than this.
 PATTERN_PRIOR_ITEMS = 2000
 # Shrinks the trend of a short history: by half when its days have this standard deviation.
@@ -36,23 +37,34 @@ def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
 
 def _full_calendar(observed: DataFrame) -> DataFrame:
     """Every department on every day since the shop's first, with the value `y` and weight `w`."""
-    busy_day = F.percentile_approx("items", BUSY_DAY_QUANTILE)
     return (
-        observed.groupBy("department_id")
-        .agg((busy_day * OUTLIER_FACTOR).alias("ceiling"))
+        observed.select("department_id")
+        .distinct()
         .withColumn("first", observed.agg(F.min("t")).scalar())
         .withColumn("t", F.expr("explode(sequence(first, -1))"))
         .join(observed, ["department_id", "t"], "left")
-        .fillna({"items": 0})
-        .withColumn("y", F.least("items", "ceiling"))
-        .withColumn("w", F.pow(2, F.col("t") / HALF_LIFE_DAYS))
+        .withColumn("y", F.zeroifnull("items"))
+        .withColumn("w", F.pow(2, F.col("t") / HALF_LIFE_DAYS) * _trust())
     )
 
 
+def _trust() -> Column:
+    """1 for an ordinary day, and falling with the square of the excess for a lone spike.
+
+    The local level is the median of the surrounding week, or of this weekday in the surrounding
+    weeks if that is higher.
+    """
+    week = Window.partitionBy("department_id").orderBy("t").rowsBetween(-3, 3)
+    weekdays = Window.partitionBy("department_id", F.pmod("t", 7)).orderBy("t").rowsBetween(-3, 3)
+    level = F.greatest(*(F.percentile("y", 0.5).over(days) for days in (week, weekdays)))
+    allowed = SPIKE_FACTOR * level + SPIKE_ITEMS
+    return (allowed / F.greatest(F.col("y") - level, allowed)) ** 2
+
+
 def _weekday_sums(calendar: DataFrame) -> DataFrame:
     """Per department and weekday, the sums of products of w, t and y that least squares needs."""
     return calendar.groupBy("department_id", F.expr("pmod(t, 7) AS weekday")).agg(
-        F.expr("sum(items) AS items"),
+        F.expr("sum(y) AS items"),
         F.expr("count(*) AS days"),
         F.expr("sum(w) AS w"),
         F.expr("sum(w * t) AS wt"),

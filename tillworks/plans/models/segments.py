@@ -16,8 +16,6 @@ from tillworks.storage.workspace import materialize
 
 MEASURES = ("order_num", "total_spend", "product_num")
 AXES = tuple(f"{measure}_z" for measure in MEASURES)
-CELLS_PER_DEVIATION = 20
-MIN_CELLS = 200
 RESTARTS = 4
 
 
@@ -30,7 +28,7 @@ def customer_segments(spark: SparkSession, source: TableSource, segments: int =
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = _standardise(customers)
-    centres = _find_centres(_condense(points), segments)
+    centres = _find_centres(materialize(points.groupBy(*AXES).count(), "points"), segments)
     centres.sort(key=itemgetter(MEASURES.index("total_spend")))
     distances = F.array(*map(_squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
@@ -47,33 +45,18 @@ def _standardise(customers: DataFrame) -> DataFrame:
     return customers.withColumns(scaled)
 
 
-def _condense(points: DataFrame) -> DataFrame:
-    """The weighted mean point of each cell of a fine grid.
-
-    The cells are about as many for a billion customers as for a million, so the iterations of
-    k-means cost the same. If they are too few to tell the points apart, the points are used.
-    """
-    cell = [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES]
-    means = [F.avg(axis).alias(axis) for axis in AXES]
-    cells = points.groupBy(*cell).agg(*means, F.count("*").alias("count")).select(*AXES, "count")
-    cells = materialize(cells, "grid")
-    if cells.count() < MIN_CELLS:
-        return materialize(points.groupBy(*AXES).count(), "grid")
-    return cells
-
-
-def _find_centres(cells: DataFrame, segments: int) -> list[Sequence[float]]:
-    """The centres of the best of several k-means runs, or the cells if there are no more."""
-    first = cells.select(*AXES).take(segments + 1)
+def _find_centres(points: DataFrame, segments: int) -> list[Sequence[float]]:
+    """The centres of the best of several k-means runs on distinct points, weighted by `count`."""
+    first = points.select(*AXES).take(segments + 1)
     if len(first) <= segments:
         return first
-    features = cells.select(array_to_vector(F.array(*AXES)).alias("features"), "count")
+    features = points.select(array_to_vector(F.array(*AXES)).alias("features"), "count")
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=seed)
         return kmeans.fit(features)
 
-    models = run_together(cells.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
+    models = run_together(points.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
