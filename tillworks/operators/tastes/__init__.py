@@ -7,8 +7,7 @@ with similar buyers end up close together. A product's score for a customer is i
 purchases times the dot product of the two tastes. The first axis is constant, so where purchases
 say little about a customer's taste, popularity decides.
 
-`by_broadcast` and `by_joins` compute the same model. The first never shuffles the purchases again
-but must hold all product tastes in each task; the second works for any number of products.
+`model` learns the tastes, and `search` finds the best products for them.
 """
 
 import sys

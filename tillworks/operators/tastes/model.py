@@ -1,60 +1,93 @@
-"""The parts of the taste model that do not depend on how it is spread over the cluster."""
+"""Learning the tastes. They are tables that are joined to the purchases, so any number fits."""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.schemas import INTEGER, REAL, SMALL_INTEGER, record
+from tillworks.operators.joins import lookup
+from tillworks.storage.workspace import Store
 
 AXES = 64
 PASSES = 3
 MAX_ECHO = 0.25
 # Keeps the axes well defined when there are fewer products or customers than axes.
 RIDGE = 1e-9
-SUGGESTIONS = record(customer_id=INTEGER, place=SMALL_INTEGER, product_id=INTEGER, score=REAL)
 
 
-def starting_tastes(bought: DataFrame) -> DataFrame:
-    """Each product of distinct purchases with its `buyers` and a repeatable random `taste`."""
-    noise = "xxhash64(product_id, axis) / pow(2, 63)"
-    taste = F.expr(f"transform(sequence(1, {AXES}), axis -> if(axis = 1, 1, {noise}))")
-    return bought.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("taste", taste)
+@dataclass(frozen=True)
+class Tastes:
+    """A `taste` per `customer_id` and per `product_id`; their dot product is the score."""
+
+    customers: DataFrame
+    offers: DataFrame
+
+    @classmethod
+    def learn(cls, bought: DataFrame, store: Store) -> "Tastes":
+        """Learn from distinct pairs of `customer_id` and `product_id`, at least one."""
+        purchase_num, customer_num = bought.agg(F.count("*"), F.count_distinct("customer_id")).first()
+        # This part of a product's taste is merely handed back by its buyers in a pass. Taking it
+        # off leaves what the pass learned from other products, so few passes are needed.
+        echo = min(customer_num / purchase_num, MAX_ECHO)
+        products = store(_starting_tastes(bought, purchase_num), "product-tastes")
+        for _ in range(PASSES):
+            customers = store(_mean_tastes(bought, products, "product_id"), "customer-tastes")
+            means = _mean_tastes(bought, customers, "customer_id").toDF("product_id", "mean")
+            learned = products.join(means, "product_id").withColumn(
+                "taste", F.zip_with("mean", "taste", lambda mean, own: mean - echo * own)
+            )
+            products = store(_whitened(store(learned.drop("mean"), "learned")), "product-tastes")
+        offers = products.selectExpr("product_id", "transform(taste, axis -> axis * share) AS taste")
+        return cls(_mean_tastes(bought, products, "product_id"), offers)
+
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = AXES) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row each."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy().reshape(-1, width)
 
-def echo_share(customer_num: int, purchase_num: int) -> float:
-    """The part of a product's taste that its buyers merely hand back to it in a pass.
 
-    Taking it off leaves what the pass learned from other products, so few passes are needed.
-    """
-    return min(customer_num / max(purchase_num, 1), MAX_ECHO)
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def whitening(moments: np.ndarray) -> np.ndarray:
-    """The matrix that makes axes with these second moments orthonormal, the first one in place."""
-    return np.linalg.inv(np.linalg.cholesky(moments + RIDGE * np.eye(AXES))).T
+def _starting_tastes(bought: DataFrame, purchase_num: int) -> DataFrame:
+    """Each product with its `share` of the purchases and a repeatable random `taste`."""
+    noise = "xxhash64(product_id, axis) / pow(2, 63)"
+    taste = F.expr(f"transform(sequence(1, {AXES}), axis -> if(axis = 1, 1, {noise}))")
+    share = (F.count("*") / purchase_num).alias("share")
+    return bought.groupBy("product_id").agg(share).withColumn("taste", taste)
+
 
+def _mean_tastes(bought: DataFrame, tastes: DataFrame, of: str) -> DataFrame:
+    """For each customer the mean taste of their products, or the other way round."""
+    (per,) = set(bought.columns) - {of}
+    paired = lookup(bought, tastes.select(of, "taste"), of, "inner")
+    sums = paired.groupBy(per).agg(_taste_sum(), F.count("*").alias("count"))
+    return sums.selectExpr(per, "transform(taste, axis -> axis / count) AS taste")
 
-def as_matrix(tastes: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of tastes as a matrix with one row each."""
-    whole = tastes.combine_chunks() if isinstance(tastes, pa.ChunkedArray) else tastes
-    return whole.flatten().to_numpy().reshape(-1, AXES)
 
+def _taste_sum() -> Column:
+    sums = ", ".join(f"sum(get(taste, {axis}))" for axis in range(AXES))
+    return F.expr(f"array({sums}) AS taste")
 
-def best_cells(
-    scores: np.ndarray, customer_ids: np.ndarray, product_ids: np.ndarray, count: int
-) -> pa.Table:
-    """The SUGGESTIONS for the best finite cells in each row of a customers-by-products matrix."""
-    kept = min(count, len(product_ids))
-    best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-    order = np.lexsort((product_ids[best], -np.take_along_axis(scores, best, axis=1)))
-    best = np.take_along_axis(best, order, axis=1)
-    row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-    return pa.table(
-        {
-            "customer_id": customer_ids[row],
-            "place": (place + 1).astype(np.int32),
-            "product_id": product_ids[best[row, place]],
-            "score": scores[row, best[row, place]].astype(np.float64),
-        }
+
+def _whitened(products: DataFrame) -> DataFrame:
+    """Make the axes orthonormal under the products' shares, and leave the first one in place."""
+    moments = (
+        products.selectExpr("share", "taste", "posexplode(taste) AS (axis, value)")
+        .selectExpr("axis", "transform(taste, other -> share * value * other) AS taste")
+        .groupBy("axis")
+        .agg(_taste_sum())
     )
+    moments = as_matrix(moments.toArrow().sort_by("axis")["taste"])
+    matrix = np.linalg.inv(np.linalg.cholesky(moments + RIDGE * np.eye(AXES))).T
+
+    @F.arrow_udf("array<double>")
+    def whiten(tastes: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(tastes) @ matrix)
+
+    return products.withColumn("taste", whiten("taste"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.operators.customers import purchases
-from tillworks.operators.tastes import by_broadcast, by_joins
+from tillworks.operators.tastes.search import recommend
 from tillworks.sources.tables import TableSource, read_table
 
 
@@ -16,10 +16,10 @@ def product_recommendations(
 ) -> DataFrame:
     """The best new products for each customer, learned from the purchases before the day `as_of`.
 
-    Every product bought by then is scored for every customer who had bought anything.
+    Every product bought by then is a candidate for every customer who had bought anything.
     """
     items, earlier, _ = _split_history(spark, source, as_of)
-    return _recommend(items, earlier, count)
+    return recommend(purchases(items, earlier), count)
 
 
 def recommendation_backtest(
@@ -30,7 +30,7 @@ def recommendation_backtest(
     pair = ["customer_id", "product_id"]
     bought_since = purchases(items, later).select(pair).distinct().withColumn("hit", F.lit(True))
     return (
-        _recommend(items, earlier, count)
+        recommend(purchases(items, earlier), count)
         .join(bought_since, pair, "left")
         .groupBy("place")
         .agg(F.count("*").alias("suggestion_num"), F.count("hit").alias("hit_num"))
@@ -45,9 +45,3 @@ def _split_history(
     items = read_table(spark, source, "order_items", "order_id", "product_id").dropna()
     orders = read_table(spark, source, "orders", "order_id", "customer_id", "order_date")
     return items, orders.where(before).drop("order_date"), orders.where(~before).drop("order_date")
-
-
-def _recommend(items: DataFrame, orders: DataFrame, count: int) -> DataFrame:
-    product_num = items.select("product_id").distinct().count()
-    method = by_broadcast if product_num <= by_broadcast.MAX_PRODUCTS else by_joins
-    return method.recommend(purchases(items, orders), count)
