@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.schemas import DATABASE_TABLES, DOCUMENT, FOLDER_LINE, LINE, STUDENT
+from tillworks.session import settings
 
 ARCHIVE_TABLES = {
     "catalog_files": FOLDER_LINE,
@@ -39,6 +40,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and say how many records that wrote to shuffles."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = rows.select("*")
+        computed.collect()
+    nodes, total = [computed._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.metrics().contains("shuffleRecordsWritten"):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def write_archive(folder: Path, **tables: Iterable[tuple]) -> str:
     """An archive with the given rows; all other tables are empty. Short rows end in nulls."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of
-from tillworks.operators.joins import LOOKUP_KINDS, SALT, HotKeys, lookup, narrowed_to
+from tillworks.operators.joins import LOOKUP_KINDS, SALT, HotKeys, lookup
+from tillworks.operators.narrowing import MAX_RANGES, in_key_ranges, probably_among
 from tillworks.session import settings
+from tillworks.sizing import fits_broadcast
 from tillworks.sources.memory import table_from_list
+from tillworks.storage.workspace import materialize
 
 SHUFFLED_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,8 +70,31 @@ def test_joins_that_would_repeat_the_table_are_refused(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_only_a_small_batch_narrows_the_history(spark):
-    history = spark.range(10_000)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert narrowed_to(history, spark.range(10), "id").count() == 10
-        assert narrowed_to(history, spark.range(5000), "id") is history
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_hot_side_that_compresses_below_the_broadcast_threshold_is_still_spread(spark, how):
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("7L AS key", "id % 1000 AS item")
+    rows, table = materialize(rows, "hot"), spark.range(7 + (how == "left_anti"), 2_000_000)
+    assert fits_broadcast(rows) and not fits_broadcast(table)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, table.toDF("key"), "key", how)
+        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 400_000 and max(sizes.values()) < 140_000
+
+
+@pytest.mark.parametrize("step", [100_000, 3])
+def test_a_batch_of_any_size_narrows_the_history(spark, step):
+    history, batch = spark.range(1_000_000), spark.range(0, 1_000_000, step)
+    with settings(spark, SHUFFLED_AS_PLANNED):
+        narrowed = probably_among(history, batch, "id")
+        assert narrowed.where(f"id % {step} = 0").count() == batch.count()
+        assert narrowed.count() < batch.count() + 1000
+
+
+def test_a_few_ranges_hold_all_ids_and_leave_out_the_wide_gaps(spark):
+    ids = [-(2**63), -5, 0, *range(1000, 1100), *(3**n for n in range(7, 39)), 2**63 - 1]
+    batch = table_from_list(spark, [None, *ids])
+    nearby = in_key_ranges(batch, "value")
+    assert bag(batch.where(nearby)) == bag(zip(ids))
+    assert str(nearby).count(">=") == MAX_RANGES
+    assert spark.range(10**6, 10**6 + 9).toDF("value").where(nearby).isEmpty()
+    assert batch.where(in_key_ranges(batch.limit(0), "value")).isEmpty()

@@ -1,5 +1,6 @@
 """Stored tables: what a load keeps, replaces, and leaves behind when it is stopped or repeated."""
 
+import re
 from pathlib import Path
 from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
@@ -7,7 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, data_files, listed, write_text
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    data_files,
+    listed,
+    plan_of,
+    shuffled_rows,
+    write_text,
+)
 from tillworks.errors import SettingsError
 from tillworks.plans.loads.bulk import bulk_load_exports, export_line_quarantine
 from tillworks.plans.loads.facts import order_item_fact_table
@@ -21,7 +30,12 @@ from tillworks.sources.lines import read_export
 from tillworks.sources.memory import table_from_list
 from tillworks.sources.tables import read_table
 from tillworks.storage.versioned import VersionedTable
-from tillworks.storage.workspace import WORK_FOLDER_SETTING, materialize, work_folder
+from tillworks.storage.workspace import (
+    WORK_FOLDER_SETTING,
+    materialize,
+    scratch_tables,
+    work_folder,
+)
 
 NAMES = record(id=INTEGER, name=TEXT)
 
@@ -83,7 +97,7 @@ def test_a_month_must_be_a_month(spark, odd_shop):
 
 
 def test_added_rows_replace_those_of_the_same_key_also_after_compaction(spark, target):
-    table, expected = VersionedTable(spark, target, NAMES, ("id",), max_changes=3), {}
+    table, expected = VersionedTable(spark, target, NAMES, ("id",), min_merge=3), {}
     for version in range(6):
         changes = {version: "new", version // 2: None if version % 2 else f"changed {version}"}
         table.add(table_from_list(spark, changes.items(), NAMES), version)
@@ -94,7 +108,7 @@ def test_added_rows_replace_those_of_the_same_key_also_after_compaction(spark, t
 
 
 def test_a_table_and_a_replay_of_its_last_version_do_without_the_obsolete_folders(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "all"), NAMES, max_changes=2)
+    table = VersionedTable(spark, str(tmp_path / "all"), NAMES, min_merge=3)
     for version in range(5):
         table.add(table_from_list(spark, [(version, "")], NAMES), version)
     obsolete = [Path(path).name for path in table.obsolete_paths()]
@@ -105,6 +119,37 @@ def test_a_table_and_a_replay_of_its_last_version_do_without_the_obsolete_folder
     assert bag(cleaned.read(before=4)) == bag((version, "") for version in range(4))
 
 
+def test_many_small_batches_never_rewrite_a_large_base(spark, target):
+    table = VersionedTable(spark, target, NAMES, ("id",))
+    table.replace(spark.range(50_000).selectExpr("id", "md5(string(id)) AS name"), 0)
+    for version in range(1, 51):
+        table.add(spark.range(version, version + 10, 1, 1).withColumn("name", F.lit("")), version)
+        assert len(table.live_folders()) <= 5
+    folders = [folder.name for folder in Path(target).iterdir()]
+    assert sum(folder.endswith("full") for folder in folders) == 1
+    assert dict(table.read().groupBy(F.col("name") == "").count().collect()) == {1: 59, 0: 49_941}
+
+
+def test_a_batch_shuffles_only_the_history_that_concerns_it(spark, target, as_if_large, monkeypatch):
+    def merge(*span):
+        orders = spark.range(*span).selectExpr("id AS order_id", "id div 2 AS customer_id")
+        ledger.merge(orders, orders.selectExpr("order_id", "order_id product_id", "1 subtotal"))
+
+    def measured_write(table, rows, *arguments):
+        costs.append((shuffled_rows(rows), plan_of(rows)))
+        return write(table, rows, *arguments)
+
+    ledger, write, costs = CustomerLedger(spark, target), VersionedTable._write, []
+    merge(100_000)
+    monkeypatch.setattr(VersionedTable, "_write", measured_write)
+    merge(99_000, 101_000, 20)
+    assert len(costs) == 3
+    for shuffled, plan in costs:
+        assert shuffled < 500
+        assert re.search(r"PushedFilters: [^]]*GreaterThanOrEqual", plan)
+    assert listed(ledger.summary.read().agg(F.sum("order_num"))) == [(100_050,)]
+
+
 def test_a_stopped_write_is_invisible_and_a_repeated_one_counts_once(spark, target):
     table = VersionedTable(spark, target, NAMES)
     table.replace(table_from_list(spark, [(1, "old")], NAMES), 0)
@@ -152,6 +197,14 @@ def test_intermediate_tables_go_to_the_work_folder(spark):
     assert all(work_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_scratch_tables_are_gone_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(ConnectionError), scratch_tables(spark) as store:
+        (file,) = store(spark.range(0, 1, 1, 1), "ids").inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+        raise ConnectionError("stopped for the test")
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

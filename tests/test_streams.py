@@ -78,6 +78,12 @@ def test_a_late_file_corrects_past_days_and_repeats_add_nothing(spark, inbox, ta
         assert listed(counts) == [(date(2024, 1, 1), order_num, completed_num)]
 
 
+def test_batches_in_quick_succession_count_a_repeated_line_once(spark, inbox, target):
+    write_text(inbox, dict.fromkeys("abcde", ["1|2024-01-01 10:00:00|7|COMPLETE"]))
+    counts = stream_daily_order_counts(spark, str(inbox), target, files_per_batch=1)
+    assert listed(counts) == [(date(2024, 1, 1), 1, 1)]
+
+
 def test_an_older_file_does_not_win_by_arriving_later(spark, inbox, target):
     for name, status in [("2024-02", "CANCELED"), ("2024-01", "PENDING")]:
         write_text(inbox, {name: [f"1|||{status}"]})

@@ -46,16 +46,6 @@ def lookup(
     return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop(SALT)
 
 
-def narrowed_to(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """At least those rows of `history` whose keys occur in `batch`, ahead of a join of the two.
-
-    The keys of a small batch filter the history as it is read, which spares it the shuffle. For a
-    large batch that would take a shuffle of its own, so the history is returned as it is.
-    """
-    wanted = batch.select(*keys)
-    return history.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else history
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table, null included, that would overload a task, and how to salt them.

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.customers import purchases, spend_by_product, with_customer
-from tillworks.operators.joins import narrowed_to
 from tillworks.schemas import INTEGER, TOTAL, record
 from tillworks.sources.tables import TableSource, read_table
 from tillworks.storage.paths import child
 from tillworks.storage.versioned import VersionedTable
-from tillworks.storage.workspace import materialize, new_folder
+from tillworks.storage.workspace import new_folder, scratch_tables
 
 ORDER_OWNER = record(order_id=INTEGER, customer_id=INTEGER)
 PRODUCT_BOUGHT = record(customer_id=INTEGER, product_id=INTEGER)
@@ -23,8 +22,8 @@ class CustomerLedger:
     """The summary, and what it takes to continue it: the orders booked and who bought what.
 
     A batch writes the same version of all three tables, the summary last, and reads only earlier
-    versions. A batch that stopped half way is therefore superseded by the next one. Only new or
-    changed rows are written.
+    versions. A batch that stopped half way is therefore superseded by the next one. Only the rows
+    that concern the batch are read back, and only new or changed ones are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,22 +37,21 @@ class CustomerLedger:
         Orders that are booked already are skipped, so merging a batch again changes nothing.
         """
         version = self.summary.last_version() + 1
-        booked = self.orders.read(before=version)
-        new_orders = self.orders.add(_unseen(orders, booked, "order_id"), version)
-        product_spend = materialize(spend_by_product(purchases(items, new_orders)), "product-spend")
-        self.book(new_orders, product_spend, version)
+        with scratch_tables(orders.sparkSession) as store:
+            new_orders = self.orders.add_unseen(orders, version, "order_id")
+            product_spend = store(spend_by_product(purchases(items, new_orders)), "product-spend")
+            self.book(new_orders, product_spend, version)
 
     def book(self, new_orders: DataFrame, product_spend: DataFrame, version: int) -> None:
         """Add new orders, and new spend with one row per customer and product, to the summary."""
         pairs = product_spend.select(*PRODUCT_BOUGHT.names).dropna()
-        first_buys = _unseen(pairs, self.bought.read(before=version), *PRODUCT_BOUGHT.names)
-        first_buys = self.bought.add(first_buys, version)
+        first_buys = self.bought.add_unseen(pairs, version, *PRODUCT_BOUGHT.names)
         entries = _stack(
             with_customer(new_orders).selectExpr("customer_id", "1L AS order_num"),
             product_spend.selectExpr("customer_id", "subtotal AS total_spend"),
             first_buys.selectExpr("customer_id", "1L AS product_num"),
         )
-        so_far = narrowed_to(self.summary.read(before=version), entries, "customer_id")
+        so_far = self.summary.read_for(entries, "customer_id", before=version)
         changed = (
             _stack(so_far, entries.withColumn("in_batch", F.lit(True)))
             .groupBy("customer_id")
@@ -84,10 +82,5 @@ def update_customer_summary(
     return ledger.summary.read()
 
 
-def _unseen(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
-    """The batch's rows whose keys are not in the history. Neither has a key twice."""
-    return batch.join(narrowed_to(history, batch, *keys), list(keys), "left_anti")
-
-
 def _stack(*tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

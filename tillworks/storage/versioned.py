@@ -2,25 +2,27 @@
 
 import re
 from bisect import insort
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.narrowing import in_key_ranges, probably_among
 from tillworks.sizing import size_in_bytes
 from tillworks.sources.memory import empty_table
 from tillworks.storage.paths import child, exists, subfolders
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 KEY_MARK = {"tillworks.key": True}
-VERSION_FOLDER = re.compile(r"[0-9]+-[0-9]+-(full|changes)")
+VERSION_FOLDER = re.compile(r"[0-9]+-[0-9]+-(full|changes|since(?P<since>[0-9]+))")
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as Parquet folders named `<version>-<attempt>-<full|changes>`.
+    """A table kept as Parquet folders named `<version>-<attempt>-<full|changes|sinceN>`.
 
     Every write goes to a new folder, which counts once Spark has put `_SUCCESS` in it, so a stopped
     run leaves the table as it was. Writing a version again supersedes the earlier attempt, which
@@ -28,14 +30,18 @@ class VersionedTable:
     and an instance sees only the versions that were there at its first use, and its own.
 
     `key` names the non-null columns by which added rows replace stored ones; without a key they are
-    appended. Once changes make reading slow, the table is rewritten as one full folder.
+    appended. Folders are merged, `min_merge` or more at a time, when the newer ones together weigh
+    as much as the oldest of them. So few folders make up the table, each row is rewritten only a
+    few times, and small changes never rewrite a large base. Rows are stored in the order of the
+    first column.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
-    max_changes: int = 16
+    min_merge: int = 4
+    _sizes: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
@@ -53,12 +59,22 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given version."""
+        return self._combine(self.live_folders(before), self._scan)
+
+    def read_for(self, batch: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
+        """The rows that equal a row of a stored `batch` in the columns, and few others.
+
+        The columns start with the table's first, an integer, and lie within its key if it has one.
+        Only the parts of files that cover the batch's ids are read, and no stored row is shuffled
+        to find out that it has no match.
+        """
         folders = self.live_folders(before)
-        if not self.key or len(folders) < 2:
-            return self._scan(*folders)
-        changes = self._newest_rows(folders[1:])
-        unchanged = self._scan(folders[0]).join(changes, list(self.key), "left_anti")
-        return unchanged.unionByName(changes).select(*self.schema.names)
+        if not folders:
+            return self._scan()
+        nearby = in_key_ranges(batch, columns[0])
+        return self._combine(
+            folders, lambda *names: probably_among(self._scan(*names).where(nearby), batch, *columns)
+        )
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -67,10 +83,17 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Store new or changed rows, at most one per key, and return them as stored."""
         stored = self._write(rows, version, "changes")
-        if self._slow_to_read(self.live_folders(before=version + 1)):
-            self.replace(self.read(before=version + 1), version)
+        live = self.live_folders(before=version + 1)
+        if folders := self._due_for_merging(live):
+            merged = self._combine(folders, self._scan).repartitionByRange(self.schema.names[0])
+            self._write(merged, version, "full" if folders == live else f"since{_since(folders[0])}")
         return stored
 
+    def add_unseen(self, batch: DataFrame, version: int, *columns: str) -> DataFrame:
+        """Add and return the rows of a stored batch that no earlier version has in these columns."""
+        earlier = self.read_for(batch, *columns, before=version)
+        return self.add(batch.join(earlier, list(columns), "left_anti"), version)
+
     def live_folders(self, before: int | None = None) -> list[str]:
         """The folders that make up the table, oldest first."""
         live = []
@@ -78,7 +101,7 @@ class VersionedTable:
             wanted = before is None or _version_of(folder) < before
             if wanted and exists(self.spark, child(self.path, folder, "_SUCCESS")):
                 live.insert(0, folder)
-                before = _version_of(folder)
+                before = _since(folder)
                 if folder.endswith("full"):
                     break
         return live
@@ -90,14 +113,16 @@ class VersionedTable:
         older = (folder for folder in self._folders if _version_of(folder) < last)
         return [child(self.path, folder) for folder in older if folder not in needed]
 
-    def _slow_to_read(self, folders: list[str]) -> bool:
-        """Whether there are `max_changes` folders of changes, or several that outweigh the rest."""
-        base, *changes = folders
-        if len(changes) >= self.max_changes:
-            return True
-        if not self.key or len(changes) < 2:
-            return False
-        return size_in_bytes(self._scan(*changes)) > size_in_bytes(self._scan(base))
+    def _due_for_merging(self, folders: list[str]) -> list[str]:
+        for oldest in range(len(folders) - self.min_merge + 1):
+            if self._size(folders[oldest]) <= sum(map(self._size, folders[oldest + 1 :])):
+                return folders[oldest:]
+        return []
+
+    def _size(self, folder: str) -> int:
+        if folder not in self._sizes:
+            self._sizes[folder] = size_in_bytes(self._scan(folder))
+        return self._sizes[folder]
 
     @cached_property
     def _folders(self) -> list[str]:
@@ -111,19 +136,26 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _newest_rows(self, folders: list[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(*folders)
-        scans = [self._scan(name).withColumn("_age", F.lit(_version_of(name))) for name in folders]
+    def _combine(self, folders: list[str], scan: Callable[..., DataFrame]) -> DataFrame:
+        """The rows of the folders; of those with one key, the newest."""
+        if not self.key or len(folders) < 2:
+            return scan(*folders)
+        base, *later = map(scan, folders)
+        changes = later[0] if len(later) == 1 else self._newest_rows(later)
+        unchanged = base.join(changes, list(self.key), "left_anti")
+        return unchanged.unionByName(changes).select(*self.schema.names)
+
+    def _newest_rows(self, tables: list[DataFrame]) -> DataFrame:
+        numbered = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(tables)]
         newest = [F.max_by(c, "_age").alias(c) for c in self.schema.names if c not in self.key]
-        return reduce(DataFrame.unionByName, scans).groupBy(*self.key).agg(*newest)
+        return reduce(DataFrame.unionByName, numbered).groupBy(*self.key).agg(*newest)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         earlier = [name for name in self._folders if _version_of(name) == version]
         attempt = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
         folder = f"{version:012d}-{attempt:06d}-{kind}"
         insort(self._folders, folder)
-        rows = rows.to(self.schema.toNullable())
+        rows = rows.to(self.schema.toNullable()).sortWithinPartitions(self.schema.names[0])
         for column in self.schema.names:
             rows = rows.withMetadata(column, KEY_MARK if column in self.key else {})
         rows.write.option(MARK_SUCCESS, "true").parquet(child(self.path, folder))
@@ -132,3 +164,8 @@ class VersionedTable:
 
 def _version_of(folder: str) -> int:
     return int(folder.split("-")[0])
+
+
+def _since(folder: str) -> int:
+    """The first version whose changes are in the folder."""
+    return int(VERSION_FOLDER.fullmatch(folder)["since"] or _version_of(folder))

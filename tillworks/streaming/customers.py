@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.customers import with_customer
-from tillworks.operators.joins import lookup, narrowed_to
+from tillworks.operators.joins import lookup
 from tillworks.plans.loads.ledger import ORDER_OWNER, CustomerLedger
 from tillworks.schemas import INTEGER, TOTAL, record
 from tillworks.storage.paths import child
 from tillworks.storage.versioned import VersionedTable
-from tillworks.storage.workspace import new_folder
+from tillworks.storage.workspace import new_folder, scratch_tables
 from tillworks.streaming.feeds import stream_table
 from tillworks.streaming.runner import for_each_batch
 
-ITEM_COLUMNS = ("order_id", "product_id", "subtotal")
-# A batch's items, summed per product and either `customer_id` or the `order_id` they wait for.
-SETTLEMENT = record(customer_id=INTEGER, order_id=INTEGER, product_id=INTEGER, subtotal=TOTAL)
+WAITING_ITEM = record(order_id=INTEGER, product_id=INTEGER, subtotal=TOTAL)
 
 
 def stream_customer_summary(
@@ -29,36 +27,39 @@ def stream_customer_summary(
     """Keep each customer's orders, spend and products current as rows arrive in an archive.
 
     An item may come any time before or after its order. A join of the two streams would have to
-    keep every item for ever; here an item is carried on only for as long as it waits for its order.
-    Each batch reads the stored order ids, so by default it takes all files that have arrived.
+    keep every item for ever; here only the items that come early are stored, once each, and an
+    order collects them when it arrives. A batch takes all files that have arrived by default.
     """
     target = target or new_folder(spark, "customer-ledger")
     ledger = CustomerLedger(spark, target)
-    settlements = VersionedTable(spark, child(target, "settlements"), SETTLEMENT)
+    early = VersionedTable(spark, child(target, "early-items"), WAITING_ITEM)
 
     def feed(table: str, *columns: str) -> DataFrame:
         rows = stream_table(spark, source, table, *columns, files_per_batch=files_per_batch)
         return rows.where("order_id IS NOT NULL").withColumn("is_order", F.lit(table == "orders"))
 
-    def store(arrivals: DataFrame, batch: int) -> None:
-        new_orders = ledger.orders.add(arrivals.where("is_order"), batch)
-        waiting = settlements.read(before=batch).where("order_id IS NOT NULL")
-        new_items = arrivals.where("NOT is_order")
-        items = waiting.select(*ITEM_COLUMNS).union(new_items.select(*ITEM_COLUMNS))
-        settled = settlements.replace(_settle(items, ledger.orders.read(before=batch + 1)), batch)
-        ledger.book(new_orders, with_customer(settled), batch)
+    def book(arrivals: DataFrame, batch: int) -> None:
+        with scratch_tables(arrivals.sparkSession) as store:
+            arrivals = store(arrivals, "arrivals")
+            new_orders = ledger.orders.add(arrivals.where("is_order"), batch)
+            waiting = early.read_for(new_orders, "order_id", before=batch)
+            collected = lookup(waiting, new_orders, "order_id", "left_semi")
+            items = arrivals.where("NOT is_order").select(*WAITING_ITEM.names).union(collected)
+            known = ledger.orders.read_for(arrivals, "order_id", before=batch).union(new_orders)
+            settled = store(_settle(items, known), "settled-items")
+            early.add(settled.where("order_id IS NOT NULL"), batch)
+            ledger.book(new_orders, with_customer(settled), batch)
 
-    orders, items = feed("orders", *ORDER_OWNER.names), feed("order_items", *ITEM_COLUMNS)
+    orders, items = feed("orders", *ORDER_OWNER.names), feed("order_items", *WAITING_ITEM.names)
     arrivals = orders.unionByName(items, allowMissingColumns=True)
-    for_each_batch(arrivals, store, "append", target, every)
+    for_each_batch(arrivals, book, "append", target, every)
     return ledger.summary.read()
 
 
 def _settle(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Sum items per customer and product; those whose order is yet to come keep its `order_id`."""
-    known = narrowed_to(orders, items, "order_id").withColumn("arrived", F.lit(True))
     return (
-        lookup(items, known, "order_id")
+        lookup(items, orders.withColumn("arrived", F.lit(True)), "order_id")
         .groupBy("customer_id", F.expr("if(arrived, NULL, order_id) AS order_id"), "product_id")
         .agg(total("subtotal").alias("subtotal"))
     )

@@ -1,19 +1,21 @@
 """Results kept current from arriving order files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import BooleanType, DateType
 
 from tillworks.functions.dates import day_of
 from tillworks.operators.order_lines import completed_records, latest_orders, with_marker
 from tillworks.operators.parsing import parse_lines
 from tillworks.schemas import COMPLETE, EXPORT_LAYOUTS, INTEGER, record
+from tillworks.storage.paths import child
 from tillworks.storage.versioned import VersionedTable
-from tillworks.storage.workspace import new_folder
+from tillworks.storage.workspace import new_folder, scratch_tables
 from tillworks.streaming.feeds import FILES_PER_BATCH, stream_lines
 from tillworks.streaming.runner import append_to_folder, for_each_batch, upsert_into_table
 
 DAILY_COUNTS = record(order_day=DateType(), order_num=INTEGER, completed_num=INTEGER)
+ORDER_FACT = record(order_id=INTEGER, order_day=DateType(), is_completion=BooleanType())
 
 
 def stream_completed_orders_export(
@@ -50,39 +52,35 @@ def stream_daily_order_counts(
 ) -> DataFrame:
     """Keep a table of the different orders, and completed orders, dated on each day.
 
-    Late lines correct past days, and repeated lines add nothing.
+    Late lines correct past days. A line that says nothing new adds nothing, since each batch is
+    compared with the stored facts of the earlier ones.
     """
     table = VersionedTable(spark, target or new_folder(spark, "daily-orders"), DAILY_COUNTS)
-    lines = stream_lines(spark, source, "orders", files_per_batch)
-    orders = parse_lines(lines, EXPORT_LAYOUTS["orders"])
+    known = VersionedTable(spark, child(table.path, "facts"), ORDER_FACT)
 
-    def store(news: DataFrame, batch: int) -> None:
-        counts = news.dropna(subset=["order_id", "order_day"]).groupBy("order_day")
-        counts = counts.agg(F.count_if("is_new"), F.count_if("is_newly_completed"))
+    def count(lines: DataFrame, batch: int) -> None:
+        with scratch_tables(lines.sparkSession) as store:
+            news = known.add_unseen(store(_order_facts(lines), "facts"), batch, *ORDER_FACT.names)
+        is_completion = F.col("is_completion")
+        counts = news.groupBy("order_day").agg(F.count_if(~is_completion), F.count_if(is_completion))
         days = table.read(before=batch).union(counts).groupBy("order_day").sum()
         table.replace(days.toDF(*DAILY_COUNTS.names), batch)
 
-    for_each_batch(_order_news(orders), store, "update", table.path, every)
+    arrivals = stream_lines(spark, source, "orders", files_per_batch)
+    for_each_batch(arrivals, count, "append", table.path, every)
     return table.read()
 
 
-def _order_news(orders: DataFrame) -> DataFrame:
-    """In update mode: a batch's orders by day, and whether it is the first to show or complete one.
-
-    dropDuplicates would send all copies of a line to one task, while an aggregation merges them
-    before the shuffle. A fact is new if all lines that ever stated it came in this batch.
-    """
-    now = F.current_timestamp()
-    completed_at = F.when(F.col("order_status") == COMPLETE, now)
+def _order_facts(lines: DataFrame) -> DataFrame:
+    """What the lines say, each thing once: an order is dated on a day, and it is complete there."""
     return (
-        orders.withColumns({"seen_at": now, "completed_at": completed_at})
-        .groupBy("order_id", day_of("order_date").alias("order_day"))
-        .agg(_only_value("seen_at"), _only_value("completed_at"))
-        .withColumn("is_new", F.col("seen_at") == now)
-        .withColumn("is_newly_completed", F.col("completed_at") == now)
+        parse_lines(lines, EXPORT_LAYOUTS["orders"])
+        .select(
+            "order_id",
+            day_of("order_date").alias("order_day"),
+            F.explode(F.array(F.lit(False), F.col("order_status") == COMPLETE)),
+        )
+        .toDF(*ORDER_FACT.names)
+        .distinct()
+        .dropna()
     )
-
-
-def _only_value(column: str) -> Column:
-    """Aggregate: the column's non-null value if it has exactly one, or else null."""
-    return F.when(F.min(column) == F.max(column), F.max(column)).alias(column)
