@@ -1,6 +1,6 @@
-"""Frequent sets of products, level by level.
+"""Frequent sets of products, grown level by level in projected baskets.
 
-See Agrawal and Srikant, "Fast Algorithms for Mining Association Rules", VLDB 1994.
+See Han, Pei and Yin, "Mining Frequent Patterns without Candidate Generation", SIGMOD 2000.
 """
 
 from functools import reduce
@@ -23,30 +23,29 @@ def without_rare_products(items: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every sorted `itemset` of two or more products in at least so many baskets, with `order_num`.
 
-    A set found in a basket is only extended by products that make a frequent set with all but its
-    first member. The work follows the number of frequent sets, not the subsets of a basket.
+    The baskets are read once. From then on a row is a frequent set, its `stem`, with only those
+    larger products of a basket that make a frequent set with it, and equal rows are one with their
+    `copies`. So the rows follow the number of frequent sets, not that of the baskets.
     """
     pairs = baskets.pairs_in_at_least(min_baskets).where("product_id < partner_id")
     pairs = pairs.selectExpr("array(product_id, partner_id) AS itemset", "order_num")
     levels = [materialize(pairs, "frequent-sets")]
-    singles = _as_arrays(baskets, levels[0]).withColumn("itemset", F.explode("products"))
-    found = _extend(singles.withColumn("itemset", F.array("itemset")), "itemset", levels[0])
+    projected = _as_arrays(baskets, levels[0]).selectExpr(
+        "CAST(array() AS ARRAY<BIGINT>) AS stem", "products AS followers", "copies"
+    )
     for size in count(3):
-        found = found.where(F.size("products") >= size)
-        candidates = _extend(found, f"slice(itemset, 2, {size})", levels[-1])
-        counts = candidates.groupBy("itemset").agg(F.sum("copies").alias("order_num"))
-        level = materialize(counts.where(F.col("order_num") >= min_baskets), "frequent-sets")
-        levels.append(level)
+        projected = materialize(_project(projected, levels[-1]), "projected-baskets")
+        sets = _step(_step(projected)).groupBy(F.col("stem").alias("itemset"))
+        counts = sets.agg(F.sum("copies").alias("order_num"))
+        levels.append(materialize(counts.where(F.col("order_num") >= min_baskets), "frequent-sets"))
         # A frequent set of the next size has size + 1 frequent subsets of this one.
-        if level.count() <= size:
+        if levels[-1].count() <= size:
             break
-        found = lookup(candidates, level.select("itemset"), "itemset", "left_semi")
-        found = materialize(found.where(F.size("products") > size), "sets-in-baskets")
     return reduce(DataFrame.unionByName, levels)
 
 
 def _as_arrays(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """All baskets as arrays, the bulk ones without the products that are in no frequent pair.
+    """All baskets as sorted arrays, the bulk ones without the products in no frequent pair.
 
     With a minimum support s, at most (mean basket size / s) products can be frequent, however many
     rows there are. That bounds the arrays.
@@ -55,17 +54,29 @@ def _as_arrays(baskets: Baskets, pairs: DataFrame) -> DataFrame:
         return baskets.regular
     paired = pairs.select(F.explode("itemset").alias("product_id")).distinct()
     entries = lookup(baskets.bulk.entries, paired, "product_id", "left_semi")
-    bulk = entries.groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
+    bulk = entries.groupBy("order_id").agg(F.expr("sort_array(collect_list(product_id)) products"))
     return baskets.regular.unionByName(bulk.selectExpr("products", "1L AS copies"))
 
 
-def _extend(found: DataFrame, stem: str, level: DataFrame) -> DataFrame:
-    """Append to each set found the products of its basket that follow its `stem` in `level`."""
+def _project(projected: DataFrame, level: DataFrame) -> DataFrame:
+    """Lengthen the stems by one, and keep the followers with which they are sets of `level`."""
     branches = level.groupBy(F.expr("slice(itemset, 1, size(itemset) - 1) AS stem")).agg(
-        F.expr("collect_list(element_at(itemset, -1)) AS followers")
+        F.expr("collect_list(element_at(itemset, -1)) AS frequent")
     )
+    longer = _step(projected).where("size(followers) > 1")
     return (
-        lookup(found.withColumn("stem", F.expr(stem)), branches, "stem", "inner")
-        .withColumn("next", F.expr("explode(array_intersect(followers, products))"))
-        .selectExpr("products", "copies", "array_append(itemset, next) AS itemset")
+        lookup(longer, branches.where("size(frequent) > 1"), "stem", "inner")
+        .withColumn("followers", F.array_intersect("followers", "frequent"))
+        .where("size(followers) > 1")
+        .groupBy("stem", "followers")
+        .agg(F.sum("copies").alias("copies"))
+    )
+
+
+def _step(projected: DataFrame) -> DataFrame:
+    """Move each follower in turn to the stem, and keep the followers after it."""
+    return projected.selectExpr("*", "posexplode(followers) AS (position, next)").selectExpr(
+        "array_append(stem, next) AS stem",
+        "slice(followers, position + 2, size(followers)) AS followers",
+        "copies",
     )

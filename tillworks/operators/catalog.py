@@ -83,11 +83,49 @@ class ExportedCatalog:
         Sales count once for every combination of product, category and department lines that they
         match, and under the null department where that chain breaks.
         """
-        sales = product_sales.selectExpr("product_id AS id", "sales")
-        sales = _roll_up(sales, self.products, "product_id", "product_category_id")
-        sales = _roll_up(sales, self.categories, "category_id", "category_department_id")
-        sales = _roll_up(sales, self.departments, "department_id", "department_id")
-        return sales.select("id", to_tenths("sales")).toDF("department_id", "total_sales")
+        sales = self._placed(product_sales).groupBy("department_id")
+        return sales.agg(to_tenths(F.sum("sales")).alias("total_sales"))
+
+    def summary(self, product_sales: DataFrame) -> DataFrame:
+        """The same for all listed departments, each with `category_num`, its category lines.
+
+        Sales, categories and departments are stacked, so one aggregation replaces two joins.
+        """
+        categories = self._shelves().selectExpr("department_id", "lines AS category_num").dropna()
+        return (
+            self._placed(product_sales)
+            .unionByName(categories, allowMissingColumns=True)
+            .unionByName(self.departments.select("department_id").dropna(), allowMissingColumns=True)
+            .groupBy("department_id")
+            .agg(
+                F.zeroifnull(F.sum("category_num")).alias("category_num"),
+                to_tenths(F.sum("sales")).alias("total_sales"),
+            )
+        )
+
+    def _shelves(self) -> DataFrame:
+        """Each category with its listed department or null, its `lines` and the `ways` there."""
+        listed = self.departments.groupBy("department_id").count()
+        listed = listed.withColumn("category_department_id", F.col("department_id"))
+        categories = self.categories.select("category_id", "category_department_id")
+        return (
+            lookup(categories, listed, "category_department_id")
+            .groupBy("category_id", "department_id")
+            .agg(F.count("*").alias("lines"), F.expr("sum(nvl(count, 1)) AS ways"))
+        )
+
+    def _placed(self, product_sales: DataFrame) -> DataFrame:
+        """Join the sales once to a table of the `ways` from each product to each department.
+
+        Equal lines are counted and multiplied in, so repeating one makes no join key hot.
+        """
+        category = F.col("product_category_id").alias("category_id")
+        products = self.products.groupBy("product_id", category).count()
+        ways = lookup(products, self._shelves(), "category_id").selectExpr(
+            "product_id", "department_id", "count * nvl(ways, 1) AS ways"
+        )
+        placed = product_sales.join(ways, "product_id", "left")
+        return placed.selectExpr("department_id", "sales * nvl(ways, 1) AS sales")
 
 
 def sales_by_product(item_lines: DataFrame) -> DataFrame:
@@ -95,18 +133,3 @@ def sales_by_product(item_lines: DataFrame) -> DataFrame:
     items = parse_lines(item_lines, EXPORT_LAYOUTS["order_items"])
     product = F.col("order_item_product_id").alias("product_id")
     return items.groupBy(product).agg(F.sum("order_item_subtotal").alias("sales"))
-
-
-def _roll_up(sales: DataFrame, records: DataFrame, key: str, parent: str) -> DataFrame:
-    """Pass the `sales` of each `id` on to the `parent` of every record with that `key`, or to null.
-
-    Equal records are counted and multiplied in, and the result again has one row per id. So
-    neither repeated lines nor a parent of very many children make a join key hot.
-    """
-    links = records.groupBy(F.col(key).alias("id"), F.col(parent).alias("parent")).count()
-    return (
-        sales.join(links, "id", "left")
-        .groupBy("parent")
-        .agg(F.sum(F.col("sales") * F.coalesce("count", F.lit(1))))
-        .toDF("id", "sales")
-    )

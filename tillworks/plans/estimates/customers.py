@@ -23,7 +23,7 @@ def approx_products_per_customer(spark: SparkSession, source: TableSource) -> Da
     orders = read_table(spark, source, "orders", "order_id", "customer_id")
     items = read_table(spark, source, "order_items", "order_id", "product_id")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("product_id", PRODUCT_SKETCH_BITS))
-    customers = with_customer(orders).select("customer_id").distinct()
+    customers = with_customer(orders).select("customer_id")
     return (
         purchases(items, orders)
         .unionByName(customers, allowMissingColumns=True)

@@ -23,16 +23,8 @@ def department_summary(spark: SparkSession, source: str) -> DataFrame:
 
     Listed by id, the null department first. A department that sold nothing has null sales.
     """
-    catalog = ExportedCatalog.read(spark, source)
-    sales = catalog.sales_by_department(sales_by_product(read_export(spark, source, "order_items")))
-    listed = catalog.departments.select("department_id").dropna().distinct()
-    category_counts = _count_categories(catalog.categories).toDF("department_id", "category_num")
-    return (
-        listed.join(category_counts, "department_id", "left")
-        .join(sales, "department_id", "full")
-        .fillna({"category_num": 0})
-        .orderBy("department_id")
-    )
+    product_sales = sales_by_product(read_export(spark, source, "order_items"))
+    return ExportedCatalog.read(spark, source).summary(product_sales).orderBy("department_id")
 
 
 def sales_per_department(spark: SparkSession, source: str) -> DataFrame:
@@ -46,7 +38,8 @@ def categories_per_department(spark: SparkSession, source: str) -> DataFrame:
     """The number of exported category lines per department that they name, listed or not."""
     lines = read_export(spark, source, "categories")
     categories = parse_lines(lines, EXPORT_LAYOUTS["categories"])
-    return _count_categories(categories).orderBy("category_department_id")
+    counts = categories.groupBy("category_department_id").agg(F.count("*").alias("category_num"))
+    return counts.orderBy("category_department_id")
 
 
 def monthly_department_sales(spark: SparkSession, source: TableSource) -> DataFrame:
@@ -113,10 +106,6 @@ def top_products_per_department(
     return top_per_group(sales, "department_id", count, F.desc("total_sales"), "product_id")
 
 
-def _count_categories(categories: DataFrame) -> DataFrame:
-    return categories.groupBy("category_department_id").agg(F.count("*").alias("category_num"))
-
-
 def _product_sales(spark: SparkSession, source: TableSource, *product_columns: str) -> DataFrame:
     """One row per product sold, placed in the catalog only after the items are summed up."""
     items = read_table(spark, source, "order_items", "product_id", "subtotal")
