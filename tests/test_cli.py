@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_text
 from tillworks.cli import build_parser, main
 from tillworks.jobs import JOBS
 from tillworks.plans.reports.departments import department_summary
@@ -45,6 +45,12 @@ def test_parameters_become_options(odd_shop, capsys):
     assert "GreaterThan(age,500)" in capsys.readouterr().out
 
 
+def test_several_input_files_can_be_named(tmp_path, capsys):
+    write_text(tmp_path, dict.fromkeys("abc", ["word"]))
+    main(["log_word_count", str(tmp_path / "a"), str(tmp_path / "c")])
+    assert "|word|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_word_database_stands_for_the_one_in_the_settings(database, capsys):
     database.execute(
         "CREATE TABLE orders (order_id INT, order_customer_id INT)",

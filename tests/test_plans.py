@@ -62,6 +62,11 @@ def test_department_sales_reads_only_the_two_fields_it_needs(plan):
     assert plan(departments.sales_per_department).count("as decimal(18,2))") == 1
 
 
+def test_the_department_summary_joins_the_sales_once(plan):
+    assert len(re.findall(r"Join \[product_id", plan(departments.department_summary))) == 1
+    assert "FullOuter" not in plan(departments.department_summary)
+
+
 def test_rankings_keep_only_each_tasks_best_rows(plan):
     assert re.search("WindowGroupLimit .* Partial", plan(departments.top_products_per_department))
     for job in (logs.top_log_words, order_records.first_orders):

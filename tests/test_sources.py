@@ -8,16 +8,19 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.support import bag, listed, write_text
+from tillworks.plans.audits.exports import export_file_inventory
 from tillworks.plans.exports.files import completed_orders_to_csv
 from tillworks.plans.records.catalog import catalog_sql_views
 from tillworks.plans.records.folders import query_folder
 from tillworks.plans.records.orders import query_orders
 from tillworks.plans.records.roster import adult_students, select_students
+from tillworks.plans.reports.orders import order_status_by_month
 from tillworks.plans.text.logs import log_word_count
 from tillworks.schemas import STUDENT
 from tillworks.sources.lines import export_tables, read_text
 from tillworks.sources.memory import table_from_list
 from tillworks.streaming.logs import stream_log_word_count
+from tillworks.streaming.orders import stream_order_latest_state
 
 StudentTuple = namedtuple("StudentTuple", "name gender age")
 
@@ -43,6 +46,19 @@ def test_files_in_subfolders_are_not_missed(spark, tmp_path):
         assert dict(job(spark, logs).collect()) == {"a": 2, "b": 1}
 
 
+def test_files_of_one_name_stay_apart_and_the_later_delivery_wins(spark, tmp_path):
+    orders = tmp_path / "the shop é" / "orders"
+    for month, status in [("2024-01", "PENDING"), ("2024-02", "COMPLETE")]:
+        write_text(orders / month, {"part-0": [f"1|||{status}"]})
+    inventory = export_file_inventory(spark, str(orders.parent)).select("file_name")
+    assert bag(inventory) == bag([("2024-01/part-0",), ("2024-02/part-0",)])
+    named = [str(file) for file in orders.glob("*/part-0")]
+    for source in (str(orders), f"file:{orders}/", f"{orders}/2024-*", named):
+        assert listed(order_status_by_month(spark, source)) == [(None, "COMPLETE", 1, 1.0)]
+    latest = stream_order_latest_state(spark, str(orders))
+    assert listed(latest) == [(1, None, None, "COMPLETE", "2024-02/part-0")]
+
+
 def test_several_files_can_be_named(spark, tmp_path):
     write_text(tmp_path, {"a": ["1\r"], "b": ["2"], "c": ["3"]})
     lines = read_text(spark, [str(tmp_path / "a"), str(tmp_path / "c")])

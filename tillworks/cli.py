@@ -13,6 +13,7 @@ from tillworks.errors import SettingsError, TargetExistsError
 from tillworks.jobs import JOBS
 from tillworks.session import build_session
 from tillworks.sources.database import Database
+from tillworks.sources.lines import LineSource
 from tillworks.storage.folders import FORMAT_OPTIONS, SaveMode, write_folder
 
 Job = Callable[..., DataFrame]
@@ -91,10 +92,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     options: dict[str, Any] = {"help": _help(parameter)}
     if kind is bool:
         options["action"] = "store_true"
-    elif kind in (int, float):
-        options["type"] = kind
+    elif kind in (int, int | None, float):
+        options["type"] = float if kind is float else int
     elif get_origin(kind) is Literal:
         options["choices"] = get_args(kind)
+    elif kind == LineSource:
+        options["nargs"] = "+"
     elif get_origin(kind) is Sequence:
         options.update(type=get_args(kind)[0], nargs="+")
     if parameter.default is parameter.empty:
@@ -106,6 +109,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def _help(parameter: inspect.Parameter) -> str:
     parts = [HELP.get(parameter.name)]
+    if parameter.annotation == LineSource:
+        parts = ["the input: one or several text files or folders, or an archive"]
     if _takes_database(parameter):
         meaning = "the input: an archive" if parameter.name == "source" else parts[0]
         parts = [meaning, f"or '{DATABASE}' for the database in the settings"]
@@ -118,6 +123,8 @@ def _job_arguments(spark: SparkSession, arguments: argparse.Namespace) -> dict[s
     values = {}
     for parameter in _parameters(arguments.job):
         value = getattr(arguments, parameter.name)
+        if parameter.annotation == LineSource and len(value) == 1:
+            (value,) = value
         from_settings = value == DATABASE and _takes_database(parameter)
         values[parameter.name] = Database.from_settings(spark) if from_settings else value
     return values

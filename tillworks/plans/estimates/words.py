@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.heavy_words import summarize_words
-from tillworks.sources.lines import read_lines
+from tillworks.sources.lines import LineSource, read_lines
 from tillworks.storage.workspace import materialize
 
 
-def approx_frequent_log_words(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
+def approx_frequent_log_words(
+    spark: SparkSession, source: LineSource, share: float = 0.001
+) -> DataFrame:
     """Every word with at least `share` of all words, and no word with less than half that share.
 
     A count is never too high, and too low by at most a quarter of that share of `total_words`.

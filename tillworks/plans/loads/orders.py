@@ -11,7 +11,7 @@ from tillworks.functions.fields import SEPARATOR
 from tillworks.operators.order_lines import latest_orders
 from tillworks.operators.parsing import identified_lines
 from tillworks.schemas import EXPORT_LAYOUTS, TEXT, short_name
-from tillworks.sources.lines import read_lines
+from tillworks.sources.lines import LineSource, read_lines
 from tillworks.sources.tables import TableSource, read_table
 from tillworks.storage.folders import arranged_by, read_folder, write_folder
 from tillworks.storage.paths import child, exists, subfolders
@@ -25,7 +25,7 @@ ORDERS_BY_MONTH = StructType(list(ORDERS)).add(MONTH, TEXT)
 
 def orders_upsert(
     spark: SparkSession,
-    source: str,
+    source: LineSource,
     target: str | None = None,
     start_from: TableSource | None = None,
 ) -> DataFrame:
@@ -43,7 +43,7 @@ def orders_upsert(
 
 def orders_month_refresh(
     spark: SparkSession,
-    source: str,
+    source: LineSource,
     target: str | None = None,
     start_from: TableSource | None = None,
     month: str = "2025-01",

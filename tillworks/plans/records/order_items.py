@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.parsing import cut_loosely, parse_lines
 from tillworks.schemas import EXPORT_LAYOUTS
-from tillworks.sources.lines import read_lines
+from tillworks.sources.lines import LineSource, read_lines
 
 LAYOUT = EXPORT_LAYOUTS["order_items"]
 
 
-def order_items_typed(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def order_items_typed(spark: SparkSession, source: LineSource, strict: bool = False) -> DataFrame:
     """Every item line in typed columns; an unreadable field is null, or an error if `strict`."""
     return parse_lines(read_lines(spark, source, "order_items"), LAYOUT, strict=strict)
 
 
-def order_items_loose_fields(spark: SparkSession, source: str) -> DataFrame:
+def order_items_loose_fields(spark: SparkSession, source: LineSource) -> DataFrame:
     """Every item line in six text columns that are never null, for looking at damaged lines."""
     return cut_loosely(read_lines(spark, source, "order_items"), LAYOUT.names)

@@ -7,29 +7,29 @@ from tillworks.operators.order_lines import order_records
 from tillworks.operators.parsing import identified_lines, parse_lines
 from tillworks.operators.ranking import top
 from tillworks.schemas import ORDER_RECORD
-from tillworks.sources.lines import read_lines
+from tillworks.sources.lines import LineSource, read_lines
 
 
-def query_orders(spark: SparkSession, source: str, sql: str) -> DataFrame:
+def query_orders(spark: SparkSession, source: LineSource, sql: str) -> DataFrame:
     """Run SQL over the view `orders`, with the function `datetime_to_date` at hand."""
     order_records(read_lines(spark, source, "orders")).createOrReplaceTempView("orders")
     register_date_function(spark)
     return spark.sql(sql)
 
 
-def orders_per_customer_from_files(spark: SparkSession, source: str) -> DataFrame:
+def orders_per_customer_from_files(spark: SparkSession, source: LineSource) -> DataFrame:
     """The number of order lines per customer id as written, so '7' and '007' stay apart."""
     sql = "SELECT customer_id, count(*) AS order_num FROM orders GROUP BY customer_id"
     return query_orders(spark, source, sql)
 
 
-def order_date_conversion(spark: SparkSession, source: str) -> DataFrame:
+def order_date_conversion(spark: SparkSession, source: LineSource) -> DataFrame:
     """Every order line with its date-time cut to a date; null where it is not a real one."""
     columns = f"order_id, {DATE_FUNCTION}(order_date) AS order_day, customer_id, status"
     return query_orders(spark, source, f"SELECT {columns} FROM orders")
 
 
-def first_orders(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
+def first_orders(spark: SparkSession, source: LineSource, count: int = 10) -> DataFrame:
     """A repeatable preview: the first lines with a readable id, by that id and then by text."""
     lines = identified_lines(read_lines(spark, source, "orders")).select("record_id", "value")
     first = top(lines, count, "record_id", "value")

@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ranking import top
 from tillworks.operators.words import count_words
-from tillworks.sources.lines import read_lines
+from tillworks.sources.lines import LineSource, read_lines
 from tillworks.storage.folders import publish
 
 
-def log_word_count(spark: SparkSession, source: str) -> DataFrame:
+def log_word_count(spark: SparkSession, source: LineSource) -> DataFrame:
     """How often each word occurs in a log file or folder."""
     return count_words(read_lines(spark, source, "logs"))
 
 
-def log_word_count_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def log_word_count_export(
+    spark: SparkSession, source: LineSource, target: str | None = None
+) -> DataFrame:
     """Save the word counts to a new text folder, as unquoted lines of the form 'word, count'."""
     lines = log_word_count(spark, source).select(F.concat_ws(", ", "word", "count").alias("value"))
     return publish(lines, target, "text")
 
 
-def top_log_words(spark: SparkSession, source: str, count: int = 100) -> DataFrame:
+def top_log_words(spark: SparkSession, source: LineSource, count: int = 100) -> DataFrame:
     """The most frequent words, with their share of all words; ties go to the earlier word."""
     counts = log_word_count(spark, source)
     share = F.col("count") / counts.agg(F.sum("count")).scalar()

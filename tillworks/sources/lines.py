@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import CATALOG_FOLDERS, EXPORT_LAYOUTS, FOLDER_LINE, LINE
 from tillworks.sources.archive import is_archived, read_archived
-from tillworks.storage.paths import child, subfolders
+from tillworks.storage.paths import child, common_folder, subfolders
+
+LineSource = str | Sequence[str]
 
 # Feed -> the archive table that holds its lines. The catalog's folders share one table.
 CATALOG_LINES = "catalog_files"
@@ -20,24 +23,31 @@ LINE_TABLES = {
 }
 
 
-def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_text(spark: SparkSession, paths: LineSource) -> DataFrame:
     """The lines of UTF-8 files or of all files below folders, except markers like `_SUCCESS`."""
-    listed = paths if isinstance(paths, str) else list(paths)
-    return with_file_name(spark.read.text(listed, recursiveFileLookup=True))
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    return with_file_name(spark.read.text(listed, recursiveFileLookup=True), listed)
+
 
+def with_file_name(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Add to a text scan of the paths each line's file, named from the folder that they share.
 
-def with_file_name(scan: DataFrame) -> DataFrame:
-    """Add each line's file name to a text scan. Spark reports it percent-encoded."""
-    name = F.col("_metadata.file_name")
+    So files of one name in different subfolders stay apart, and sort by their subfolders first.
+    """
+    home = urlsplit(common_folder(scan.sparkSession, paths))
+    file, prefix = F.col("_metadata.file_path"), child(home.path, "")
+    after_host = len(f"{home.scheme}://{home.netloc}" if home.netloc else home.scheme)
+    name = F.substr(file, F.locate(prefix, file, after_host + 1) + len(prefix))
+    # Spark reports the path percent-encoded.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     plain = F.when(name.contains("%"), decoded).otherwise(name)
     return scan.select(plain.alias("file_name"), "value")
 
 
-def read_lines(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    """The lines of one feed. `source` is that feed's own file or folder, or an archive."""
+def read_lines(spark: SparkSession, source: LineSource, feed: str) -> DataFrame:
+    """The lines of one feed. `source` is one or several of its files or folders, or an archive."""
     table = LINE_TABLES[feed]
-    if not is_archived(spark, source, table):
+    if not (isinstance(source, str) and is_archived(spark, source, table)):
         return read_text(spark, source)
     if table != CATALOG_LINES:
         return read_archived(spark, source, table, LINE)

@@ -1,5 +1,7 @@
 """Looking at paths on any file system that Spark can read (local, HDFS, object stores)."""
 
+import os
+from collections.abc import Iterable
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +27,21 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def common_folder(spark: SparkSession, paths: Iterable[str]) -> str:
+    """The URI of the deepest folder that holds all of these files, folders or patterns."""
+    folders = []
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        location = file_system.makeQualified(location)
+        while not (location.isRoot() or file_system.isDirectory(location)):
+            location = location.getParent()
+        folders.append(urlsplit(location.toUri().toString()))
+    if len({folder[:2] for folder in folders}) != 1:
+        raise ValueError("name at least one input, and all of them on one file system")
+    shared = os.path.commonprefix([folder.path.split("/") for folder in folders])
+    return folders[0]._replace(path="/".join(shared)).geturl()
+
+
 def is_read_from(rows: DataFrame, folder: str) -> bool:
     """Whether any file that `rows` is computed from lies below a folder."""
     file_system, location = _locate(rows.sparkSession, folder)

@@ -21,7 +21,7 @@ def stream_lines(spark: SparkSession, source: str, feed: str, files_per_batch: i
     reader = _reader(spark, files_per_batch)
     if is_archived(spark, source, LINE_TABLES[feed]):
         return _stream_archived(reader, source, LINE_TABLES[feed], LINE)
-    return with_file_name(reader.text(source, recursiveFileLookup=True))
+    return with_file_name(reader.text(source, recursiveFileLookup=True), [source])
 
 
 def stream_table(
