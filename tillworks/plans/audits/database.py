@@ -1,5 +1,7 @@
 """Audits of the database tables."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,12 @@ from tillworks.sources.tables import TableSource, read_table
 
 def orphan_key_audit(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each foreign key: its rows, nulls, rows that point nowhere, and the ids they miss."""
-    audits = [_audit_foreign_key(spark, source, column) for column in FOREIGN_KEYS]
+    keys = defaultdict(list)
+    for column, linked in FOREIGN_KEYS.items():
+        for table in linked:
+            keys[table].append(short_name(column))
+    tables = {table: read_table(spark, source, table, *keys[table]) for table in keys}
+    audits = [_audit_foreign_key(tables, column) for column in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, audits)
 
 
@@ -28,11 +35,11 @@ def subtotal_mismatch_audit(spark: SparkSession, source: TableSource) -> DataFra
     )
 
 
-def _audit_foreign_key(spark: SparkSession, source: TableSource, column: str) -> DataFrame:
+def _audit_foreign_key(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     table, parent = FOREIGN_KEYS[column]
     key = short_name(column)
-    uses = read_table(spark, source, table, key).groupBy(key).count().toDF("id", "uses")
-    parents = read_table(spark, source, parent, key).toDF("parent_id")
+    uses = tables[table].groupBy(key).count().toDF("id", "uses")
+    parents = tables[parent].select(key).toDF("parent_id")
     orphan = "id IS NOT NULL AND parent_id IS NULL"
     return uses.join(parents, F.expr("id = parent_id"), "left").selectExpr(
         f"'{column}' AS column_name",

@@ -9,7 +9,7 @@ from tillworks.operators.customers import with_customer_name, with_order_amount
 from tillworks.operators.joins import lookup
 from tillworks.operators.order_lines import latest_orders
 from tillworks.schemas import COMPLETE
-from tillworks.sources.lines import read_lines
+from tillworks.sources.lines import LineSource, read_lines
 from tillworks.sources.tables import TableSource, read_table
 
 ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "subtotal")
@@ -49,7 +49,7 @@ def order_totals(spark: SparkSession, source: TableSource) -> DataFrame:
 def daily_completed_revenue(spark: SparkSession, source: TableSource) -> DataFrame:
     """Completed orders, their customers and their revenue per day; undated ones share a row."""
     columns = ("order_id", "order_date", "customer_id", "order_status")
-    orders = read_table(spark, source, "orders", *columns).where(F.col("order_status") == COMPLETE)
+    orders = read_table(spark, source, "orders", *columns, where=F.col("order_status") == COMPLETE)
     items = read_table(spark, source, "order_items", "order_id", "subtotal")
     return (
         with_order_amount(orders, items)
@@ -62,7 +62,7 @@ def daily_completed_revenue(spark: SparkSession, source: TableSource) -> DataFra
     )
 
 
-def order_status_by_month(spark: SparkSession, source: str) -> DataFrame:
+def order_status_by_month(spark: SparkSession, source: LineSource) -> DataFrame:
     """How each month's exported orders divide among their current statuses."""
     counts = (
         latest_orders(read_lines(spark, source, "orders"))

@@ -11,11 +11,26 @@ from typing import get_args
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 from tillworks.errors import SettingsError, TargetExistsError
-from tillworks.sources.slices import IdSpan, balanced_id_ranges, by_last_digit, equal_id_ranges
+from tillworks.sources.slices import (
+    Span,
+    balanced_id_ranges,
+    balanced_key_ranges,
+    by_last_digit,
+    equal_id_ranges,
+)
 from tillworks.storage.folders import SaveMode
+from tillworks.storage.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +42,7 @@ DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsiz
 MYSQL_OPTIONS = {"useCursorFetch": "true", "rewriteBatchedStatements": "true"}
 DEFAULT_CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
+ORDERED_TYPES = (DateType, NumericType, StringType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -58,17 +74,11 @@ class Database:
     def read(self, table: str, key: str | None = None) -> DataFrame:
         """A whole table with the schema that the database declares.
 
-        It is fetched in slices of `key`, by default the first column, if that is integer or text.
+        It is fetched in ranges of `key`, by default the first column: a number, date, time or text.
         """
         whole = self._scan(table)
         declared = _find_column(whole, key) if key else whole.schema[0]
-        column = self._quote(declared.name)
-        kind = declared.dataType
-        if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0):
-            return self._scan(table, self._balanced_slices(table, column))
-        if isinstance(kind, StringType):
-            return self._scan(table, by_last_digit(column, self.connections))
-        return whole
+        return self._scan(table, self._slices(table, declared))
 
     def read_id_range(self, table: str, key: str, low: int, high: int, slices: int) -> DataFrame:
         """The rows with `low <= key <= high`; partition n fetches only slice n of that range."""
@@ -80,12 +90,33 @@ class Database:
 
         A task that loses its executor just after committing runs again and inserts its rows twice.
         So the tasks fill a staging table, and only a staging table with the right number of rows is
-        copied into the target, in one transaction.
+        copied into the target, in one transaction. `rows` is computed once.
         """
         if mode not in get_args(SaveMode):
             raise ValueError(f"mode must be one of {', '.join(get_args(SaveMode))}")
         if mode == "error" and self.has_table(table):
             raise TargetExistsError(f"table {table} already exists")
+        with scratch_tables(self.spark) as store:
+            self._stage_and_copy(store(rows, "database-rows"), table, mode)
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table can be selected from. A failure to connect is raised."""
+        return self._accepts(f"SELECT 1 FROM {table} WHERE 1 = 0")
+
+    def can_compare(self, table: str, *columns: str) -> bool:
+        """Whether the database can compare these columns; many cannot if they are long text."""
+        stored = self._scan(table)
+        names = ", ".join(self._quote(_find_column(stored, column).name) for column in columns)
+        return self._accepts(f"SELECT {names} FROM {table} WHERE 1 = 0 ORDER BY {names}")
+
+    def execute(self, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
+        with self._connection() as connection:
+            for sql in statements:
+                connection.createStatement().execute(sql)
+            connection.commit()
+
+    def _stage_and_copy(self, rows: DataFrame, table: str, mode: SaveMode) -> None:
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
             with self._staging_table(table) as staging:
@@ -99,28 +130,37 @@ class Database:
             log.warning("staged %d rows for table %s instead of %d", staged, table, expected)
         raise RuntimeError(f"no attempt to stage {table} delivered exactly {expected} rows")
 
-    def has_table(self, table: str) -> bool:
-        """Whether the table can be selected from. A failure to connect is raised."""
+    def _accepts(self, sql: str) -> bool:
         with self._connection() as connection:
             try:
-                connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+                connection.createStatement().execute(sql)
             except Py4JJavaError:
                 return False
         return True
 
-    def execute(self, *statements: str) -> None:
-        """Run statements inside the database, as one transaction."""
-        with self._connection() as connection:
-            for sql in statements:
-                connection.createStatement().execute(sql)
-            connection.commit()
+    def _slices(self, table: str, key: StructField) -> list[str]:
+        column, kind = self._quote(key.name), key.dataType
+
+        def measure(condition: str) -> Span:
+            figures = f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n"
+            ((low, high, rows),) = self._query(f"SELECT {figures} FROM {table} WHERE {condition}")
+            return Span(low, high, int(rows))
+
+        if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0):
+            return self._balanced_slices(table, column)
+        if not isinstance(kind, ORDERED_TYPES):
+            raise ValueError(f"{table} cannot be read in slices of {key.name}; name another key")
+        if self.can_compare(table, key.name):
+            return balanced_key_ranges(column, self.connections, measure)
+        log.warning("%s of %s has no order, so every slice scans the table", key.name, table)
+        return by_last_digit(column, self.connections)
 
     def _balanced_slices(self, table: str, column: str) -> list[str]:
-        def spans(ids: str) -> list[IdSpan]:
+        def spans(ids: str) -> list[Span]:
             found = self._query(f"SELECT MIN(id) AS lo, MAX(id) AS hi, COUNT(id) AS n FROM {ids}")
-            return [IdSpan(*(int(value or 0) for value in row)) for row in found]
+            return [Span(*(int(value or 0) for value in row)) for row in found]
 
-        def histogram(span: IdSpan, width: int) -> list[IdSpan]:
+        def histogram(span: Span, width: int) -> list[Span]:
             return spans(
                 f"(SELECT {column} AS id, FLOOR({column} / {width}) AS bucket FROM {table}"
                 f" WHERE {column} BETWEEN {span.low} AND {span.high}) ids GROUP BY bucket"

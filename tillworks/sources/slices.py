@@ -1,18 +1,24 @@
 """Dividing a database table into slices that separate tasks fetch, as SQL conditions."""
 
-from collections.abc import Callable, Sequence
+import math
+import os
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 from string import digits
 from typing import NamedTuple
 
 HISTOGRAM_BUCKETS = 256
 
+Key = int | float | Decimal | date | str
 
-class IdSpan(NamedTuple):
-    """The least and greatest id of a stretch of rows, and their number."""
 
-    low: int
-    high: int
+class Span(NamedTuple):
+    """The least and greatest key of a stretch of rows, and their number."""
+
+    low: Key
+    high: Key
     rows: int
 
 
@@ -25,7 +31,7 @@ def equal_id_ranges(column: str, low: int, high: int, slices: int) -> list[str]:
 
 
 def balanced_id_ranges(
-    column: str, whole: IdSpan, slices: int, histogram: Callable[[IdSpan, int], Sequence[IdSpan]]
+    column: str, whole: Span, slices: int, histogram: Callable[[Span, int], Sequence[Span]]
 ) -> list[str]:
     """Conditions that cover every row once, with similar numbers of rows in each.
 
@@ -34,27 +40,76 @@ def balanced_id_ranges(
     until each is well below a slice's share. The outer slices are open-ended.
     """
     share = whole.rows / slices
-    cuts, passed, pending = [], 0, [whole]
-    while pending:
-        span = pending.pop()
-        if span.rows > max(share / 2, 1) and span.low < span.high:
-            width = (span.high - span.low) // HISTOGRAM_BUCKETS + 1
-            parts = histogram(span, width)
-            if len(parts) > 1:
-                pending += sorted(parts, reverse=True)
-                continue
-        if passed and passed >= share * (len(cuts) + 1):
-            cuts.append(span.low)
-        passed += span.rows
-    if not cuts:
-        return ["1 = 1"]
-    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+    def stretches(span: Span) -> Iterator[tuple[str, int]]:
+        crowded = span.rows > max(share / 2, 1) and span.low < span.high
+        parts = histogram(span, (span.high - span.low) // HISTOGRAM_BUCKETS + 1) if crowded else []
+        if len(parts) > 1:
+            for part in sorted(parts):
+                yield from stretches(part)
+        else:
+            yield str(span.high), span.rows
+
+    return _even_ranges(column, stretches(whole), share)
+
+
+def balanced_key_ranges(column: str, slices: int, measure: Callable[[str], Span]) -> list[str]:
+    """The same for dates, times, fractions and text, whose crowded stretches are halved.
+
+    `measure(condition)` asks the database, so the ranges follow its own order of text.
+    """
+    whole = measure("1 = 1")
+    share = whole.rows / slices
+
+    def stretches(above: str | None, up_to: str | None, span: Span) -> Iterator[tuple[str, int]]:
+        middle = _middle(span.low, span.high) if span.rows > max(share / 4, 1) else None
+        halves = [(above, middle), (middle, up_to)] if middle else []
+        parts = [measure(_between(column, *half)) for half in halves]
+        if parts and all(part.rows for part in parts):
+            for half, part in zip(halves, parts):
+                yield from stretches(*half, part)
+        else:
+            yield up_to, span.rows
+
+    return _even_ranges(column, stretches(None, None, whole), share)
 
 
 def by_last_digit(column: str, slices: int) -> list[str]:
-    """Conditions that cover every row once, for ids that are stored as text."""
+    """Conditions that cover every row once, for text that the database cannot put in order."""
     groups = [digits[start::slices] for start in range(1, min(slices, len(digits)))]
     matches = [" OR ".join(f"{column} LIKE '%{digit}'" for digit in group) for group in groups]
     rest = f"{column} IS NULL OR NOT ({' OR '.join(matches)})" if matches else "1 = 1"
     return [rest, *matches]
+
+
+def _even_ranges(column: str, stretches: Iterable[tuple[str, int]], share: float) -> list[str]:
+    """Join ascending stretches, each given by its upper end and its rows, into slices."""
+    cuts, passed = [], 0
+    for (end, rows), _ in pairwise(stretches):
+        passed += rows
+        if passed >= share * (len(cuts) + 1):
+            cuts.append(end)
+    first, *others = (_between(column, *ends) for ends in pairwise([None, *cuts, None]))
+    return [f"{first} OR {column} IS NULL", *others]
+
+
+def _between(column: str, above: str | None, up_to: str | None) -> str:
+    bounds = [f"{column} {sign} {end}" for sign, end in ((">", above), ("<=", up_to)) if end]
+    return " AND ".join(bounds) or "1 = 1"
+
+
+def _middle(low: Key, high: Key) -> str | None:
+    """A SQL literal from `low` on and below `high`, if there is one that every database reads."""
+    if low == high:
+        return None
+    if isinstance(low, str):
+        shared = os.path.commonprefix([low, high])
+        below, above = (ord(text[len(shared) :][:1] or " ") for text in (low, high))
+        middle = shared + chr((below + above + 1) // 2)
+        middle = low if middle == high else middle
+        is_plain = middle.isprintable() and not set(middle) & set("\\'")
+        return f"'{middle}'" if is_plain else None
+    middle = low + (high - low) / 2
+    if isinstance(low, date):
+        return f"{{{'ts' if isinstance(low, datetime) else 'd'} '{middle}'}}"
+    return str(middle) if math.isfinite(middle) else None

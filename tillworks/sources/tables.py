@@ -1,6 +1,7 @@
 """The shop's database tables, from the database itself or from an archive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from tillworks.schemas import DATABASE_TABLES, short_name
 from tillworks.sources.archive import read_archived
@@ -15,23 +16,39 @@ def archived_name(table: str) -> str:
     return f"db_{table}"
 
 
-def read_table(spark: SparkSession, source: TableSource, table: str, *columns: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: TableSource, table: str, *columns: str, where: Column | None = None
+) -> DataFrame:
     """The given columns of a table, under their short names and with their declared types.
 
-    From a database only these columns are fetched, once, into the work folder: a plan that uses a
-    table twice sees the same rows both times, and lost executors put no new load on the database.
+    `where` is a condition on those columns. From a database only these rows and columns are
+    fetched, once, into the work folder: a plan that uses a table twice sees the same rows both
+    times, and lost executors put no new load on the database.
     """
     schema = DATABASE_TABLES[table]
     if isinstance(source, Database):
-        rows = source.read(table, key=schema.names[0])
-        return materialize(pick_columns(rows, table, *columns), table)
-    rows = read_archived(spark, source, archived_name(table), schema)
-    return pick_columns(rows, table, *columns)
+        rows = pick_columns(source.read(table, key=schema.names[0]), table, *columns)
+        stored = [name for name in schema.names if short_name(name) in columns]
+        if where is not None and source.can_compare(table, *stored):
+            rows = rows.where(where)
+        rows = materialize(rows, table)
+    else:
+        rows = read_archived(spark, source, archived_name(table), schema)
+        rows = pick_columns(rows, table, *columns)
+    # A database may ignore case and trailing spaces in text, so its answer is checked too.
+    return rows if where is None else rows.where(where)
 
 
 def pick_columns(rows: DataFrame, table: str, *columns: str) -> DataFrame:
-    """Select stored columns of a table by their short names."""
+    """Select stored columns of a table by their short names.
+
+    Only columns of another type are cast, since a cast can keep a filter from the database.
+    """
     fields = {short_name(field.name): field for field in DATABASE_TABLES[table]}
-    return rows.selectExpr(
-        *(f"CAST({fields[c].name} AS {fields[c].dataType.simpleString()}) AS {c}" for c in columns)
-    )
+    types = {name.lower(): kind for name, kind in rows.dtypes}
+
+    def typed(field: StructField) -> str:
+        kind = field.dataType.simpleString()
+        return field.name if types.get(field.name) == kind else f"CAST({field.name} AS {kind})"
+
+    return rows.selectExpr(*(f"{typed(fields[column])} AS {column}" for column in columns))
