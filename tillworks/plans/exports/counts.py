@@ -1,24 +1,41 @@
 """The orders per customer, as sorted tab-separated text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.plans.reports.customers import orders_per_customer
+from tillworks.sizing import shuffle_partitions
 from tillworks.sources.tables import TableSource
 from tillworks.storage.folders import read_folder, write_folder
 from tillworks.storage.workspace import new_folder
 
+LINES_PER_RUN = 2**14
+
 
 def orders_per_customer_export(
     spark: SparkSession, source: TableSource, target: str | None = None, files: int = 1
 ) -> DataFrame:
     """Write lines of id, tab, count to a new folder, by descending customer id.
 
-    The counting is spread over the cluster; only the finished counts meet in the task that writes a
-    file. Several `files`, taken in the order of their names, continue one another.
+    Counting and sorting are spread over the cluster; the task that writes a file only puts finished
+    runs of lines one after the other. Several `files`, in the order of their names, continue one
+    another.
     """
     target = target or new_folder(spark, "orders-per-customer")
     counts = orders_per_customer(spark, source)
-    descending = counts.customer_id.desc()
-    ordered = counts.repartitionByRange(files, descending).sortWithinPartitions(descending)
-    write_folder(ordered, target, "csv", sep="\t")
+    runs = _sorted_runs(counts, max(files, shuffle_partitions(counts)))
+    ordered = runs.repartitionByRange(files, "run").sortWithinPartitions("run")
+    write_folder(ordered.select("text"), target, "text")
     return read_folder(spark, target, "csv", counts.schema, sep="\t")
+
+
+def _sorted_runs(counts: DataFrame, tasks: int) -> DataFrame:
+    """The `text` of the export in pieces, which `run` numbers in their order."""
+    descending = F.desc("customer_id")
+    ordered = counts.repartitionByRange(tasks, descending).sortWithinPartitions(descending)
+    # Ids are unique, so a task that runs again gives each row the same position.
+    ordered = ordered.withColumn("position", F.monotonically_increasing_id())
+    line = F.struct("position", F.concat_ws("\t", *counts.columns).alias("text"))
+    return ordered.groupBy(F.expr(f"position div {LINES_PER_RUN} AS run")).agg(
+        F.array_join(F.sort_array(F.collect_list(line))["text"], "\n").alias("text")
+    )

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from tillworks.concurrency import run_together
 from tillworks.operators.order_lines import completed_records, order_records, with_marker
 from tillworks.schemas import INTEGER, ORDER_RECORD, TEXT, record
-from tillworks.sources.lines import read_lines
+from tillworks.sizing import stored_bytes
+from tillworks.sources.lines import LineSource, read_lines
 from tillworks.sources.memory import empty_table
 from tillworks.storage.folders import SaveMode, publish
 from tillworks.storage.paths import child
@@ -22,17 +23,18 @@ from tillworks.storage.workspace import new_folder
 CSV_RECORD = record(_c0=TEXT, _c1=TEXT, _c2=TEXT, _c3=TEXT, _c4=TEXT)
 JSON_RECORD = record(_1=record(_1=TEXT, _2=TEXT, _3=TEXT, _4=TEXT), _2=INTEGER)
 COLUMN_REPORT = record(format=TEXT, column_path=TEXT, data_type=TEXT, filled_num=INTEGER)
+COMPACTED_FILE_BYTES = 2**30
 
 
 def publish_orders(
-    spark: SparkSession, source: str, target: str | None = None, mode: SaveMode = "error"
+    spark: SparkSession, source: LineSource, target: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Publish all order records as a Parquet folder; `mode` says what to do if it exists."""
     return publish(order_records(read_lines(spark, source, "orders")), target, mode=mode)
 
 
 def publish_completed_orders(
-    spark: SparkSession, source: str, target: str | None = None, mode: SaveMode = "error"
+    spark: SparkSession, source: LineSource, target: str | None = None, mode: SaveMode = "error"
 ) -> DataFrame:
     """Publish the completed orders as a Parquet folder; `mode` says what to do if it exists."""
     return publish(completed_records(read_lines(spark, source, "orders")), target, mode=mode)
@@ -40,25 +42,25 @@ def publish_completed_orders(
 
 def completed_orders_to_csv(
     spark: SparkSession,
-    source: str,
+    source: LineSource,
     target: str | None = None,
     single_file: bool = False,
-    quote_all: bool = False,
+    few_quotes: bool = False,
 ) -> DataFrame:
     """Export the completed orders and a constant 1 as CSV without header; empty reads as null.
 
-    Fields are quoted only where they need it. `quote_all` also keeps readers from taking a U+FEFF
-    at the start of a line for a byte order mark.
+    All fields are quoted, so that all text reads back unchanged. With `few_quotes` only those that
+    need it are, and a reader may then take a U+FEFF that opens a file for a byte order mark.
     """
     rows = with_marker(completed_records(read_lines(spark, source, "orders")))
     # A shuffle, unlike coalesce, leaves the parsing spread over the cluster.
     rows = rows.repartition(1) if single_file else rows
-    stored = publish(rows, target, "csv", quoteAll=quote_all)
+    stored = publish(rows, target, "csv", quoteAll=not few_quotes)
     return stored if stored.columns else empty_table(spark, CSV_RECORD)
 
 
 def order_statuses_from_csv(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: LineSource, target: str | None = None
 ) -> DataFrame:
     """Export the completed orders as CSV, and read just their ids and statuses back by position."""
     exported = completed_orders_to_csv(spark, source, target)
@@ -66,26 +68,32 @@ def order_statuses_from_csv(
 
 
 def orders_to_parquet(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
+    spark: SparkSession, source: LineSource, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Convert all orders to Parquet columns `_1` to `_5`; `strict` fails on a short line."""
     return publish(_flat(order_records(read_lines(spark, source, "orders"), strict)), target)
 
 
-def orders_to_nested_orc(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def orders_to_nested_orc(
+    spark: SparkSession, source: LineSource, target: str | None = None
+) -> DataFrame:
     """Convert all orders to ORC rows of (record, 1), and return them unpacked."""
     rows = _nested(order_records(read_lines(spark, source, "orders")))
     return _unpack(publish(rows, target, "orc"))
 
 
-def orders_to_nested_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def orders_to_nested_json(
+    spark: SparkSession, source: LineSource, target: str | None = None
+) -> DataFrame:
     """Convert all orders to JSON lines of (record, 1), and return them unpacked, types inferred."""
     rows = _nested(order_records(read_lines(spark, source, "orders")))
     stored = publish(rows, target, "json")
     return _unpack(stored if stored.columns else empty_table(spark, JSON_RECORD))
 
 
-def export_schema_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def export_schema_report(
+    spark: SparkSession, source: LineSource, target: str | None = None
+) -> DataFrame:
     """Write all four exports below `target`, and list the filled columns that a reader finds."""
     root = target or new_folder(spark, "order-exports")
     lines = read_lines(spark, source, "orders")
@@ -106,14 +114,24 @@ def export_schema_report(spark: SparkSession, source: str, target: str | None =
 
 
 def order_files_compaction(
-    spark: SparkSession, source: str, target: str | None = None, files: int = 1
+    spark: SparkSession, source: LineSource, target: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Copy all order lines unchanged into at most `files` text files; return each line's count.
 
-    One task writes each file, so choose `files` to suit the size of the folder.
+    By default there is a file for each gibibyte of input. The reading is always spread over the
+    cluster, and one task writes each file.
     """
-    lines = read_lines(spark, source, "orders").select("value").coalesce(files)
-    return publish(lines, target, "text").groupBy("value").agg(F.count("*").alias("line_num"))
+    lines = read_lines(spark, source, "orders")
+    files = files or stored_bytes(lines) // COMPACTED_FILE_BYTES + 1
+    stored = publish(lines.select("value").repartition(files), target, "text")
+    return stored.groupBy("value").agg(F.count("*").alias("line_num"))
+
+
+def orders_in_one_file(
+    spark: SparkSession, source: LineSource, target: str | None = None
+) -> DataFrame:
+    """Compact the order lines into a single file, for a consumer that takes no more."""
+    return order_files_compaction(spark, source, target, files=1)
 
 
 def _by_position(rows: DataFrame) -> DataFrame:

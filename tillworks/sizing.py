@@ -26,3 +26,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def size_in_bytes(table: DataFrame) -> int:
     """The bytes that Spark plans with, which it derives from the sizes of the files read."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """The bytes of the files behind a plan that reads one table."""
+    return scan._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()

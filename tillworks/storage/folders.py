@@ -20,11 +20,13 @@ SaveMode = Literal["error", "overwrite", "append"]
 
 # Whatever the session says, a partition makes one file and "overwrite" replaces a whole folder.
 WRITE_OPTIONS = {"maxRecordsPerFile": "0", "partitionOverwriteMode": "static"}
-# Options under which text survives a write and a read. Spark's CSV defaults trim fields and
-# confuse backslashes with escapes; its JSON default drops a column that holds only nulls.
+# Options under which text survives a write and a read. Spark's CSV defaults trim fields, confuse
+# backslashes with escapes, and lose an unquoted U+FEFF that opens a file; its JSON default drops a
+# column that holds only nulls.
 FORMAT_OPTIONS = {
     "text": {},
     "csv": {
+        "quoteAll": "true",
         "escape": '"',
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
