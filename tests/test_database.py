@@ -1,23 +1,29 @@
 """Reading and writing a SQL database, here one that runs inside Spark's own process."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import support
-from tests.support import assert_matches_sql, bag, listed, query
+from tests.support import assert_matches_sql, bag, listed, plan_of, query
+from tillworks import session
 from tillworks.errors import SettingsError, TargetExistsError
+from tillworks.plans.audits.database import orphan_key_audit
 from tillworks.plans.exports.counts import orders_per_customer_export
 from tillworks.plans.exports.database import (
     completed_orders_to_database,
+    id_range_extract,
     orders_id_range_extract,
     table_from_database,
 )
+from tillworks.plans.exports.dump import database_to_export_folders
 from tillworks.plans.loads.bulk import bulk_load_exports
 from tillworks.plans.reports.customers import customer_summary
 from tillworks.plans.reports.orders import daily_completed_revenue, orders_with_customer_name
 from tillworks.schemas import DATABASE_TABLES
+from tillworks.sources import tables as table_source
 from tillworks.sources.archive import read_archived
 from tillworks.sources.database import SETTING_PREFIX, Database
 from tillworks.sources.memory import table_from_list
@@ -34,6 +40,19 @@ def slice_sizes(rows):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@pytest.fixture
+def fetches(monkeypatch):
+    """The plan of each fetch from the database."""
+    store, plans = table_source.materialize, []
+
+    def noted_store(rows, label):
+        plans.append(plan_of(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(table_source, "materialize", noted_store)
+    return plans
+
+
 def test_session_settings_win_over_the_environment(spark, monkeypatch):
     with pytest.raises(SettingsError):
         Database.from_settings(spark)
@@ -41,7 +60,7 @@ def test_session_settings_win_over_the_environment(spark, monkeypatch):
     monkeypatch.setenv("TILLWORKS_DB_URL", "jdbc:mysql://db.example/shop")
     monkeypatch.setenv("TILLWORKS_DB_USER", "clerk")
     monkeypatch.setenv("TILLWORKS_DB_PASSWORD", "made-up")
-    with support.settings(spark, {SETTING_PREFIX + "user": "auditor"}):
+    with session.settings(spark, {SETTING_PREFIX + "user": "auditor"}):
         database = Database.from_settings(spark)
     assert database.options == {"user": "auditor", "password": "made-up"}
     assert "made-up" not in repr(database)
@@ -85,6 +104,77 @@ def test_text_ids_are_sliced_without_losing_a_row(spark, database):
     assert len(slice_sizes(database.read("ids"))) == 4
 
 
+@pytest.mark.parametrize(
+    "key, column_type",
+    [
+        ("date_add(DATE '2020-01-01', int(id * id div 100))", "DATE"),
+        ("TIMESTAMP_NTZ '2020-05-01 00:00:00' + make_dt_interval(0, 0, 0, id * id)", "TIMESTAMP"),
+        ("id * id / 7", "DOUBLE"),
+        ("concat('C-', id * id, if(id % 9 = 0, chr(39), ''))", "VARCHAR(20)"),
+    ],
+    ids=["date", "time", "fraction", "text"],
+)
+def test_any_ordered_key_is_read_in_even_ranges(spark, database, key, column_type):
+    keys = spark.range(400).selectExpr(f"if(id = 0, NULL, {key}) AS id")
+    database.execute(f"CREATE TABLE ids (id {column_type})")
+    database.write(keys, "ids", "append")
+    rows = database.read("ids")
+    assert bag(rows) == bag(keys)
+    assert len(slice_sizes(rows)) == 4 and max(slice_sizes(rows)) <= 130
+
+
+def test_a_key_without_ranges_is_refused_rather_than_read_by_one_task(spark, database):
+    spark.range(9).selectExpr("id > 4 AS flag", "id").write.jdbc(database.url, "flags")
+    with pytest.raises(ValueError, match="name another key"):
+        table_from_database(spark, "flags")
+    assert table_from_database(spark, "flags", "id").count() == 9
+
+
+@pytest.mark.parametrize(
+    "condition, pushed",
+    [
+        ("customer_id = 7", r"\*EqualTo\(order_customer_id,7"),
+        ("order_date < TIMESTAMP_NTZ '2024-11-01'", r"\*LessThan\(order_date,2024"),
+        ("order_status = 'COMPLETE'", r"\*EqualTo\(order_status,COMPLETE"),
+    ],
+)
+def test_a_filter_reaches_the_database(spark, odd_shop, database, fetches, condition, pushed):
+    orders = read_archived(spark, odd_shop, "db_orders", DATABASE_TABLES["orders"])
+    columns = "order_id BIGINT, order_date TIMESTAMP, order_customer_id BIGINT"
+    database.execute(f"CREATE TABLE orders ({columns}, order_status VARCHAR(9000))")
+    database.write(orders, "orders", "append")
+    found, expected = (
+        bag(table_source.read_table(spark, s, "orders", condition.split()[0], where=F.expr(condition)))
+        for s in (database, odd_shop)
+    )
+    assert found == expected and re.search(pushed, fetches[0], re.IGNORECASE)
+
+
+def test_whole_shop_jobs_fetch_each_table_once(spark, odd_shop, database, fetches):
+    fill(database, odd_shop, *DATABASE_TABLES)
+    for job in (orphan_key_audit, database_to_export_folders):
+        assert_matches_sql(job(spark, database), job, odd_shop)
+    assert len(fetches) == len(DATABASE_TABLES)
+
+
+def test_rows_are_computed_once_for_a_write(spark, database):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    database.write(spark.range(10).mapInArrow(counted, "id bigint"), "ids")
+    assert computed.value == database.read("ids").count() == 10
+
+
+def test_any_table_can_be_extracted_by_id_range(spark, odd_shop, database):
+    fill(database, odd_shop, "customers")
+    rows = id_range_extract(spark, "customers", "customer_id", 8, 11)
+    assert dict(rows.select("customer_id", "slice_no").collect()) == {8: 0, 9: 0, 10: 1}
+
+
 def test_range_bounds_are_inclusive_and_filter(spark, odd_shop, database):
     fill(database, odd_shop, "orders")
     slices = dict(orders_id_range_extract(spark, 1, 68883).select("order_id", "slice_no").collect())

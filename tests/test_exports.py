@@ -1,19 +1,24 @@
 """What the exports leave on disk, and how they treat an existing target."""
 
 import json
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.support import bag, data_files, write_archive, write_text
+from tests.support import bag, data_files, plan_of, write_archive, write_text
 from tillworks.errors import TargetExistsError
-from tillworks.plans.exports import files
+from tillworks.plans.exports import counts, files
 from tillworks.plans.exports.counts import orders_per_customer_export
+from tillworks.plans.exports.dump import database_to_export_folders
 from tillworks.plans.text.logs import log_word_count_export
 from tillworks.schemas import TEXT, record
+from tillworks.session import settings as session_settings
 from tillworks.sources.memory import table_from_list
+from tillworks.storage import folders
 from tillworks.storage.folders import BYTE_ORDER_MARK, publish
 from tillworks.storage.workspace import materialize
 
@@ -37,28 +42,25 @@ def contents(folder):
     return {file: file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
 
 
-@pytest.mark.parametrize(
-    "file_format, options",
-    [("csv", {"quoteAll": True}), ("json", {}), ("orc", {}), ("parquet", {}), ("text", {})],
-)
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet", "text"])
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
 @given(rows=AWKWARD_ROWS)
 @example(rows=[("\ufeffa", "x"), ("\ufeffb", "x")])
-def test_text_survives_a_write_and_a_read(spark, file_format, options, rows):
+def test_text_survives_a_write_and_a_read(spark, file_format, rows):
     table = materialize(table_from_list(spark, rows, record(first=TEXT, second=TEXT)), "texts")
     if file_format == "text":
         table, rows = table.select("first"), [row[:1] for row in rows]
     if file_format == "csv":
         rows = [tuple(text or None for text in row) for row in rows]
-    assert bag(publish(table, None, file_format, **options)) == bag(rows)
+    assert bag(publish(table, None, file_format)) == bag(rows)
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
-@given(rows=AWKWARD_ROWS)
-def test_plain_csv_keeps_all_text_that_does_not_open_a_line_with_a_byte_order_mark(spark, rows):
-    rows = [(first.lstrip(BYTE_ORDER_MARK), second) for first, second in rows]
-    stored = publish(table_from_list(spark, rows), None, "csv")
-    assert bag(stored) == bag((first or None, second or None) for first, second in rows)
+def test_the_csv_jobs_keep_a_byte_order_mark_that_opens_their_file(spark, tmp_path):
+    order_id = BYTE_ORDER_MARK + "1"
+    shop = write_archive(tmp_path, order_files=[("a", f"{order_id}||7|COMPLETE")])
+    exported = files.completed_orders_to_csv(spark, shop)
+    assert bag(exported) == bag([(order_id, None, "7", "COMPLETE", "1")])
+    assert bag(files.order_statuses_from_csv(spark, shop)) == bag([(order_id, "COMPLETE")])
 
 
 @pytest.mark.parametrize(
@@ -116,7 +118,7 @@ def test_append_leaves_the_earlier_files_untouched(spark, orders, target):
 
 def test_csv_can_be_gathered_into_one_file_without_header(spark, orders, target):
     write_text(Path(orders), {"c": ['3|a,"b"||COMPLETE']})
-    files.completed_orders_to_csv(spark, orders, target, single_file=True)
+    files.completed_orders_to_csv(spark, orders, target, single_file=True, few_quotes=True)
     (file,) = data_files(target)
     assert sorted(file.read_text().splitlines()) == ["1,d,7,COMPLETE,1", '3,"a,""b""",,COMPLETE,1']
 
@@ -132,8 +134,8 @@ def test_json_lines_are_nested_objects(spark, tmp_path, target):
 def test_compaction_keeps_the_lines_and_the_source(spark, tmp_path, target, file_num):
     source = write_text(tmp_path / "many", {f"day-{n}": [f"{n}|x ", ""] for n in range(12)})
     before = contents(source)
-    counts = files.order_files_compaction(spark, source, target, file_num)
-    assert dict(counts.collect()) == {"": 12, **{f"{n}|x ": 1 for n in range(12)}}
+    lines = files.order_files_compaction(spark, source, target, file_num)
+    assert dict(lines.collect()) == {"": 12, **{f"{n}|x ": 1 for n in range(12)}}
     assert 1 <= len(data_files(target)) <= file_num
     assert contents(source) == before
 
@@ -145,3 +147,43 @@ def test_counts_are_written_by_descending_numeric_id(spark, tmp_path, target, fi
     written = [file.read_text() for file in data_files(target)]
     assert len(written) == file_num
     assert "".join(written) == "".join(f"{n}\t3\n" for n in reversed(range(20)))
+
+
+def test_runs_sorted_by_several_tasks_make_one_sorted_file(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(counts, "LINES_PER_RUN", 64)
+    shop = write_archive(tmp_path / "shop", db_orders=[(n, None, n**3) for n in range(-500, 500)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        orders_per_customer_export(spark, shop, target)
+    (file,) = data_files(target)
+    assert file.read_text() == "".join(f"{n**3}\t1\n" for n in reversed(range(-500, 500)))
+
+
+@pytest.mark.parametrize(
+    "job, spread_below",
+    [
+        (files.orders_in_one_file, "Scan"),
+        (orders_per_customer_export, r"Sort \[customer_id.*rangepartitioning\(customer_id[^,]*, 4\)"),
+    ],
+)
+def test_a_single_file_is_prepared_in_parallel(spark, odd_shop, monkeypatch, job, spread_below):
+    def noted_write(rows, *arguments):
+        plans.append(plan_of(rows))
+        write(rows, *arguments)
+
+    write, plans = folders.write_folder, []
+    for module in (folders, counts):
+        monkeypatch.setattr(module, "write_folder", noted_write)
+    job(spark, odd_shop)
+    assert re.search(f"Exchange SinglePartition.*{spread_below}", plans[0], re.DOTALL)
+    assert "Coalesce" not in plans[0]
+
+
+def test_a_dump_escapes_text_and_refuses_any_existing_folder(spark, tmp_path, target):
+    rows = [(1, datetime(2024, 9, 8, 0, 30, 0, 500), None, "a|\\N\r\n"), (2, None, 7, "")]
+    shop = write_archive(tmp_path / "shop", db_orders=[*rows, (3,)])
+    database_to_export_folders(spark, shop, target, ["orders:order_id:2:1:2"])
+    lines = ["1|2024-09-08 00:30:00.000500|\\N|a\\|\\\\N\\r\\n", "2|\\N|7|"]
+    assert [file.read_text().splitlines() for file in data_files(target)] == [lines]
+    with pytest.raises(TargetExistsError):
+        database_to_export_folders(spark, shop, target)
+    assert [folder.name for folder in Path(target).iterdir()] == ["orders"]

@@ -1,7 +1,7 @@
 """The models find planted structure, and beat simple baselines on data that they never saw."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -9,11 +9,14 @@ import pytest
 
 from tests.support import bag, listed, query, sample_archive, write_archive
 from tillworks.operators.forecasting import forecast_demand
-from tillworks.operators.tastes import by_broadcast, by_joins
+from tillworks.operators.tastes import search
+from tillworks.operators.tastes.model import AXES, Tastes
 from tillworks.plans.models.forecast import demand_forecast_backtest, department_demand_forecast
 from tillworks.plans.models.recommendations import product_recommendations, recommendation_backtest
+from tillworks.plans.models.repurchase import customer_repurchase_prediction
 from tillworks.plans.models.segments import MEASURES, customer_segments
 from tillworks.sources.memory import table_from_list
+from tillworks.storage.workspace import materialize
 
 PURCHASES = """
     SELECT DISTINCT order_customer_id, order_item_product_id
@@ -83,7 +86,7 @@ def test_the_backtest_counts_the_hits_of_each_place(spark):
     assert bag(recommendation_backtest(spark, archive)) == bag((p, made[p], hits[p]) for p in made)
 
 
-def test_both_ways_give_the_same_scores_and_find_each_customers_shelf(spark):
+def test_recommendations_find_each_customers_shelf(spark):
     draw = np.random.default_rng(0)
     pairs = [
         (2**40 + customer, 100 * (customer % 40) + int(product))
@@ -92,19 +95,45 @@ def test_both_ways_give_the_same_scores_and_find_each_customers_shelf(spark):
     ]
     pairs += [(7, product) for product in sorted({product for _, product in pairs})[1:]]
     history = table_from_list(spark, pairs).toDF("customer_id", "product_id")
-    sent = sorted(by_broadcast.recommend(history, 3).collect())
-    joined = sorted(by_joins.recommend(history, 3, tile_edge=100).collect())
-    assert [row.score for row in joined] == pytest.approx([row.score for row in sent], abs=1e-5)
-    for rows in (sent, joined):
-        assert_well_formed(rows, pairs, 3)
-        own_shelf = [(row.customer_id - 2**40) % 40 == row.product_id // 100 for row in rows]
-        assert np.mean(own_shelf) > 0.99
+    rows = search.recommend(history, 3).collect()
+    assert_well_formed(rows, pairs, 3)
+    assert np.mean([(row.customer_id - 2**40) % 40 == row.product_id // 100 for row in rows]) > 0.99
+
+
+def test_the_search_equals_brute_force_and_settles_customers_early(spark, monkeypatch):
+    monkeypatch.setattr(search, "PRODUCTS_PER_PASS", 200)
+    monkeypatch.setattr(search, "PRODUCTS_PER_TILE", 16)
+    monkeypatch.setattr(search, "CUSTOMERS_PER_TILE", 7)
+    # Small whole numbers give many equal scores. Customer 0 has no taste, and 1 owns nearly all.
+    draw = np.random.default_rng(0)
+    tastes, offers = (np.pad(draw.integers(-2, 3, (n, 3)), ((0, 0), (0, AXES - 3))) for n in (60, 600))
+    tastes[0], offers = 0, offers * draw.choice([1.0, 4.0, 16.0], (600, 1))
+    owned = draw.random((60, 600)) < 0.1
+    owned[1] = np.arange(600) > 2
+    tables = [table_from_list(spark, enumerate((1.0 * m).tolist())) for m in (tastes, offers)]
+    model = Tastes(tables[0].toDF("customer_id", "taste"), tables[1].toDF("product_id", "taste"))
+    bought = table_from_list(spark, map(tuple, np.argwhere(owned).tolist()))
+    sizes = defaultdict(list)
+
+    def store(rows, label):
+        stored = materialize(rows, label)
+        sizes[label].append(stored.count())
+        return stored
+
+    found = search.best_unbought(model, bought.toDF("customer_id", "product_id"), 5, store)
+    expected = [
+        (customer, place, product, float(scores[product]) + 0)
+        for customer, scores in enumerate(tastes @ offers.T)
+        for place, product in enumerate(
+            sorted(np.flatnonzero(~owned[customer]).tolist(), key=lambda p: -scores[p])[:5], 1
+        )
+    ]
+    assert sorted(listed(found)) == expected
+    assert len(sizes["picks"]) > 2 and sizes["picks"][1] < 10
 
 
-@pytest.mark.parametrize("max_products", [100, -1], ids=["by_broadcast", "by_joins"])
 @pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
-def test_recommendations_from_next_to_nothing(spark, request, monkeypatch, shop, max_products):
-    monkeypatch.setattr(by_broadcast, "MAX_PRODUCTS", max_products)
+def test_recommendations_from_next_to_nothing(spark, request, shop):
     archive = request.getfixturevalue(shop)
     rows = product_recommendations(spark, archive).collect()
     assert_well_formed(rows, query(archive, PURCHASES.format(comparison="<")), 10)
@@ -150,6 +179,20 @@ def test_one_bulk_order_moves_the_flat_mean_but_not_the_forecast(spark):
         assert (row.item_forecast, row.flat_mean) == (pytest.approx(100, 0.05), 200)
 
 
+def test_a_lasting_rise_counts_in_full(spark):
+    days = [(1, FORECAST_START + timedelta(t), 1000 if t >= -25 else 100) for t in range(-300, 0)]
+    demand = table_from_list(spark, days).toDF("department_id", "day", "items")
+    for row in forecast_demand(demand, FORECAST_START, 28).collect():
+        assert row.flat_mean == 175 and row.item_forecast > 2 * row.flat_mean
+
+
+def test_a_department_that_sells_on_one_weekday_is_not_taken_for_spikes(spark):
+    days = [(1, FORECAST_START + timedelta(t), 5000) for t in range(-280, 0, 7)]
+    demand = table_from_list(spark, days).toDF("department_id", "day", "items")
+    (row,) = forecast_demand(demand, FORECAST_START, 1).collect()
+    assert row.item_forecast == pytest.approx(5000, 0.05)
+
+
 def checked_forecast(spark, archive):
     """The forecast's rows, checked for their days and flat means, and the true demand."""
     demand = Counter({(department, day): n for department, day, n in query(archive, DEMAND)})
@@ -193,3 +236,30 @@ def test_days_from_the_start_on_are_not_learned_from(spark):
 def test_forecast_from_next_to_nothing(spark, odd_shop, empty_shop):
     assert checked_forecast(spark, odd_shop)[0]
     assert not checked_forecast(spark, empty_shop)[0]
+
+
+def test_repurchase_chances_beat_the_best_constant_on_later_orders(spark):
+    archive = sample_archive("sf0.1")
+    records = query(
+        archive,
+        """SELECT order_customer_id, count_if(order_date < '2024-11-01') AS order_num,
+                  max(order_date) FILTER (order_date < '2024-11-01'),
+                  bool_or(order_date::DATE BETWEEN '2024-11-01' AND '2024-12-30')
+           FROM db_orders WHERE order_customer_id IS NOT NULL
+           GROUP BY ALL HAVING order_num > 0 ORDER BY ALL""",
+    )
+    rows = sorted(customer_repurchase_prediction(spark, archive).collect())
+    assert [row[:3] for row in rows] == [record[:3] for record in records]
+    outcomes = np.array([record[3] for record in records], float)
+    assert np.mean((outcomes - [row.probability for row in rows]) ** 2) <= 0.85 * outcomes.var()
+
+
+def test_repurchase_chances_ignore_later_orders_and_need_no_examples(spark, tmp_path, empty_shop):
+    earlier = [(n, datetime(2024, 10, 1 + n), n % 3) for n in range(9)]
+    shops = {"earlier": earlier, "all": [*earlier, (9, datetime(2024, 11, 1), 0), (10, None, 5)]}
+    first, second = (
+        bag(customer_repurchase_prediction(spark, write_archive(tmp_path / name, db_orders=orders)))
+        for name, orders in shops.items()
+    )
+    assert first == second and len(first) == 3
+    assert customer_repurchase_prediction(spark, empty_shop).isEmpty()

@@ -6,14 +6,14 @@ from tillworks.plans.audits import reconciliation
 from tillworks.plans.baskets import affinity
 from tillworks.plans.estimates import customers as customer_estimates
 from tillworks.plans.estimates import words as word_estimates
-from tillworks.plans.exports import counts, database, files
-from tillworks.plans.loads import bulk, facts, ledger
+from tillworks.plans.exports import counts, database, dump, files
+from tillworks.plans.loads import bulk, facts, history, ledger
 from tillworks.plans.loads import orders as order_loads
-from tillworks.plans.models import forecast, recommendations, segments
+from tillworks.plans.models import forecast, recommendations, repurchase, segments
 from tillworks.plans.records import catalog, folders, lists, order_items, roster
 from tillworks.plans.records import orders as order_records
-from tillworks.plans.reports import customers, departments, orders
-from tillworks.plans.text import documents, logs
+from tillworks.plans.reports import cohorts, customers, departments, orders
+from tillworks.plans.text import activity, documents, logs
 from tillworks.streaming import customers as customer_streams
 from tillworks.streaming import logs as log_streams
 from tillworks.streaming import order_items as item_streams
@@ -28,6 +28,7 @@ JOBS = (
     customers.top_customers_by_spend,
     customers.customer_department_spend,
     customers.customers_without_completed_orders,
+    cohorts.customer_cohort_retention,
     departments.department_summary,
     departments.sales_per_department,
     departments.categories_per_department,
@@ -58,6 +59,8 @@ JOBS = (
     logs.log_word_count,
     logs.log_word_count_export,
     logs.top_log_words,
+    activity.user_log_sessions,
+    activity.product_cart_conversion,
     documents.document_lines,
     files.publish_orders,
     files.publish_completed_orders,
@@ -68,14 +71,18 @@ JOBS = (
     files.orders_to_nested_json,
     files.export_schema_report,
     files.order_files_compaction,
+    files.orders_in_one_file,
     counts.orders_per_customer_export,
     database.completed_orders_to_database,
     database.table_from_database,
+    database.id_range_extract,
     database.orders_id_range_extract,
+    dump.database_to_export_folders,
     bulk.bulk_load_exports,
     bulk.export_line_quarantine,
     order_loads.orders_upsert,
     order_loads.orders_month_refresh,
+    history.order_version_history,
     facts.order_item_fact_table,
     ledger.update_customer_summary,
     export_audits.export_file_inventory,
@@ -92,6 +99,7 @@ JOBS = (
     affinity.frequent_product_sets,
     affinity.product_copurchase_rank,
     segments.customer_segments,
+    repurchase.customer_repurchase_prediction,
     recommendations.product_recommendations,
     recommendations.recommendation_backtest,
     forecast.department_demand_forecast,

@@ -30,7 +30,7 @@ def parse_lines(
     broken = _first_null(layout.names)
     message = F.format_string("missing or unreadable %s in line: %s", broken, "value")
     return (
-        _computed_once(_split(lines), *_values(layout))
+        computed_once(_split(lines), *_values(layout))
         .where(F.when(broken.isNull(), True).otherwise(F.raise_error(message)))
         .select(*layout.names, *keep)
     )
@@ -47,26 +47,26 @@ def validate_lines(lines: DataFrame, layout: StructType) -> DataFrame:
         .when(F.size("_fields") != len(layout), "field_count")
         .otherwise(_first_null([field.name for field in layout if field.dataType != TEXT]))
     )
-    records = _computed_once(_split(lines), *_values(layout))
+    records = computed_once(_split(lines), *_values(layout))
     return records.withColumn("reason", reason).drop("_fields")
 
 
 def identified_lines(lines: DataFrame) -> DataFrame:
     """The lines whose first field is a readable integer, with that number as `record_id`."""
     record_id = read_as(first_field("value"), INTEGER).alias("record_id")
-    return _computed_once(lines, record_id).where("record_id IS NOT NULL")
+    return computed_once(lines, record_id).where("record_id IS NOT NULL")
 
 
-def latest_records(lines: DataFrame, layout: StructType) -> DataFrame:
+def latest_records(lines: DataFrame, layout: StructType, per_file: bool = False) -> DataFrame:
     """One typed record per id, from its latest line, with the `file_name` that this came in.
 
     File names sort by delivery. So of the lines with all fields and that readable id, the one with
     the greatest file name wins, and within a file the greatest line. Each task passes on one line
-    per id, and only the winners are parsed in full.
+    per id, and only the winners are parsed in full. With `per_file`, each file has its winner.
     """
     winners = (
         identified_lines(lines.where(has_fields("value", len(layout))))
-        .groupBy("record_id")
+        .groupBy(["record_id", "file_name"] if per_file else ["record_id"])
         .agg(F.max(F.struct("file_name", "value")).alias("line"))
         .select("line.*")
     )
@@ -84,7 +84,7 @@ def cut_loosely(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return _computed_once(lines, split_fields("value").alias("_fields"))
+    return computed_once(lines, split_fields("value").alias("_fields"))
 
 
 def _values(layout: StructType) -> list[Column]:
@@ -94,7 +94,7 @@ def _values(layout: StructType) -> list[Column]:
     ]
 
 
-def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
     """Add columns through a generator of exactly one row, which later filters cannot move below.
 
     Below a plain projection, a filter computes a column anew for each time that it mentions it.
