@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.columns import pinned, row_key, terms_of, text_or_empty, without_rows
 from tillworks.operators.joins import lookup
+from tillworks.operators.narrowing import probably_among
 from tillworks.storage.workspace import materialize, scratch_tables
 
-# The most rows of the Bloom filter that is sent to every task, whatever the benchmark's size.
-FILTER_BLOCKS = 2**21
-FILTER_BITS_PER_SEED = 3
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -107,7 +104,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
         items = store(items.withColumn("item", F.xxhash64("item_id", "terms")), "items")
         item_seeds = store(_seeds(items, "item", seeds).toDF("item", "at", "seed"), "item-seeds")
         all_seeds = _seeds(pinned(texts, terms=_hashed_terms()), "row_key", seeds)
-        likely = store(_probably_among(all_seeds, item_seeds), "likely-seeds")
+        # The corpus has several seeds per word. Nearly all go in the task that made them.
+        likely = store(probably_among(all_seeds, item_seeds, "seed"), "likely-seeds")
         regions = store(_regions(lookup(likely, item_seeds, "seed", "inner"), seeds), "regions")
         excerpts = store(_excerpts(lookup(texts, regions, "row_key", "inner")), "excerpts")
         return materialize(_verify(lookup(excerpts, items, "item", "inner"), seeds), "overlaps")
@@ -129,23 +127,6 @@ def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
     return placed.select(key, "position", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def _probably_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose seed is wanted, and few others, by a blocked Bloom filter of fixed size.
-
-    The corpus has several seeds per word. This drops nearly all of them in the task that made them.
-    """
-    block = F.pmod("seed", F.lit(FILTER_BLOCKS)).alias("block")
-    shifts = (f"int(shiftright(seed, {58 - 6 * n}) & 63)" for n in range(FILTER_BITS_PER_SEED))
-    own_bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
-    blocks = wanted.groupBy(block).agg(F.bit_or(own_bits).alias("bits"))
-    return (
-        seeds.select("*", block)
-        .join(F.broadcast(blocks), "block")
-        .where(F.col("bits").bitwiseAND(own_bits) == own_bits)
-        .select(*seeds.columns)
-    )
-
-
 def _regions(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """For each document, the stretch around the hits of each alignment with an item."""
     shift = (F.col("position") - F.col("at")).alias("shift")

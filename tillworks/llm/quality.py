@@ -49,7 +49,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.17
     max_word_distance: float = 0.25
     min_histogram_words: int = 80
     chance_factor: float = 2.0

@@ -21,6 +21,9 @@ SLOTS = 4096
 TOLERANCE = 0.002
 SLOT_MAP = record(virtual_slot=SMALL_INTEGER, shard=SMALL_INTEGER)
 
+# A slot's bytes and its number.
+Slot = tuple[int, int]
+
 
 class SlotMap:
     """The stored history of which shard holds each virtual slot."""
@@ -114,29 +117,35 @@ def _balanced(owners: Sequence[int | None], slot_bytes: Sequence[int], shards: i
             put(slot, shard)
     for slot in sorted(homeless, key=lambda slot: -slot_bytes[slot]):
         put(slot, loads.index(min(loads)) if slot_bytes[slot] else slot % shards)
-    while move := _best_move(held, loads):
-        giver, index, taker = move
-        moved_bytes, slot = held[giver].pop(index)
-        loads[giver] -= moved_bytes
-        put(slot, taker)
+    while moves := _best_trade(held, loads):
+        for (moved_bytes, slot), giver, taker in moves:
+            held[giver].remove((moved_bytes, slot))
+            loads[giver] -= moved_bytes
+            put(slot, taker)
     placed = sorted((slot, shard) for shard in range(shards) for _, slot in held[shard])
     return [shard for _, shard in placed]
 
 
-def _best_move(
-    held: Sequence[Sequence[tuple[int, int]]], loads: list[int]
-) -> tuple[int, int, int] | None:
-    """The fullest shard with a slot that brings it closer to the emptiest, that slot, and the latter.
+def _best_trade(held: Sequence[list[Slot]], loads: list[int]) -> list[tuple[Slot, int, int]]:
+    """Moves of a slot from shard to shard that bring the fullest one that can closer to the emptiest.
 
-    Every move lowers the sum of the squared loads, so the moves come to an end.
+    It gives a slot, or else swaps one for a smaller. Every trade lowers the sum of the squared
+    loads, so the trades come to an end.
     """
     taker = loads.index(min(loads))
     for giver in sorted(range(len(loads)), key=lambda shard: -loads[shard]):
-        gap, slots = loads[giver] - loads[taker], held[giver]
+        gap = loads[giver] - loads[taker]
         if gap <= TOLERANCE * sum(loads) / len(loads):
             break
-        middle = bisect_left(slots, (gap / 2,))
-        useful = [n for n in (middle - 1, middle) if 0 <= n < len(slots) and 0 < slots[n][0] < gap]
-        if useful:
-            return giver, min(useful, key=lambda n: abs(2 * slots[n][0] - gap)), taker
-    return None
+        if given := _nearest(held[giver], gap / 2, gap / 2):
+            return [(given, giver, taker)]
+        for returned in held[taker]:
+            if given := _nearest(held[giver], returned[0] + gap / 2, gap / 2):
+                return [(given, giver, taker), (returned, taker, giver)]
+    return []
+
+
+def _nearest(slots: list[Slot], wanted_bytes: float, within: float) -> Slot | None:
+    middle = bisect_left(slots, (wanted_bytes,))
+    misses = {abs(slot[0] - wanted_bytes): slot for slot in slots[max(middle - 1, 0) : middle + 1]}
+    return misses[min(misses)] if min(misses) < within else None
