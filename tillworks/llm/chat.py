@@ -95,7 +95,7 @@ def _conversations(turns: DataFrame) -> DataFrame:
 
 
 def _spread_long(conversations: DataFrame) -> DataFrame:
-    """Deal out the examples of long conversations, whose size grows with the square of the turns."""
+    """Deal out the examples of long conversations, which grow with the square of the turns."""
     is_long = F.size("counts") > EXAMPLES_PER_TASK
     first = F.explode(F.sequence(F.lit(1), F.size("counts"), F.lit(EXAMPLES_PER_TASK)))
     shares = (

@@ -157,11 +157,11 @@ def _verify(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         allowed=F.when(F.size("terms") >= seeds.window, seeds.substitutions).otherwise(0),
     )
     passes = "size(array_remove(slice(equal, n + 1, width), false)) >= width - allowed"
-    windows = F.expr(f"filter(sequence(0, size(equal)), n -> n + width <= size(equal) AND {passes})")
+    windows = f"filter(sequence(0, size(equal)), n -> n + width <= size(equal) AND {passes})"
     return (
-        pinned(compared, windows=windows)
+        pinned(compared, windows=F.expr(windows))
         .where(F.size("windows") > 0)
-        .withColumns({"first": F.array_min("windows"), "stop": F.expr("array_max(windows) + width")})
+        .selectExpr("*", "array_min(windows) AS first", "array_max(windows) + width AS stop")
         .selectExpr(
             "row_key",
             "item_id",

@@ -49,7 +49,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` is the table of every training `token` with its `count`; it grows with the corpus."""
+    """A trained model. The table `counts` holds every `token` seen, so it grows with the corpus."""
 
     counts: DataFrame
     total_tokens: int

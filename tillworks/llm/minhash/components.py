@@ -8,7 +8,7 @@ from tillworks.storage.workspace import Store
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """Each linked `node` with its `root`, the smallest node it reaches; roots themselves get no row.
+    """Each linked `node` with its `root`, the smallest node it reaches; roots get no row.
 
     Edges point from the larger node to the smaller. In a pass, each node jumps to the smallest
     parent of its smallest parent and hooks its other parents there, which halves every path. The

@@ -125,7 +125,7 @@ def _thin_crowds(
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Replace each `component` by its root. No id is frequent here: it has a row per band at most."""
+    """Replace each `component` by its root. No id is hot here: it has a row per band at most."""
     joined = rows.join(roots.toDF("component", "root"), "component", "left")
     return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
 

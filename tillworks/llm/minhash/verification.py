@@ -100,7 +100,8 @@ def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
     bounds = group_bounds(cells[lefts])
     for start, end in runs_of_about(np.add.reduceat(counts, bounds[:-1]), PAIRS_AT_ONCE):
         part = slice(bounds[start], bounds[end])
-        left, right = np.repeat(lefts[part], counts[part]), rights[ranges(first[part], counts[part])]
+        left = np.repeat(lefts[part], counts[part])
+        right = rights[ranges(first[part], counts[part])]
         apart = components[left] != components[right]
         yield left[apart], right[apart]
 

@@ -32,7 +32,7 @@ class Stock:
         return int(np.flatnonzero(self.counts[: gap + 1]).max(initial=0))
 
     def complement(self, gap: int) -> Pattern:
-        """The fewest pieces, three at most, that fill the gap exactly; none if there are no such."""
+        """The fewest pieces, three at most, that fill the gap exactly, if any do."""
         return next(filter(None, (self._parts(gap, count) for count in (1, 2, 3))), ())
 
     def consume(self, pattern: Pattern) -> int:

@@ -44,7 +44,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `length`, its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """Each sequence with its `length` and `ids`, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
@@ -80,6 +80,7 @@ def _ranked_by_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame
         .withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), "shares"))
     )
     through = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
-    earlier = dealt.groupBy("length", "share").count().withColumn("earlier", through - F.col("count"))
+    shares = dealt.groupBy("length", "share").count()
+    earlier = shares.withColumn("earlier", through - F.col("count"))
     own = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece")) - 1
     return dealt.join(earlier, ["length", "share"]).withColumn("rank", F.col("earlier") + own)

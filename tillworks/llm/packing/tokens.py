@@ -20,7 +20,7 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 CACHED_WORDS = 2**22
 CACHED_TOKENS = 2**24
 # Tells apart tokenizers that see only words from those that also see the space around them.
-SPACING_PROBE = " One, two's\tthree\n\n4  fünf\x0b́six\x0c7.\r\n"
+SPACING_PROBE = " One, two's\tthree\n\n4  fünf\x0b\u0301six\x0c7.\r\n"
 
 
 def token_pieces(
@@ -74,8 +74,8 @@ class Encoder:
         new = missed[first]
         places[missed] = self._remember(*self._ask(words.spelled(new)))[which]
         # Two new words may compete for a slot; its hash and its place must come from the same one.
-        winners = new[np.unique(slots[new], return_index=True)[1]]
-        self._hashes[slots[winners]], self._places[slots[winners]] = hashes[winners], places[winners]
+        taken, winners = np.unique(slots[new], return_index=True)
+        self._hashes[taken], self._places[taken] = hashes[new[winners]], places[new[winners]]
         return places
 
     def _remember(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     """
     reply = F.struct("n_turns", trainable_text().alias("text"))
     turns = read_turns(F.when(F.col("is_last"), F.col("text")))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = examples.select(
         "conv_id", reply.alias("reply"), lines.alias("lines"), F.length("text").alias("chars")
     )
@@ -62,7 +62,8 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
 
 def payload_index(records: DataFrame) -> DataFrame:
     """The size and SHA-1 of each archived record's payload; for a revisit, of its response's."""
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    digests = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     described = materialize(records.withColumns(digests).drop("payload"), "payloads")
     return resolve_revisits(described, *digests).select(
         "page_id", *digests, "record_type", "refers_to", "url", "segments", "status"

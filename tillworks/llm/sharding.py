@@ -127,10 +127,10 @@ def _balanced(owners: Sequence[int | None], slot_bytes: Sequence[int], shards: i
 
 
 def _best_trade(held: Sequence[list[Slot]], loads: list[int]) -> list[tuple[Slot, int, int]]:
-    """Moves of a slot from shard to shard that bring the fullest one that can closer to the emptiest.
+    """The moves, as slot, giver and taker, that bring a full shard closer to the emptiest.
 
-    It gives a slot, or else swaps one for a smaller. Every trade lowers the sum of the squared
-    loads, so the trades come to an end.
+    The fullest shard that can gives a slot, or else swaps one for a smaller. Every trade lowers the
+    sum of the squared loads, so the trades come to an end.
     """
     taker = loads.index(min(loads))
     for giver in sorted(range(len(loads)), key=lambda shard: -loads[shard]):

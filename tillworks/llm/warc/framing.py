@@ -43,7 +43,8 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]
 
 def number(field: str | None) -> int | None:
     """A field's value as a 64-bit integer, if it is one."""
-    return int(field) if field and NUMBER.fullmatch(field) and -(2**63) <= int(field) < 2**63 else None
+    is_number = field and NUMBER.fullmatch(field)
+    return int(field) if is_number and -(2**63) <= int(field) < 2**63 else None
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:

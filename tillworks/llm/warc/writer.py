@@ -50,7 +50,7 @@ class ArchiveLayout:
 
     def __post_init__(self) -> None:
         if not 0 < self.segment_bytes <= min(self.file_bytes, MAX_SEGMENT_BYTES):
-            raise ValueError(f"a segment must fit a file and have at most {MAX_SEGMENT_BYTES} bytes")
+            raise ValueError(f"a segment must fit both a file and {MAX_SEGMENT_BYTES} bytes")
 
 
 def write_archives(
