@@ -143,9 +143,10 @@ def test_a_filter_reaches_the_database(spark, odd_shop, database, fetches, condi
     columns = "order_id BIGINT, order_date TIMESTAMP, order_customer_id BIGINT"
     database.execute(f"CREATE TABLE orders ({columns}, order_status VARCHAR(9000))")
     database.write(orders, "orders", "append")
+    column, where = condition.split()[0], F.expr(condition)
     found, expected = (
-        bag(table_source.read_table(spark, s, "orders", condition.split()[0], where=F.expr(condition)))
-        for s in (database, odd_shop)
+        bag(table_source.read_table(spark, source, "orders", column, where=where))
+        for source in (database, odd_shop)
     )
     assert found == expected and re.search(pushed, fetches[0], re.IGNORECASE)
 

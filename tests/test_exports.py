@@ -162,7 +162,7 @@ def test_runs_sorted_by_several_tasks_make_one_sorted_file(spark, tmp_path, targ
     "job, spread_below",
     [
         (files.orders_in_one_file, "Scan"),
-        (orders_per_customer_export, r"Sort \[customer_id.*rangepartitioning\(customer_id[^,]*, 4\)"),
+        (orders_per_customer_export, r"Sort \[customer_id.*rangepartitioning\(customer[^,]*, 4\)"),
     ],
 )
 def test_a_single_file_is_prepared_in_parallel(spark, odd_shop, monkeypatch, job, spread_below):

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, shuffled_rows
 from tillworks.operators.joins import LOOKUP_KINDS, SALT, HotKeys, lookup
-from tillworks.operators.narrowing import MAX_RANGES, in_key_ranges, probably_among
+from tillworks.operators.narrowing import MAX_RANGES, in_key_ranges, probably_among, sparse_lookup
 from tillworks.session import settings
 from tillworks.sizing import fits_broadcast
 from tillworks.sources.memory import table_from_list
@@ -90,6 +90,15 @@ def test_a_batch_of_any_size_narrows_the_history(spark, step):
         assert narrowed.count() < batch.count() + 1000
 
 
+@pytest.mark.parametrize("how", LOOKUP_KINDS)
+def test_a_sparse_lookup_equals_a_plain_join_and_shuffles_only_matches(spark, as_if_large, how):
+    rows = spark.range(10_000).selectExpr("int(nullif(id, 5)) AS key", "-id AS value")
+    table = spark.range(0, 20_000, 100).selectExpr("id AS key", "'found' AS name")
+    joined = sparse_lookup(rows, table, "key", how)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+    assert shuffled_rows(joined) < 1000
+
+
 def test_a_few_ranges_hold_all_ids_and_leave_out_the_wide_gaps(spark):
     ids = [-(2**63), -5, 0, *range(1000, 1100), *(3**n for n in range(7, 39)), 2**63 - 1]
     batch = table_from_list(spark, [None, *ids])

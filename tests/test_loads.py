@@ -130,7 +130,7 @@ def test_many_small_batches_never_rewrite_a_large_base(spark, target):
     assert dict(table.read().groupBy(F.col("name") == "").count().collect()) == {1: 59, 0: 49_941}
 
 
-def test_a_batch_shuffles_only_the_history_that_concerns_it(spark, target, as_if_large, monkeypatch):
+def test_a_batch_shuffles_only_the_history_near_it(spark, target, as_if_large, monkeypatch):
     def merge(*span):
         orders = spark.range(*span).selectExpr("id AS order_id", "id div 2 AS customer_id")
         ledger.merge(orders, orders.selectExpr("order_id", "order_id product_id", "1 subtotal"))

@@ -106,11 +106,11 @@ def test_the_search_equals_brute_force_and_settles_customers_early(spark, monkey
     monkeypatch.setattr(search, "CUSTOMERS_PER_TILE", 7)
     # Small whole numbers give many equal scores. Customer 0 has no taste, and 1 owns nearly all.
     draw = np.random.default_rng(0)
-    tastes, offers = (np.pad(draw.integers(-2, 3, (n, 3)), ((0, 0), (0, AXES - 3))) for n in (60, 600))
+    tastes, offers = (draw.integers(-2, 3, (n, 3)) @ np.eye(3, AXES) for n in (60, 600))
     tastes[0], offers = 0, offers * draw.choice([1.0, 4.0, 16.0], (600, 1))
     owned = draw.random((60, 600)) < 0.1
     owned[1] = np.arange(600) > 2
-    tables = [table_from_list(spark, enumerate((1.0 * m).tolist())) for m in (tastes, offers)]
+    tables = [table_from_list(spark, enumerate(matrix.tolist())) for matrix in (tastes, offers)]
     model = Tastes(tables[0].toDF("customer_id", "taste"), tables[1].toDF("product_id", "taste"))
     bought = table_from_list(spark, map(tuple, np.argwhere(owned).tolist()))
     sizes = defaultdict(list)

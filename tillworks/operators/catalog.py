@@ -92,10 +92,11 @@ class ExportedCatalog:
         Sales, categories and departments are stacked, so one aggregation replaces two joins.
         """
         categories = self._shelves().selectExpr("department_id", "lines AS category_num").dropna()
+        listed = self.departments.select("department_id").dropna()
         return (
             self._placed(product_sales)
             .unionByName(categories, allowMissingColumns=True)
-            .unionByName(self.departments.select("department_id").dropna(), allowMissingColumns=True)
+            .unionByName(listed, allowMissingColumns=True)
             .groupBy("department_id")
             .agg(
                 F.zeroifnull(F.sum("category_num")).alias("category_num"),

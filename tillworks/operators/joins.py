@@ -3,7 +3,7 @@
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,6 +46,12 @@ def lookup(
     return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop(SALT)
 
 
+def key_digest(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys that stays the same in a table where they have other types."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table, null included, that would overload a task, and how to salt them.
@@ -58,14 +64,17 @@ class HotKeys:
     pieces: str | None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Look for hot keys, in one pass over the key columns."""
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> "HotKeys":
+        """Look for hot keys in one pass. Keys that are costly to `derive` come from the sample."""
         partitions = shuffle_partitions(rows)
         most = HOT_KEYS_PER_PARTITION * partitions
-        # The cast gives a key the same digest on the other side of the join, whatever its type.
-        types = dict(rows.dtypes)
-        digest = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-        sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+        sample = derive(rows.sample(SAMPLE_FRACTION, seed=0))
+        digest = key_digest(sample, keys)
         counts = sample.groupBy(F.expr(digest).alias("digest")).count()
         hot = (
             counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())

@@ -1,11 +1,15 @@
 """Filters that keep the rows of a large table that may match a batch, without shuffling it."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import key_digest, lookup
+from tillworks.sizing import fits_broadcast
+
 # The most rows of the Bloom filter that is sent to every task. They hold 64 bits each, and let one
 # row in a hundred pass wrongly when the batch has ten million keys.
 FILTER_BLOCKS = 2**21
@@ -16,17 +20,24 @@ STRETCHES_PER_DOUBLING = 64
 
 
 def probably_among(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """All rows whose keys, of the same types, are in the batch, and few others.
+    """All rows whose keys are in the batch, and few others.
 
     This is a blocked Bloom filter. Its size is fixed, so a larger batch only lets more rows pass.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    block = F.expr(f"pmod({digest}, {FILTER_BLOCKS})")
-    shifts = (f"int(shiftright({digest}, {58 - 6 * n}) & 63)" for n in range(BITS_PER_KEY))
-    own_bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
-    blocks = batch.groupBy(block.alias("_block")).agg(F.bit_or(own_bits).alias("_bits"))
-    is_marked = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(own_bits) == own_bits)
-    return rows.join(F.broadcast(blocks), is_marked, "left_semi")
+    return _filtered(rows, batch, keys, "left_semi")
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A `lookup` in a stored table that few rows match. The other rows are spared the shuffle.
+
+    Left and anti joins read `rows` twice for this, unless the table can be broadcast.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, key, how)
+    joined = lookup(probably_among(rows, table, key), table, key, how, origin=rows)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(_filtered(rows, table, [key], "left_anti"), allowMissingColumns=True)
 
 
 def in_key_ranges(batch: DataFrame, key: str) -> Column:
@@ -41,3 +52,13 @@ def in_key_ranges(batch: DataFrame, key: str) -> Column:
     cuts = sorted({0, *widest[: MAX_RANGES - 1], len(spans)})
     ranges = (F.col(key).between(spans[a][0], spans[b - 1][1]) for a, b in pairwise(cuts))
     return reduce(Column.__or__, ranges, F.lit(False))
+
+
+def _filtered(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    digest = key_digest(rows, keys)
+    block = F.expr(f"pmod({digest}, {FILTER_BLOCKS})")
+    shifts = (f"int(shiftright({digest}, {58 - 6 * n}) & 63)" for n in range(BITS_PER_KEY))
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
+    blocks = batch.groupBy(block.alias("_block")).agg(F.bit_or(own_bits).alias("_bits"))
+    is_marked = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(blocks), is_marked, how)

@@ -78,7 +78,8 @@ def _visits(lines: DataFrame) -> DataFrame:
 def _purchase_days(spark: SparkSession, source: TableSource) -> DataFrame:
     orders = read_table(spark, source, "orders", "order_id", "customer_id", "order_date")
     items = read_table(spark, source, "order_items", "order_id", "product_id")
-    return purchases(items, orders.withColumn("day", day_of("order_date"))).select(*VISIT).distinct()
+    bought = purchases(items, orders.withColumn("day", day_of("order_date")))
+    return bought.select(*VISIT).distinct()
 
 
 def _followed_by_order(visits: DataFrame, purchase_days: DataFrame, days: int) -> DataFrame:

@@ -72,9 +72,11 @@ class VersionedTable:
         if not folders:
             return self._scan()
         nearby = in_key_ranges(batch, columns[0])
-        return self._combine(
-            folders, lambda *names: probably_among(self._scan(*names).where(nearby), batch, *columns)
-        )
+
+        def scan(*names: str) -> DataFrame:
+            return probably_among(self._scan(*names).where(nearby), batch, *columns)
+
+        return self._combine(folders, scan)
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -86,11 +88,12 @@ class VersionedTable:
         live = self.live_folders(before=version + 1)
         if folders := self._due_for_merging(live):
             merged = self._combine(folders, self._scan).repartitionByRange(self.schema.names[0])
-            self._write(merged, version, "full" if folders == live else f"since{_since(folders[0])}")
+            kind = "full" if folders == live else f"since{_since(folders[0])}"
+            self._write(merged, version, kind)
         return stored
 
     def add_unseen(self, batch: DataFrame, version: int, *columns: str) -> DataFrame:
-        """Add and return the rows of a stored batch that no earlier version has in these columns."""
+        """Add and return those rows of a stored batch whose columns match no earlier row."""
         earlier = self.read_for(batch, *columns, before=version)
         return self.add(batch.join(earlier, list(columns), "left_anti"), version)
 

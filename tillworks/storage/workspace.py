@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import SettingsError
-from tillworks.session import settings
+from tillworks.session import set_defaults
 from tillworks.storage.paths import child, remove, remove_at_exit
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,10 +61,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         rows.write.parquet(folder, compression="zstd")
         return spark.read.schema(rows.schema).parquet(folder)
 
+    borrowed = set_defaults(spark, FREE_SHUFFLE_FILES)
     try:
-        with settings(spark, FREE_SHUFFLE_FILES):
-            yield store
+        yield store
     finally:
+        for name in borrowed:
+            spark.conf.unset(name)
         remove(spark, root)
 
 

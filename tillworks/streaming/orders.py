@@ -61,8 +61,8 @@ def stream_daily_order_counts(
     def count(lines: DataFrame, batch: int) -> None:
         with scratch_tables(lines.sparkSession) as store:
             news = known.add_unseen(store(_order_facts(lines), "facts"), batch, *ORDER_FACT.names)
-        is_completion = F.col("is_completion")
-        counts = news.groupBy("order_day").agg(F.count_if(~is_completion), F.count_if(is_completion))
+        completes = F.col("is_completion")
+        counts = news.groupBy("order_day").agg(F.count_if(~completes), F.count_if(completes))
         days = table.read(before=batch).union(counts).groupBy("order_day").sum()
         table.replace(days.toDF(*DAILY_COUNTS.names), batch)
 
