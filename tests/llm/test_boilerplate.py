@@ -1,10 +1,11 @@
 """Lines go where their own site repeats them, and nowhere else."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import table
 from tests.support import assert_matches_sql, bag, sample_archive
-from tillworks.llm.boilerplate import boilerplate_report, strip_boilerplate
+from tillworks.llm.boilerplate import BoilerplateRules, boilerplate_report, strip_boilerplate
 from tillworks.llm.jobs import boilerplate_free_texts
 
 
@@ -22,25 +23,34 @@ def test_the_sample_matches_its_sql(spark):
 def test_the_ratio_is_taken_per_host_and_counts_pages_not_occurrences(spark):
     small = [(n, f"menu\nsmall {n}", None, "small") for n in range(3)]
     large = [(10 + n, f"menu\nmenu\nlarge {n}" if n < 3 else "", None, "large") for n in range(6)]
-    cleaned = texts_of(boilerplate_report(table(spark, small + large), max_ratio=0.5, min_pages=2))
+    cleaned = texts_of(boilerplate_report(table(spark, small + large), BoilerplateRules(0.5, 2)))
     assert (cleaned[0], cleaned[10]) == ("small 0", "menu\nmenu\nlarge 0")
 
 
 def test_odd_rows_keep_their_place_and_their_columns(spark, as_if_large):
-    rows = [(1, "top\n\none\n \ntop"), (1, "top\n\ntwo\n "), (None, "top"), (2, None), (3, "top \n")]
+    rows = [(1, "top\n\none\n \ntop"), (1, "top\n\ntwo\n "), (None, "top"), (2, None), (3, "top ")]
     documents = table(spark, [(*row, "en", "site", 99) for row in rows] + [(4, "top")] * 3)
-    expected = [(1, "\none\n "), (1, "\ntwo\n "), (None, ""), (2, None), (3, "top \n")]
+    expected = [(1, "\none\n "), (1, "\ntwo\n "), (None, ""), (2, None), (3, "top ")]
     expected += [(4, "top")] * 3
-    stripped = strip_boilerplate(documents, min_pages=2)
+    rules = BoilerplateRules(min_pages=2)
+    stripped = strip_boilerplate(documents, rules)
     assert stripped.dtypes == documents.dtypes
     found = stripped.select("doc_id", "text", "n_chars", "host")
     assert bag(found) == bag((n, t, None if t is None else len(t), "extra") for n, t in expected)
-    counts = boilerplate_report(documents, min_pages=2).select("n_lines", "n_dropped_lines")
-    assert bag(counts) == bag([(5, 2), (4, 1), (1, 1), (0, 0), (2, 0), *[(1, 0)] * 3])
+    counts = boilerplate_report(documents, rules).select("n_lines", "n_dropped_lines")
+    assert bag(counts) == bag([(5, 2), (4, 1), (1, 1), (0, 0), *[(1, 0)] * 4])
 
 
 def test_long_pages_of_boilerplate_on_hosts_taken_from_addresses(spark):
     shared = "\n".join(f"line {n}" for n in range(30_000))
     rows = [(n, f"{shared}\nown {n}", None, f"https://shop.example/{n}") for n in range(5)]
-    host = F.try_parse_url("source", F.lit("HOST"))
-    assert texts_of(strip_boilerplate(table(spark, rows), host)) == {n: f"own {n}" for n in range(5)}
+    stripped = strip_boilerplate(table(spark, rows), host=F.try_parse_url("source", F.lit("HOST")))
+    assert texts_of(stripped) == {n: f"own {n}" for n in range(5)}
+
+
+@pytest.mark.parametrize("count_once, left", [(False, ""), (True, "much copied")])
+def test_a_much_copied_text_survives_if_copies_count_once(spark, count_once, left):
+    texts = ["menu\nmuch copied"] * 10 + [f"menu\npage {n}" for n in range(20)]
+    documents = table(spark, [(n, text, None, "site") for n, text in enumerate(texts)])
+    cleaned = texts_of(strip_boilerplate(documents, BoilerplateRules(copies_count_once=count_once)))
+    assert (cleaned[0], cleaned[10]) == (left, "page 0")

@@ -10,7 +10,7 @@ from tests.support import bag, listed
 from tillworks.llm.chat import prefix_examples, read_turns, trainable_text
 from tillworks.llm.reports import conversation_digests
 
-TRICKY = ["#", "### ", "assistant", ": ", ":", "</turn>", "<", "\n", "\r", "\\", "$1", "😀", "\u2028"]
+TRICKY = ["#", "### ", "assistant", ": ", ":", "</turn>", "<", "\n", "\r", "\\", "$1", "😀\u2028"]
 
 
 def examples_of(spark, rows, **options):
@@ -48,7 +48,7 @@ def test_roles_and_texts_that_imitate_the_template_read_back_exactly(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "long " * 200_000
-    rows = [(1, None, "assistant", None), (1, 0, "user", "b"), (1, 0, None, long), (1, 0, "user", "b")]
+    rows = [(1, None, "assistant", None), *[(1, 0, "user", "b")] * 2, (1, 0, None, long)]
     rows += [(None, 0, "assistant", "x"), (None, 1, "assistant", "y"), (2, 0, "user", "alone")]
     assert bag(read_back(examples_of(spark, rows))) == bag(
         [

@@ -54,7 +54,8 @@ def test_random_leaks_equal_brute_force_even_with_a_full_filter(spark, as_if_lar
     for n in range(200):
         words = prose.random.choice(items)[1].split()[n % 3 :]
         leak = prose.edited(" ".join(words), len(words) * (n % 5) // 12)
-        rows.append((n, f"{prose.text(n % 7)} {leak.upper().replace(' ', ', ')}. {prose.text(n % 2)}"))
+        restyled = leak.upper().replace(" ", ", ")
+        rows.append((n, f"{prose.text(n % 7)} {restyled}. {prose.text(n % 2)}"))
     found = find_overlaps(table(spark, rows), table(spark, items, "benchmark"))
     expected = brute_force(rows, items)
     assert 30 < len(expected) < 150

@@ -33,7 +33,8 @@ def random_model(words):
     draw = np.random.default_rng(0)
     masses = draw.integers(1, 1000, words) ** 2
     weights = draw.normal(size=(256, BRANCHES)).astype(np.float32)
-    return MaxentModel(np.arange(words - 1), masses[:-1], WordClasses.build(masses), weights), masses
+    classes = WordClasses.build(masses)
+    return MaxentModel(np.arange(words - 1), masses[:-1], classes, weights), masses
 
 
 @pytest.mark.parametrize("words", [1, 2, 16, 17, 300])
@@ -64,7 +65,8 @@ def test_the_sample_has_the_exact_base_and_the_model_beats_it_on_held_out_text(s
     training = [text for text, held in zip(texts, held_out) if not held]
     found = sorted(language_model_scores(spark, sample_archive("sf0.01")).collect())
     assert [row.held_out for row in found] == held_out
-    assert [(r.n_tokens, r.n_known, r.base_score) for r in found] == list(base_scores(training, texts))
+    bases = [(row.n_tokens, row.n_known, row.base_score) for row in found]
+    assert bases == list(base_scores(training, texts))
     assert {r.train_tokens for r in found} == {sum(r.n_tokens for r in found if not r.held_out)}
     assert np.mean([row.score > row.base_score for row in found if row.held_out]) > 0.8
 
@@ -80,7 +82,8 @@ def test_word_order_is_learned_however_the_rows_are_partitioned(spark, filler):
 
     training = table(spark, [(n, text()) for n in range(200)]).repartition(1 + filler)
     model = train_language_model(training, SMALL)
-    right, wrong = sorted(score_documents(table(spark, [(0, text()), (1, text(1))]), model).collect())
+    unseen = table(spark, [(0, text()), (1, text(shift=1))])
+    right, wrong = sorted(score_documents(unseen, model).collect())
     assert right.score > right.base_score + 20 * 0.5 and right.score > wrong.score + 20 * 0.5
 
 

@@ -23,8 +23,8 @@ from tillworks.llm.reports import packing_manifest
 from tillworks.llm.tables import tokenizer_path
 
 # Made-up text with everything that could make words depend on their neighbours.
-AWKWARD = [None, "", " \n", "It's  WE'LL 's", "e ́ é ΟΔΟΣ İ", "a<|endoftext|>b <|startoftext|>"]
-AWKWARD += ["1 22\xa0x\u2003y\x1cz\x85", "😀!!\0 中文", "q" * 300]
+AWKWARD = [None, "", " \n", "It's  WE'LL 's", "e \u0301 é ΟΔΟΣ İ"]
+AWKWARD += ["a<|endoftext|>b <|startoftext|>", "1 22\xa0x\u2003y\x1cz\x85", "😀!!\0 中文", "q" * 300]
 LENGTHS = st.lists(st.integers(1, 40), max_size=30)
 
 
@@ -76,7 +76,8 @@ def test_a_complement_is_found_exactly_if_the_stock_has_one(lengths, gap, used_u
 @settings(database=None, deadline=None)
 @given(LENGTHS, st.sampled_from([1, 7, 10**10]))
 def test_a_plan_places_every_piece_once(lengths, copies):
-    counts, placed = Counter({n: count * copies for n, count in Counter(lengths).items()}), Counter()
+    counts = Counter({length: count * copies for length, count in Counter(lengths).items()})
+    placed = Counter()
     for pattern, times in plan_sequences(counts, 40):
         assert sum(pattern) <= 40 and times > 0
         for length in pattern:
@@ -114,11 +115,10 @@ def test_odd_rows_and_a_frequent_length(spark, tmp_path):
     sequences = training_sequences(spark, write_corpus(tmp_path, documents=rows), max_tokens=32)
     sequences = sequences.collect()
     assert len(sequences) == checked_sequences(manifest, 32)
-    pieces = [
-        (doc_id, crc32(ids))
-        for row in sequences
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
-    ]
+    pieces = []
+    for row in sequences:
+        ids = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        pieces += zip(row.doc_ids, map(crc32, ids))
     assert bag(pieces) == bag((row.doc_id, row.ids_crc32) for row in manifest)
 
 

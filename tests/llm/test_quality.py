@@ -74,6 +74,12 @@ def test_each_language_has_its_own_reference_if_it_has_enough_documents(spark, c
     assert found[0].word_distance is None and found[39].word_distance < 0.2
 
 
+def test_trusted_documents_expose_a_corpus_that_is_all_junk(spark, corpus):
+    shouting = table(spark, [(n, text.upper(), lang) for n, text, lang in corpus[:40]])
+    assert keep_good_documents(shouting).count() == 40
+    assert keep_good_documents(shouting, trusted=table(spark, corpus)).isEmpty()
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     rows = [(n, "ab " * n, "xx") for n in (1, 2, 3)] + [(9, "A1. b~", "xx")]
     rules = QualityRules(min_words=1, max_repeat_percent=100, min_reference_documents=1)

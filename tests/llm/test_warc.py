@@ -1,4 +1,4 @@
-"""Pages survive the way through WARC files, and damaged records are named. All pages are made up."""
+"""Pages survive the way through WARC files, and damage is named. All pages are made up."""
 
 import gzip
 from datetime import datetime, timezone
@@ -51,7 +51,7 @@ def test_chunked_framing_round_trips_and_a_cut_is_noticed(payload, size):
 def test_the_sample_round_trips(spark):
     found = archive_pages(spark, sample_archive("sf0.01")).collect()
     pages = sample_rows("sf0.01", "pages")
-    assert bag(row[:5] for row in found) == bag(indexed(page_id, html) for page_id, _, html in pages)
+    assert bag(row[:5] for row in found) == bag(indexed(n, html) for n, _, html in pages)
     assert max(row.segments for row in found) > 1
 
 
@@ -72,7 +72,8 @@ def test_odd_pages_in_tiny_segments_over_many_files(spark, tmp_path):
     captured = datetime(2024, 1, 2, tzinfo=timezone.utc)
     write_archives(table(spark, pages, "pages"), folder, layout, captured)
     found = read_archives(spark, folder).collect()
-    assert bag((r.page_id, r.payload.decode()) for r in found) == bag((p[0], p[2] or "") for p in pages)
+    payloads = bag((row.page_id, row.payload.decode()) for row in found)
+    assert payloads == bag((page_id, html or "") for page_id, _, html in pages)
     assert {row.date for row in found} == {"2024-01-02T00:00:00Z"}
     assert {"http://a.example/%0D%0AX:%20é", "about:blank"} < {row.url for row in found}
     files = data_files(folder)

@@ -12,11 +12,11 @@ from tillworks.llm.batches import text_chunks, whole_groups
 from tillworks.llm.words import Words, lowered_word_hashes, span_hashes, window_starts
 
 PIECES = ["a", "B", "b", "É", "é", "\0", " ", "\n", "\x0b", "\xa0", "x" * 7, "y" * 70]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
 
 
 @settings(database=None, deadline=None)
-@given(TEXTS)
+@given(st.lists(st.none() | TEXT, max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     column = pa.array(["cut off", *texts], pa.string())[1:]
     hashes, bounds = lowered_word_hashes(column)

@@ -1,57 +1,64 @@
 """Line deduplication: remove the lines that a site repeats on many of its pages."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import has_word, pinned, text_or_empty
+from tillworks.llm.columns import has_word, pinned
 from tillworks.operators.joins import lookup
 from tillworks.storage.workspace import materialize, scratch_tables
 
-MAX_RATIO = 0.1
-MIN_PAGES = 5
+
+@dataclass(frozen=True)
+class BoilerplateRules:
+    """A line is boilerplate on a host if more than `max_ratio` of the host's pages contain it.
+
+    These must be `min_pages` at least. Every row is a page, unless `copies_count_once`: then the
+    equal texts of a host are one page, so that a much copied text is not taken for boilerplate.
+    """
+
+    max_ratio: float = 0.1
+    min_pages: int = 5
+    copies_count_once: bool = False
 
 
 def boilerplate_report(
     documents: DataFrame,
+    rules: BoilerplateRules = BoilerplateRules(),
     host: str | Column = "source",
-    max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Each row's `doc_id`, its `text` without boilerplate, `n_lines` and `n_dropped_lines`.
 
-    Lines are the pieces between line feeds, compared exactly. A line is boilerplate on a host if
-    more than `max_ratio` of that host's pages contain it, and at least `min_pages` of them. It then
-    goes from every page of that host, and stays on other hosts. `host` is a column or an
-    expression, such as `try_parse_url(url, 'HOST')`.
+    Lines are the pieces between line feeds, compared exactly. Boilerplate goes from every page of
+    its host, and stays on other hosts. `host` is a column or an expression, such as
+    `try_parse_url(url, 'HOST')`.
 
-    Every row counts as a page, repeated or not. Blank lines always stay. A page with a null host
-    belongs to no site and keeps all lines. A null text stays null and has no lines; a page that
-    holds only boilerplate stays, with an empty text.
+    Blank lines always stay. A page with a null host belongs to no site and keeps all lines. A null
+    text stays null and has no lines; a page that holds only boilerplate stays, with an empty text.
+    Ids are only passed on, so they may be null or repeated.
     """
-    return _cleaned(documents, host, max_ratio, min_pages).select(
-        "row.doc_id", "text", "n_lines", (F.col("n_lines") - F.col("n_kept")).alias("n_dropped_lines")
+    return _cleaned(documents, rules, host).selectExpr(
+        "row.doc_id", "text", "n_lines", "n_lines - n_kept AS n_dropped_lines"
     )
 
 
 def strip_boilerplate(
     documents: DataFrame,
+    rules: BoilerplateRules = BoilerplateRules(),
     host: str | Column = "source",
-    max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """All rows and columns, with `text` as in `boilerplate_report` and any `n_chars` to match."""
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return _cleaned(documents, host, max_ratio, min_pages).select(row.alias("row")).select("row.*")
+    return _cleaned(documents, rules, host).select(row.alias("row")).select("row.*")
 
 
-def _cleaned(
-    documents: DataFrame, host: str | Column, max_ratio: float, min_pages: int
-) -> DataFrame:
-    """Texts are filtered where they lie; only digests of their lines are counted in a shuffle."""
+def _cleaned(documents: DataFrame, rules: BoilerplateRules, host: str | Column) -> DataFrame:
+    """Lines are counted by their digests, and each text is then filtered in one piece."""
     pages = documents.select(F.struct("*"), host, "text").toDF("row", "host", "text")
-    listed = lookup(pages, _boilerplate_by_host(pages, max_ratio, min_pages), "host")
+    listed = lookup(pages, _boilerplate_by_host(pages.dropna(subset="host"), rules), "host")
     split = pinned(listed, lines=F.split("text", "\n"))
     kept = F.filter("lines", lambda line: ~_sorted_contains(F.col("digests"), F.xxhash64(line)))
     return pinned(split, kept=kept).select(
@@ -62,21 +69,23 @@ def _cleaned(
     )
 
 
-def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_host(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """The sorted `digests` of each host's boilerplate lines.
 
-    However many pages a host has, they are fewer than the lines of its mean page over `max_ratio`.
+    However many pages a host has, they are fewer than the lines of its mean page over the ratio.
     """
-    hosted = pages.where(F.col("host").isNotNull())
-    lines = F.filter(F.split(text_or_empty(), "\n"), has_word)
+    lines = F.filter(F.split("text", "\n"), has_word)
     digests = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    counts = hosted.select("host", F.explode(digests).alias("digest")).groupBy("host", "digest")
+    hashed = pages.select("host", F.xxhash64("text").alias("page"), digests.alias("digests"))
     with scratch_tables(pages.sparkSession) as store:
-        frequent = store(counts.count().where(F.col("count") >= min_pages), "frequent-lines")
-        totals = store(hosted.groupBy("host").agg(F.count("*").alias("pages")), "host-pages")
+        if rules.copies_count_once:
+            hashed = store(hashed.dropDuplicates(["host", "page"]), "distinct-pages")
+        uses = hashed.select("host", F.explode_outer("digests").alias("digest")).dropna()
+        frequent = uses.groupBy("host", "digest").count().where(F.col("count") >= rules.min_pages)
+        totals = store(hashed.groupBy("host").agg(F.count("*").alias("pages")), "host-pages")
         boilerplate = (
-            lookup(frequent, totals, "host", "inner")
-            .where(F.col("count") / F.col("pages") > max_ratio)
+            lookup(store(frequent, "frequent-lines"), totals, "host", "inner")
+            .where(F.col("count") / F.col("pages") > rules.max_ratio)
             .groupBy("host")
             .agg(F.sort_array(F.collect_list("digest")).alias("digests"))
         )

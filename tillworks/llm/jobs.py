@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import boilerplate, reports
+from tillworks.llm import reports
+from tillworks.llm.boilerplate import BoilerplateRules, boilerplate_report
 from tillworks.llm.chat import prefix_examples
 from tillworks.llm.columns import text_or_empty
 from tillworks.llm.decontamination import contamination_report
@@ -110,11 +111,11 @@ def training_sequences(
 def boilerplate_free_texts(
     spark: SparkSession,
     source: str,
-    max_ratio: float = boilerplate.MAX_RATIO,
-    min_pages: int = boilerplate.MIN_PAGES,
+    max_ratio: float = BoilerplateRules.max_ratio,
+    min_pages: int = BoilerplateRules.min_pages,
 ) -> DataFrame:
     """Drop from each document the lines that many documents of its source carry."""
-    return boilerplate.boilerplate_report(read_corpus(spark, source), "source", max_ratio, min_pages)
+    return boilerplate_report(read_corpus(spark, source), BoilerplateRules(max_ratio, min_pages))
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,8 @@ distance, which runs from 0 for equal histograms to 1 for disjoint ones.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,9 @@ class QualityRules:
     min_reference_documents: int = 10
 
 
-def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess_quality(
+    documents: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """One row of measures and verdicts for each row of `doc_id`, `text` and `lang`.
 
     `n_dup_lines` counts the lines with a word that equal an earlier line, and `n_repeat_words` the
@@ -66,27 +70,39 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     too many repeated words; `kept` one that also keeps `char_distance` and `word_distance` within
     the limits.
 
-    The references are learned from the documents that pass the base rules, with copies counted
-    once. A null language is a language of its own. Where a language has too few documents for a
-    reference, or a document too few words, the distance is null and rejects nothing. A null text
-    is empty, and so too short. Repeated rows each get their result.
+    The references are learned from the `trusted` documents, or else from these: from all that pass
+    the base rules, with copies counted once. A null language is a language of its own. Where a
+    language has too few documents for a reference, or a document too few words, the distance is
+    null and rejects nothing. A null text is empty, and so too short. Every row gets a result,
+    whether its id is null, repeated or neither.
     """
-    return _verdicts(documents, rules).drop("row_key")
+    return _verdicts(documents, rules, trusted).drop("row_key")
 
 
-def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_good_documents(
+    documents: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """The rows that `assess_quality` keeps, unchanged."""
-    rejected = _verdicts(documents, rules).where("NOT kept").select("row_key")
+    rejected = _verdicts(documents, rules, trusted).where("NOT kept").select("row_key")
     return without_rows(documents, row_key("lang", "text"), materialize(rejected, "low-quality"))
 
 
-def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = documents.select(row_key("lang", "text"), text_or_empty("lang"), text_or_empty())
+def _verdicts(documents: DataFrame, rules: QualityRules, trusted: DataFrame | None) -> DataFrame:
     with scratch_tables(documents.sparkSession) as store:
-        common = store(_common_words(texts, rules), "common-words")
-        measured = store(_measure(lookup(texts, common, "lang"), rules), "measures")
-        references = store(_references(measured, rules), "references")
-        return materialize(_judge(lookup(measured, references, "lang"), rules), "verdicts")
+        models = documents if trusted is None else trusted
+        common = store(_common_words(_texts(models), rules), "common-words")
+
+        def measured(rows: DataFrame) -> DataFrame:
+            return store(_measure(lookup(_texts(rows), common, "lang"), rules), "measures")
+
+        own = measured(documents)
+        references = _references(own if trusted is None else measured(trusted), rules)
+        compared = lookup(own, store(references, "references"), "lang")
+        return materialize(_judge(compared, rules), "verdicts")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(row_key("lang", "text"), text_or_empty("lang"), text_or_empty())
 
 
 def _short_terms(terms: Column, rules: QualityRules) -> Column:
@@ -146,11 +162,8 @@ def _sorted_windows(words: Column) -> Column:
 
 def _repeat_words(windows: Column) -> Column:
     def equals_previous(index: Column) -> Column:
-        words = [f"word{n}" for n in range(REPEAT_WINDOW)]
-        same = F.lit(True)
-        for word in reversed(words):
-            same &= windows[index][word] == windows[index - 1][word]
-        return same
+        words = (f"word{n}" for n in reversed(range(REPEAT_WINDOW)))
+        return reduce(and_, (windows[index][word] == windows[index - 1][word] for word in words))
 
     def covered(index: Column) -> Column:
         starts = (windows[index]["position"], windows[index - 1]["position"])
