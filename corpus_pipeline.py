@@ -7,7 +7,8 @@ footer neither hides nor fakes a near copy. This file belongs to the package `ti
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.llm.boilerplate import strip_boilerplate
+from tillworks.cli import main
+from tillworks.llm.boilerplate import BoilerplateRules, strip_boilerplate
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.minhash.groups import drop_near_duplicates
 from tillworks.llm.quality import keep_good_documents
@@ -22,8 +23,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats on many of its documents."""
-    return strip_boilerplate(docs)
+    """Take out the lines that a source repeats on many of its documents.
+
+    Copies count once here: of a much copied text the next stage is to keep one, not none.
+    """
+    return strip_boilerplate(docs, BoilerplateRules(copies_count_once=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
