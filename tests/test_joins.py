@@ -52,6 +52,12 @@ def test_a_row_keeps_its_salt_when_its_partition_comes_in_another_order(spark, a
     assert bag(hot.spread(rows)) == bag(hot.spread(rows.sortWithinPartitions(F.desc("id"))))
 
 
+def test_rows_with_a_map_column_can_be_salted(spark, as_if_large):
+    rows = spark.range(50).selectExpr("7L AS id", "map('n', id) AS tags")
+    joined = lookup(rows, spark.range(10), "id")
+    assert SALT in plan_of(joined) and joined.count() == 50
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     rows = spark.range(1_000_000).selectExpr("id % 100 AS key")
     assert HotKeys.find(rows, ["key"]).join_keys == ["key"]

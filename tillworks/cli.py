@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
 
 def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """The parser with a sub-command for each of the jobs."""
-    parser = argparse.ArgumentParser(prog="tillworks", description="Spark jobs for a retail shop.")
+    parser = argparse.ArgumentParser(prog="tillworks", description="Run a Tillworks job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in jobs:
         text = inspect.getdoc(job)

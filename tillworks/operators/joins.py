@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ log = logging.getLogger(__name__)
 
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 SALT = "_salt"
+UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 SAMPLE_FRACTION = 0.01
 # A key is hot if it has at least so many rows, and so few of its size fill an average partition.
 HOT_KEY_ROWS = 2_000
@@ -103,7 +105,9 @@ class HotKeys:
         Unlike a random number or a position, both are the same when a lost task runs again, so no
         row is then sent twice or not at all. Only equal rows of one partition stay together.
         """
-        return self._salted(rows, f"pmod(hash(*, spark_partition_id()), {self.pieces})")
+        hashable = (name for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind))
+        content = ", ".join(f"`{name}`" for name in hashable)
+        return self._salted(rows, f"pmod(hash({content}, spark_partition_id()), {self.pieces})")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the table's rows of hot keys once for each salt."""

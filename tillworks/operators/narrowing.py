@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import key_digest, lookup
 from tillworks.sizing import fits_broadcast
 
-# The most rows of the Bloom filter that is sent to every task. They hold 64 bits each, and let one
-# row in a hundred pass wrongly when the batch has ten million keys.
-FILTER_BLOCKS = 2**21
+# The fewest and the most rows of the Bloom filter that is sent to every task. They hold 64 bits
+# each, and at ten million keys let one row in a hundred pass wrongly.
+MIN_BLOCKS = 2**16
+MAX_BLOCKS = 2**21
+KEYS_PER_BLOCK = 2
 BITS_PER_KEY = 3
 MAX_RANGES = 32
 # Ids are first sorted into stretches, so many for each power of two.
@@ -22,7 +24,7 @@ STRETCHES_PER_DOUBLING = 64
 def probably_among(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """All rows whose keys are in the batch, and few others.
 
-    This is a blocked Bloom filter. Its size is fixed, so a larger batch only lets more rows pass.
+    This is a blocked Bloom filter. Its size is bounded, so a huge batch only lets more rows pass.
     """
     return _filtered(rows, batch, keys, "left_semi")
 
@@ -56,7 +58,8 @@ def in_key_ranges(batch: DataFrame, key: str) -> Column:
 
 def _filtered(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = key_digest(rows, keys)
-    block = F.expr(f"pmod({digest}, {FILTER_BLOCKS})")
+    size = min(max(batch.count() // KEYS_PER_BLOCK, MIN_BLOCKS), MAX_BLOCKS)
+    block = F.expr(f"pmod({digest}, {size})")
     shifts = (f"int(shiftright({digest}, {58 - 6 * n}) & 63)" for n in range(BITS_PER_KEY))
     own_bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
     blocks = batch.groupBy(block.alias("_block")).agg(F.bit_or(own_bits).alias("_bits"))

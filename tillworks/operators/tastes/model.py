@@ -27,7 +27,8 @@ class Tastes:
     @classmethod
     def learn(cls, bought: DataFrame, store: Store) -> "Tastes":
         """Learn from distinct pairs of `customer_id` and `product_id`, at least one."""
-        purchase_num, customer_num = bought.agg(F.count("*"), F.count_distinct("customer_id")).first()
+        sizes = bought.agg(F.count("*"), F.count_distinct("customer_id"))
+        purchase_num, customer_num = sizes.first()
         # This part of a product's taste is merely handed back by its buyers in a pass. Taking it
         # off leaves what the pass learned from other products, so few passes are needed.
         echo = min(customer_num / purchase_num, MAX_ECHO)
@@ -39,7 +40,7 @@ class Tastes:
                 "taste", F.zip_with("mean", "taste", lambda mean, own: mean - echo * own)
             )
             products = store(_whitened(store(learned.drop("mean"), "learned")), "product-tastes")
-        offers = products.selectExpr("product_id", "transform(taste, axis -> axis * share) AS taste")
+        offers = products.selectExpr("product_id", "transform(taste, axis -> axis * share) taste")
         return cls(_mean_tastes(bought, products, "product_id"), offers)
 
 
