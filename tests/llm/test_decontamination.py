@@ -48,7 +48,7 @@ def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
 
 
 def test_random_leaks_equal_brute_force_even_with_a_full_filter(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(narrowing, "FILTER_BLOCKS", 2)
+    monkeypatch.setattr(narrowing, "MAX_BLOCKS", 2)
     prose, rows = Prose(1), []
     items = list(enumerate(prose.text(count) for count in (3, 7, 8, 12, 13, 20, 40, 300)))
     for n in range(200):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.narrowing import sparse_lookup
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and return.
 SPACES = r"\x20\x09-\x0D"
@@ -47,4 +47,4 @@ def row_key(*content: str) -> Column:
 def without_rows(documents: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `key` is not in the one column of `rejected`."""
     keyed = documents.select(F.struct("*").alias("row"), key.alias("key"))
-    return lookup(keyed, rejected.toDF("key"), "key", "left_anti").select("row.*")
+    return sparse_lookup(keyed, rejected.toDF("key"), "key", "left_anti").select("row.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.columns import pinned, row_key, terms_of, text_or_empty, without_rows
 from tillworks.operators.joins import lookup
-from tillworks.operators.narrowing import probably_among
+from tillworks.operators.narrowing import probably_among, sparse_lookup
 from tillworks.storage.workspace import materialize, scratch_tables
 
 
@@ -107,7 +107,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
         # The corpus has several seeds per word. Nearly all go in the task that made them.
         likely = store(probably_among(all_seeds, item_seeds, "seed"), "likely-seeds")
         regions = store(_regions(lookup(likely, item_seeds, "seed", "inner"), seeds), "regions")
-        excerpts = store(_excerpts(lookup(texts, regions, "row_key", "inner")), "excerpts")
+        excerpts = store(_excerpts(sparse_lookup(texts, regions, "row_key", "inner")), "excerpts")
         return materialize(_verify(lookup(excerpts, items, "item", "inner"), seeds), "overlaps")
 
 
