@@ -13,8 +13,12 @@ from tillworks.session import set_defaults
 from tillworks.storage.paths import child, remove, remove_at_exit
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
-# Without this, shuffle files stay on the executors' disks until their plan is garbage-collected.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default, shuffle files stay on disk until their plan is garbage-collected, and long texts reach
+# Python in batches of 64 MB, of which the JVM and the worker each keep several.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -50,7 +54,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function like `materialize` for the steps of a long job, which keeps its disk use low.
+    """A function like `materialize` for the steps of a long job, which keeps its needs low.
 
     A step's shuffle files go as soon as its table is written, and the tables when the block ends.
     """
@@ -61,13 +65,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         rows.write.parquet(folder, compression="zstd")
         return spark.read.schema(rows.schema).parquet(folder)
 
-    borrowed = set_defaults(spark, FREE_SHUFFLE_FILES)
     try:
-        yield store
+        with frugally(spark):
+            yield store
+    finally:
+        remove(spark, root)
+
+
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run a block under those FRUGAL_SETTINGS that the session leaves unset."""
+    borrowed = set_defaults(spark, FRUGAL_SETTINGS)
+    try:
+        yield
     finally:
         for name in borrowed:
             spark.conf.unset(name)
-        remove(spark, root)
 
 
 def _unique(label: str) -> str:
