@@ -2,18 +2,21 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from tests.support import sample_archive
-from tillworks.llm.tables import CORPUS_TABLES
+from tillworks.llm.tables import CORPUS_TABLES, tokenizer_path
 
 COMMON = "the of and to a in is that it for was on with as be by are this at from".split()
 SYLLABLES = "ka ro mi tu len sor bä ñe vi do pra gu".split()
@@ -77,3 +80,13 @@ def sample_rows(size: str, name: str = "documents") -> list[tuple]:
     """The rows of a table in one of the sample archives."""
     rows = pq.read_table(f"{sample_archive(size)}/{name}.parquet").to_pylist()
     return [tuple(row.values()) for row in rows]
+
+
+def expected_pieces(documents: Iterable[tuple], max_tokens: int) -> Iterator[tuple]:
+    """The id, number, start, length and checksum of each piece, straight from the tokenizer."""
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for doc_id, text, *_ in documents:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for piece, start in enumerate(range(0, len(ids), max_tokens)):
+            own = ids[start : start + max_tokens]
+            yield doc_id, piece, start, len(own), crc32(own)

@@ -11,15 +11,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import Prose, sample_rows, table, write_corpus
+from tests.llm.support import Prose, expected_pieces, sample_rows, table, write_corpus
 from tests.support import bag, sample_archive
 from tillworks.llm.jobs import sequence_manifest, training_sequences
 from tillworks.llm.packing import tokens
 from tillworks.llm.packing.complements import Stock, best_fit, plan_sequences
 from tillworks.llm.packing.sequences import pack_pieces
-from tillworks.llm.reports import packing_manifest
 from tillworks.llm.tables import tokenizer_path
 
 # Made-up text with everything that could make words depend on their neighbours.
@@ -28,15 +28,6 @@ AWKWARD += ["a<|endoftext|>b <|startoftext|>", "1 22\xa0x\u2003y\x1cz\x85", "
 LENGTHS = st.lists(st.integers(1, 40), max_size=30)
 
 
-def expected_pieces(documents, max_tokens):
-    tokenizer = Tokenizer.from_file(tokenizer_path())
-    for doc_id, text, *_ in documents:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        for piece, start in enumerate(range(0, len(ids), max_tokens)):
-            own = ids[start : start + max_tokens]
-            yield doc_id, piece, start, len(own), crc32(own)
-
-
 def checked_sequences(rows, max_tokens):
     """The number of sequences, after checking that each is gapless and within the limit."""
     filled = defaultdict(int)
@@ -110,10 +101,10 @@ def test_the_sample_needs_at_most_one_sequence_more_than_its_tokens(spark):
 def test_odd_rows_and_a_frequent_length(spark, tmp_path):
     rows = [*enumerate(AWKWARD), (None, "a " * 31), (None, "a " * 32), (7, Prose().text(20_000))]
     rows += [(100 + n // 2, "the same three") for n in range(900)]
-    manifest = packing_manifest(table(spark, rows), max_tokens=32).collect()
+    archive = write_corpus(tmp_path, documents=rows)
+    manifest = sequence_manifest(spark, archive, max_tokens=32).collect()
     assert bag(row[:5] for row in manifest) == bag(expected_pieces(rows, 32))
-    sequences = training_sequences(spark, write_corpus(tmp_path, documents=rows), max_tokens=32)
-    sequences = sequences.collect()
+    sequences = training_sequences(spark, archive, max_tokens=32).collect()
     assert len(sequences) == checked_sequences(manifest, 32)
     pieces = []
     for row in sequences:
@@ -122,6 +113,12 @@ def test_odd_rows_and_a_frequent_length(spark, tmp_path):
     assert bag(pieces) == bag((row.doc_id, row.ids_crc32) for row in manifest)
 
 
+def test_pieces_keep_their_other_columns(spark):
+    pieces = table(spark, [(1,), (None,)]).withColumns({"piece": F.lit(0), "length": F.lit(5)})
+    placed = pack_pieces(pieces, 10).select("sequence_id", "offset", "rank", "share")
+    assert bag(placed) == bag([(0, 0, "extra", "extra"), (0, 5, "extra", "extra")])
+
+
 @pytest.mark.parametrize("length", ["0", "11", "NULL"])
 def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 10"):

@@ -2,12 +2,12 @@
 
 import inspect
 from pathlib import Path
+from zlib import crc32
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import Prose, table, write_corpus
-from tests.llm.test_packing import expected_pieces
+from tests.llm.support import Prose, expected_pieces, table, write_corpus
 from tests.support import bag
 from tillworks import llm
 from tillworks.cli import build_parser
@@ -37,7 +37,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert counts == [34, 34, 32, 31]
     assert bag(docs.select("doc_id", "text")) == bag(clean)
     packed = corpus_pipeline.run(spark, archive).collect()
-    assert bag(row[:5] for row in packed) == bag(expected_pieces(clean, 4096))
+    assert bag((*row[:4], crc32(row.ids)) for row in packed) == bag(expected_pieces(clean, 4096))
 
 
 @pytest.mark.parametrize("job", [*ARCHIVE_JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)

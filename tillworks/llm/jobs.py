@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import reports
 from tillworks.llm.boilerplate import BoilerplateRules, boilerplate_report
 from tillworks.llm.chat import prefix_examples
 from tillworks.llm.columns import text_or_empty
@@ -13,10 +12,11 @@ from tillworks.llm.language_model.training import train_language_model
 from tillworks.llm.minhash.groups import near_duplicate_groups
 from tillworks.llm.minhash.sketches import Similarity
 from tillworks.llm.packing.sequences import join_sequences, pack_pieces
-from tillworks.llm.packing.tokens import token_pieces
+from tillworks.llm.packing.tokens import END_TOKEN, MAX_TOKENS, token_pieces
 from tillworks.llm.passages.repeats import remove_repeated_passages
 from tillworks.llm.passages.rules import PassageRules
 from tillworks.llm.quality import assess_quality
+from tillworks.llm.reports import payload_index
 from tillworks.llm.sharding import SlotMap, assign_shards
 from tillworks.llm.tables import DEFAULT_TOKENIZER, read_corpus, tokenizer_path
 from tillworks.llm.warc.reader import read_archives
@@ -88,24 +88,29 @@ def sequence_manifest(
     spark: SparkSession,
     source: str,
     tokenizer: str = DEFAULT_TOKENIZER,
-    end_token: int = reports.END_TOKEN,
-    max_tokens: int = reports.MAX_TOKENS,
+    end_token: int = END_TOKEN,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
-    """Plan how the documents fill as few token sequences as possible, one row per piece."""
-    return reports.packing_manifest(read_corpus(spark, source), tokenizer, end_token, max_tokens)
+    """Plan how the documents fill as few token sequences as possible.
+
+    There is one row per piece, with its place and a checksum instead of its ids.
+    """
+    documents = read_corpus(spark, source)
+    pieces = token_pieces(documents, tokenizer_path(tokenizer), end_token, max_tokens)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
 
 
 def training_sequences(
     spark: SparkSession,
     source: str,
     tokenizer: str = DEFAULT_TOKENIZER,
-    end_token: int = reports.END_TOKEN,
-    max_tokens: int = reports.MAX_TOKENS,
+    end_token: int = END_TOKEN,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
     """The token ids of the sequences that `sequence_manifest` plans, one row per sequence."""
     documents = read_corpus(spark, source)
     pieces = token_pieces(documents, tokenizer_path(tokenizer), end_token, max_tokens)
-    return join_sequences(pack_pieces(materialize(pieces, "pieces"), max_tokens))
+    return join_sequences(pack_pieces(pieces, max_tokens))
 
 
 def boilerplate_free_texts(
@@ -133,7 +138,7 @@ def archive_pages(spark: SparkSession, source: str, target: str | None = None) -
     """Write the pages as WARC files, and list what a reader finds in them."""
     folder = target or new_folder(spark, "warc")
     write_archives(read_corpus(spark, source, "pages"), folder)
-    return reports.payload_index(read_archives(spark, folder))
+    return payload_index(read_archives(spark, folder))
 
 
 def archived_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.packing.complements import Pattern, plan_sequences
+from tillworks.llm.packing.tokens import MAX_TOKENS
 from tillworks.schemas import INTEGER, record
 from tillworks.sizing import shuffle_partitions
 from tillworks.sources.memory import table_from_list
+from tillworks.storage.workspace import frugally, materialize
 
 # The pieces of a length with ranks from `first_rank` up to `end_rank` go to the sequences from
 # `first_sequence` on, `each` to a sequence and one after the other from `first_offset`.
@@ -20,19 +22,21 @@ SHARES = record(length=INTEGER, shares=INTEGER)
 SHARES_PER_PARTITION = 8
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Add `sequence_id` and `offset` to rows of `doc_id`, `piece` and `length`.
 
     No sequence is longer than `max_tokens`, and its pieces follow each other from offset 0 without
-    gaps. Other columns are passed on, and those two replaced. `pieces` is read three times, so
-    store it first. Only the number of pieces of each length is brought together for the plan.
+    gaps. Other columns are passed on, and those two replaced. Only the number of pieces of each
+    length is brought together for the plan.
     """
+    with frugally(pieces.sparkSession):
+        pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     counts = dict(pieces.groupBy("length").count().take(max_tokens + 1))
     if not all(length and 0 < length <= max_tokens for length in counts):
         raise ValueError(f"every piece must have from 1 to {max_tokens} tokens")
     slots = table_from_list(pieces.sparkSession, _slots(plan_sequences(counts, max_tokens)), SLOTS)
     placed = (
-        _ranked_by_length(pieces.drop("sequence_id", "offset"), counts)
+        _ranked_by_length(pieces, counts)
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
     )

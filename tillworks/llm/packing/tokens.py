@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from tillworks.llm.batches import Batches, binary_column, bounds_of, ranges, text_chunks
 from tillworks.llm.words import Words
 
+MAX_TOKENS = 4096
+END_TOKEN = 1
 TOKEN = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 CACHED_WORDS = 2**22
@@ -24,7 +26,10 @@ SPACING_PROBE = " One, two's\tthree\n\n4  fünf\x0b\u0301six\x0c7.\r\n"
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, end_token: int, max_tokens: int
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_token: int = END_TOKEN,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
     """Rows of `doc_id` and `text` as pieces of at most `max_tokens` tokens.
 
@@ -91,6 +96,7 @@ class Encoder:
         self._ids, self._used = np.zeros(0, TOKEN), 0
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)

@@ -4,27 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.chat import read_turns, trainable_text
-from tillworks.llm.packing.sequences import pack_pieces
-from tillworks.llm.packing.tokens import token_pieces
-from tillworks.llm.tables import DEFAULT_TOKENIZER, tokenizer_path
 from tillworks.llm.warc.reader import resolve_revisits
 from tillworks.storage.workspace import materialize
 
-MAX_TOKENS = 4096
-END_TOKEN = 1
-
-
-def packing_manifest(
-    documents: DataFrame,
-    tokenizer: str = DEFAULT_TOKENIZER,
-    end_token: int = END_TOKEN,
-    max_tokens: int = MAX_TOKENS,
-) -> DataFrame:
-    """Every piece of the documents with its place in a sequence, and a checksum for its ids."""
-    pieces = token_pieces(documents, tokenizer_path(tokenizer), end_token, max_tokens)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(materialize(checked, "pieces"), max_tokens)
-
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """What can be read back from each conversation's examples, unanswered ends included.
