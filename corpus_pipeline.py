@@ -6,14 +6,16 @@ footer neither hides nor fakes a near copy. This file belongs to the package `ti
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.cli import main
 from tillworks.llm.boilerplate import BoilerplateRules, strip_boilerplate
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.minhash.groups import drop_near_duplicates
+from tillworks.llm.packing.sequences import pack_pieces
+from tillworks.llm.packing.tokens import token_pieces
 from tillworks.llm.quality import keep_good_documents
-from tillworks.llm.reports import packing_manifest
-from tillworks.llm.tables import read_corpus
+from tillworks.llm.tables import read_corpus, tokenizer_path
 from tillworks.storage.workspace import materialize, scratch_tables
 
 
@@ -41,8 +43,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences, one row per piece."""
-    return packing_manifest(docs)
+    """Give every piece of the documents, with its token ids, a place in a sequence."""
+    return pack_pieces(token_pieces(docs, tokenizer_path()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
