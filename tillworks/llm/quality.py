@@ -105,14 +105,11 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key("lang", "text"), text_or_empty("lang"), text_or_empty())
 
 
-def _short_terms(terms: Column, rules: QualityRules) -> Column:
-    return F.filter(terms, lambda term: F.length(term) <= rules.max_common_word_length)
-
-
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language, the short words that occur in most of its documents."""
-    used = F.array_distinct(_short_terms(terms_of(F.col("text")), rules))
-    counts = texts.select("lang", F.explode(used).alias("word")).groupBy("lang", "word").count()
+    used = texts.select("lang", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("word"))
+    short = used.where(F.length("word") <= rules.max_common_word_length)
+    counts = short.groupBy("lang", "word").count()
     best = top_per_group(counts, "lang", rules.common_words, F.desc("count"), "word")
     return best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
 
@@ -120,82 +117,91 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """The base measures and both histograms of each text."""
     text = F.col("text")
+    # Plain letters go first, which is far quicker than looking up each one's Unicode category.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
     parts = pinned(
         texts,
         words=words_of(text),
-        terms=terms_of(text),
-        lines=F.filter(F.split(text, "\n"), has_word),
-        rarer=F.regexp_replace(text, f"[{SMALL_LETTERS}{SPACES}]+", ""),
+        rarer=F.regexp_replace(unusual, f"[{SMALL_LETTERS}{SPACES}]+", ""),
         n_chars=F.length(text),
     )
-    parts = pinned(
-        parts,
-        word_chars=F.length(F.concat_ws("", "words")),
-        windows=_sorted_windows(F.col("words")),
-        short=_short_terms(F.col("terms"), rules),
-    )
+    parts = pinned(parts, windows=_sorted_windows(F.col("words")), uses=_common_word_uses())
+    parts = parts.withColumn("word_chars", F.length(F.concat_ws("", "words")))
+    lines = F.filter(F.split(text, "\n"), has_word)
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
         "n_symbols": _count_characters("rarer", SYMBOLS),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("windows")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeat_words(F.col("words"), F.col("windows")),
     }
     measured = parts.select(
         "row_key",
         "lang",
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        _character_histogram().alias("char_counts"),
-        _word_histogram(rules).alias("word_counts"),
+        _character_counts().alias("char_counts"),
+        _common_counts(rules).alias("word_counts"),
+        "n_chars",
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
+    return measured.withColumns(
+        {
+            "char_counts": _with_rest(F.col("char_counts"), F.col("n_chars")),
+            "word_counts": _with_rest(F.col("word_counts"), F.col("n_words")),
+            "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
+        }
+    )
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Each window as its words and its position, sorted so that equal windows are neighbours."""
+    """The positions of all windows, in an order that makes equal windows neighbours."""
     count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
-    shifted = [F.slice(words, n + 1, count).alias(f"word{n}") for n in range(REPEAT_WINDOW)]
+    shifted = [F.slice(words, n + 1, count) for n in range(REPEAT_WINDOW)]
     positions = F.slice(F.sequence(F.lit(0), count), 1, count).alias("position")
-    return F.sort_array(F.arrays_zip(*shifted, positions))
+    return F.sort_array(F.arrays_zip(*shifted, positions))["position"]
 
 
-def _repeat_words(windows: Column) -> Column:
-    def equals_previous(index: Column) -> Column:
-        words = (f"word{n}" for n in reversed(range(REPEAT_WINDOW)))
-        return reduce(and_, (windows[index][word] == windows[index - 1][word] for word in words))
+def _repeat_words(words: Column, windows: Column) -> Column:
+    def are_equal(pair: Column) -> Column:
+        offsets = reversed(range(REPEAT_WINDOW))
+        return reduce(and_, (words[pair.one + n] == words[pair.other + n] for n in offsets))
 
-    def covered(index: Column) -> Column:
-        starts = (windows[index]["position"], windows[index - 1]["position"])
-        return F.array(*(start + n for start in starts for n in range(REPEAT_WINDOW)))
+    def covered(pair: Column) -> Column:
+        return F.array(*(at + n for at in (pair.one, pair.other) for n in range(REPEAT_WINDOW)))
 
-    repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), equals_previous)
-    positions = F.array_distinct(F.flatten(F.transform(repeats, covered)))
-    return F.when(F.size(windows) > 1, F.size(positions)).otherwise(0)
+    following = F.slice(windows, 2, F.size(windows))
+    repeats = F.filter(F.arrays_zip(windows.alias("one"), following.alias("other")), are_equal)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
 
 
 def _count_characters(column: str, characters: str) -> Column:
     return F.length(F.regexp_replace(column, f"[^{characters}]+", ""))
 
 
-def _character_histogram() -> Column:
-    """The counts of CHARACTER_CLASSES."""
+def _character_counts() -> Column:
+    """The counts of all CHARACTER_CLASSES but the last."""
     spaces = F.col("n_chars") - F.col("word_chars")
     small = F.col("word_chars") - F.length("rarer")
     rarer = [_count_characters("rarer", characters) for characters in RARER_CLASSES.values()]
-    return _with_rest(F.array(spaces, small, *rarer), F.col("n_chars"))
+    return F.array(spaces, small, *rarer)
+
+
+def _common_word_uses() -> Column:
+    """Those words that are common ones but for their case and the punctuation around them."""
+    spaced = F.concat(F.lit(" "), F.lower(F.concat_ws(" ", "words")), F.lit(" "))
+    any_common = F.concat_ws("|", "common")
+    pattern = F.concat(F.lit(r" \p{Punct}*+("), any_common, F.lit(r")\p{Punct}*+(?= )"))
+    return F.regexp_extract_all(spaced, pattern)
 
 
-def _word_histogram(rules: QualityRules) -> Column:
-    """The counts of the language's common words, and of all other words together."""
-    others = (F.array_remove("short", F.get("common", n)) for n in range(rules.common_words))
-    counts = (F.coalesce(F.size("short") - F.array_size(rest), F.lit(0)) for rest in others)
-    return _with_rest(F.array(*counts), F.size("terms"))
+def _common_counts(rules: QualityRules) -> Column:
+    others = (F.array_remove("uses", F.get("common", n)) for n in range(rules.common_words))
+    return F.array(*(F.coalesce(F.size("uses") - F.array_size(rest), F.lit(0)) for rest in others))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
     """The counts, followed by what they leave of the total."""
-    return F.transform(F.array(counts), lambda own: F.array_append(own, total - _sum(own)))[0]
+    return F.array_append(counts, total - _sum(counts))
 
 
 def _sum(values: Column) -> Column:
@@ -229,11 +235,10 @@ def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _judge(compared: DataFrame, rules: QualityRules) -> DataFrame:
     histograms = ("char_counts", "char_reference", "word_counts", "word_reference")
     totals = pinned(compared, **{f"{name}_total": _sum(F.col(name)) for name in histograms})
-    long_enough = F.col("word_counts_total") >= rules.min_histogram_words
     distances = pinned(
         totals,
         char_distance=F.when(F.col("n_words") >= rules.min_words, _distance("char")),
-        word_distance=F.when(long_enough, _distance("word")),
+        word_distance=F.when(F.col("n_words") >= rules.min_histogram_words, _distance("word")),
     )
     odd_chars = _beyond("char", rules.max_char_distance, rules.chance_factor)
     odd_words = _beyond("word", rules.max_word_distance, rules.chance_factor)
