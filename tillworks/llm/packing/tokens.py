@@ -21,6 +21,7 @@ TOKEN = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 CACHED_WORDS = 2**22
 CACHED_TOKENS = 2**24
+WORDS_PER_CALL = 64
 # Tells apart tokenizers that see only words from those that also see the space around them.
 SPACING_PROBE = " One, two's\tthree\n\n4  fünf\x0b\u0301six\x0c7.\r\n"
 
@@ -77,7 +78,7 @@ class Encoder:
         missed = np.flatnonzero(self._hashes[slots] != hashes)
         _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        places[missed] = self._remember(*self._ask(words.spelled(new)))[which]
+        places[missed] = self._remember(*self._ask_words(words.spelled(new)))[which]
         # Two new words may compete for a slot; its hash and its place must come from the same one.
         taken, winners = np.unique(slots[new], return_index=True)
         self._hashes[taken], self._places[taken] = hashes[new[winners]], places[new[winners]]
@@ -95,6 +96,18 @@ class Encoder:
         self._places = np.zeros((CACHED_WORDS, 2), np.int32)
         self._ids, self._used = np.zeros(0, TOKEN), 0
 
+    def _ask_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_ask`, but faster: words go in short runs, and offsets tell their ids apart."""
+        ids, token_starts, run_start = [], [], 0
+        for first in range(0, len(words), WORDS_PER_CALL):
+            run = " ".join(words[first : first + WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(run, add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [run_start + start for start, _ in encoding.offsets]
+            run_start += len(run) + 1
+        word_ends = bounds_of([len(word) + 1 for word in words]) - 1
+        return np.array(ids, TOKEN), np.diff(np.searchsorted(token_starts, word_ends))
+
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
