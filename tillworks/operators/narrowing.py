@@ -14,7 +14,6 @@ from tillworks.sizing import fits_broadcast
 # each, and at ten million keys let one row in a hundred pass wrongly.
 MIN_BLOCKS = 2**16
 MAX_BLOCKS = 2**21
-KEYS_PER_BLOCK = 2
 BITS_PER_KEY = 3
 MAX_RANGES = 32
 # Ids are first sorted into stretches, so many for each power of two.
@@ -58,7 +57,7 @@ def in_key_ranges(batch: DataFrame, key: str) -> Column:
 
 def _filtered(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = key_digest(rows, keys)
-    size = min(max(batch.count() // KEYS_PER_BLOCK, MIN_BLOCKS), MAX_BLOCKS)
+    size = min(max(batch.count(), MIN_BLOCKS), MAX_BLOCKS)
     block = F.expr(f"pmod({digest}, {size})")
     shifts = (f"int(shiftright({digest}, {58 - 6 * n}) & 63)" for n in range(BITS_PER_KEY))
     own_bits = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
