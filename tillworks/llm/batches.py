@@ -13,10 +13,12 @@ Batches = Iterator[pa.RecordBatch]
 TEXT_BYTES = 2**19
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES) -> Batches:
-    """Cut batches into runs of whole rows with about `limit` bytes of `text`."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES, column: str = "text"
+) -> Batches:
+    """Cut batches into runs of whole rows with about `limit` bytes in the column."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs_of_about(sizes, limit):
             yield batch.slice(start, end - start)
 
