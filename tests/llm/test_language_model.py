@@ -94,7 +94,7 @@ def test_odd_rows_and_tokens_beyond_the_list_are_scored_exactly(spark, as_if_lar
     rows += [(None, "the end"), (None, "the end"), (0, None)]
     models = [
         train_language_model(table(spark, enumerate(training)).repartition(count), SMALL)
-        for count in (1, 3)
+        for count in (1, 40)
     ]
     assert np.allclose(*(model.maxent.weights for model in models), atol=1e-4)
     assert len(models[0].maxent.tokens) <= SMALL.listed_tokens < models[0].distinct_tokens

@@ -12,15 +12,23 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import Batches, binary_column, binary_values, text_chunks
+from tillworks.llm.batches import (
+    Batches,
+    binary_column,
+    binary_values,
+    group_bounds,
+    text_chunks,
+    whole_groups,
+)
 from tillworks.llm.language_model.classes import BRANCHES, WordClasses
 from tillworks.llm.language_model.maxent import MaxentModel, tokens_of
 from tillworks.storage.workspace import Store, materialize, scratch_tables
 
 TOKENS_COUNTED_AT_ONCE = 2**22
-# Tasks send their sums in so many blocks of weight rows, which different tasks add up.
+# Tasks send their sums in so many blocks of weight rows, which are added up in a tree with so many
+# parts to a node.
 BLOCKS = 64
-BLOCK_SUMS = "block bigint, sums binary"
+PARTS_PER_SUM = 32
 
 
 @dataclass(frozen=True)
@@ -138,8 +146,10 @@ def _unigram_model(counts: DataFrame, training: Training) -> LanguageModel:
 def _feature_counts(texts: DataFrame, maxent: MaxentModel, store: Store) -> np.ndarray:
     """The observed and the expected count for every weight, summed over the texts."""
     with sent_to_tasks(texts.sparkSession, maxent) as sent:
-        parts = texts.mapInArrow(partial(_count_features, sent), BLOCK_SUMS)
-        summed = store(parts.repartition("block").mapInArrow(_add_blocks, BLOCK_SUMS), "gradient")
+        parts = texts.mapInArrow(partial(_count_features, sent), "block bigint, sums binary")
+        summed = store(_add_parts(parts.withColumn("part", F.spark_partition_id())), "gradient")
+    while not summed.where("part > 0").isEmpty():
+        summed = store(_add_parts(summed), "gradient")
     totals = np.zeros((BLOCKS, 2 * maxent.weights.size // BLOCKS), np.float32)
     for batch in summed.toArrow().to_batches():
         sums = binary_values(batch["sums"], np.float32)[0]
@@ -158,11 +168,21 @@ def _count_features(sent: Broadcast, batches: Batches) -> Batches:
     yield pa.record_batch({"block": np.arange(BLOCKS), "sums": sums})
 
 
-def _add_blocks(batches: Batches) -> Batches:
-    totals = {}
-    for batch in batches:
-        parts = binary_values(batch["sums"], np.float32)[0].reshape(len(batch), -1)
-        for block, sums in zip(batch["block"].to_pylist(), parts):
-            totals[block] = totals.get(block, 0) + sums.astype(np.float64)
-    for block, sums in totals.items():
-        yield pa.record_batch({"block": [block], "sums": [sums.astype(np.float32).tobytes()]})
+def _add_parts(parts: DataFrame) -> DataFrame:
+    """One level of the tree: each run of PARTS_PER_SUM parts becomes one."""
+
+    def add(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "node"):
+            values = binary_values(batch["sums"], np.float32)[0].reshape(len(batch), -1)
+            firsts = group_bounds(batch["node"].to_numpy())[:-1]
+            totals = np.add.reduceat(values, firsts, dtype=np.float64).astype(np.float32)
+            sums = binary_column(totals, np.arange(len(firsts) + 1) * totals.shape[1])
+            yield batch.select(["part", "block"]).take(firsts).append_column("sums", sums)
+
+    return (
+        parts.withColumn("part", F.expr(f"part div {PARTS_PER_SUM}"))
+        .withColumn("node", F.col("part") * BLOCKS + F.col("block"))
+        .repartition("node")
+        .sortWithinPartitions("node")
+        .mapInArrow(add, "part bigint, block bigint, sums binary")
+    )
