@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import Prose, sample_rows, table, words_in
 from tests.support import bag, sample_archive
 from tillworks.llm.jobs import near_duplicates
-from tillworks.llm.minhash import cells, groups
+from tillworks.llm.minhash import cells, search
 from tillworks.llm.minhash.components import connected_components
 from tillworks.llm.minhash.groups import drop_near_duplicates, near_duplicate_groups
 from tillworks.llm.minhash.sketches import Similarity, sketch_texts
@@ -38,7 +38,8 @@ def brute_force(documents, width=5, percent=80):
     links = [
         (a, b) for a, b, n in shared if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
     ]
-    return bag((n, len(sets[n]), root, n == root) for n, root in smallest_reached(sets, links).items())
+    roots = smallest_reached(sets, links)
+    return bag((n, len(sets[n]), root, n == root) for n, root in roots.items())
 
 
 def test_the_sample_equals_brute_force(spark):
@@ -48,22 +49,39 @@ def test_the_sample_equals_brute_force(spark):
 
 def test_clouds_chains_and_crowds_equal_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(cells, "BLOCK_DOCUMENTS", 16)
-    monkeypatch.setattr(groups, "CROWD", 8)
+    monkeypatch.setattr(search, "CROWD", 8)
+    monkeypatch.setattr(search, "TRIAL_BLOCKS", 2)
     prose = Prose()
     centre, quote, chain = prose.text(150), prose.text(110), [prose.text(200)]
     while len(chain) < 40:
         chain.append(prose.edited(chain[-1], 3))
     cloud = [prose.edited(centre, 1 + n % 5) for n in range(150)]
     crowd = [f"{quote} {prose.text(10 + n % 30)}" for n in range(150)]
-    texts = [*chain, *cloud, *crowd, *(prose.edited(text, 2) for text in crowd[::9]), *[centre] * 200]
+    texts = [*chain, *cloud, *crowd, *(prose.edited(text, 2) for text in crowd[::9])]
+    texts += [centre] * 200
     prose.random.shuffle(texts)
     rows = [(2**40 - n, text) for n, text in enumerate(texts)]
     assert bag(near_duplicate_groups(table(spark, rows))) == brute_force(rows)
 
 
+def test_trials_settle_a_dense_group_whose_first_document_is_not_linked_to_it(spark, monkeypatch):
+    def noted_cells(members):
+        outsiders.append(members.agg(F.max("outsiders")).first()[0])
+        return remaining_cells(members)
+
+    prose, remaining_cells, outsiders = Prose(), cells.remaining_cells, []
+    monkeypatch.setattr(cells, "remaining_cells", noted_cells)
+    centre = prose.text(100)
+    # The longer texts are the first in all large buckets, and too long to be linked to anything.
+    texts = [f"{centre} {prose.text(28 if n < 60 else 1)} {n}" for n in range(3000)]
+    found = near_duplicate_groups(table(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert bag(found) == bag((n, min(n, 60)) for n in range(3000))
+    assert (outsiders[0] or 0) < 500
+
+
 def test_short_blank_long_and_borderline_texts(spark):
     words, long = [f"w{n}" for n in range(104)], Prose().text(100_000)
-    texts = [None, None, "", " \n", "One two", "one\tTWO", "two one", "É", "é", long, long + " more"]
+    texts = [None, None, "", " \n", "One two", "one\tTWO", "two one", "É", "é", long, long + " x"]
     texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
     rows = list(enumerate(texts))
     found = near_duplicate_groups(table(spark, rows)).collect()
@@ -81,9 +99,13 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 def test_a_huge_group_is_cut_into_bounded_cells_and_never_meets_itself(spark):
     members = spark.range(20_000).selectExpr(
-        "1L AS bucket", "0 AS band", "id AS doc_id", "4096 AS weight", "least(id, 10) AS component"
+        "1L AS bucket",
+        "0 AS band",
+        "id AS doc_id",
+        f"{cells.BLOCK_WORDS // cells.BLOCK_DOCUMENTS} AS weight",
+        "least(id, 10) AS component",
     )
-    laid_out = cells.remaining_cells(cells.open_buckets(members))
+    laid_out = cells.remaining_cells(cells.open_buckets(members, materialize))
     sides = laid_out.groupBy("cell").agg(F.count_if("is_left"), F.count_if("is_right")).collect()
     assert max(left + right for _, left, right in sides) < 1.5 * cells.BLOCK_DOCUMENTS
     assert sum(left * right for _, left, right in sides) == 10 * 20_000
@@ -105,12 +127,14 @@ def test_pairs_are_pruned_where_the_posterior_falls_below_the_miss_probability(c
 def test_signatures_alone_prune_distant_pairs_and_keep_close_ones():
     prose = Prose()
     text = prose.text(400)
-    texts = pa.record_batch({"doc_id": [0, 1, 2], "text": [prose.edited(text, n) for n in (0, 8, 60)]})
+    versions = [prose.edited(text, swaps) for swaps in (0, 8, 60)]
+    texts = pa.record_batch({"doc_id": [0, 1, 2], "text": versions})
     (sketches,) = sketch_texts(Similarity(), [texts])
     same = {"cell": 0, "band": 0, "is_left": True, "is_right": True}
     cell = {**{name: [value] * 3 for name, value in same.items()}, **sketches.to_pydict()}
     (survivors,) = prune_cells(Similarity(), [pa.record_batch({**cell, "component": [0, 1, 2]})])
-    assert (survivors["doc_id"].to_pylist(), survivors["partners"].to_pylist()) == ([0, 1], [[1], []])
+    assert survivors["doc_id"].to_pylist() == [0, 1]
+    assert survivors["partners"].to_pylist() == [[1], []]
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):

@@ -2,5 +2,6 @@
 
 `sketches` turns texts into shingle sets and signatures. `cells` lays the documents that share a
 band out in pieces of bounded size. `verification` prunes their pairs by the signatures and confirms
-the rest on the full sets. `groups` runs these steps and joins the links into groups.
+the rest on the full sets. `search` runs these steps until all links that matter are found, and
+`groups` holds the operators.
 """

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.minhash.sketches import SIGNATURE_VALUE, Similarity
-from tillworks.operators.joins import lookup
+from tillworks.operators.narrowing import sparse_lookup
+from tillworks.storage.workspace import Store
 
 # One side of a cell holds about so many documents, or fewer if they have so many words together.
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 128
 BLOCK_WORDS = 2**20
 
 
-def shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def shared_buckets(sketches: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each document in each `bucket` that it shares with another, and the bucket's smallest id."""
     band_bytes = similarity.band_hashes * np.dtype(SIGNATURE_VALUE).itemsize
     banded = sketches.select("*", F.expr(f"explode(sequence(0, {similarity.bands - 1})) AS band"))
@@ -36,7 +37,7 @@ def shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .where("first_id < last_id")
         .drop("last_id")
     )
-    return lookup(members, shared, "bucket", "inner")
+    return store(sparse_lookup(members, store(shared, "buckets"), "bucket", "inner"), "members")
 
 
 def star_cells(members: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def star_cells(members: DataFrame) -> DataFrame:
     )
 
 
-def open_buckets(members: DataFrame) -> DataFrame:
+def open_buckets(members: DataFrame, store: Store) -> DataFrame:
     """The members of the buckets that hold several components.
 
     Adds the bucket's `main` component, its number of `outsiders`, and the blocks that each needs.
@@ -85,7 +86,25 @@ def open_buckets(members: DataFrame) -> DataFrame:
             _blocks(F.expr("weight - largest.weight")).alias("outsider_blocks"),
         )
     )
-    return lookup(members, buckets, "bucket", "inner")
+    return store(sparse_lookup(members, store(buckets, "buckets"), "bucket", "inner"), "members")
+
+
+def trial_cells(open_members: DataFrame, trial: int) -> DataFrame:
+    """Cells in which each outsider meets one block of its bucket, another in every trial.
+
+    In a dense group that is enough to link most outsiders, at a cost in proportion to their number.
+    """
+    is_main = F.expr("component = main")
+    blocks = F.when(is_main, F.greatest("main_blocks", "outsider_blocks"))
+    block = F.pmod(F.xxhash64("doc_id", F.lit(trial)), blocks.otherwise(F.col("outsider_blocks")))
+    return open_members.where(block < F.col("outsider_blocks")).select(
+        F.xxhash64("bucket", block).alias("cell"),
+        "band",
+        "doc_id",
+        "component",
+        (~is_main).alias("is_left"),
+        F.lit(True).alias("is_right"),
+    )
 
 
 def remaining_cells(open_members: DataFrame) -> DataFrame:

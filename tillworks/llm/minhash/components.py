@@ -14,19 +14,24 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     parent of its smallest parent and hooks its other parents there, which halves every path. The
     edges never become more, and no pass gathers the neighbours of a node in one place.
     """
-    edges = store(_oriented(links.toDF("one", "other").withColumn("moved", F.lit(True))), "edges")
-    while not edges.where("moved").isEmpty():
+    edges = store(_oriented(links), "edges")
+    while not _are_stars(edges):
         least = edges.groupBy("node").agg(F.min("parent").alias("least"))
         targets = lookup(least, least.toDF("least", "above"), "least")
         moves = lookup(edges, targets, "node", "inner").selectExpr(
-            "if(parent = least, node, parent) AS one",
-            "nvl(above, least) AS other",
-            "parent != nvl(above, least) AS moved",
+            "if(parent = least, node, parent)", "nvl(above, least)"
         )
         edges = store(_oriented(moves), "edges")
-    return edges.select("node", F.col("parent").alias("root"))
+    return edges.toDF("node", "root")
 
 
 def _oriented(links: DataFrame) -> DataFrame:
     ends = (F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
-    return links.where("one != other").groupBy(*ends).agg(F.max("moved").alias("moved"))
+    return links.toDF("one", "other").where("one != other").select(*ends).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent is in no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    uses = ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS is_inner"))
+    return uses.where("is_inner").isEmpty()

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import without_rows
-from tillworks.llm.minhash.cells import open_buckets, remaining_cells, shared_buckets, star_cells
-from tillworks.llm.minhash.components import connected_components
-from tillworks.llm.minhash.sketches import SKETCHES, Similarity, list_shingles, sketch_texts
-from tillworks.llm.minhash.verification import LINKS, SURVIVORS, confirm_links, prune_cells
+from tillworks.llm.minhash.search import LinkSearch, relabel
+from tillworks.llm.minhash.sketches import SKETCHES, Similarity, sketch_texts
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.storage.workspace import Store, materialize, scratch_tables
-
-# A bucket with more outsiders than this is first rid of the documents that cannot have a link.
-CROWD = 64
+from tillworks.storage.workspace import materialize, scratch_tables
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -32,8 +27,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with scratch_tables(documents.sparkSession) as store:
         sketches = store(texts.mapInArrow(partial(sketch_texts, similarity), SKETCHES), "sketches")
         originals = store(_one_per_set(sketches), "originals")
-        roots = _linked_roots(originals, texts, similarity, store)
-        by_set = _relabel(originals.selectExpr("digest", "doc_id AS component"), roots)
+        roots = LinkSearch(originals, texts, similarity, store).roots()
+        by_set = relabel(originals, roots).select("digest", "component")
         component = F.coalesce("component", "doc_id")
         groups = lookup(sketches.select("doc_id", "n_shingles", "digest"), by_set, "digest").select(
             "doc_id",
@@ -68,67 +63,3 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "n_words", "signature")).alias("first"))
         .select("digest", "first.*")
     )
-
-
-def _linked_roots(
-    originals: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """The connected components of all links between documents that share a bucket.
-
-    A first sweep compares documents only with the first of their buckets. A second one takes every
-    pair in a bucket that the first left in different components, so no link that matters is lost.
-    """
-    members = store(shared_buckets(originals, similarity), "buckets")
-    texts = lookup(texts, store(members.select("doc_id").distinct(), "ids"), "doc_id", "left_semi")
-    texts = store(texts.groupBy("doc_id").agg(F.max("text").alias("text")), "texts")
-    signatures = originals.select("doc_id", "signature")
-
-    def links_in(cells: DataFrame) -> DataFrame:
-        signed = _by_cell(lookup(store(cells, "cells"), signatures, "doc_id", "inner"))
-        likely = store(signed.mapInArrow(partial(prune_cells, similarity), SURVIVORS), "survivors")
-        full = _by_cell(lookup(likely, texts, "doc_id", "inner"))
-        return full.mapInArrow(partial(confirm_links, similarity), LINKS)
-
-    roots = connected_components(links_in(star_cells(members)), store)
-    labelled = _relabel(members.withColumn("component", F.col("doc_id")), roots)
-    unsettled = store(open_buckets(labelled), "open-buckets")
-    unsettled = _thin_crowds(unsettled, texts, similarity, store)
-    further = store(links_in(remaining_cells(unsettled)), "links")
-    return roots if further.isEmpty() else connected_components(roots.union(further), store)
-
-
-def _thin_crowds(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """Take from crowded buckets the documents that share too few shingles with all others in them.
-
-    A passage that many different documents quote puts them in one bucket. Counting shingles shows
-    in linear time that they have no links there, where comparing them would take quadratic time.
-    """
-    crowded = F.col("outsiders") > CROWD
-    if members.where(crowded).isEmpty():
-        return members
-    crowd = texts.join(members.where(crowded).select("doc_id").distinct(), "doc_id", "left_semi")
-    columns = "doc_id bigint, n_shingles bigint, shingle bigint"
-    loners = (
-        crowd.mapInArrow(partial(list_shingles, similarity), columns)
-        .groupBy("shingle")
-        .agg(F.count("*").alias("uses"), *(F.max(c).alias(c) for c in ("doc_id", "n_shingles")))
-        .where("uses = 1")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.count("*").alias("own"))
-        .where(f"100 * (n_shingles - own) < {similarity.percent} * n_shingles")
-        .select("doc_id", F.lit(True).alias("is_loner"))
-    )
-    marked = lookup(members, store(loners, "loners"), "doc_id")
-    return store(open_buckets(marked.where(~crowded | F.isnull("is_loner"))), "open-buckets")
-
-
-def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Replace each `component` by its root. No id is hot here: it has a row per band at most."""
-    joined = rows.join(roots.toDF("component", "root"), "component", "left")
-    return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
-
-
-def _by_cell(rows: DataFrame) -> DataFrame:
-    return rows.repartition("cell").sortWithinPartitions("cell", "doc_id")

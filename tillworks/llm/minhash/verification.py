@@ -5,7 +5,7 @@ that are sorted by `cell`.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -22,10 +22,12 @@ from tillworks.llm.batches import (
     whole_groups,
 )
 from tillworks.llm.minhash.sketches import SIGNATURE_VALUE, Similarity, shingle_sets
+from tillworks.llm.words import mix
 
 SURVIVORS = "cell bigint, doc_id bigint, component bigint, partners array<bigint>"
-LINKS = "left_id bigint, right_id bigint"
+LINKS = "node bigint, root bigint"
 PAIRS_AT_ONCE = 2**16
+MATRIX_CELLS = 2**22
 
 
 def fewest_matches(compared: int, similarity: Similarity) -> int:
@@ -45,47 +47,50 @@ def fewest_matches(compared: int, similarity: Similarity) -> int:
 def prune_cells(similarity: Similarity, batches: Batches) -> Batches:
     """The SURVIVORS: the documents of the pairs that may still be links.
 
-    A left document lists its partners, the likeliest first.
+    A left document lists its partners. A pair meets in the cells of every band that it shares, and
+    is followed up only in the first.
     """
     cuts = [*range(0, similarity.hashes, similarity.batch_hashes), similarity.hashes]
     steps = [(start, end, fewest_matches(end, similarity)) for start, end in pairwise(cuts)]
     for batch in whole_groups(batches, "cell"):
         ids, bands = batch["doc_id"].to_numpy(), batch["band"].to_numpy()
         signatures = binary_values(batch["signature"], SIGNATURE_VALUE)[0].reshape(len(batch), -1)
+        band_keys = _band_keys(signatures, similarity)
         for left, right in _candidates(batch):
-            matches = np.zeros(len(left), np.int64)
+            is_new = (band_keys[left] == band_keys[right]).argmax(axis=1) >= bands[left]
+            left, right, matches = left[is_new], right[is_new], 0
             for start, end, needed in steps:
                 values = signatures[:, start:end]
                 matches += np.count_nonzero(values[left] == values[right], axis=1)
                 likely = matches >= needed
                 left, right, matches = left[likely], right[likely], matches[likely]
-            is_new = _first_shared_band(signatures, left, right, similarity) >= bands[left]
-            left, right, matches = left[is_new], right[is_new], matches[is_new]
-            order, involved = np.lexsort((-matches, left)), np.union1d(left, right)
-            bounds = np.append(np.searchsorted(left[order], involved), len(left))
+            involved = np.union1d(left, right)
+            bounds = np.append(np.searchsorted(left, involved), len(left))
             survivors = batch.select(["cell", "doc_id", "component"]).take(involved)
-            yield survivors.append_column("partners", list_column(ids[right[order]], bounds))
+            yield survivors.append_column("partners", list_column(ids[right], bounds))
 
 
 def confirm_links(similarity: Similarity, batches: Batches) -> Batches:
-    """The LINKS among survivors with their `text`: enough of them to connect what is linked."""
+    """The LINKS among survivors with their `text`: just enough to connect what is linked."""
     for batch in whole_groups(batches, "cell"):
         sets = []
         for chunk in text_chunks([batch]):
             shingles, bounds, _ = shingle_sets(chunk["text"], similarity.shingle_words)
             sets += np.split(shingles, bounds[1:-1])
-        cells, ids, components = (batch[c].to_pylist() for c in ("cell", "doc_id", "component"))
-        rows = {place: row for row, place in enumerate(zip(cells, ids))}
-        merged, links = {}, []
-        for row, partners in enumerate(batch["partners"]):
-            for partner in partners.values.to_numpy().tolist():
-                other = rows[cells[row], partner]
-                ours, theirs = _root(merged, components[row]), _root(merged, components[other])
-                if ours != theirs and _similar(sets[row], sets[other], similarity.percent):
-                    merged[max(ours, theirs)] = min(ours, theirs)
-                    links.append((components[row], components[other]))
-        left, right = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"left_id": left, "right_id": right})
+        ids, sizes = batch["doc_id"].to_numpy(), np.array(list(map(len, sets)))
+        components, nodes = np.unique(batch["component"], return_inverse=True)
+        linked = []
+        for start, end in pairwise(group_bounds(batch["cell"].to_numpy()).tolist()):
+            partners = batch["partners"][start:end]
+            left = np.repeat(np.arange(start, end), partners.value_lengths())
+            right = start + np.searchsorted(ids[start:end], partners.flatten())
+            shared = _intersections(sets[start:end])[left - start, right - start]
+            union = sizes[left] + sizes[right] - shared
+            similar = (shared > 0) & (100 * shared >= similarity.percent * union)
+            linked.append(nodes[np.stack([left, right])[:, similar]])
+        roots = _roots(len(components), np.concatenate(linked, axis=1))
+        joined = np.flatnonzero(roots != np.arange(len(roots)))
+        yield pa.record_batch({"node": components[joined], "root": components[roots[joined]]})
 
 
 def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -106,26 +111,40 @@ def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield left[apart], right[apart]
 
 
-def _first_shared_band(
-    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """A pair meets in every band that it shares, and is followed up only in the first."""
+def _band_keys(signatures: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """A hash of each band of each signature."""
     banded = signatures[:, : similarity.bands * similarity.band_hashes]
-    equal = (banded[left] == banded[right]).reshape(-1, similarity.bands, similarity.band_hashes)
-    return equal.all(axis=2).argmax(axis=1)
-
-
-def _similar(ours: np.ndarray, theirs: np.ndarray, percent: int) -> bool:
-    smaller, larger = sorted((len(ours), len(theirs)))
-    if not smaller or 100 * smaller < percent * larger:
-        return False
-    shared = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
-    return 100 * shared >= percent * (smaller + larger - shared)
-
-
-def _root(merged: dict[int, int], component: int) -> int:
-    while component in merged:
-        parent = merged[component]
-        merged[component] = merged.get(parent, parent)
-        component = parent
-    return component
+    keys = np.zeros((len(signatures), similarity.bands), np.uint64)
+    for position in range(similarity.band_hashes):
+        keys = mix(keys + banded[:, position :: similarity.band_hashes])
+    return keys
+
+
+def _intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many members any two different sets share, as the square of their incidence matrix."""
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    members = np.concatenate(sets)
+    order = np.argsort(members)
+    firsts = group_bounds(members[order])
+    uses = np.diff(firsts)
+    firsts, uses = firsts[:-1][uses > 1], uses[uses > 1]
+    counts, step = np.zeros((len(sets), len(sets))), MATRIX_CELLS // len(sets)
+    for first in range(0, len(uses), step):
+        starts, lengths = firsts[first : first + step], uses[first : first + step]
+        incidence = np.zeros((len(starts), len(sets)), np.float32)
+        rows = np.repeat(np.arange(len(starts)), lengths)
+        incidence[rows, owners[order[ranges(starts, lengths)]]] = 1
+        counts += incidence.T @ incidence
+    return counts.astype(np.int64)
+
+
+def _roots(count: int, links: np.ndarray) -> np.ndarray:
+    """The smallest node that each of so many reaches, given the two rows of the links' ends."""
+    roots = np.arange(count)
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    return roots
