@@ -91,40 +91,29 @@ class ExportedCatalog:
 
         Sales, categories and departments are stacked, so one aggregation replaces two joins.
         """
-        categories = self._shelves().selectExpr("department_id", "lines AS category_num").dropna()
         listed = self.departments.select("department_id").dropna()
+        named = self.categories.selectExpr("category_department_id AS department_id", "1 AS line")
         return (
             self._placed(product_sales)
-            .unionByName(categories, allowMissingColumns=True)
             .unionByName(listed, allowMissingColumns=True)
+            .withColumn("is_reported", F.lit(True))
+            .unionByName(named.dropna(), allowMissingColumns=True)
             .groupBy("department_id")
             .agg(
-                F.zeroifnull(F.sum("category_num")).alias("category_num"),
+                F.count("line").alias("category_num"),
                 to_tenths(F.sum("sales")).alias("total_sales"),
+                F.bool_or("is_reported").alias("is_reported"),
             )
-        )
-
-    def _shelves(self) -> DataFrame:
-        """Each category with its listed department or null, its `lines` and the `ways` there."""
-        listed = self.departments.groupBy("department_id").count()
-        listed = listed.withColumn("category_department_id", F.col("department_id"))
-        categories = self.categories.select("category_id", "category_department_id")
-        return (
-            lookup(categories, listed, "category_department_id")
-            .groupBy("category_id", "department_id")
-            .agg(F.count("*").alias("lines"), F.expr("sum(nvl(count, 1)) AS ways"))
+            .where("is_reported")
+            .drop("is_reported")
         )
 
     def _placed(self, product_sales: DataFrame) -> DataFrame:
-        """Join the sales once to a table of the `ways` from each product to each department.
-
-        Equal lines are counted and multiplied in, so repeating one makes no join key hot.
-        """
-        category = F.col("product_category_id").alias("category_id")
-        products = self.products.groupBy("product_id", category).count()
-        ways = lookup(products, self._shelves(), "category_id").selectExpr(
-            "product_id", "department_id", "count * nvl(ways, 1) AS ways"
-        )
+        """Join the sales once to a table of the `ways` from each product to each department."""
+        ways = _links(self.products, "product_id", "product_category_id")
+        ways = _follow(ways, _links(self.categories, "category_id", "category_department_id"))
+        ways = _follow(ways, _links(self.departments, "department_id", "department_id"))
+        ways = ways.toDF("product_id", "department_id", "ways")
         placed = product_sales.join(ways, "product_id", "left")
         return placed.selectExpr("department_id", "sales * nvl(ways, 1) AS sales")
 
@@ -134,3 +123,15 @@ def sales_by_product(item_lines: DataFrame) -> DataFrame:
     items = parse_lines(item_lines, EXPORT_LAYOUTS["order_items"])
     product = F.col("order_item_product_id").alias("product_id")
     return items.groupBy(product).agg(F.sum("order_item_subtotal").alias("sales"))
+
+
+def _links(records: DataFrame, key: str, parent: str) -> DataFrame:
+    """Equal records are counted, so that a repeated line makes no join key hot."""
+    pairs = records.groupBy(F.col(key).alias("id"), F.col(parent).alias("parent"))
+    return pairs.agg(F.count("*").alias("ways"))
+
+
+def _follow(ways: DataFrame, links: DataFrame) -> DataFrame:
+    """Go on from each `parent` to its own parents, or to null."""
+    joined = lookup(ways, links.toDF("parent", "next", "next_ways"), "parent")
+    return joined.selectExpr("id", "next AS parent", "ways * nvl(next_ways, 1) AS ways")
