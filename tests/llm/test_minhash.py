@@ -111,6 +111,13 @@ def test_a_huge_group_is_cut_into_bounded_cells_and_never_meets_itself(spark):
     assert sum(left * right for _, left, right in sides) == 10 * 20_000
 
 
+def test_a_document_that_is_first_in_many_buckets_gets_no_larger_cell(spark):
+    members = spark.range(1, 3001).selectExpr(
+        "id % 30 AS bucket", "id AS doc_id", "0L AS first_id", "1 AS blocks"
+    )
+    assert cells.star_cells(members).groupBy("cell").count().agg(F.max("count")).first()[0] == 101
+
+
 @pytest.mark.parametrize("compared", [32, 192])
 def test_pairs_are_pruned_where_the_posterior_falls_below_the_miss_probability(compared):
     similarity, grid = Similarity(), np.linspace(0, 1, 200_001)

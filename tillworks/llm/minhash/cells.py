@@ -48,8 +48,7 @@ def star_cells(members: DataFrame) -> DataFrame:
     pairs = (
         members.where("doc_id != first_id")
         .groupBy("first_id", "doc_id")
-        .agg(F.max("blocks").alias("blocks"))
-        .select("first_id", "doc_id", F.xxhash64("first_id", _block_of("blocks")).alias("cell"))
+        .agg(F.min(F.xxhash64("bucket", _block_of("blocks"))).alias("cell"))
     )
     sides = pairs.select("cell", F.posexplode(F.array("first_id", "doc_id"))).distinct()
     return sides.selectExpr(
