@@ -18,6 +18,7 @@ WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -62,7 +63,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(rows: DataFrame, label: str) -> DataFrame:
         folder = child(root, _unique(label))
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(folder)
         return spark.read.schema(rows.schema).parquet(folder)
 
     try:
