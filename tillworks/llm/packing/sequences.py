@@ -19,7 +19,7 @@ from tillworks.storage.workspace import frugally, materialize
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "each")
 SLOTS = record(**dict.fromkeys(SLOT_COLUMNS, INTEGER))
 SHARES = record(length=INTEGER, shares=INTEGER)
-SHARES_PER_PARTITION = 8
+SHARES_PER_PARTITION = 16
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
@@ -75,9 +75,16 @@ def _slots(plan: Iterable[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_by_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is numbered in several shares."""
-    share_size = sum(counts.values()) / (SHARES_PER_PARTITION * shuffle_partitions(pieces))
-    needed = [(length, math.ceil(count / share_size)) for length, count in counts.items()]
+    """Number the pieces of each length from 0.
+
+    A length with a large part of the pieces, or of their tokens, is numbered in several shares.
+    """
+    total, tokens = sum(counts.values()), sum(length * count for length, count in counts.items())
+    all_shares = SHARES_PER_PARTITION * shuffle_partitions(pieces)
+    needed = [
+        (length, math.ceil(all_shares * count * max(1 / total, length / tokens)))
+        for length, count in counts.items()
+    ]
     dealt = (
         pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), "doc_id", "piece")
         .join(F.broadcast(table_from_list(pieces.sparkSession, needed, SHARES)), "length")
