@@ -84,6 +84,12 @@ def test_odd_pages_in_tiny_segments_over_many_files(spark, tmp_path):
         write_archives(table(spark, pages, "pages"), folder)
 
 
+def test_html_that_is_not_valid_utf8_is_archived_byte_for_byte(spark, tmp_path):
+    page = spark.sql("SELECT 1L AS page_id, '' AS url, string(X'61FF62') AS html")
+    write_archives(page, str(tmp_path / "warc"))
+    assert read_archives(spark, str(tmp_path / "warc")).first().payload == b"a\xffb"
+
+
 def test_deliberately_damaged_archives_are_read_to_their_end(spark, tmp_path):
     whole = list(segments("whole"))
     records = [

@@ -70,7 +70,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    html = text_or_empty("html")
+    html = text_or_empty("html").cast("binary")
     # SHA-1 names payloads in the records, but is too weak to decide that two of them are equal.
     texts = pages.select("page_id", "url", html.alias("text"), F.sha2(html, 256).alias("content"))
     repeated = (
@@ -104,7 +104,7 @@ def _gzip_members(layout: ArchiveLayout, date: str, batches: Batches) -> Batches
 
 
 def _records(page: dict[str, Any], layout: ArchiveLayout, date: str) -> Iterator[bytes]:
-    payload, record_id = page["text"].encode(), _record_id(page["page_id"], page["content"])
+    payload, record_id = page["text"], _record_id(page["page_id"], page["content"])
     url = re.sub(r"[\x00-\x20\x7f<>]", lambda found: f"%{ord(found[0]):02X}", page["url"] or NO_URL)
     common = {"WARC-Date": date, "WARC-Target-URI": url}
     fields = {
