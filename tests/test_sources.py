@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tests.support import bag, listed, write_text
+from tests.support import bag, listed, sample_archive, write_text
 from tillworks.plans.audits.exports import export_file_inventory
 from tillworks.plans.exports.files import completed_orders_to_csv
 from tillworks.plans.records.catalog import catalog_sql_views
@@ -119,3 +119,9 @@ def test_a_stored_folder_can_be_queried(spark, odd_shop, tmp_path):
     assert bag(query_folder(spark, folder, "csv")) == bag(exported)
     sql = "SELECT _c0, _c3 FROM records WHERE _c2 = '7'"
     assert listed(query_folder(spark, folder, "csv", sql)) == [("1", "COMPLETE")]
+
+
+def test_the_tests_stop_with_a_hint_if_the_samples_are_not_named(monkeypatch):
+    monkeypatch.delenv("TEST_DATA_DIR", raising=False)
+    with pytest.raises(pytest.exit.Exception, match="set TEST_DATA_DIR"):
+        sample_archive("sf0.01")
