@@ -19,7 +19,7 @@ MAX_TOKENS = 4096
 END_TOKEN = 1
 TOKEN = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-CACHED_WORDS = 2**22
+CACHED_WORDS = 2**20
 CACHED_TOKENS = 2**24
 WORDS_PER_CALL = 64
 # Tells apart tokenizers that see only words from those that also see the space around them.
@@ -57,6 +57,7 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([SPACING_PROBE, *added])
         self._by_word = np.array_equal(self._ask([probe])[0], self._ask(probe.split())[0])
+        self._narrow_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +67,7 @@ class Encoder:
             return ids, bounds_of(counts)
         words = Words.split(texts)
         starts, counts = self._look_up(words).T
-        return self._ids[ranges(starts, counts)], bounds_of(counts)[words.bounds]
+        return self._ids[ranges(starts, counts)].astype(TOKEN), bounds_of(counts)[words.bounds]
 
     def _look_up(self, words: Words) -> np.ndarray:
         """Where each word's ids start in the cache, and how many they are."""
@@ -94,7 +95,7 @@ class Encoder:
     def _forget(self) -> None:
         self._hashes = np.zeros(CACHED_WORDS, np.uint64)
         self._places = np.zeros((CACHED_WORDS, 2), np.int32)
-        self._ids, self._used = np.zeros(0, TOKEN), 0
+        self._ids, self._used = np.zeros(0, self._narrow_type), 0
 
     def _ask_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like `_ask`, but faster: words go in short runs, and offsets tell their ids apart."""
