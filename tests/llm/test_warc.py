@@ -1,6 +1,7 @@
 """Pages survive the way through WARC files, and damage is named. All pages are made up."""
 
 import gzip
+import random
 from datetime import datetime, timezone
 from hashlib import sha1
 
@@ -12,7 +13,7 @@ from tests.llm.support import sample_rows, table, write_corpus
 from tests.support import bag, data_files, sample_archive
 from tillworks.errors import TargetExistsError
 from tillworks.llm.jobs import archive_pages
-from tillworks.llm.warc.framing import chunked, http_payload, write_record
+from tillworks.llm.warc.framing import chunked, http_payload, read_records, write_record
 from tillworks.llm.warc.reader import read_archives
 from tillworks.llm.warc.writer import HTTP_HEAD, ArchiveLayout, write_archives
 
@@ -48,6 +49,27 @@ def test_chunked_framing_round_trips_and_a_cut_is_noticed(payload, size):
     assert http_payload(message[:-5]) is None
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 100_000), min_size=1, max_size=4), st.integers(500, 500_000))
+def test_records_are_read_wherever_gzip_members_end(sizes, member_bytes):
+    blocks = [random.Random(size).randbytes(size) + bytes(size) for size in sizes]
+    plain = b"".join(response("any", block) for block in blocks)
+    parts = (plain[at : at + member_bytes] for at in range(0, len(plain), member_bytes))
+    padded = b"".join(gzip.compress(part) + bytes(n % 3) for n, part in enumerate(parts))
+    assert [block for _, block in read_records(padded + gzip.compress(b""))] == blocks
+
+
+def test_a_deliberately_damaged_gzip_member_costs_no_other_record():
+    before, member, after = (gzip.compress(response(name, MESSAGE)) for name in "abc")
+    header_bytes = 10
+    for at in range(header_bytes, len(member)):
+        flipped = member[:at] + bytes([member[at] ^ 0xFF]) + member[at + 1 :]
+        for damaged in (flipped, member[:at]):
+            records = list(read_records(before + damaged + after))
+            assert records[:1] + records[-1:] == list(read_records(before + after))
+            assert ({}, None) in records
+
+
 def test_the_sample_round_trips(spark):
     found = archive_pages(spark, sample_archive("sf0.01")).collect()
     pages = sample_rows("sf0.01", "pages")

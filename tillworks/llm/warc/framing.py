@@ -3,18 +3,20 @@
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from gzip import BadGzipFile, GzipFile
-from io import BytesIO
+from io import BufferedReader, BytesIO, RawIOBase
 from typing import BinaryIO
 
 VERSION = b"WARC/1.1"
 CRLF = b"\r\n"
-GZIP_MAGIC = b"\x1f\x8b"
+GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
+PADDING = re.compile(rb"\0*")
 NUMBER = re.compile(r"-?[0-9]{1,19}")
 HEAD_END = re.compile(rb"\r?\n\r?\n")
 IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked\b", re.IGNORECASE | re.MULTILINE)
 CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 READ_BYTES = 2**24
+INFLATE_BYTES = 2**15
 
 
 def write_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -28,17 +30,21 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]
     """The fields, named in lower case, and the block of each record in a plain or gzipped file.
 
     A record without a usable length, or one that is cut short, has no block; reading goes on at
-    the next version line. Damaged compression ends the file with a record that has no fields.
+    the next version line. A damaged gzip member gives a record that has no fields either; reading
+    goes on at the next member.
     """
-    stream = BytesIO(archive)
-    stream = GzipFile(fileobj=stream) if archive.startswith(GZIP_MAGIC) else stream
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                fields = _read_fields(stream)
-                yield fields, _read_block(stream, number(fields.get("content-length")))
-    except (BadGzipFile, EOFError, zlib.error):
-        yield {}, None
+    if not archive.startswith(GZIP_MAGIC):
+        yield from _records_in(BytesIO(archive))
+        return
+    start = 0
+    while start >= 0:
+        members = _GzipMembers(archive, start)
+        try:
+            yield from _records_in(BufferedReader(members, INFLATE_BYTES))
+            return
+        except (EOFError, zlib.error):
+            yield {}, None
+        start = archive.find(GZIP_MAGIC, members.start + 1)
 
 
 def number(field: str | None) -> int | None:
@@ -72,6 +78,48 @@ def http_payload(message: bytes) -> bytes | None:
     return None
 
 
+class _GzipMembers(RawIOBase):
+    """The inflated bytes of a run of gzip members. `start` is where the one being read begins."""
+
+    def __init__(self, archive: bytes, start: int):
+        self._archive, self._position, self.start = archive, start, start
+        self._inflater = zlib.decompressobj(GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (not self._inflater.eof or self._next_member()):
+            data = self._inflate(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def _next_member(self) -> bool:
+        self._position = PADDING.match(self._archive, self._position).end()
+        if self._position == len(self._archive):
+            return False
+        self.start, self._inflater = self._position, zlib.decompressobj(GZIP_FORMAT)
+        return True
+
+    def _inflate(self, limit: int) -> bytes:
+        inflater = self._inflater
+        piece = self._archive[self._position : self._position + INFLATE_BYTES]
+        data = inflater.decompress(piece, limit)
+        if not (piece or data or inflater.eof):
+            raise EOFError("the file ends inside a gzip member")
+        unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+        self._position += len(piece) - len(unread)
+        return data
+
+
+def _records_in(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            fields = _read_fields(stream)
+            yield fields, _read_block(stream, number(fields.get("content-length")))
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().rstrip(CRLF).decode(errors="replace"):
