@@ -15,6 +15,7 @@ from tillworks.plans.models.forecast import demand_forecast_backtest, department
 from tillworks.plans.models.recommendations import product_recommendations, recommendation_backtest
 from tillworks.plans.models.repurchase import customer_repurchase_prediction
 from tillworks.plans.models.segments import MEASURES, customer_segments
+from tillworks.session import settings
 from tillworks.sources.memory import table_from_list
 from tillworks.storage.workspace import materialize
 
@@ -100,6 +101,15 @@ def test_recommendations_find_each_customers_shelf(spark):
     assert np.mean([(row.customer_id - 2**40) % 40 == row.product_id // 100 for row in rows]) > 0.99
 
 
+def test_a_customers_purchases_are_stored_once_each_and_in_one_place(spark):
+    history = spark.range(0, 700, 1, 6).selectExpr("id % 50 AS customer_id", "id % 7 AS product_id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = materialize(search._pairs_by_customer(history), "pairs")
+    rows = listed(stored.selectExpr("customer_id", "input_file_name()"))
+    assert len(rows) == 50 * 7 and len(set(rows)) == 50
+    assert len({file for _, file in rows}) > 1
+
+
 def test_the_search_equals_brute_force_and_settles_customers_early(spark, monkeypatch):
     monkeypatch.setattr(search, "PRODUCTS_PER_PASS", 200)
     monkeypatch.setattr(search, "PRODUCTS_PER_TILE", 16)

@@ -32,7 +32,7 @@ ROUNDING = 1 + 1e-6
 def recommend(history: DataFrame, count: int) -> DataFrame:
     """The `count` best unbought products for each `customer_id` who bought a `product_id`."""
     with scratch_tables(history.sparkSession) as store:
-        bought = store(history.select("customer_id", "product_id").distinct(), "products-bought")
+        bought = store(_pairs_by_customer(history), "products-bought")
         if count < 1 or bought.isEmpty():
             return empty_table(history.sparkSession, SUGGESTIONS)
         picks = best_unbought(Tastes.learn(bought, store), bought, count, store)
@@ -67,6 +67,16 @@ def best_unbought(tastes: Tastes, bought: DataFrame, count: int, store: Store) -
     )
 
 
+def _pairs_by_customer(history: DataFrame) -> DataFrame:
+    """The distinct pairs, with those of a customer side by side: one per product at most.
+
+    Every pass then sums a customer's tastes before the shuffle, and sends one vector for the
+    customer instead of one for each purchase.
+    """
+    pairs = history.select("customer_id", "product_id").distinct()
+    return pairs.hint("rebalance", "customer_id").sortWithinPartitions("customer_id", "product_id")
+
+
 def _search(customers: DataFrame, offers: pa.Table, bought: DataFrame, store: Store) -> DataFrame:
     """One pass. A customer's list of what they own is no longer than the offers of the pass."""
     spark = customers.sparkSession
