@@ -87,6 +87,19 @@ def test_word_order_is_learned_however_the_rows_are_partitioned(spark, filler):
     assert right.score > right.base_score + 20 * 0.5 and right.score > wrong.score + 20 * 0.5
 
 
+def test_the_order_of_rare_words_is_learned(spark):
+    draw = random.Random(0)
+
+    def text(shift=0):
+        return " ".join(f"a{n} b{(n + shift) % 8}" for n in draw.choices(range(8), k=20))
+
+    training = table(spark, [(n, f"{text()}{' the' * 9}") for n in range(200)])
+    model = train_language_model(training, Training(class_words=1, listed_tokens=1, table_bits=12))
+    unseen = table(spark, [(0, text()), (1, text(shift=1))])
+    right, wrong = sorted(score_documents(unseen, model).collect())
+    assert right.score - right.base_score > wrong.score - wrong.base_score + 20 * 0.5
+
+
 def test_odd_rows_and_tokens_beyond_the_list_are_scored_exactly(spark, as_if_large):
     prose = Prose()
     training = [None, "", "The THE É é", prose.text(50_000), *["again"] * 3]

@@ -1,7 +1,7 @@
 """The maximum-entropy model on batches of tokens: probabilities and gradients.
 
 Each step from a class to one of its members is a softmax. A feature of the history, together with
-the class, is hashed to one row of a weight table of fixed size (Mikolov et al., "Strategies for
+the class, is hashed to one row of a bounded table of weights (Mikolov et al., "Strategies for
 Training Large Scale Neural Network Language Models", ASRU 2011). The rows of all features are added
 to the members' log shares, so with all weights zero the model gives the words' plain frequencies.
 """
@@ -45,31 +45,32 @@ class MaxentModel:
     """The part of a model that every task holds.
 
     `tokens` and `counts` list the most frequent tokens, by falling count. The first of them are
-    the words of `classes`, whose last word stands for all rarer tokens together.
+    the words of `classes`, whose last `rare_classes` words share out all rarer tokens by hash.
     """
 
     tokens: np.ndarray
     counts: np.ndarray
     classes: WordClasses
     weights: np.ndarray
+    rare_classes: int = 1
 
     def ranks(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's place in the list, or -1."""
         return self._index.get_indexer(tokens)
 
-    def log_gains(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_gains(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the log10 of the factor by which its history makes it more likely."""
-        steps = self._steps(ranks, bounds)
+        steps = self._steps(tokens, bounds)
         chosen = steps.probabilities[np.arange(len(steps.tokens)), steps.branches]
         gains = np.log(chosen) - self.classes.log_shares[steps.classes, steps.branches]
-        return np.bincount(steps.tokens, gains, len(ranks)) / np.log(10)
+        return np.bincount(steps.tokens, gains, len(tokens)) / np.log(10)
 
-    def add_counts(self, ranks: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> None:
+    def add_counts(self, tokens: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> None:
         """Add how often each weight's event was observed and expected, as `totals[:, branch, row]`.
 
         The first less the second is the gradient of the log-likelihood.
         """
-        steps, (observed, expected) = self._steps(ranks, bounds), totals
+        steps, (observed, expected) = self._steps(tokens, bounds), totals
         by_branch = np.ascontiguousarray(steps.probabilities.T, expected.dtype)
         for rows in steps.rows:
             np.add.at(observed.reshape(-1), steps.branches * len(self.weights) + rows, 1.0)
@@ -80,15 +81,15 @@ class MaxentModel:
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
-    def _steps(self, ranks: np.ndarray, bounds: np.ndarray) -> Steps:
-        rare = len(self.classes.bounds) - 2
-        words = np.where((ranks < 0) | (ranks > rare), rare, ranks)
+    def _steps(self, hashes: np.ndarray, bounds: np.ndarray) -> Steps:
+        ranks, rare = self.ranks(hashes), len(self.classes.bounds) - 1 - self.rare_classes
+        words = np.where((ranks < 0) | (ranks >= rare), rare + hashes % self.rare_classes, ranks)
         first, depths = self.classes.bounds[words], np.diff(self.classes.bounds)[words]
         path, tokens = ranges(first, depths), np.repeat(np.arange(len(words)), depths)
         classes, branches = self.classes.classes[path], self.classes.branches[path]
 
         logits, rows = self.classes.log_shares.take(classes, axis=0), []
-        for history in _histories(words, bounds):
+        for history in _histories(hashes, bounds):
             rows.append((history[tokens] + classes) & (len(self.weights) - 1))
             logits += self.weights.take(rows[-1], axis=0)
         odds = np.exp(logits, out=logits)

@@ -69,7 +69,7 @@ def _score_texts(sent: Broadcast, batches: Batches) -> Batches:
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(bounds),
                 "log_counts": np.add.reduceat(log_counts[ranks], bounds[:-1]),
-                "log_gain": np.add.reduceat(maxent.log_gains(ranks, bounds), bounds[:-1]),
+                "log_gain": np.add.reduceat(maxent.log_gains(tokens, bounds), bounds[:-1]),
                 "unlisted": list_column(tokens[ranks < 0], bounds_of(ranks < 0)[bounds]),
             }
         )

@@ -29,23 +29,28 @@ TOKENS_COUNTED_AT_ONCE = 2**22
 # parts to a node.
 BLOCKS = 64
 PARTS_PER_SUM = 32
+TOKENS_PER_ROW = 16
+MIN_TABLE_BITS = 16
 
 
 @dataclass(frozen=True)
 class Training:
     """The sizes of a model, and how it is fitted.
 
-    The `class_words` most frequent tokens are told apart by the features; rarer ones form one class
-    and share its probability by their counts. Tasks hold the counts of at most `listed_tokens`, and
-    the others are joined in. The weights have 2 ** `table_bits` rows.
+    Features see every token as itself. The `class_words` most frequent tokens are also predicted
+    one by one; rarer ones are hashed into up to `rare_classes` classes and share their class's
+    probability by their counts. Tasks hold the counts of at most `listed_tokens`, and the others
+    are joined in. The weights have a row for every TOKENS_PER_ROW tokens of the corpus, rounded up
+    to a power of two, and at most 2 ** `table_bits` rows of 64 bytes, which bounds their broadcast.
 
     The documents are dealt into as many `updates`, each of which moves the weights once, so every
     document is learned from. `prior` is the number of events that it takes to move a weight freely.
     """
 
     class_words: int = 2**14
+    rare_classes: int = 2**14
     listed_tokens: int = 2**20
-    table_bits: int = 16
+    table_bits: int = 18
     updates: int = 4
     step_size: float = 0.5
     prior: float = 20.0
@@ -134,11 +139,21 @@ def _unigram_model(counts: DataFrame, training: Training) -> LanguageModel:
     listed = counts.where(tier > unlisted).toArrow()
     listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
     masses = listed["count"].to_numpy()[: training.class_words] + 1
+    rare_classes = max(min(distinct - len(masses), training.rare_classes), 1)
+    # The mass of the one unseen token is spread over all rare classes.
+    rare_masses = np.full(rare_classes, 1 / rare_classes)
+    by_class = counts.groupBy(F.pmod("token", F.lit(rare_classes))).agg(F.expr("sum(count + 1)"))
+    seen = np.zeros(rare_classes, np.int64)
+    for rare_class, mass in by_class.collect():
+        seen[rare_class] = mass
+    np.subtract.at(seen, listed["token"].to_numpy()[: len(masses)] % rare_classes, masses)
+    table_bits = max((total // TOKENS_PER_ROW).bit_length(), MIN_TABLE_BITS)
     maxent = MaxentModel(
         tokens=listed["token"].to_numpy(),
         counts=listed["count"].to_numpy(),
-        classes=WordClasses.build(np.append(masses, total + distinct + 1 - masses.sum())),
-        weights=np.zeros((2**training.table_bits, BRANCHES), np.float32),
+        classes=WordClasses.build(np.append(masses, rare_masses + seen)),
+        weights=np.zeros((2 ** min(table_bits, training.table_bits), BRANCHES), np.float32),
+        rare_classes=rare_classes,
     )
     return LanguageModel(counts, total, distinct, maxent)
 
@@ -162,7 +177,7 @@ def _count_features(sent: Broadcast, batches: Batches) -> Batches:
     totals = np.zeros((2, BRANCHES, len(maxent.weights)))
     for chunk in text_chunks(batches):
         tokens, bounds = tokens_of(chunk["text"])
-        maxent.add_counts(maxent.ranks(tokens), bounds, totals)
+        maxent.add_counts(tokens, bounds, totals)
     by_row = np.ascontiguousarray(totals.transpose(2, 0, 1), np.float32)
     sums = binary_column(by_row, np.arange(BLOCKS + 1) * (by_row.size // BLOCKS))
     yield pa.record_batch({"block": np.arange(BLOCKS), "sums": sums})
