@@ -3,5 +3,5 @@
 The method is seed, chain and align. `seeds` finds the short runs of words that documents share.
 `chaining` strings the matches between two documents into ordered chains. `alignment` compares the
 words between and around the matches of a chain. `spans` leads to further sources for what is still
-uncut. `repeats` runs these steps and cuts the passages.
+uncut. `repeats` runs these steps and cuts the passages. `blocks` keeps shuffled seeds small.
 """
