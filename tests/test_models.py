@@ -110,6 +110,39 @@ def test_a_customers_purchases_are_stored_once_each_and_in_one_place(spark):
     assert len({file for _, file in rows}) > 1
 
 
+def learned_tastes(spark, store):
+    """The tastes of 400 customers who bought a few of 90 products each."""
+    products = np.random.default_rng(1).integers(0, 90, 2200).tolist()
+    pairs = sorted({(n % 400, product) for n, product in enumerate(products)})
+    bought = table_from_list(spark, pairs).toDF("customer_id", "product_id")
+    return Tastes.learn(bought, store), bought
+
+
+def test_no_table_holds_a_taste_for_every_customer(spark):
+    stored_tastes = []
+
+    def store(rows, label):
+        stored = materialize(rows, label)
+        if "taste" in stored.columns:
+            stored_tastes.append(stored.dropna(subset="taste").count())
+        return stored
+
+    assert search.best_unbought(*learned_tastes(spark, store), 3, store).count() == 3 * 400
+    assert max(stored_tastes) == 90
+
+
+def test_tastes_are_the_same_when_most_products_are_joined_instead_of_sent(spark, monkeypatch):
+    def scores():
+        tastes, _ = learned_tastes(spark, materialize)
+        tables = (sorted(table.collect()) for table in (tastes.customers, tastes.offers))
+        customers, offers = (np.array([row.taste for row in rows]) for rows in tables)
+        return customers @ offers.T
+
+    expected = scores()
+    monkeypatch.setattr("tillworks.operators.tastes.model.POPULAR_PRODUCTS", 20)
+    assert expected.shape == (400, 90) and np.allclose(scores(), expected, rtol=0, atol=1e-8)
+
+
 def test_the_search_equals_brute_force_and_settles_customers_early(spark, monkeypatch):
     monkeypatch.setattr(search, "PRODUCTS_PER_PASS", 200)
     monkeypatch.setattr(search, "PRODUCTS_PER_TILE", 16)

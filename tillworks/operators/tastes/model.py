@@ -1,6 +1,13 @@
-"""Learning the tastes. They are tables that are joined to the purchases, so any number fits."""
+"""Learning the tastes.
 
+A taste takes far more room than a customer's purchases. So the tastes of the most bought products
+are sent to the purchases, and a customer's taste is made anew in the task that needs it. Those of
+all other products are a table that is joined to their purchases, so any number fits.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +22,9 @@ PASSES = 3
 MAX_ECHO = 0.25
 # Keeps the axes well defined when there are fewer products or customers than axes.
 RIDGE = 1e-9
+# Every task gets the tastes of so many products, which is 17 MB.
+POPULAR_PRODUCTS = 2**15
+SLOT_SUMS = "slot int, taste array<double>, count bigint"
 
 
 @dataclass(frozen=True)
@@ -33,15 +43,71 @@ class Tastes:
         # off leaves what the pass learned from other products, so few passes are needed.
         echo = min(customer_num / purchase_num, MAX_ECHO)
         products = store(_starting_tastes(bought, purchase_num), "product-tastes")
+        baskets = _Baskets.of(bought, products, store)
         for _ in range(PASSES):
-            customers = store(_mean_tastes(bought, products, "product_id"), "customer-tastes")
-            means = _mean_tastes(bought, customers, "customer_id").toDF("product_id", "mean")
+            means = baskets.buyer_means(baskets.customer_tastes(products, store))
             learned = products.join(means, "product_id").withColumn(
                 "taste", F.zip_with("mean", "taste", lambda mean, own: mean - echo * own)
             )
             products = store(_whitened(store(learned.drop("mean"), "learned")), "product-tastes")
         offers = products.selectExpr("product_id", "transform(taste, axis -> axis * share) taste")
-        return cls(_mean_tastes(bought, products, "product_id"), offers)
+        return cls(baskets.customer_tastes(products, store).select("customer_id", "taste"), offers)
+
+
+@dataclass(frozen=True)
+class _Baskets:
+    """Each customer's `count` of products, with the `slots` of those among the `popular` ids.
+
+    The purchases of all other products are pairs in `rare`, if there are any.
+    """
+
+    popular: pa.Table
+    customers: DataFrame
+    rare: DataFrame | None
+
+    @classmethod
+    def of(cls, bought: DataFrame, products: DataFrame, store: Store) -> "_Baskets":
+        ranked = products.dropna().orderBy(F.desc("share"), "product_id").select("product_id")
+        popular = ranked.limit(POPULAR_PRODUCTS).toArrow()
+        popular = popular.append_column("slot", pa.array(range(len(popular)), pa.int32()))
+        slots = F.broadcast(bought.sparkSession.createDataFrame(popular))
+        slotted = bought.dropna(subset="product_id").join(slots, "product_id", "left")
+        customers = slotted.groupBy("customer_id").agg(
+            F.sort_array(F.collect_list("slot")).alias("slots"), F.count("*").alias("count")
+        )
+        rare = slotted.where("slot IS NULL").drop("slot")
+        rare = store(rare, "rare-purchases") if len(popular) == POPULAR_PRODUCTS else None
+        return cls(popular, store(customers, "baskets"), rare)
+
+    def customer_tastes(self, products: DataFrame, store: Store) -> DataFrame:
+        """The baskets, each with the mean `taste` of its products."""
+        slots = F.broadcast(products.sparkSession.createDataFrame(self.popular))
+        sent = as_matrix(products.join(slots, "product_id").toArrow().sort_by("slot")["taste"])
+
+        @F.arrow_udf("array<double>")
+        def mean(slots: pa.Array, rest: pa.Array, counts: pa.Array) -> pa.Array:
+            sums = _summed(sent, *_purchases(slots), len(slots))
+            sums[np.flatnonzero(rest.is_valid())] += as_matrix(rest)
+            return as_lists(sums / counts.to_numpy()[:, None])
+
+        if self.rare is None:
+            customers = self.customers.withColumn("taste", F.lit(None).cast("array<double>"))
+        else:
+            rest = _taste_sums(self.rare, products, "product_id").drop("count")
+            customers = store(self.customers.join(rest, "customer_id", "left"), "rare-tastes")
+        return customers.withColumn("taste", mean("slots", "taste", "count"))
+
+    def buyer_means(self, customers: DataFrame) -> DataFrame:
+        """For each product the `mean` taste of its buyers."""
+        buyers = customers.dropna(subset="customer_id").select("slots", "taste")
+        sums = buyers.mapInArrow(partial(_buyer_sums, len(self.popular)), SLOT_SUMS)
+        slots = F.broadcast(customers.sparkSession.createDataFrame(self.popular))
+        sums = sums.join(slots, "slot").drop("slot")
+        if self.rare is not None:
+            buyers = customers.where("size(slots) < count")
+            sums = sums.unionByName(_taste_sums(self.rare, buyers, "customer_id"))
+        sums = sums.groupBy("product_id").agg(_taste_sum(), F.sum("count").alias("count"))
+        return sums.selectExpr("product_id", "transform(taste, axis -> axis / count) AS mean")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = AXES) -> np.ndarray:
@@ -63,12 +129,34 @@ def _starting_tastes(bought: DataFrame, purchase_num: int) -> DataFrame:
     return bought.groupBy("product_id").agg(share).withColumn("taste", taste)
 
 
-def _mean_tastes(bought: DataFrame, tastes: DataFrame, of: str) -> DataFrame:
-    """For each customer the mean taste of their products, or the other way round."""
+def _taste_sums(bought: DataFrame, tastes: DataFrame, of: str) -> DataFrame:
+    """For each customer the sum and count of their products' tastes, or the other way round."""
     (per,) = set(bought.columns) - {of}
     paired = lookup(bought, tastes.select(of, "taste"), of, "inner")
-    sums = paired.groupBy(per).agg(_taste_sum(), F.count("*").alias("count"))
-    return sums.selectExpr(per, "transform(taste, axis -> axis / count) AS taste")
+    return paired.groupBy(per).agg(_taste_sum(), F.count("*").alias("count"))
+
+
+def _buyer_sums(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SLOT_SUMS over the customers of a task: one row for each popular product they bought."""
+    sums, counts = np.zeros((size, AXES)), np.zeros(size, np.int64)
+    for batch in batches:
+        slots, buyers = _purchases(batch["slots"])
+        sums += _summed(as_matrix(batch["taste"]), buyers, slots, size)
+        counts += np.bincount(slots, minlength=size)
+    sold = np.flatnonzero(counts).astype(np.int32)
+    yield pa.record_batch({"slot": sold, "taste": as_lists(sums[sold]), "count": counts[sold]})
+
+
+def _purchases(slots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The slot and the row of each entry in a column of lists."""
+    rows = np.repeat(np.arange(len(slots)), slots.value_lengths())
+    return slots.flatten().to_numpy().astype(np.int64), rows
+
+
+def _summed(tastes: np.ndarray, rows: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """Add each of these rows to its target, axis by axis, so that no taste is copied for it."""
+    sums = [np.bincount(targets, axis.take(rows), size) for axis in tastes.T]
+    return np.stack(sums, axis=1, dtype=float)
 
 
 def _taste_sum() -> Column:

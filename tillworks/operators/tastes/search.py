@@ -87,7 +87,9 @@ def _search(customers: DataFrame, offers: pa.Table, bought: DataFrame, store: St
     try:
         improve = partial(_improve_picks, sent, len(offers) < PRODUCTS_PER_PASS)
         searched = customers.join(owned, "customer_id", "left")
-        return store(searched.mapInArrow(improve, customers.schema.toNullable()), "picks")
+        searched = searched.mapInArrow(improve, customers.schema.toNullable())
+        # Only a further pass needs the taste, which is most of a row.
+        return store(searched.withColumn("taste", F.expr("if(is_settled, NULL, taste)")), "picks")
     finally:
         sent.destroy()
 
